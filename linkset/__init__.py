@@ -1 +1,150 @@
-"""Graph and set-similarity analytics on Apache Spark."""
+"""Graph and set-similarity analytics on Apache Spark.
+
+The names below read and write text files or turn DataFrames into DataFrames. Whole jobs are in
+:mod:`linkset.jobs` and :mod:`linkset.streaming`, learnt models in :mod:`linkset.models`, and
+ready-made queries over a folder of tables in :mod:`linkset.plans`.
+"""
+
+from linkset.operators.centrality import estimate_betweenness, page_rank
+from linkset.operators.changes import apply_changes, latest_changes
+from linkset.operators.communities import node_communities
+from linkset.operators.components import strong_components, weak_components
+from linkset.operators.duplicates import (
+    best_matches,
+    identical_sets,
+    similar_set_groups,
+    threshold_sweep,
+    top_similar_sets,
+)
+from linkset.operators.forests import bridges, spanning_forest
+from linkset.operators.graph import (
+    collapse_parallel_edges,
+    degree_distribution,
+    graph_links,
+    graph_vertices,
+    reverse_adjacency,
+    triangle_counts,
+)
+from linkset.operators.means import (
+    avg_in_weight,
+    avg_out_weight,
+    merge_means,
+    node_length_profile,
+    partial_means,
+    rank_by_avg_out,
+    rolling_incoming_means,
+    unusually_long_edges,
+)
+from linkset.operators.minhash import approximate_similarity_join
+from linkset.operators.paths import empty_route, relax_paths, shortest_paths_to
+from linkset.operators.prefixes import (
+    candidate_pairs,
+    dedupe_pairs,
+    length_filter,
+    order_tokens,
+    positional_filter,
+    prefix_index,
+    token_frequencies,
+)
+from linkset.operators.reach import reach_counts, reach_zones, reachable_count, reachable_nodes
+from linkset.operators.routes import (
+    distance_table,
+    estimate_distances,
+    nearest_anchor,
+    request_distances,
+    round_trip_distances,
+    route_load,
+)
+from linkset.operators.search import NegativeCycleError
+from linkset.operators.similarity import (
+    SetMatcher,
+    contained_sets,
+    related_tokens,
+    similar_in_time,
+    similar_nodes,
+    similarity_join,
+    verify_jaccard,
+)
+from linkset.operators.sketches import (
+    estimate_hop_distribution,
+    estimate_reach,
+    frequent_tokens,
+    length_quantiles,
+)
+from linkset.scratch import scratch_scope
+from linkset.session import build_session
+from linkset.sources.reports import read_results, write_results
+from linkset.sources.store import Store
+from linkset.sources.text import read_edges, read_packed_edges, read_sets
+
+__all__ = [
+    "NegativeCycleError",
+    "SetMatcher",
+    "Store",
+    "apply_changes",
+    "approximate_similarity_join",
+    "avg_in_weight",
+    "avg_out_weight",
+    "best_matches",
+    "bridges",
+    "build_session",
+    "candidate_pairs",
+    "collapse_parallel_edges",
+    "contained_sets",
+    "dedupe_pairs",
+    "degree_distribution",
+    "distance_table",
+    "empty_route",
+    "estimate_betweenness",
+    "estimate_distances",
+    "estimate_hop_distribution",
+    "estimate_reach",
+    "frequent_tokens",
+    "graph_links",
+    "graph_vertices",
+    "identical_sets",
+    "latest_changes",
+    "length_filter",
+    "length_quantiles",
+    "merge_means",
+    "nearest_anchor",
+    "node_communities",
+    "node_length_profile",
+    "order_tokens",
+    "page_rank",
+    "partial_means",
+    "positional_filter",
+    "prefix_index",
+    "rank_by_avg_out",
+    "reach_counts",
+    "reach_zones",
+    "reachable_count",
+    "reachable_nodes",
+    "read_edges",
+    "read_packed_edges",
+    "read_results",
+    "read_sets",
+    "related_tokens",
+    "relax_paths",
+    "request_distances",
+    "reverse_adjacency",
+    "rolling_incoming_means",
+    "round_trip_distances",
+    "route_load",
+    "scratch_scope",
+    "shortest_paths_to",
+    "similar_in_time",
+    "similar_nodes",
+    "similar_set_groups",
+    "similarity_join",
+    "spanning_forest",
+    "strong_components",
+    "threshold_sweep",
+    "token_frequencies",
+    "top_similar_sets",
+    "triangle_counts",
+    "unusually_long_edges",
+    "verify_jaccard",
+    "weak_components",
+    "write_results",
+]

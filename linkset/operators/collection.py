@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkset.operators.skew import skew_join, tiled_join, with_group_totals
+from linkset.operators.skew import HotKeys, skew_join, tiled_join, with_group_totals
 from linkset.scratch import counted, measure, release
 from linkset.session import CHUNK_TOKENS
 
@@ -131,8 +131,8 @@ def overlaps(pairs: DataFrame, left: Collection, right: Collection) -> DataFrame
     fetched = pairs.where(is_whole)
     for side, collection, partners in ((1, left, right), (2, right, left)):
         arrays = collection.chunks.selectExpr(f"rid AS rid{side}", f"tokens AS tokens{side}")
-        at_most = min(n_pairs, partners.n_chunks)
-        fetched = skew_join(fetched, arrays, [f"rid{side}"], at_most=at_most)
+        hot = HotKeys.find(pairs, [f"rid{side}"], at_most=min(n_pairs, partners.n_chunks))
+        fetched = hot.join(fetched, arrays)
     shared = fetched.selectExpr(*_PAIR, "bigint(size(array_intersect(tokens1, tokens2))) n_shared")
     if not (left.is_split or right.is_split):
         return shared

@@ -75,8 +75,9 @@ def bridges(edges: DataFrame) -> DataFrame:
             F.expr("bit_xor(xxhash64(dst, src)) AS high"),
         )
     )
-    leaving = subtree_totals(forest.join(incident, "node"), low="bit_xor", high="bit_xor")
-    release(links)
+    hashed = materialize(forest.join(incident, "node"))
+    leaving = subtree_totals(hashed, low="bit_xor", high="bit_xor")
+    release(links, hashed)
     return (
         leaving.where("hops > 0")
         .selectExpr("least(node, via) AS node1", "greatest(node, via) AS node2", "low", "high")

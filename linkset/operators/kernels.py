@@ -38,15 +38,17 @@ class Relaxation:
 
     def run(self, block: pa.Table, labels: pa.Table) -> pa.Table:
         """Apply the ``fresh`` labels, and flag as ``fresh`` what other blocks must hear of."""
-        if not pc.any(labels["fresh"]).as_py():
-            return labels
-        if "outward" not in self.search_by:
-            return self._settle(block, labels, "dst", "src")
-        inward, outward = labels.filter(~pc.field("outward")), labels.filter(pc.field("outward"))
-        parts = [(inward, "dst", "src"), (outward, "src", "dst")]
-        return pa.concat_tables(self._settle(block, *part) for part in parts if len(part[0]))
-
-    def _settle(self, block: pa.Table, labels: pa.Table, near: str, far: str) -> pa.Table:
+        search, _ = _number(labels, self.search_by)
+        active = np.isin(search, search[_array(labels["fresh"])])
+        outward = _array(labels["outward"]) if "outward" in self.search_by else np.False_
+        results = [labels.filter(~active)]
+        for rows, near, far in (active & ~outward, "dst", "src"), (active & outward, "src", "dst"):
+            if rows.any():
+                results += self._settle(_flat(block), _flat(labels.filter(rows)), near, far)
+        schema = pa.schema((field.name, _nullable(field.type)) for field in labels.schema)
+        return pa.concat_tables(part.select(schema.names).cast(schema) for part in results)
+
+    def _settle(self, block: pa.Table, labels: pa.Table, near: str, far: str) -> Iterator[pa.Table]:
         key = [*self.graph_by, "node"]
         mentions = pa.concat_tables(
             pa.table([table[name] for name in (*self.graph_by, end)], names=key)
@@ -54,7 +56,7 @@ class Relaxation:
         )
         codes, nodes = _number(mentions, key)
         tails, heads, labelled = np.split(codes, [len(block), 2 * len(block)])
-        searches, search_keys = _number(labels, self.search_by)
+        searches, search_keys = _number(labels, ["block", *self.search_by])
 
         # Rows with a ``home`` are not edges: they mark the nodes shared with other blocks.
         is_marker = _array(block["home"].is_valid())
@@ -65,30 +67,22 @@ class Relaxation:
         weights, ids = _array(block["weight"])[~is_marker], _array(nodes["node"])
 
         given = {name: _array(labels[name]) for name in self.values}
-        fresh = _array(labels["fresh"])
-        turn = min(max(1, _MAX_OFFERS // len(block)), int(searches.max()) + 1)
+        turn = min(max(1, _MAX_OFFERS // len(block)), len(search_keys))
         best = _BestLabels(given, self.ties, self.scale, turn * len(nodes))
-        results = []
+        fresh = _array(labels["fresh"])
         for rows in _groups(searches // turn):
-            first = searches[rows[0]] // turn * turn
-            cells = (searches[rows] - first) * len(nodes) + labelled[rows]
-            best.clear()
-            for taken in (~fresh[rows], fresh[rows]):
-                frontier = best.offer(cells[taken], _take(given, rows[taken]))
-            improved = self._relax(best, frontier, edges, weights, ids, search_keys.slice(first))
+            keys = search_keys.slice(searches[rows[0]] // turn * turn, turn)
+            cells, new = searches[rows] % turn * len(nodes) + labelled[rows], fresh[rows]
+            best.reset(cells[~new], _take(given, rows[~new]))
+            frontier = best.offer(cells[new], _take(given, rows[new]))
+            improved = self._relax(best, frontier, edges, weights, ids, keys)
 
             cells = np.flatnonzero(best.known)
             search, node = np.divmod(cells, len(nodes))
-            columns = {
-                "block": pa.repeat(block["block"][0], len(cells)),
-                "fresh": improved[cells] & shared[node],
-                "home": home[node],
-                **{name: nodes[name].take(node) for name in key},
-                **{name: search_keys[name].take(first + search) for name in self.search_by},
-                **{name: best.columns[name][cells] for name in self.values},
-            }
-            results.append(pa.table(columns).select(labels.column_names))
-        return pa.concat_tables(results)
+            found = nodes.take(node)
+            for name in self.values:
+                found = found.append_column(name, pa.array(best.columns[name][cells]))
+            yield _lists(found, keys, search, fresh=improved[cells] & shared[node], home=home[node])
 
     def _relax(
         self,
@@ -141,12 +135,14 @@ class _BestLabels:
         self.columns["score"] = np.empty(size)
         self.known = np.zeros(size, bool)
 
-    def clear(self) -> None:
+    def reset(self, cells: np.ndarray, labels: Labels) -> None:
+        """Hold just these labels, one per cell."""
         self.known[:] = False
+        self._store(cells, self._scored(labels))
 
     def offer(self, cells: np.ndarray, offers: Labels) -> np.ndarray:
         """Keep the offers that beat the label of their cell; return those cells."""
-        offers = {**offers, "score": np.rint(offers["distance"] * self.scale)}
+        offers = self._scored(offers)
         tied = self.known[cells]
         better = ~tied
         for name in self.order:
@@ -160,11 +156,17 @@ class _BestLabels:
             np.minimum.at(column, at, values)
             winners = winners[values == column[at]]
         won, first = np.unique(cells[winners], return_index=True)
-        for name, values in offers.items():
-            self.columns[name][won] = values[winners[first]]
-        self.known[won] = True
+        self._store(won, _take(offers, winners[first]))
         return won
 
+    def _scored(self, labels: Labels) -> Labels:
+        return {**labels, "score": np.rint(labels["distance"] * self.scale)}
+
+    def _store(self, cells: np.ndarray, labels: Labels) -> None:
+        for name, values in labels.items():
+            self.columns[name][cells] = values
+        self.known[cells] = True
+
 
 class _Adjacency:
     """Edges between nodes numbered from 0, indexed by their tail."""
@@ -261,6 +263,34 @@ def _depth_first(successors: list[list[int]], starts) -> tuple[list[int], list[i
     return finished, root
 
 
+def _flat(table: pa.Table) -> pa.Table:
+    """One row for each position in the list columns, with the other columns repeated."""
+    lists = [field.name for field in table.schema if pa.types.is_list(field.type)]
+    flat = table.drop_columns(lists).take(pc.list_parent_indices(table[lists[0]]))
+    for name in lists:
+        flat = flat.append_column(name, pc.list_flatten(table[name]))
+    return flat
+
+
+def _nullable(kind: pa.DataType) -> pa.DataType:
+    return pa.list_(kind.value_type) if pa.types.is_list(kind) else kind
+
+
+def _lists(rows: pa.Table, keys: pa.Table, key: np.ndarray, **flags: np.ndarray) -> pa.Table:
+    """The reverse of :func:`_flat`: one row of lists per row of ``keys`` and value of the flags."""
+    group = key
+    for flag in flags.values():
+        group = 2 * group + flag
+    order = np.argsort(group, kind="stable")
+    starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+    first, offsets = order[starts], np.append(starts, len(order)).astype(np.int32)
+    columns = {name: keys[name].take(key[first]) for name in keys.column_names}
+    columns |= {name: flag[first] for name, flag in flags.items()}
+    for name in rows.column_names:
+        columns[name] = pa.ListArray.from_arrays(offsets, rows[name].combine_chunks().take(order))
+    return pa.table(columns)
+
+
 def _number(table: pa.Table, names: Sequence[str]) -> tuple[np.ndarray, pa.Table]:
     """Number the distinct values of the columns from 0; also return the value of each number."""
     codes = np.zeros(len(table), np.int64)
@@ -269,9 +299,9 @@ def _number(table: pa.Table, names: Sequence[str]) -> tuple[np.ndarray, pa.Table
         codes = codes * len(encoded.dictionary) + _array(encoded.indices)
         if position:
             codes = _array(pa.array(codes).dictionary_encode().indices).astype(np.int64)
-    example = np.empty(codes.max() + 1, np.int64)
+    example = np.empty(codes.max(initial=-1) + 1, np.int64)
     example[codes] = np.arange(len(codes))
-    return codes, table.take(example).select(list(names))
+    return codes, table.select(list(names)).take(example)
 
 
 def _number_ends(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

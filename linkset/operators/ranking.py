@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkset.operators.skew import HotKeys
+from linkset.operators.skew import HotKeys, join_groups
 from linkset.scratch import materialize
 
 
@@ -36,6 +36,27 @@ def number_rows(
     return numbered.withColumnRenamed("_size", size) if size else numbered.drop("_size")
 
 
+def number_ranges(
+    rows: DataFrame, by: Sequence[str], ranges: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add ``pos`` and ``_size`` to groups that the columns ``ranges`` cut into ordered pieces.
+
+    Each piece is numbered by itself, and then the rows of the earlier pieces are added.
+    """
+    piece, group = [*by, *ranges], Window.partitionBy(*by)
+    offsets = (
+        rows.groupBy(*piece)
+        .agg(F.count("*").alias("_rows"))
+        .select(
+            *piece,
+            (F.sum("_rows").over(group.orderBy(*ranges)) - F.col("_rows")).alias("_before"),
+            F.sum("_rows").over(group).alias("_size"),
+        )
+    )
+    numbered = join_groups(_number_in_window(rows, piece, order).drop("_size"), offsets, piece)
+    return numbered.select(*rows.columns, F.expr("pos + _before AS pos"), "_size")
+
+
 def top_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, place: str = "place"
 ) -> DataFrame:
@@ -59,28 +80,10 @@ def _number_in_window(
 def _number_across_tasks(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Number each range of the sort order by itself, then add the rows of the earlier ranges."""
     # The source partition is the last sort key, so that even equal rows can be split.
     ranged = materialize(
         rows.withColumn("_range", F.spark_partition_id())
         .repartitionByRange(*by, *order, "_range")
         .withColumn("_range", F.spark_partition_id())
     )
-    piece = [*by, "_range"]
-    group = Window.partitionBy(*by)
-    # The hot keys and the ranges are both limited in number, which bounds this broadcast.
-    offsets = (
-        ranged.groupBy(*piece)
-        .agg(F.count("*").alias("_rows"))
-        .select(
-            *piece,
-            (F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")).alias("_before"),
-            F.sum("_rows").over(group).alias("_size"),
-        )
-    )
-    return (
-        _number_in_window(ranged, piece, order)
-        .drop("_size")
-        .join(F.broadcast(offsets), piece)
-        .select(*rows.columns, (F.col("pos") + F.col("_before")).alias("pos"), "_size")
-    )
+    return number_ranges(ranged, by, ["_range"], order).drop("_range")

@@ -27,7 +27,7 @@ def reach_counts(edges: DataFrame, anchors: DataFrame) -> DataFrame:
     """``(anchor, n_reachable, max_hops)`` for each distinct ``node`` of ``anchors``."""
     seeds = anchors.where("node IS NOT NULL").selectExpr("node", "node AS anchor", "0D AS distance")
     with _outgoing(edges, weight=1) as graph:
-        reached = graph.search(seeds, search_by=["anchor"])
+        reached = graph.search(seeds, search_by=["anchor"], n_searches=anchors.count())
     return (
         reached.unionByName(seeds)
         .groupBy("anchor")

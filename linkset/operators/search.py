@@ -8,6 +8,9 @@ to "Think Like a Graph"*, VLDB 2013).
 
 The number of steps is thus the number of times a route changes blocks. That is a handful where
 nearby nodes have nearby ids, as in road data, and never more than the edges of the route.
+
+What stays in a block from step to step, its edges and its labels, is held in array columns. Only
+the labels that cross to another block are handled row by row.
 """
 
 from __future__ import annotations
@@ -19,11 +22,16 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkset.operators.blocks import block_count
 from linkset.operators.graph import weighted_edges
 from linkset.operators.kernels import Relaxation
 from linkset.scratch import materialize, measure, release
+from linkset.session import BLOCK_EDGES
+
+#: A task holds the labels of about this many searches that each fill its block.
+_SEARCHES_PER_TASK = 16
 
 
 class NegativeCycleError(ValueError):
@@ -32,11 +40,18 @@ class NegativeCycleError(ValueError):
 
 @dataclass(frozen=True)
 class Step:
-    """The labels after one step. Until ``done``, a node may have several; all are valid seeds."""
+    """The outcome of one step of a search."""
 
-    labels: DataFrame
+    _state: DataFrame
+    _columns: Sequence[str]
+    _hidden: Sequence[str]
     done: bool
 
+    @property
+    def labels(self) -> DataFrame:
+        """One label per row. Until ``done``, a node may have several; all are valid seeds."""
+        return self._state.where("home OR fresh").selectExpr(*self._columns).drop(*self._hidden)
+
 
 class RouteGraph:
     """A weighted graph laid out for any number of searches. Use it in a ``with`` block.
@@ -59,6 +74,8 @@ class RouteGraph:
         self.has_negative: bool = facts["n_negative"] > 0
         self.fingerprint: int | None = facts["fingerprint"]
         self._n_blocks = block_count(edges.sparkSession, self.n_edges)
+        room = self._n_blocks * BLOCK_EDGES.get(edges.sparkSession)
+        self._labels_per_lane = room * _SEARCHES_PER_TASK
 
         ends = F.expr("least(src, dst)"), F.expr("greatest(src, dst)")
         ranged = lightest.repartitionByRange(self._n_blocks, *by, *ends)
@@ -75,10 +92,15 @@ class RouteGraph:
         )
         self._shared = self._members.where("size(blocks) > 1")
         markers = self._shared.selectExpr(*by, "node", "posexplode(blocks) AS (pos, block)")
-        markers = markers.selectExpr("block", *by, "node AS src", "node AS dst", "pos = 0 AS home")
+        markers = markers.selectExpr("block", *by, "node", "node", "0D", "pos = 0")
+        edge = [*by, "src", "dst", "weight"]
         self._blocks = (
-            self._edges.unionByName(markers, allowMissingColumns=True)
+            self._edges.selectExpr("block", *edge, "boolean(NULL) AS home")
+            .union(markers)
             .repartitionById(self._n_blocks, "block")
+            .groupBy("block", "home")
+            .agg(F.expr(f"collect_list(struct({', '.join(edge)})) AS edges"))
+            .selectExpr("block", "home", *(f"edges.{name} AS {name}" for name in edge))
             .sortWithinPartitions("block")
             .persist()
         )
@@ -105,6 +127,7 @@ class RouteGraph:
         seeds: DataFrame,
         *,
         search_by: Sequence[str] = (),
+        n_searches: int = 1,
         routes: bool = False,
         decimals: int = 9,
         bottleneck: bool = False,
@@ -117,7 +140,9 @@ class RouteGraph:
 
         Each value of the ``search_by`` columns is a search of its own. Two of them have a
         meaning: where ``outward`` is true, distances run from the seeds and not to them, and
-        ``radius`` ends a search at that distance (weights must then not be negative).
+        ``radius`` ends a search at that distance (weights must then not be negative). Searches
+        are shared out among more tasks as their labels grow; ``n_searches`` announces how many
+        may cover the whole graph, so that this happens in time.
 
         ``routes`` adds ``hops`` and ``via``, the next node on the way to the seed. Ties go to
         fewer hops and then to the smaller ``via``. Distances tie when they agree to ``decimals``
@@ -144,38 +169,50 @@ class RouteGraph:
             bottleneck=bottleneck,
             max_hops=self.n_edges,
         )
-        hidden = ["block", "fresh", "home", "mark"] + ([] if routes else ["hops", "via"])
+        hidden = ["mark"] if routes else ["mark", "hops", "via"]
+        listed = [*self.by, "node", *starts]
+        one_per_row = [*search_by, f"inline(arrays_zip({', '.join(listed)}))"]
 
         missing = {name: F.expr(sql) for name, sql in starts.items() if name not in seeds.columns}
         labels = self._address(seeds.withColumns(missing), self._members, rule)
-        schema = ", ".join(f"{name} {kind}" for name, kind in labels.dtypes)
-        blocks = self._blocks.groupBy("block")
+        schema = StructType.fromDDL(labels.schema.simpleString())
+        n_lanes = math.ceil(n_searches / _SEARCHES_PER_TASK)
         previous: list[DataFrame] = []
         while True:
-            grouped = labels.toDF(*labels.columns).repartitionById(self._n_blocks, "block")
+            tasks = self._tasks(labels, search_by, n_lanes)
             state, facts = measure(
-                blocks.cogroup(grouped.groupBy("block")).applyInArrow(
-                    lambda block, held: rule.run(block, held), schema
-                ),
+                tasks.applyInArrow(lambda block, held: rule.run(block, held), schema),
                 n_fresh="count_if(fresh)",
-                least="min(distance)",
+                n_labels="sum(size(node))",
+                least="min(array_min(distance))" if may_cycle else "0",
             )
             release(*previous)
             previous = [state]
             if facts["least"] == -math.inf:
                 release(state)
                 raise NegativeCycleError("a cycle of negative length has a route to the target")
-            yield Step(state.where("home OR fresh").drop(*hidden), done=not facts["n_fresh"])
+            yield Step(state, one_per_row, hidden, done=not facts["n_fresh"])
             if not facts["n_fresh"]:
                 return
-            messages = self._address(state.where("fresh"), self._shared, rule)
-            labels = state.withColumn("fresh", F.lit(False)).unionByName(messages)
+            news = state.where("fresh").selectExpr(*one_per_row)
+            held = state.withColumn("fresh", F.lit(False))
+            labels = held.union(self._address(news, self._shared, rule))
+            n_lanes = max(n_lanes, math.ceil(facts["n_labels"] / self._labels_per_lane))
+
+    def _tasks(self, labels: DataFrame, search_by: Sequence[str], n_lanes: int):
+        """Each block with its labels, or with one of several lanes of its searches."""
+        if n_lanes <= 1 or not search_by:
+            placed = labels.repartitionById(self._n_blocks, "block")
+            return self._blocks.groupBy("block").cogroup(placed.groupBy("block"))
+        copies = self._blocks.withColumn("lane", F.expr(f"explode(sequence(0, {n_lanes - 1}))"))
+        lane = F.pmod(F.hash(*search_by), n_lanes)
+        return copies.groupBy("block", "lane").cogroup(labels.groupBy("block", lane))
 
     def _address(self, labels: DataFrame, members: DataFrame, rule: Relaxation) -> DataFrame:
         """The best label per search and node, copied to each block of that node."""
         node = [*self.by, "node"]
         cell = [*node, *rule.search_by]
-        flags = ("true AS fresh", "false AS home")
+        address = ["explode(blocks) AS block", *rule.search_by, "true AS fresh", "false AS home"]
         if rule.ties:
             rest = [name for name in rule.values if name not in rule.ties]
             fields = [f"rint(distance * {rule.scale:e}) AS score", *rule.ties, *rest]
@@ -188,5 +225,5 @@ class RouteGraph:
             .agg(F.expr(best))
             .select(*cell, "best.*")
             .join(members.hint("merge"), node)
-            .selectExpr("explode(blocks) AS block", *cell, *rule.values, *flags)
+            .selectExpr(*address, *(f"array({name}) AS {name}" for name in (*node, *rule.values)))
         )

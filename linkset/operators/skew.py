@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from linkset.scratch import counted, estimated_bytes, release
 from linkset.session import BLOCK_EDGES, HOT_KEY_ROWS, TILE_ROWS, shuffle_width
 
-#: Keys that are salted at most. No key beyond them can hold more than 1/4096 of the rows.
-MAX_HOT_KEYS = 4_096
+#: Keys that are salted at most. No key beyond them can hold more than 1/2048 of the rows.
+MAX_HOT_KEYS = 2_048
 
 _SCAN_SPLIT_BYTES = 128 << 20
 
@@ -70,14 +70,14 @@ class HotKeys:
         """Give each row of a hot key one salt. A repeated task gives the same ones."""
         if not self:
             return rows
-        salt = F.pmod(F.hash(F.spark_partition_id(), "*"), shuffle_width(rows.sparkSession))
+        salt = F.pmod(F.hash(F.spark_partition_id(), "*"), _salt_count(rows))
         return rows.withColumn("_salt", F.when(self.is_hot(), salt).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row of a hot key under every salt."""
         if not self:
             return rows
-        last = F.when(self.is_hot(), shuffle_width(rows.sparkSession) - 1).otherwise(0)
+        last = F.when(self.is_hot(), _salt_count(rows) - 1).otherwise(0)
         return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -113,7 +113,14 @@ def with_group_totals(
     # One row for each hot key, so MAX_HOT_KEYS bounds the broadcast.
     summary = crowded.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items()))
     ordinary = rows.where(~hot.is_hot()).withColumns(windowed)
-    return ordinary.unionByName(crowded.join(F.broadcast(summary), list(by)))
+    return ordinary.unionByName(join_groups(crowded, F.broadcast(summary), by))
+
+
+def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join aggregates back to their rows. As in ``groupBy``, null is a value like any other."""
+    aliases = {name: f"_group_{name}" for name in by}
+    same = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
+    return rows.join(per_group.withColumnsRenamed(aliases), same).drop(*aliases.values())
 
 
 def tiled_join(
@@ -167,10 +174,10 @@ class RepeatedJoin:
     table. Leaving the ``with`` block frees the cache: materialize results before that.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
+    def __init__(self, rows: DataFrame, on: Sequence[str], *, at_most: float = math.inf):
         spark = rows.sparkSession
         self.rows, self.n_rows = counted(rows)
-        self.hot_keys = HotKeys.find(self.rows, on, at_most=self.n_rows)
+        self.hot_keys = HotKeys.find(self.rows, on, at_most=min(at_most, self.n_rows))
         keys = self.hot_keys.join_keys
         needed = math.ceil(self.n_rows / BLOCK_EDGES.get(spark))
         self._table = (
@@ -197,3 +204,8 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of few splits over the cores, ahead of costly work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if estimated_bytes(scan) < cores * _SCAN_SPLIT_BYTES else scan
+
+
+def _salt_count(rows: DataFrame) -> int:
+    """Several salts per task, since hashing deals them out unevenly."""
+    return max(64, 4 * shuffle_width(rows.sparkSession))

@@ -1,7 +1,9 @@
 """Paths and subtree totals in a forest of routes, in a number of joins logarithmic in its depth.
 
 A forest is the output of a search with ``routes=True``: each ``node`` is ``hops`` edges from its
-root and has the parent ``via``. Every pass doubles the distance that a node's ``jump`` spans.
+root and has the parent ``via``. Every node holds a ``jump`` to an ancestor, and each pass chains
+four jumps into one. Both sides of these joins come straight from a shuffle, so adaptive
+execution splits the rows of an ancestor that very many nodes share.
 """
 
 from __future__ import annotations
@@ -11,24 +13,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkset.operators.skew import skew_join
-from linkset.scratch import counted, measure, release
+from linkset.scratch import measure, release
 
+_JUMPS_PER_PASS = 4
 _FIRST_JUMP = "if(hops > 0, via, NULL) AS jump"
-_OPEN = "jump IS NOT NULL"
+_OWN_TRAIL = "array(node) AS trail"
 
 
 def route_paths(forest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, node, distance, path)``, where the path lists the nodes from node to root."""
-
-    def double(state: DataFrame, n_open: int) -> DataFrame:
-        ahead = state.selectExpr(*by, "node AS jump", "path AS rest", "jump AS landing")
-        extended = skew_join(state.where(_OPEN), ahead, [*by, "jump"], at_most=n_open).selectExpr(
-            *by, "node", "distance", "concat(path, rest) AS path", "landing AS jump"
-        )
-        return state.where("jump IS NULL").unionByName(extended)
-
-    return _jump_to_roots(forest, [*by, "node", "distance", "array(node) AS path"], double)
+    start = forest.selectExpr(*by, "node", "distance", "hops", _OWN_TRAIL, _FIRST_JUMP)
+    paths = _jump_to_roots(start, lambda state: _chain_jumps(state, by))
+    return paths.selectExpr(*by, "node", "distance", "trail AS path")
 
 
 def subtree_totals(forest: DataFrame, **aggregates: str) -> DataFrame:
@@ -36,37 +32,42 @@ def subtree_totals(forest: DataFrame, **aggregates: str) -> DataFrame:
 
     ``aggregates`` maps a column to the name of an associative SQL aggregate, such as ``sum``.
     """
-    merged = [F.expr(f"max({name}) AS {name}") for name in ("via", "hops", "jump")]
-    merged += [F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items()]
-
-    def double(state: DataFrame, n_open: int) -> DataFrame:
-        jumping = state.where(_OPEN)
-        ahead = state.selectExpr("node AS jump", "jump AS landing")
-        jumps = skew_join(jumping.select("node", "jump"), ahead, ["jump"], at_most=n_open)
-        return (
-            state.drop("jump")
-            .unionByName(jumping.selectExpr("jump AS node", *aggregates), allowMissingColumns=True)
-            .unionByName(jumps.selectExpr("node", "landing AS jump"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*merged)
+    own = [f"max({name}) FILTER (WHERE pos = 0) AS {name}" for name in ("via", "hops", "jump")]
+    totals = [f"{function}({name}) AS {name}" for name, function in aggregates.items()]
+
+    def pass_up(state: DataFrame) -> DataFrame:
+        chained = _chain_jumps(state.selectExpr("*", _OWN_TRAIL), by=()).drop("node")
+        shares = chained.selectExpr("*", "posexplode(trail) AS (pos, node)")
+        return shares.groupBy("node").agg(*map(F.expr, own + totals))
+
+    start = forest.selectExpr("node", "via", "hops", _FIRST_JUMP, *aggregates)
+    return _jump_to_roots(start, pass_up).drop("jump")
+
+
+def _chain_jumps(state: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Follow several jumps in a row, and append the trail of each node landed on."""
+    ahead = state.selectExpr(*by, "node AS at", "trail AS rest", "jump AS landing")
+    kept = [name for name in state.columns if name not in ("trail", "jump")]
+    moving = state.where("jump IS NOT NULL").selectExpr("*", "jump AS at")
+    for _ in range(_JUMPS_PER_PASS - 1):
+        # A node that has passed its root looks up itself, so that no join key is null.
+        moving = moving.join(ahead, [*by, "at"]).selectExpr(
+            *kept,
+            "if(jump IS NULL, trail, concat(trail, rest)) AS trail",
+            "if(jump IS NULL, NULL, landing) AS jump",
+            "if(jump IS NULL, node, coalesce(landing, node)) AS at",
         )
-
-    return _jump_to_roots(forest, ["node", "via", "hops", *aggregates], double)
-
-
-def _jump_to_roots(
-    forest: DataFrame, columns: Sequence[str], double: Callable[[DataFrame, int], DataFrame]
-) -> DataFrame:
-    saved, facts = measure(
-        forest.selectExpr(*columns, _FIRST_JUMP, "hops AS depth"),
-        n_open=f"count_if({_OPEN})",
-        depth="coalesce(max(depth), 0)",
-    )
-    state, n_open, span = saved.drop("depth"), facts["n_open"], 1
-    while n_open:
-        if span > 2 * facts["depth"]:
+    return state.where("jump IS NULL").unionByName(moving.drop("at"))
+
+
+def _jump_to_roots(state: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    previous: list[DataFrame] = []
+    span = 1
+    while True:
+        state, facts = measure(advance(state), n_open="count(jump)", depth="max(hops)")
+        release(*previous)
+        if not facts["n_open"]:
+            return state
+        if span > facts["depth"]:
             raise ValueError("the routes run in a circle")
-        state, n_open = counted(double(state, n_open), _OPEN)
-        release(saved)
-        saved, span = state, 2 * span
-    return state.drop("jump")
+        previous, span = [state], span * _JUMPS_PER_PASS

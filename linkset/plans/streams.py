@@ -13,7 +13,7 @@ from linkset.plans import sql
 from linkset.plans.sets import NEAR_COPY
 from linkset.plans.text import READ_PACKED_EDGES_SQL
 from linkset.scratch import scratch_path
-from linkset.sources.replay import deliver, restore_parquet_files, restore_text_files
+from linkset.sources.replay import deliver_parquet_files, deliver_text_files
 from linkset.sources.tables import load_table
 from linkset.sources.text import stream_lines
 from linkset.streaming import edges, sets
@@ -24,7 +24,7 @@ _UPLOADS = sql.members("set_arrivals", "{'id': arrival_id, 'record': rid}")
 
 def _backfill(job: StreamJob, data_dir: str, table: str, order: str) -> DataFrame:
     rows = load_table(job.spark, data_dir, table)
-    for inbox in deliver(job.spark, restore_parquet_files(rows, order)):
+    for inbox in deliver_parquet_files(rows, order):
         job.drain(job.spark.readStream.schema(rows.schema).parquet(inbox))
     return job.result()
 
@@ -32,7 +32,7 @@ def _backfill(job: StreamJob, data_dir: str, table: str, order: str) -> DataFram
 def stream_incoming_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's mean incoming edge length, kept current as edge-list files arrive."""
     job = edges.IncomingMeans(spark, scratch_path(spark, "means"))
-    for inbox in deliver(spark, restore_text_files(load_table(spark, data_dir, "edge_lines"))):
+    for inbox in deliver_text_files(load_table(spark, data_dir, "edge_lines")):
         job.drain(stream_lines(spark, inbox))
     return job.result()
 

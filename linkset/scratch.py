@@ -22,10 +22,6 @@ from pyspark.sql import functions as F
 
 from linkset import filesystem
 
-# A checkpoint inherits the size estimate of its plan, and joins multiply estimates. In a loop
-# the number gets so long that planning stalls. A written table starts again from its true size.
-_LARGEST_ESTIMATE = 2**512
-
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[set[str] | None] = ContextVar("scratch_scope", default=None)
 
@@ -72,14 +68,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, keep them in the shared folder and forget their lineage."""
     spark = rows.sparkSession
     checkpoint_root(spark)
-    if estimated_bytes(rows) > _LARGEST_ESTIMATE:
-        folder = scratch_path(spark, "table")
-        rows.write.parquet(folder)
-        saved = spark.read.schema(rows.schema).parquet(folder)
-    else:
-        saved = rows.checkpoint()
-        folder = _track(saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
-    _folders[saved] = folder
+    plan = rows.checkpoint()._jdf.queryExecution().logical()
+    # A checkpoint inherits the size estimate of its plan, and joins multiply estimates, so in a
+    # loop the number grows until planning stalls. Without it, joins go by the sizes they observe.
+    unsized = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+    saved = DataFrame(unsized, spark)
+    _folders[saved] = _track(plan.rdd().getCheckpointFile().get())
     return saved
 
 

@@ -44,17 +44,21 @@ def archived_name(restored: str) -> Column:
     return F.url_decode(F.regexp_extract(restored, r"^raw-(.*)\.lines$", 1))
 
 
-def restore_parquet_files(rows: DataFrame, order: str) -> str:
-    """Write the rows as Parquet files whose names ascend with ``order``; return the new folder."""
+def deliver_text_files(lines: DataFrame, deliveries: int = 2) -> Iterator[str]:
+    """Put the restored text files into a new inbox folder in lots, yielding it after each."""
+    return _deliver(lines.sparkSession, restore_text_files(lines), deliveries)
+
+
+def deliver_parquet_files(rows: DataFrame, order: str, deliveries: int = 2) -> Iterator[str]:
+    """Put the rows into a new inbox folder in lots that follow ``order``, yielding it after each."""
     spark = rows.sparkSession
     folder = scratch_path(spark, "files")
-    n_files = max(2, spark.sparkContext.defaultParallelism)
+    n_files = max(deliveries, spark.sparkContext.defaultParallelism)
     rows.repartitionByRange(n_files, order, F.xxhash64(*rows.columns)).write.parquet(folder)
-    return folder
+    return _deliver(spark, folder, deliveries)
 
 
-def deliver(spark: SparkSession, restored: str, deliveries: int = 2) -> Iterator[str]:
-    """Hand restored files to a new inbox folder in several lots, yielding it after each lot."""
+def _deliver(spark: SparkSession, restored: str, deliveries: int) -> Iterator[str]:
     inbox = scratch_path(spark, "inbox")
     filesystem.make_folder(spark, inbox)
     names = _visible(spark, restored)

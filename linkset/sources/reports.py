@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from linkset import filesystem
 from linkset.operators.means import RANKING_ORDER
-from linkset.operators.ranking import number_rows
+from linkset.operators.ranking import number_ranges
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,7 @@ def read_results(
             "split": F.col("_metadata.file_block_start"),
             "row": F.monotonically_increasing_id(),
         }
-        lines = number_rows(lines.withColumns(place), groups, list(place))
+        lines = number_ranges(lines.withColumns(place), groups, ["file", "split"], ["row"])
         columns.append("pos + 1 AS line_no")
     return lines.withColumn("cells", F.split("value", "\t")).selectExpr(*columns)
 
