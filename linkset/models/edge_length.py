@@ -15,6 +15,9 @@ from linkset.scratch import materialize
 from linkset.sources.store import Store
 
 _ENDS = ("src", "dst")
+# A weight to within 2%. There are few such values, so their exact quantiles need little memory
+# and, unlike those of a sketch, do not depend on the order of the rows.
+_ROUNDED = "coalesce(sign(weight) * pow(2, floor(log2(abs(weight)) * 32) / 32), 0)"
 
 
 @dataclass(frozen=True)
@@ -38,8 +41,7 @@ class EdgeLengthModel:
         effect is shrunk as if it had ``shrinkage`` more edges of ordinary length.
         """
         known = weighted_edges(edges).select("src", "dst", "weight")
-        quantiles = known.selectExpr("percentile_approx(weight, array(0.02, 0.5, 0.98), 1000)")
-        found = quantiles.first()[0]
+        found = known.selectExpr(f"percentile({_ROUNDED}, array(0.02, 0.5, 0.98))").first()[0]
         low, median, high = found or (0.0, 0.0, 0.0)
         unit = (abs(median) or high - low or 1.0) / 8
         base = math.asinh(median / unit)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linkset import filesystem
 from linkset.operators.collection import Collection, overlaps, with_sizes
 from linkset.operators.skew import skew_join
+from linkset.scratch import measure
 
 #: All are symmetric in the two sets, and all are 0 for sets that share nothing.
 FEATURES = {
@@ -45,13 +46,18 @@ class PairMatchModel:
     @classmethod
     def fit(cls, features: DataFrame, label: str = "same_subject", penalty: float = 1e-3) -> Self:
         """Learn from the rows with a verdict. Without both verdicts the model is a constant."""
-        judged = features.where(F.col(label).isNotNull())
-        n_true, n_false = judged.agg(F.count_if(label), F.count_if(~F.col(label))).first()
-        if not (n_true and n_false):
-            return cls(math.log((n_true + 1) / (n_false + 1)), {})
-        examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(judged)
-        examples = examples.select("features", F.col(label).cast("double").alias("label"))
-        fitted = LogisticRegression(regParam=penalty, maxIter=25, tol=1e-4).fit(examples)
+        judged = features.select(*FEATURES, F.col(label).cast("double").alias("label")).dropna()
+        # Many pairs have the same features, so each iteration runs over weighted distinct rows.
+        cases, verdicts = measure(
+            judged.groupBy(*judged.columns).count(),
+            yes="coalesce(sum(count * label), 0)",
+            no="coalesce(sum(count * (1 - label)), 0)",
+        )
+        if not all(verdicts.values()):
+            return cls(math.log((verdicts["yes"] + 1) / (verdicts["no"] + 1)), {})
+        examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cases)
+        regression = LogisticRegression(regParam=penalty, maxIter=20, tol=1e-4, weightCol="count")
+        fitted = regression.fit(examples)
         return cls(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
 
     def save(self, spark: SparkSession, path: str) -> None:

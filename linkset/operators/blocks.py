@@ -3,23 +3,60 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from linkset.session import BLOCK_EDGES
+from linkset.operators import kernels
+from linkset.session import BLOCK_EDGES, shuffle_width
 
 # Below this many edges, starting a task costs more than the work in it.
 _SMALLEST_BLOCK = 2_000
 
 
-def block_count(spark: SparkSession, n_edges: int, *, use_all_cores: bool = True) -> int:
-    """Enough blocks to respect the size limit and, unless declined, to occupy the cluster.
-
-    What is left of a graph after contraction is best kept in as few blocks as the limit allows,
-    because there every further border costs another pass.
-    """
-    needed = max(1, math.ceil(n_edges / BLOCK_EDGES.get(spark)))
-    if not use_all_cores:
-        return needed
-    worthwhile = math.ceil(n_edges / _SMALLEST_BLOCK)
-    return max(needed, min(worthwhile, spark.sparkContext.defaultParallelism))
+@dataclass(frozen=True)
+class Blocks:
+    """A sorted table spread over ``n_tasks``, each of which cuts its share after ``size`` rows."""
+
+    n_tasks: int
+    size: int
+    is_single: bool
+
+    @classmethod
+    def for_edges(cls, spark: SparkSession, n_edges: int, *, use_all_cores: bool = True) -> Self:
+        """Enough blocks to respect the size limit and, unless declined, to occupy the cluster.
+
+        What is left of a graph after contraction is best kept in as few blocks as the limit
+        allows, because there every further border costs another pass.
+        """
+        size = BLOCK_EDGES.get(spark)
+        # Ranges are found by sampling, so they get some room to come out uneven.
+        count = 1 if n_edges <= size else math.ceil(1.25 * n_edges / size)
+        if use_all_cores:
+            worthwhile = math.ceil(n_edges / _SMALLEST_BLOCK)
+            count = max(count, min(worthwhile, spark.sparkContext.defaultParallelism))
+        return cls(min(count, shuffle_width(spark)), size, is_single=count == 1)
+
+    def number(self, edges: DataFrame, *order: Column | str) -> DataFrame:
+        """Add each row's ``block``. The blocks of one task are equal modulo ``n_tasks``."""
+        row_in_task = "monotonically_increasing_id() & (shiftleft(1L, 33) - 1)"
+        block = f"spark_partition_id() + {self.n_tasks} * int(({row_in_task}) div {self.size})"
+        return self._sorted(edges, order).selectExpr(f"{block} AS block", "*")
+
+    def apply(
+        self,
+        edges: DataFrame,
+        kernel: Callable[[pa.Table], Iterable[pa.RecordBatch]],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """Run a kernel on every block of the edges, taken in the order of ``src`` and ``dst``."""
+        per_block = partial(kernels.per_block, kernel, self.size)
+        return self._sorted(edges, ("src", "dst")).mapInArrow(per_block, schema)
+
+    def _sorted(self, edges: DataFrame, order: Iterable[Column | str]) -> DataFrame:
+        return edges.repartitionByRange(self.n_tasks, *order).sortWithinPartitions(*order)

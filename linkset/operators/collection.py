@@ -136,7 +136,12 @@ def overlaps(pairs: DataFrame, left: Collection, right: Collection) -> DataFrame
     shared = fetched.selectExpr(*_PAIR, "bigint(size(array_intersect(tokens1, tokens2))) n_shared")
     if not (left.is_split or right.is_split):
         return shared
-    counts = shared_tokens(pairs.where(~is_whole), left, right).groupBy(*_PAIR)
+    # With a split set in the pair, the tokens of the smaller set are looked up in the larger.
+    large = pairs.where(~is_whole)
+    flip = {"rid1": "_flipped", "rid2": "rid1", "_flipped": "rid2"}
+    from_left = shared_tokens(large.where("n1 <= n2"), left, right)
+    from_right = shared_tokens(large.where("n1 > n2").withColumnsRenamed(flip), right, left)
+    counts = from_left.unionByName(from_right.withColumnsRenamed(flip)).groupBy(*_PAIR)
     return shared.unionByName(counts.agg(F.expr("count(*) AS n_shared")))
 
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from functools import partial, reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkset.functions.values import unit_hash
 from linkset.operators import kernels
-from linkset.operators.blocks import block_count
+from linkset.operators.blocks import Blocks
 from linkset.operators.graph import graph_links, graph_vertices, node_degrees
 from linkset.operators.search import RouteGraph
 from linkset.operators.skew import skew_join, with_group_totals
@@ -35,24 +34,16 @@ def strong_components(edges: DataFrame) -> DataFrame:
     are split again. Hubs come first in the first order, which usually settles the giant
     component at once; later orders are random.
     """
-    spark = edges.sparkSession
     ends = graph_links(edges).selectExpr("bigint(src) AS src", "bigint(dst) AS dst")
     links, n_links = counted(ends.where("src <> dst").distinct())
     found = [graph_vertices(edges).selectExpr("node", "bigint(NULL) AS piece")]
-    for attempt in count():
-        if not n_links:
-            break
+    attempt = 0
+    while n_links:
         classes = _reach_classes(links, attempt)
-        found.append(classes.where("up = down").selectExpr("node", "up AS piece"))
-        open_nodes = classes.where("up <> down").selectExpr("node", "xxhash64(up, down)")
-        for end in ("src", "dst"):
-            links = skew_join(links, open_nodes.toDF(end, f"{end}_class"), [end], at_most=n_links)
-        inner, n_inner = counted(links.where("src_class = dst_class"))
-        sized = with_group_totals(inner, ["src_class"], at_most=n_inner, size=F.count("*"))
-        fits = F.col("size") <= BLOCK_EDGES.get(spark)
-        small = sized.where(fits).repartition(block_count(spark, n_inner), "src_class")
-        found.append(small.select("src", "dst").mapInArrow(kernels.strong_pieces, _PIECES))
-        links, n_links = counted(sized.where(~fits).select("src", "dst"))
+        finished, rest = _finish_small_classes(links, n_links, classes)
+        found += [classes.where("up = down").selectExpr("node", "up AS piece"), finished]
+        links, n_links = counted(rest)
+        attempt += 1
     labels = reduce(DataFrame.union, found).groupBy("node")
     return _name_pieces(materialize(labels.agg(F.expr("coalesce(max(piece), node) AS piece"))))
 
@@ -69,10 +60,9 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     links, n_links = counted(graph_links(edges).selectExpr(*ends).distinct())
     levels: list[tuple[DataFrame, int]] = []
     while True:
-        n_blocks = block_count(spark, n_links, use_all_cores=not levels)
-        contract = partial(kernels.connected_pieces, seed=len(levels))
-        pieces = links.repartitionByRange(n_blocks, "src", "dst").mapInArrow(contract, _PIECES)
-        if n_blocks == 1:
+        blocks = Blocks.for_edges(spark, n_links, use_all_cores=not levels)
+        pieces = blocks.apply(links, partial(kernels.connected_pieces, seed=len(levels)), _PIECES)
+        if blocks.is_single:
             labels = materialize(pieces)
             release(links)
             break
@@ -109,6 +99,22 @@ def _reach_classes(links: DataFrame, attempt: int) -> DataFrame:
     )
 
 
+def _finish_small_classes(
+    links: DataFrame, n_links: int, classes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """``(node, piece)`` for the open classes that fit in a block, and the links of the others."""
+    open_nodes = classes.where("up <> down").selectExpr("node", "xxhash64(up, down)")
+    for end in ("src", "dst"):
+        links = skew_join(links, open_nodes.toDF(end, f"{end}_class"), [end], at_most=n_links)
+    inner, n_inner = counted(links.where("src_class = dst_class"))
+    sized = with_group_totals(inner, ["src_class"], at_most=n_inner, size=F.count("*"))
+    limit = BLOCK_EDGES.get(links.sparkSession)
+    bundle = F.pmod("src_class", 1 + 4 * n_inner // limit).alias("bundle")
+    small = sized.where(f"size <= {limit}").select(bundle, "src", "dst").groupBy("bundle")
+    large = sized.where(f"size > {limit}").select("src", "dst")
+    return small.applyInArrow(kernels.strong_pieces, _PIECES), large
+
+
 def _name_pieces(labels: DataFrame) -> DataFrame:
     named = with_group_totals(labels, ["piece"], component=F.min("node"), n_nodes=F.count("*"))
     return named.select("node", "component", "n_nodes")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkset.operators import kernels
-from linkset.operators.blocks import block_count
+from linkset.operators.blocks import Blocks
 from linkset.operators.components import connected_labels
 from linkset.operators.graph import both_directions, undirected_links, weighted_edges
 from linkset.operators.search import RouteGraph
@@ -38,10 +38,10 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
     chosen: list[DataFrame] = []
     while True:
         arcs = both_directions(links)
-        n_blocks = block_count(spark, 2 * n_links, use_all_cores=not chosen)
-        prove = partial(kernels.safe_links, only_block=n_blocks == 1)
-        safe = arcs.repartitionByRange(n_blocks, "src", "dst").mapInArrow(prove, arcs.schema)
-        if n_blocks == 1:
+        blocks = Blocks.for_edges(spark, 2 * n_links, use_all_cores=not chosen)
+        prove = partial(kernels.safe_links, only_block=blocks.is_single)
+        safe = blocks.apply(arcs, prove, arcs.schema)
+        if blocks.is_single:
             return reduce(DataFrame.union, [part.select(*_LINK) for part in [*chosen, safe]])
         lightest = arcs.groupBy("src").agg(F.expr("min(struct(weight, node1, node2, dst)) AS best"))
         safe = safe.unionByName(lightest.select("src", "best.*"))

@@ -7,7 +7,7 @@ allows, and the operators reconcile the blocks with joins and aggregates.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,11 +31,15 @@ class Relaxation:
     graph_by: tuple[str, ...]
     search_by: tuple[str, ...]
     values: tuple[str, ...]
-    ties: tuple[str, ...]
     scale: float
     bottleneck: bool
     max_hops: int
 
+    @property
+    def ties(self) -> list[str]:
+        """The columns that decide, in this order, between labels of equal distance."""
+        return [name for name in ("origin", "hops", "via") if name in self.values]
+
     def run(self, block: pa.Table, labels: pa.Table) -> pa.Table:
         """Apply the ``fresh`` labels, and flag as ``fresh`` what other blocks must hear of."""
         search, _ = _number(labels, self.search_by)
@@ -190,50 +194,65 @@ class _Adjacency:
         return [heads[start:end] for start, end in zip([0, *ends], ends)]
 
 
-def connected_pieces(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def per_block(
+    kernel: Callable[[pa.Table], Iterable[pa.RecordBatch]],
+    size: int,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Cut the rows of a task into tables of at most ``size`` rows, and run a kernel on each."""
+    held: list[pa.RecordBatch] = []
+    room = size
+    for batch in batches:
+        while len(batch) >= room:
+            yield from kernel(pa.Table.from_batches([*held, batch[:room]]))
+            batch, held, room = batch[room:], [], size
+        held.append(batch)
+        room -= len(batch)
+    if room < size:
+        yield from kernel(pa.Table.from_batches(held))
+
+
+def connected_pieces(block: pa.Table, seed: int) -> Iterator[pa.RecordBatch]:
     """``(src, dst)`` to ``(node, piece)``, where a piece is named after one of its nodes.
 
     The node with the least hash gives the name, so overlapping pieces of different blocks tend
     to agree on it, however the ids are laid out.
     """
-    for block in _whole(batches):
-        ids, src, dst = _number_ends(block)
-        order = np.argsort(_scramble(ids, seed))
-        rank = np.argsort(order)
-        piece = order[_least_connected(rank[src], rank[dst], len(ids))[rank]]
-        yield pa.record_batch({"node": ids, "piece": ids[piece]})
+    ids, src, dst = _number_ends(block)
+    order = np.argsort(_scramble(ids, seed))
+    rank = np.argsort(order)
+    piece = order[_least_connected(rank[src], rank[dst], len(ids))[rank]]
+    yield pa.record_batch({"node": ids, "piece": ids[piece]})
 
 
-def strong_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def strong_pieces(block: pa.Table) -> pa.Table:
     """``(src, dst)`` to ``(node, piece)`` for strongly connected pieces, by Kosaraju's method."""
-    for block in _whole(batches):
-        ids, src, dst = _number_ends(block)
-        finished, _ = _depth_first(_Adjacency(src, dst, len(ids)).lists(), range(len(ids)))
-        _, root = _depth_first(_Adjacency(dst, src, len(ids)).lists(), reversed(finished))
-        yield pa.record_batch({"node": ids, "piece": ids[root]})
+    ids, src, dst = _number_ends(block)
+    finished, _ = _depth_first(_Adjacency(src, dst, len(ids)).lists(), range(len(ids)))
+    _, root = _depth_first(_Adjacency(dst, src, len(ids)).lists(), reversed(finished))
+    return pa.table({"node": ids, "piece": ids[root]})
 
 
-def safe_links(batches: Iterator[pa.RecordBatch], only_block: bool) -> Iterator[pa.RecordBatch]:
+def safe_links(block: pa.Table, only_block: bool) -> Iterator[pa.RecordBatch]:
     """The links of a block that must be in the minimum spanning forest of the whole graph.
 
     The block holds all links of a range of ``src`` values, but for the two at its ends, which
     may continue in other blocks. All nodes not held in full are merged into one. The forest of
     a graph with merged nodes is part of the forest of the graph itself.
     """
-    for block in _whole(batches):
-        links = block.sort_by([(name, "ascending") for name in ("weight", "node1", "node2")])
-        ids, src, dst = _number_ends(links)
-        whole = only_block | ((ids > ids[src].min()) & (ids < ids[src].max()))
-        piece = np.where(whole, np.arange(len(ids)), len(ids))
-        rows = np.arange(len(links))
-        while np.any(apart := piece[src] != piece[dst]):
-            src, dst, rows = piece[src][apart], piece[dst][apart], rows[apart]
-            lightest = np.full(len(ids) + 1, len(rows))
-            for end in (src, dst):
-                np.minimum.at(lightest, end, np.arange(len(rows)))
-            picked = np.unique(lightest[lightest < len(rows)])
-            yield from links.take(rows[picked]).to_batches()
-            piece = _least_connected(src[picked], dst[picked], len(ids) + 1)
+    links = block.sort_by([(name, "ascending") for name in ("weight", "node1", "node2")])
+    ids, src, dst = _number_ends(links)
+    whole = only_block | ((ids > ids[src].min()) & (ids < ids[src].max()))
+    piece = np.where(whole, np.arange(len(ids)), len(ids))
+    rows = np.arange(len(links))
+    while np.any(apart := piece[src] != piece[dst]):
+        src, dst, rows = piece[src][apart], piece[dst][apart], rows[apart]
+        lightest = np.full(len(ids) + 1, len(rows))
+        for end in (src, dst):
+            np.minimum.at(lightest, end, np.arange(len(rows)))
+        picked = np.unique(lightest[lightest < len(rows)])
+        yield from links.take(rows[picked]).to_batches()
+        piece = _least_connected(src[picked], dst[picked], len(ids) + 1)
 
 
 def _least_connected(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarray:
@@ -247,7 +266,7 @@ def _least_connected(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarr
     return root
 
 
-def _depth_first(successors: list[list[int]], starts) -> tuple[list[int], list[int]]:
+def _depth_first(successors: list[list[int]], starts: Iterable[int]) -> tuple[list[int], list[int]]:
     """The nodes in the order they are finished, and the start from which each was found."""
     finished, root = [], [-1] * len(successors)
     for start in starts:
@@ -317,11 +336,6 @@ def _scramble(ids: np.ndarray, seed: int) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) * factor
 
 
-def _whole(batches: Iterator[pa.RecordBatch]) -> list[pa.Table]:
-    filled = [batch for batch in batches if len(batch)]
-    return [pa.Table.from_batches(filled)] if filled else []
-
-
 def _groups(keys: np.ndarray) -> list[np.ndarray]:
     order = np.argsort(keys, kind="stable")
     return np.split(order, np.flatnonzero(np.diff(keys[order])) + 1)

@@ -1,10 +1,10 @@
 """Shortest-route searches over a graph that is cut into blocks.
 
-The edges are range-partitioned by their ends into blocks of equal, bounded size, so the edges of
-a hub fill as many blocks as they need. A node belongs to every block that has one of its edges.
-In a step, each block relaxes its own edges until nothing improves, and then the best label of
-every shared node is sent to that node's other blocks (Tian et al., *From "Think Like a Vertex"
-to "Think Like a Graph"*, VLDB 2013).
+The edges are sorted by their ends and cut into blocks of bounded size, so the edges of a hub fill
+as many blocks as they need. A node belongs to every block that has one of its edges. In a step,
+each block relaxes its own edges until nothing improves, and then the best label of every shared
+node is sent to that node's other blocks (Tian et al., *From "Think Like a Vertex" to "Think Like
+a Graph"*, VLDB 2013).
 
 The number of steps is thus the number of times a route changes blocks. That is a handful where
 nearby nodes have nearby ids, as in road data, and never more than the edges of the route.
@@ -22,17 +22,18 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from linkset.operators.blocks import block_count
+from linkset.operators.blocks import Blocks
 from linkset.operators.graph import weighted_edges
 from linkset.operators.kernels import Relaxation
 from linkset.scratch import materialize, measure, release
-from linkset.session import BLOCK_EDGES
 
 #: A task holds the labels of about this many searches that each fill its block.
 _SEARCHES_PER_TASK = 16
 
+#: What a seed gets for the label columns that it does not bring along.
+_SEED_DEFAULTS = {"distance": "0D", "hops": "0L", "via": "bigint(node)", "mark": "bigint(node)"}
+
 
 class NegativeCycleError(ValueError):
     """A cycle of negative length makes routes ever shorter."""
@@ -40,17 +41,21 @@ class NegativeCycleError(ValueError):
 
 @dataclass(frozen=True)
 class Step:
-    """The outcome of one step of a search."""
+    """The outcome of one step of a search.
+
+    ``state`` has arrays of labels per block and search. Those flagged ``fresh`` are news to other
+    blocks, and of a shared node's copies exactly one is flagged ``home``.
+    """
 
-    _state: DataFrame
-    _columns: Sequence[str]
-    _hidden: Sequence[str]
+    state: DataFrame
+    search_by: Sequence[str]
+    columns: Sequence[str]
     done: bool
 
     @property
     def labels(self) -> DataFrame:
         """One label per row. Until ``done``, a node may have several; all are valid seeds."""
-        return self._state.where("home OR fresh").selectExpr(*self._columns).drop(*self._hidden)
+        return _one_per_row(self.state.where("home OR fresh"), self.search_by, self.columns)
 
 
 class RouteGraph:
@@ -73,37 +78,14 @@ class RouteGraph:
         self.n_edges: int = facts["n_edges"]
         self.has_negative: bool = facts["n_negative"] > 0
         self.fingerprint: int | None = facts["fingerprint"]
-        self._n_blocks = block_count(edges.sparkSession, self.n_edges)
-        room = self._n_blocks * BLOCK_EDGES.get(edges.sparkSession)
-        self._labels_per_lane = room * _SEARCHES_PER_TASK
 
+        self._layout = Blocks.for_edges(edges.sparkSession, self.n_edges)
         ends = F.expr("least(src, dst)"), F.expr("greatest(src, dst)")
-        ranged = lightest.repartitionByRange(self._n_blocks, *by, *ends)
-        self._edges = materialize(ranged.selectExpr("spark_partition_id() AS block", "*"))
+        self._edges = materialize(self._layout.number(lightest, *by, *ends))
         release(lightest)
-
-        mentions = self._edges.selectExpr("block", *by, "explode(array(src, dst)) AS node")
-        self._members = (
-            mentions.groupBy(*by, "node")
-            .agg(F.expr("sort_array(collect_set(block)) AS blocks"))
-            .repartition(self._n_blocks, *by, "node")
-            .sortWithinPartitions(*by, "node")
-            .persist()
-        )
+        self._members = self._blocks_of_nodes().persist()
         self._shared = self._members.where("size(blocks) > 1")
-        markers = self._shared.selectExpr(*by, "node", "posexplode(blocks) AS (pos, block)")
-        markers = markers.selectExpr("block", *by, "node", "node", "0D", "pos = 0")
-        edge = [*by, "src", "dst", "weight"]
-        self._blocks = (
-            self._edges.selectExpr("block", *edge, "boolean(NULL) AS home")
-            .union(markers)
-            .repartitionById(self._n_blocks, "block")
-            .groupBy("block", "home")
-            .agg(F.expr(f"collect_list(struct({', '.join(edge)})) AS edges"))
-            .selectExpr("block", "home", *(f"edges.{name} AS {name}" for name in edge))
-            .sortWithinPartitions("block")
-            .persist()
-        )
+        self._blocks = self._arrays_of_blocks().persist()
 
     def __enter__(self) -> Self:
         return self
@@ -151,65 +133,74 @@ class RouteGraph:
 
         The labels of a step can be read until the next one is asked for.
         """
+        shown = ["distance", "origin"] if "origin" in seeds.columns else ["distance"]
+        shown += ["hops", "via"] if routes else []
         # Recognising a negative cycle takes the hop count and a marked node on each route.
         may_cycle = self.has_negative and not bottleneck
-        starts = {"distance": "0D"}
-        if "origin" in seeds.columns:
-            starts["origin"] = "origin"
-        if routes or may_cycle:
-            starts |= {"hops": "0L", "via": "node"}
-        if may_cycle:
-            starts["mark"] = "node"
+        values = dict.fromkeys([*shown, "hops", "via", "mark"] if may_cycle else shown)
         rule = Relaxation(
             graph_by=tuple(self.by),
             search_by=tuple(search_by),
-            values=tuple(starts),
-            ties=tuple(name for name in ("origin", "hops", "via") if name in starts),
+            values=tuple(values),
             scale=10.0**decimals,
             bottleneck=bottleneck,
             max_hops=self.n_edges,
         )
-        hidden = ["mark"] if routes else ["mark", "hops", "via"]
-        listed = [*self.by, "node", *starts]
-        one_per_row = [*search_by, f"inline(arrays_zip({', '.join(listed)}))"]
-
-        missing = {name: F.expr(sql) for name, sql in starts.items() if name not in seeds.columns}
+        missing = {name: F.expr(_SEED_DEFAULTS[name]) for name in values.keys() - seeds.columns}
         labels = self._address(seeds.withColumns(missing), self._members, rule)
-        schema = StructType.fromDDL(labels.schema.simpleString())
         n_lanes = math.ceil(n_searches / _SEARCHES_PER_TASK)
+        lane_size = _SEARCHES_PER_TASK * max(self.n_edges, self._layout.n_tasks * self._layout.size)
         previous: list[DataFrame] = []
         while True:
-            tasks = self._tasks(labels, search_by, n_lanes)
             state, facts = measure(
-                tasks.applyInArrow(lambda block, held: rule.run(block, held), schema),
+                self._relax(labels, rule, n_lanes),
                 n_fresh="count_if(fresh)",
                 n_labels="sum(size(node))",
-                least="min(array_min(distance))" if may_cycle else "0",
+                least="min(array_min(distance))",
             )
             release(*previous)
             previous = [state]
             if facts["least"] == -math.inf:
                 release(state)
                 raise NegativeCycleError("a cycle of negative length has a route to the target")
-            yield Step(state, one_per_row, hidden, done=not facts["n_fresh"])
+            yield Step(state, search_by, [*self.by, "node", *shown], done=not facts["n_fresh"])
             if not facts["n_fresh"]:
                 return
-            news = state.where("fresh").selectExpr(*one_per_row)
+            news = _one_per_row(state.where("fresh"), search_by, [*self.by, "node", *values])
             held = state.withColumn("fresh", F.lit(False))
             labels = held.union(self._address(news, self._shared, rule))
-            n_lanes = max(n_lanes, math.ceil(facts["n_labels"] / self._labels_per_lane))
+            n_lanes = max(n_lanes, math.ceil(facts["n_labels"] / lane_size))
 
-    def _tasks(self, labels: DataFrame, search_by: Sequence[str], n_lanes: int):
-        """Each block with its labels, or with one of several lanes of its searches."""
-        if n_lanes <= 1 or not search_by:
-            placed = labels.repartitionById(self._n_blocks, "block")
-            return self._blocks.groupBy("block").cogroup(placed.groupBy("block"))
-        copies = self._blocks.withColumn("lane", F.expr(f"explode(sequence(0, {n_lanes - 1}))"))
-        lane = F.pmod(F.hash(*search_by), n_lanes)
-        return copies.groupBy("block", "lane").cogroup(labels.groupBy("block", lane))
+    def _blocks_of_nodes(self) -> DataFrame:
+        """``(*by, node, blocks)``, laid out for the join in every step."""
+        node = [*self.by, "node"]
+        return (
+            self._edges.selectExpr("block", *self.by, "explode(array(src, dst)) AS node")
+            .groupBy(*node)
+            .agg(F.expr("sort_array(collect_set(block)) AS blocks"))
+            .repartition(self._layout.n_tasks, *node)
+            .sortWithinPartitions(*node)
+        )
+
+    def _arrays_of_blocks(self) -> DataFrame:
+        """Per block, a row with its edges, and rows that list its shared nodes as loops.
+
+        ``home`` is null for the edges. A shared node is at home in the first of its blocks.
+        """
+        edge = [*self.by, "src", "dst", "weight"]
+        shared = self._shared.selectExpr(*self.by, "node", "posexplode(blocks) AS (pos, block)")
+        return (
+            self._edges.selectExpr("block", *edge, "boolean(NULL) AS home")
+            .union(shared.selectExpr("block", *self.by, "node", "node", "0D", "pos = 0"))
+            .repartitionById(self._layout.n_tasks, "block")
+            .groupBy("block", "home")
+            .agg(F.expr(f"collect_list(struct({', '.join(edge)})) AS edges"))
+            .selectExpr("block", "home", *(f"edges.{name} AS {name}" for name in edge))
+            .sortWithinPartitions("block")
+        )
 
     def _address(self, labels: DataFrame, members: DataFrame, rule: Relaxation) -> DataFrame:
-        """The best label per search and node, copied to each block of that node."""
+        """The best label per search and node, as a ``fresh`` row for each block of that node."""
         node = [*self.by, "node"]
         cell = [*node, *rule.search_by]
         address = ["explode(blocks) AS block", *rule.search_by, "true AS fresh", "false AS home"]
@@ -219,11 +210,25 @@ class RouteGraph:
             best = f"min(struct({', '.join(fields)})) AS best"
         else:
             best = "struct(min(distance) AS distance) AS best"
+        chosen = labels.repartition(self._layout.n_tasks, *node).groupBy(*cell).agg(F.expr(best))
         return (
-            labels.repartition(self._n_blocks, *node)
-            .groupBy(*cell)
-            .agg(F.expr(best))
-            .select(*cell, "best.*")
-            .join(members.hint("merge"), node)
+            members.hint("merge")
+            .join(chosen.select(*cell, "best.*"), node)
             .selectExpr(*address, *(f"array({name}) AS {name}" for name in (*node, *rule.values)))
         )
+
+    def _relax(self, labels: DataFrame, rule: Relaxation, n_lanes: int) -> DataFrame:
+        """Bring each block together with its labels, or with one lane of its searches at a time."""
+        if n_lanes > 1 and rule.search_by:
+            lanes = F.expr(f"explode(sequence(0, {n_lanes - 1}))")
+            blocks = self._blocks.withColumn("lane", lanes).groupBy("block", "lane")
+            held = labels.groupBy("block", F.pmod(F.hash(*rule.search_by), n_lanes))
+        else:
+            blocks = self._blocks.groupBy("block")
+            held = labels.repartitionById(self._layout.n_tasks, "block").groupBy("block")
+        schema = labels.schema.simpleString()
+        return blocks.cogroup(held).applyInArrow(lambda edges, rows: rule.run(edges, rows), schema)
+
+
+def _one_per_row(state: DataFrame, search_by: Sequence[str], arrays: Sequence[str]) -> DataFrame:
+    return state.selectExpr(*search_by, f"inline(arrays_zip({', '.join(arrays)}))")

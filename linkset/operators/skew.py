@@ -16,8 +16,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkset.operators.blocks import Blocks
 from linkset.scratch import counted, estimated_bytes, release
-from linkset.session import BLOCK_EDGES, HOT_KEY_ROWS, TILE_ROWS, shuffle_width
+from linkset.session import HOT_KEY_ROWS, TILE_ROWS, shuffle_width
 
 #: Keys that are salted at most. No key beyond them can hold more than 1/2048 of the rows.
 MAX_HOT_KEYS = 2_048
@@ -175,14 +176,13 @@ class RepeatedJoin:
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], *, at_most: float = math.inf):
-        spark = rows.sparkSession
         self.rows, self.n_rows = counted(rows)
         self.hot_keys = HotKeys.find(self.rows, on, at_most=min(at_most, self.n_rows))
         keys = self.hot_keys.join_keys
-        needed = math.ceil(self.n_rows / BLOCK_EDGES.get(spark))
+        n_tasks = Blocks.for_edges(rows.sparkSession, self.n_rows).n_tasks
         self._table = (
             self.hot_keys.scatter(self.rows)
-            .repartition(max(needed, spark.sparkContext.defaultParallelism), *keys)
+            .repartition(n_tasks, *keys)
             .sortWithinPartitions(*keys)
             .persist()
         )
