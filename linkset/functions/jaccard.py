@@ -45,6 +45,15 @@ class Threshold:
         """Whether sets of these sizes can be similar at all."""
         return f"least({n1}, {n2}) >= {self.least_overlap(f'greatest({n1}, {n2})')}"
 
+    def signatures_fit(self, n1: str, n2: str, bits1: str, bits2: str) -> str:
+        """Whether sets with these signatures can be similar; a null signature rules nothing out.
+
+        A signature has the :func:`token_bit` of each token set. Two signatures differ in no more
+        bits than their sets differ in tokens (Sandes et al., *Bitmap Filter*, 2020).
+        """
+        most_differences = f"{n1} + {n2} - 2 * {self.needed_overlap(n1, n2)}"
+        return f"coalesce(bit_count({bits1} ^ {bits2}) <= {most_differences}, true)"
+
     def spare_tokens(self, n: str) -> str:
         """By how many tokens a prefix is lengthened so that as many more matches can be asked.
 
@@ -54,6 +63,11 @@ class Threshold:
         return f"(({n}) * {_literal(min(self.p, self.q - self.p))} div {_literal(8 * self.q)})"
 
 
+def token_bit(token: str) -> str:
+    """A long with one of its 64 bits set, chosen by the token."""
+    return f"shiftleft(1L, hash({token}))"
+
+
 def _ceil_of_share(n: str, numerator: int, denominator: int) -> str:
     top = f"({n}) * {_literal(numerator)} + {_literal(denominator - 1)}"
     return f"(({top}) div {_literal(denominator)})"

@@ -25,7 +25,7 @@ def joined(values: str, separator: str) -> Column:
 def epoch_micros(rows: DataFrame, name: str) -> Column:
     """A timestamp column as microseconds since 1970. Timestamps without a zone mean UTC."""
     if isinstance(rows.schema[name].dataType, TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), name)
+        return F.expr(f"(`{name}` - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND")
     return F.unix_micros(name)
 
 

@@ -47,7 +47,7 @@ def upsert_sets(store: Store, arrivals: DataFrame) -> DataFrame:
 
 
 def pair_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """``(rid1, rid2, status, similarity)``: each pair as added, removed or kept, with its last score."""
+    """``(rid1, rid2, status, similarity)``: added, removed or kept, with the latest score."""
     old = before.withColumnRenamed("similarity", "old")
     return old.join(after, ["rid1", "rid2"], "full").selectExpr(
         "rid1",

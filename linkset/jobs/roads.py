@@ -39,6 +39,7 @@ def merge_road_changes(store: Store, changes: DataFrame) -> None:
         before = store.read("roads")
         tables = {"changes": latest, "roads": apply_changes(before, latest)}
         if "distances" in store:
+            tables["roads"] = materialize(tables["roads"])
             known = _still_valid(store.read("distances"), before, tables["roads"])
             tables["distances"] = distances_to(tables["roads"], store.notes["target"], known)
         store.commit(replace=tables)

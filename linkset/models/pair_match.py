@@ -17,8 +17,9 @@ from linkset.operators.collection import Collection, overlaps, with_sizes
 from linkset.operators.skew import skew_join
 from linkset.scratch import measure
 
-#: All are symmetric in the two sets, and all are 0 for sets that share nothing.
+#: All are symmetric in the two sets, and all are 0 if one of the sets is empty.
 FEATURES = {
+    "comparable": "1D",
     "jaccard": "n_shared / (n1 + n2 - n_shared)",
     "containment": "n_shared / least(n1, n2)",
     "cosine": "n_shared / sqrt(n1) / sqrt(n2)",

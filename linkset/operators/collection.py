@@ -122,10 +122,7 @@ class Copies:
 
 
 def overlaps(pairs: DataFrame, left: Collection, right: Collection) -> DataFrame:
-    """Add ``n_shared`` to distinct pairs ``(rid1, rid2, n1, n2)`` of a left and a right set.
-
-    Pairs that share nothing may be left out.
-    """
+    """Add ``n_shared`` to distinct pairs ``(rid1, rid2, n1, n2)`` of a left and a right set."""
     pairs, n_pairs = counted(pairs.select(*_PAIR))
     is_whole = F.expr(f"greatest(n1, n2) <= {CHUNK_TOKENS.get(pairs.sparkSession)}")
     fetched = pairs.where(is_whole)
@@ -141,8 +138,9 @@ def overlaps(pairs: DataFrame, left: Collection, right: Collection) -> DataFrame
     flip = {"rid1": "_flipped", "rid2": "rid1", "_flipped": "rid2"}
     from_left = shared_tokens(large.where("n1 <= n2"), left, right)
     from_right = shared_tokens(large.where("n1 > n2").withColumnsRenamed(flip), right, left)
-    counts = from_left.unionByName(from_right.withColumnsRenamed(flip)).groupBy(*_PAIR)
-    return shared.unionByName(counts.agg(F.expr("count(*) AS n_shared")))
+    found = from_left.unionByName(from_right.withColumnsRenamed(flip))
+    counts = found.unionByName(large, allowMissingColumns=True).groupBy(*_PAIR)
+    return shared.unionByName(counts.agg(F.expr("count(token) AS n_shared")))
 
 
 def shared_tokens(pairs: DataFrame, left: Collection, right: Collection) -> DataFrame:

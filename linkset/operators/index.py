@@ -7,25 +7,22 @@ fetched. None of the filters can lose a similar pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from linkset.functions.jaccard import Threshold
+from linkset.functions.jaccard import Threshold, token_bit
 from linkset.operators.collection import Collection, overlaps
 from linkset.operators.components import connected_labels
 from linkset.operators.ranking import number_rows
-from linkset.operators.skew import skew_join, tiled_join, with_group_totals
+from linkset.operators.skew import HotKeys, skew_join, tiled_join, with_group_totals
 from linkset.scratch import materialize, measure
 from linkset.session import TILE_ROWS
 
-#: Sets up to this size get a signature; larger ones would set every bit anyway.
-SIGNED_SIZE = 256
-
-#: One bit per token. Two signatures differ in no more bits than their sets differ in tokens
-#: (Sandes et al., *Bitmap Filter*, Information Systems 2020).
+#: A 64-bit signature of a set. Large sets would have every bit, so they get none.
 SIGNATURE = f"""if(
-    n <= {SIGNED_SIZE} AND n = size(tokens),
-    aggregate(tokens, 0L, (bits, token) -> bits | shiftleft(1L, hash(token))),
+    n <= 256 AND n = size(tokens),
+    aggregate(tokens, 0L, (bits, token) -> bits | {token_bit("token")}),
     NULL
 ) AS bits"""
 
@@ -41,11 +38,12 @@ class SimilarityIndex:
         self.collection = collection
         self.threshold = threshold
         self.for_probes = for_probes
-        counts = collection.tokens().groupBy("token").agg(F.expr("count(*) AS freq"))
+        counts = collection.tokens().groupBy(_key(collection)).agg(F.expr("count(*) AS freq"))
         self._freqs, facts = measure(counts, most="coalesce(max(freq), 0)")
         self._most_sets: int = facts["most"]
         indexed = self._freqs if for_probes else self._freqs.where("freq > 1")
-        self._entries = self._prefixes(collection, indexed, self._most_sets)
+        hot = HotKeys.find(indexed, ["token"], count="freq", at_most=self._most_sets)
+        self._entries = self._prefixes(collection, indexed, hot)
 
     def pairs(self) -> DataFrame:
         """Every similar pair within the collection, once."""
@@ -58,7 +56,8 @@ class SimilarityIndex:
         """Every similar pair of a probing set, as ``rid1``, and an indexed set."""
         if not self.for_probes:
             raise ValueError("this index was not built for probes")
-        entries = self._prefixes(probes, self._freqs, probes.n_chunks)
+        hot = HotKeys.find(probes.tokens().select(_key(probes)), ["token"], at_most=probes.n_chunks)
+        entries = self._prefixes(probes, self._freqs, hot)
         return self._verify(self._meet(entries, self._entries, probes.n_chunks), probes)
 
     def connecting_pairs(self) -> DataFrame:
@@ -91,12 +90,12 @@ class SimilarityIndex:
         apart = meetings.where("piece1 <> piece2").withColumns(in_order)
         return stars.unionByName(self._verify(apart, self.collection))
 
-    def _prefixes(self, collection: Collection, freqs: DataFrame, most_sets: int) -> DataFrame:
+    def _prefixes(self, collection: Collection, freqs: DataFrame, hot: HotKeys) -> DataFrame:
         signed = collection.chunks.selectExpr("rid", "n", SIGNATURE, "tokens")
         tokens = signed.selectExpr("rid", "n", "bits", "explode(tokens) AS token")
         # Tokens without a frequency would come first and match nothing. Leaving them out and
         # counting positions from the end gives the same prefixes with fewer rows.
-        known = skew_join(tokens, freqs, ["token"], at_most=most_sets)
+        known = hot.join(tokens.withColumn("token", _key(collection)), freqs)
         commonest_first = [F.desc("freq"), F.desc("token")]
         return materialize(
             number_rows(known, ["rid"], commonest_first, at_most=collection.largest)
@@ -120,7 +119,7 @@ class SimilarityIndex:
         candidates = (
             meetings.where(self.threshold.sizes_fit("n1", "n2"))
             .where(f"least(n1 - pos1, n2 - pos2) + {spare} >= {needed}")
-            .where(f"coalesce(bit_count(bits1 ^ bits2), 0) <= n1 + n2 - 2 * {needed}")
+            .where(self.threshold.signatures_fit("n1", "n2", "bits1", "bits2"))
             .groupBy("rid1", "rid2", "n1", "n2")
             .count()
             .where(f"count > {spare}")
@@ -130,3 +129,9 @@ class SimilarityIndex:
     def _score(self, candidates: DataFrame, left: Collection) -> DataFrame:
         scored = overlaps(candidates, left, self.collection)
         return scored.where(f"n_shared >= {self.threshold.needed_overlap('n1', 'n2')}")
+
+
+def _key(collection: Collection) -> Column:
+    """Strings are indexed by their hash. A collision could only add a pair to be verified."""
+    is_text = collection.chunks.schema["tokens"].dataType.elementType == StringType()
+    return F.expr("xxhash64(token) AS token" if is_text else "token")

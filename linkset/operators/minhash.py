@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkset.functions.jaccard import Threshold, ThresholdLike
+from linkset.functions.jaccard import Threshold, ThresholdLike, token_bit
 from linkset.operators.collection import Copies, overlaps
 from linkset.operators.skew import tiled_join
 from linkset.scratch import materialize
@@ -30,19 +30,27 @@ def approximate_similarity_join(
 
     copies = Copies.of(sets)
     distinct = copies.distinct
-    bands = ", ".join(
-        f"xxhash64({', '.join(f'min(xxhash64({band}, {row}, token))' for row in range(band_size))})"
-        for band in range(n_bands)
+    bands = ", ".join(_band(number, band_size) for number in range(n_bands))
+    sketches = (
+        distinct.tokens("rid", "n")
+        .groupBy("rid", "n")
+        .agg(F.expr(f"array({bands}) AS bands"), F.expr(f"bit_or({token_bit('token')}) AS bits"))
     )
-    signatures = distinct.tokens("rid", "n").groupBy("rid", "n").agg(F.expr(f"array({bands}) bands"))
-    buckets = materialize(signatures).selectExpr("explode(bands) AS bucket", "rid", "n")
-    left, right = (buckets.toDF("bucket", f"rid{side}", f"n{side}") for side in "12")
+    buckets = materialize(sketches).selectExpr("explode(bands) AS bucket", "rid", "n", "bits")
+    left, right = (buckets.toDF("bucket", f"rid{side}", f"n{side}", f"bits{side}") for side in "12")
     candidates = (
         tiled_join(left, right, ["bucket"])
         .where(f"rid1 < rid2 AND {threshold.sizes_fit('n1', 'n2')}")
-        .drop("bucket")
+        .where(threshold.signatures_fit("n1", "n2", "bits1", "bits2"))
+        .select("rid1", "rid2", "n1", "n2")
         .distinct()
     )
     needed = threshold.needed_overlap("n1", "n2")
     similar = overlaps(candidates, distinct, distinct).where(f"n_shared >= {needed}")
     return copies.record_pairs(similar).drop("n_shared")
+
+
+def _band(number: int, size: int) -> str:
+    """SQL for the hash of one band of a set's MinHash values."""
+    minima = ", ".join(f"min(xxhash64(token, {number * size + row}))" for row in range(size))
+    return f"xxhash64({minima})"

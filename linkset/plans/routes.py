@@ -67,8 +67,8 @@ RELAX_PATHS_SQL = f"""
         SELECT src, distance + weight, list_prepend(src, path)
         FROM walk JOIN edges ON dst = node WHERE len(path) < 3)
     SELECT node, distance, array_to_string(walk.path, '->') AS path, len(walk.path) = 3 AS improved
-    FROM walk
-    QUALIFY row_number() OVER (PARTITION BY node ORDER BY distance, len(walk.path), walk.path) = 1"""
+    FROM walk WINDOW best_first AS (PARTITION BY node ORDER BY distance, len(walk.path), walk.path)
+    QUALIFY row_number() OVER best_first = 1"""
 
 
 def round_trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,10 +124,9 @@ _DISTANCES_WITHIN_LIMITS = sql.distances(
 )
 
 ROUTE_REQUEST_DISTANCES_SQL = f"""
-    SELECT request_id,
-           if(round(distance, 6) <= max_length AND NOT isnan(max_length), distance, NULL) AS distance
-    FROM route_requests
-    LEFT JOIN {_DISTANCES_WITHIN_LIMITS} ON search.target = to_node AND node = from_node"""
+    SELECT request_id, distance FROM route_requests LEFT JOIN {_DISTANCES_WITHIN_LIMITS}
+    ON search.target = to_node AND node = from_node
+       AND round(distance, 6) <= max_length AND NOT isnan(max_length)"""
 
 
 def route_load(spark: SparkSession, data_dir: str) -> DataFrame:

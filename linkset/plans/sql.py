@@ -8,7 +8,8 @@ INCOMING = "(FROM graph_edges WHERE dst IS NOT NULL AND isfinite(weight))"
 
 LATEST_CHANGES = """(
     FROM road_changes
-    QUALIFY row_number() OVER (PARTITION BY edge_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY edge_id ORDER BY changed_at DESC, change_id DESC) = 1
+)"""
 
 CHANGED_ROADS = f"""(
     FROM road_edges ANTI JOIN road_changes USING (edge_id)
@@ -18,7 +19,8 @@ CHANGED_ROADS = f"""(
 def weighted(table: str, condition: str = "true") -> str:
     """The rows of an edge table with both ends and a finite weight."""
     return f"""(
-        FROM {table} WHERE src IS NOT NULL AND dst IS NOT NULL AND isfinite(weight) AND {condition})"""
+        FROM {table}
+        WHERE src IS NOT NULL AND dst IS NOT NULL AND isfinite(weight) AND {condition})"""
 
 
 def smallest(edges: str) -> str:

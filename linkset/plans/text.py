@@ -30,7 +30,8 @@ def _checked_lines(table: str, length_here: str = "i % 4 = 0") -> str:
     return f"""(
         SELECT *, list_position(list_transform(f, lambda x, i: CASE WHEN {length_here}
             THEN regexp_full_match(x, '{LENGTH}') AND ifnull(isfinite(try_cast(x AS DOUBLE)), false)
-            ELSE regexp_full_match(x, '{ID}') AND try_cast(x AS BIGINT) IS NOT NULL END), false) AS bad
+            ELSE regexp_full_match(x, '{ID}') AND try_cast(x AS BIGINT) IS NOT NULL
+            END), false) AS bad
         FROM (SELECT *, regexp_extract_all(line, '{FIELD}') AS f FROM {table}) WHERE len(f) > 0)"""
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes iterative plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -16,24 +16,24 @@ def restore_text_files(lines: DataFrame) -> str:
     """Write ``(line_id, file_name, line)`` as one text file per name; return the new folder.
 
     A name is escaped and wrapped as ``raw-<name>.lines``, so that none is taken for a hidden,
-    nested or compressed file. :func:`archived_name` undoes that.
+    nested or compressed file. :func:`archived_name` undoes that. A file too large for one task
+    becomes a folder of parts under that name, which the readers treat as one file.
     """
     spark = lines.sparkSession
     parts, folder = scratch_path(spark, "parts"), scratch_path(spark, "text")
     (
         lines.withColumn("file", F.format_string("raw-%s.lines", F.url_encode("file_name")))
-        .repartition(spark.sparkContext.defaultParallelism, "file")
+        .hint("rebalance", "file")
         .sortWithinPartitions("file", "line_id")
         .select("file", F.replace("line", F.lit("\n"), F.lit(" ")))
         .write.partitionBy("file")
-        .option("maxRecordsPerFile", 0)
         .text(parts)
     )
     filesystem.make_folder(spark, folder)
     for partition in _visible(spark, parts):
-        (part,) = _visible(spark, f"{parts}/{partition}")
-        name = unquote(partition.removeprefix("file="))
-        filesystem.rename(spark, f"{parts}/{partition}/{part}", f"{folder}/{name}")
+        first, *others = _visible(spark, f"{parts}/{partition}")
+        source = f"{parts}/{partition}" if others else f"{parts}/{partition}/{first}"
+        filesystem.rename(spark, source, f"{folder}/{unquote(partition.removeprefix('file='))}")
     if not _visible(spark, folder):
         filesystem.write_text(spark, f"{folder}/empty.lines", "")
     return folder
@@ -50,7 +50,7 @@ def deliver_text_files(lines: DataFrame, deliveries: int = 2) -> Iterator[str]:
 
 
 def deliver_parquet_files(rows: DataFrame, order: str, deliveries: int = 2) -> Iterator[str]:
-    """Put the rows into a new inbox folder in lots that follow ``order``, yielding it after each."""
+    """Put the rows into a new inbox folder in lots, by ``order``, yielding it after each."""
     spark = rows.sparkSession
     folder = scratch_path(spark, "files")
     n_files = max(deliveries, spark.sparkContext.defaultParallelism)

@@ -91,7 +91,7 @@ def read_results(
     columns = [*groups, *_layout(layout).columns]
     if numbered:
         place = {
-            "file": F.col("_metadata.file_name"),
+            "file": F.expr("struct(length(_metadata.file_name), _metadata.file_name)"),
             "split": F.col("_metadata.file_block_start"),
             "row": F.monotonically_increasing_id(),
         }

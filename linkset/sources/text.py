@@ -8,11 +8,13 @@ stream that has a ``line`` column.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkset import filesystem
 from linkset.functions.fields import (
     EDGE,
     FIELD,
@@ -23,6 +25,8 @@ from linkset.functions.fields import (
     split_fields,
 )
 
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
 
 def read_edges(
     spark: SparkSession,
@@ -56,13 +60,16 @@ def read_sets(
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line)``. Only a line feed ends a line; a carriage return is white space."""
-    return _named_lines(spark.read.text(path, lineSep="\n"))
+    """``(file_name, line)``. A subfolder, such as the part files of a job, counts as one file.
+
+    Only a line feed ends a line; a carriage return is white space.
+    """
+    return _named_lines(spark.read.text(path, **_TEXT_OPTIONS), path)
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """``(file_name, line)`` of the files that arrive in a folder, with file-source options."""
-    return _named_lines(spark.readStream.options(**options).text(folder, lineSep="\n"))
+    return _named_lines(spark.readStream.options(**options).text(folder, **_TEXT_OPTIONS), folder)
 
 
 def parse_edges(
@@ -106,10 +113,11 @@ def malformed_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     return malformed.withColumns({"reason": reason, "field_no": field_no})
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def _named_lines(text: DataFrame, path: str) -> DataFrame:
+    depth = len(re.split("/+", filesystem.qualified(text.sparkSession, path)))
+    name = f"coalesce(get(split(_metadata.file_path, '/+'), {depth}), _metadata.file_name)"
     # Spark reports the name as it stands in a URI, where a plus sign is not a space.
-    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return text.selectExpr(f"{file_name} AS file_name", "value AS line")
+    return text.selectExpr(f"url_decode(replace({name}, '+', '%2B')) AS file_name", "value AS line")
 
 
 def _screened_lines(

@@ -92,10 +92,11 @@ def test_cliques_around_a_hub_stay_separate_communities(table, tight_limits):
 def test_queries_without_sql_on_the_sample_tables(spark, small_data):
     links = graph_links(load_table(spark, small_data, "graph_edges")).collect()
     roads = load_table(spark, small_data, "road_edges").select("src", "dst", "weight")
+    measured = weighted_edges(roads).collect()
     for query, expected in (
         (connectivity.strong_components, brute_force.strong_components(links)),
         (connectivity.bridge_roads, brute_force.bridges(graph_links(roads).collect())),
-        (connectivity.spanning_forest, brute_force.spanning_forest(weighted_edges(roads).collect())),
+        (connectivity.spanning_forest, brute_force.spanning_forest(measured)),
     ):
         assert_rows(query(spark, small_data), expected)
 

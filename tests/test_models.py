@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkset.models import embeddings, suggestions, themes
 from linkset.models.edge_length import EdgeLengthModel
 from linkset.models.pair_match import PairMatchModel, pair_features
-from linkset.operators.graph import graph_links, weighted_edges
+from linkset.operators.graph import undirected_links, weighted_edges
 from linkset.plans import models
 from linkset.sources.tables import load_table
 from tests import brute_force
@@ -151,8 +151,8 @@ def test_themes_are_broad_and_keep_similar_records_together(spark, small_data):
 
 
 def test_embeddings_recognise_links_that_were_held_out(spark, medium_data):
-    links = graph_links(load_table(spark, medium_data, "graph_edges")).where("src <> dst").distinct()
-    is_held_out = F.expr("pmod(hash(least(src, dst), greatest(src, dst)), 10) = 0")
+    links = undirected_links(load_table(spark, medium_data, "graph_edges"))
+    is_held_out = F.expr("pmod(hash(src, dst), 10) = 0")
     learnt = embeddings.node_embeddings(links.where(~is_held_out)).collect()
     vectors = {node: np.array(vector) for node, vector in learnt}
     assert np.allclose([np.linalg.norm(vector) for vector in vectors.values()], 1, atol=1e-5)

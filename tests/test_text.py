@@ -104,6 +104,16 @@ def test_restored_files_keep_any_name(spark, table):
     assert_rows(lines.select(archived_name("file_name"), "line"), [row[1:] for row in rows])
 
 
+def test_a_large_file_is_restored_in_parts_and_read_as_one(spark, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    rows = spark.range(0, 4_000, numPartitions=4).selectExpr(
+        "id AS line_id", "'big.txt' AS file_name", "string(id) AS line"
+    )
+    lines = read_lines(spark, restore_text_files(rows))
+    assert len(lines.inputFiles()) == 4
+    assert_rows(lines.groupBy(archived_name("file_name")).count(), [("big.txt", 4_000)])
+
+
 MEANS = "node long, avg_weight double"
 
 
@@ -150,3 +160,11 @@ def test_order_and_line_numbers_hold_across_files(spark, table, configure, tmp_p
     assert report_text(tmp_path / "report") == "".join(f"{node}\t1.0\n" for node in range(200))
     numbered = read_results(spark, str(tmp_path / "report"), "means", numbered=True)
     assert_rows(numbered, [(node, 1.0, node + 1) for node in range(200)])
+
+
+def test_each_group_gets_a_sorted_report_of_its_own(table, tmp_path):
+    rows = [(name, node * 37 % 200, 1.0) for node in range(200) for name in "ab"]
+    write_results(table(rows, f"part string, {MEANS}"), str(tmp_path / "out"), "means", by="part")
+    for name in "ab":
+        expected = "".join(f"{node}\t1.0\n" for node in range(200))
+        assert report_text(tmp_path / "out" / f"part={name}") == expected
