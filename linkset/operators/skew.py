@@ -55,7 +55,7 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """Whether a row has one of the keys."""
-        keys = ", ".join(f"cast({name} AS {kind})" for name, kind in zip(self.on, self.types))
+        keys = ", ".join(f"try_cast({name} AS {kind})" for name, kind in zip(self.on, self.types))
         return F.expr(f"xxhash64({keys}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
     @property
@@ -127,7 +127,7 @@ def tiled_join(
     *,
     at_most: tuple[float, float] = (math.inf, math.inf),
 ) -> DataFrame:
-    """An inner many-to-many join in which no task gets more than a bounded piece of any key.
+    """An inner many-to-many join that spreads the pairs of every large key over many tasks.
 
     Both sides of a large key are cut into strips, and every left strip meets every right strip
     under a join key of its own. ``at_most`` holds known bounds on each side's rows per key.
@@ -136,22 +136,25 @@ def tiled_join(
     tile = TILE_ROWS.get(spark)
     if at_most[1] <= tile:
         return skew_join(left, right, on, at_most=at_most[0])
+    # More strips than salts would only copy more rows without occupying more tasks.
+    most = _salt_count(left)
     sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
     strips = sides.groupBy(*on).agg(
-        F.expr(f"int(ceil(count_if(is_left) / {tile})) AS _lefts"),
-        F.expr(f"int(ceil(count_if(NOT is_left) / {tile})) AS _rights"),
+        F.expr("count(*) AS _rows"),
+        F.expr(f"int(least(ceil(count_if(is_left) / {tile}), {most})) AS _lefts"),
+        F.expr(f"int(least(ceil(count_if(NOT is_left) / {tile}), {most})) AS _rights"),
     )
     large, n_large = counted(strips.where("greatest(_lefts, _rights) > 1"))
     if not n_large:
         release(large)
         return left.join(right, list(on))
 
-    hot = HotKeys.find(large, on, count=f"greatest(_lefts, _rights) * {tile}L")
+    hot = HotKeys.find(large, on, count="_rows")
     keys = [*on, "_left", "_right"]
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            hot.join(rows, large, "left")
+            hot.join(rows, large.drop("_rows"), "left")
             .fillna(1, ["_lefts", "_rights"])
             .where(f"{other}s > 0")
             .withColumn(own, F.pmod(F.hash(*rows.columns), F.col(f"{own}s")))
@@ -173,11 +176,11 @@ class RepeatedJoin:
 
     def __init__(self, rows: DataFrame, on: Sequence[str], *, at_most: float = math.inf):
         self.rows, self.n_rows = counted(rows)
-        self.hot_keys = HotKeys.find(self.rows, on, at_most=min(at_most, self.n_rows))
-        keys = self.hot_keys.join_keys
+        self._hot = HotKeys.find(self.rows, on, at_most=min(at_most, self.n_rows))
+        keys = self._hot.join_keys
         n_tasks = Blocks.for_edges(rows.sparkSession, self.n_rows).n_tasks
         self._table = (
-            self.hot_keys.scatter(self.rows)
+            self._hot.scatter(self.rows)
             .repartition(n_tasks, *keys)
             .sortWithinPartitions(*keys)
             .persist()
@@ -185,8 +188,8 @@ class RepeatedJoin:
 
     def join(self, lookup: DataFrame) -> DataFrame:
         """The inner join with a table that has few rows per key."""
-        salted = self.hot_keys.replicate(lookup)
-        return self._table.join(salted.hint("merge"), self.hot_keys.join_keys)
+        salted = self._hot.replicate(lookup)
+        return self._table.join(salted.hint("merge"), self._hot.join_keys)
 
     def __enter__(self) -> Self:
         return self

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from linkset.sources.tables import SCHEMAS
 
@@ -22,6 +23,23 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def run_together(
+    spark: SparkSession, data_dir: str, queries: Iterable[Callable]
+) -> Callable[[Callable], tuple[list[str], list[Row]]]:
+    """Run queries side by side, since small ones leave most cores idle.
+
+    The returned function gives the columns and rows of a query, or raises its error.
+    """
+
+    def run(query: Callable) -> tuple[list[str], list[Row]]:
+        result = query(spark, data_dir)
+        return result.columns, result.collect()
+
+    with ThreadPoolExecutor(4) as pool:
+        outcomes = {query: pool.submit(run, query) for query in queries}
+    return lambda query: outcomes[query].result()
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Both hold the same rows equally often, in any order."""
     found = _sorted(actual.collect() if isinstance(actual, DataFrame) else actual)
@@ -31,11 +49,12 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """The DataFrame has the columns and the rows of the SQL statement."""
-    result = database.execute(sql)
-    assert actual.columns == [column[0] for column in result.description]
-    assert_rows(actual, result.fetchall())
+def assert_matches_sql(columns: list[str], rows: list[Row], data_dir: str, sql: str) -> None:
+    """These are the columns and the rows that the SQL statement gives on the data folder."""
+    with connect(data_dir) as database:
+        result = database.execute(sql)
+        assert columns == [column[0] for column in result.description]
+        assert_rows(rows, result.fetchall())
 
 
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:

@@ -12,10 +12,18 @@ from linkset.operators.means import measured_edges
 from linkset.plans import estimates, sql
 from linkset.sources.tables import load_table
 from tests import brute_force
-from tests.comparison import assert_rows, connect
+from tests.comparison import assert_rows, connect, run_together
 from tests.samples import EDGES, ENDLESS_ROWS, SETS, random_graph, random_sets
 
 
+@pytest.fixture(scope="module")
+def rows_of(spark, medium_data):
+    queries = [query for name, query in vars(estimates).items() if name.startswith("approx_")]
+    queries.remove(estimates.approx_betweenness)
+    result_of = run_together(spark, medium_data, queries)
+    return lambda query: result_of(query)[1]
+
+
 @pytest.fixture(scope="module")
 def links(spark, medium_data) -> list[tuple]:
     return graph_links(load_table(spark, medium_data, "graph_edges")).collect()
@@ -30,16 +38,16 @@ def nodes_by_hops(links) -> dict[int, Counter]:
     }
 
 
-def test_reach_counts(spark, medium_data, nodes_by_hops):
-    found = dict(estimates.approx_reach_counts(spark, medium_data).collect())
+def test_reach_counts(nodes_by_hops, rows_of):
+    found = dict(rows_of(estimates.approx_reach_counts))
     true = {node: hops.total() - 1 for node, hops in nodes_by_hops.items()}
     assert found == pytest.approx(true, rel=0.1)
 
 
-def test_hop_distribution(spark, medium_data, nodes_by_hops):
+def test_hop_distribution(nodes_by_hops, rows_of):
     pairs = sum(nodes_by_hops.values(), Counter())
     true = {limit: sum(pairs[hops] for hops in range(1, limit + 1)) for limit in range(1, 11)}
-    found = dict(estimates.approx_hop_distribution(spark, medium_data).collect())
+    found = dict(rows_of(estimates.approx_hop_distribution))
     assert found == pytest.approx(true, rel=0.12)
 
 
@@ -50,19 +58,19 @@ def test_small_counts_are_exact(table, tight_limits):
     assert_rows(sketches.estimate_hop_distribution(edges, 4), [(1, 3), (2, 4), (3, 4), (4, 4)])
 
 
-def test_distinct_predecessors(spark, medium_data, links):
+def test_distinct_predecessors(links, rows_of):
     predecessors = brute_force.successors(brute_force.reverse(links))
-    found = estimates.approx_distinct_predecessors(spark, medium_data).collect()
+    found = rows_of(estimates.approx_distinct_predecessors)
     assert {row.node: row.n_edges for row in found} == Counter(dst for _, dst in links)
     for node, _, estimate in found:
         assert estimate == pytest.approx(len(predecessors[node]), rel=0.03, abs=1)
 
 
-def test_length_quantiles(spark, medium_data):
+def test_length_quantiles(spark, medium_data, rows_of):
     weights = defaultdict(list)
     for row in measured_edges(load_table(spark, medium_data, "graph_edges")).collect():
         weights[row.dst].append(row.weight)
-    found = estimates.approx_length_quantiles(spark, medium_data).collect()
+    found = rows_of(estimates.approx_length_quantiles)
     assert {row.node: row.n_edges for row in found} == {n: len(w) for n, w in weights.items()}
     for node, count, *quantiles in found:
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
@@ -82,10 +90,10 @@ def test_frequent_tokens(spark, medium_data, share):
         assert estimate == pytest.approx(true[token], abs=limit / 4)
 
 
-def test_most_similar_pairs_are_found_and_no_others(spark, medium_data):
+def test_most_similar_pairs_are_found_and_no_others(medium_data, rows_of):
     with connect(medium_data) as database:
         true = set(database.execute(sql.similar_pairs(sql.members("tag_sets"), 50)).fetchall())
-    found = [tuple(row) for row in estimates.approx_similar_sets(spark, medium_data).collect()]
+    found = [tuple(row) for row in rows_of(estimates.approx_similar_sets)]
     missed = true - set(found)
     assert len(found) == len(true) - len(missed)
     assert all(score < 1 for *_, score in missed)
@@ -117,11 +125,11 @@ def test_betweenness_with_a_hub_and_odd_rows(table, tight_limits):
     assert_rows(centrality.estimate_betweenness(table([(1, 2, 1.0)], EDGES)), [(1, 0.0), (2, 0.0)])
 
 
-def test_route_estimates_are_upper_bounds_and_mostly_close(spark, medium_data):
+def test_route_estimates_are_upper_bounds_and_mostly_close(spark, medium_data, rows_of):
     network = routes.roads(load_table(spark, medium_data, "road_edges"))
     trips = {row[0]: row[1:3] for row in load_table(spark, medium_data, "route_requests").collect()}
     true = brute_force.trip_distances(network.drop("edge_id").collect(), trips.values())
-    found = estimates.approx_route_distances(spark, medium_data).collect()
+    found = rows_of(estimates.approx_route_distances)
     assert sorted(request for request, _ in found) == sorted(trips)
     answers = [(value, true[trips[request]]) for request, value in found if value is not None]
     assert all(estimate >= exact - 1e-6 for estimate, exact in answers)

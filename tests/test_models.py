@@ -19,10 +19,17 @@ from linkset.operators.graph import undirected_links, weighted_edges
 from linkset.plans import models
 from linkset.sources.tables import load_table
 from tests import brute_force
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, run_together
 from tests.samples import EDGES, ENDLESS_ROWS, SETS, UNMEASURED_ROWS, random_graph, random_sets
 
 
+@pytest.fixture(scope="module")
+def rows_of(spark, medium_data):
+    queries = [models.edge_length_model, models.pair_match_model, models.token_suggestions]
+    result_of = run_together(spark, medium_data, queries)
+    return lambda query: result_of(query)[1]
+
+
 def area_under_roc(positives: list[float], negatives: list[float]) -> float:
     return float(np.mean(np.sign(np.subtract.outer(positives, negatives)) + 1) / 2)
 
@@ -50,11 +57,11 @@ def hits_of_popular_items(owned: dict, popularity: Counter, later: dict) -> int:
     )
 
 
-def test_edge_lengths_are_predicted_better_than_by_the_median(spark, medium_data):
+def test_edge_lengths_are_predicted_better_than_by_the_median(spark, medium_data, rows_of):
     edges = weighted_edges(load_table(spark, medium_data, "graph_edges")).collect()
     median = statistics.median(edge.weight for edge in edges if edge.loaded_on < models.CUT_OFF)
     later = [edge for edge in edges if edge.loaded_on >= models.CUT_OFF]
-    predicted = {row[:2]: row[2] for row in models.edge_length_model(spark, medium_data).collect()}
+    predicted = {row[:2]: row[2] for row in rows_of(models.edge_length_model)}
     assert all(map(math.isfinite, predicted.values()))
     error = sum(abs(edge.weight - predicted[edge.src, edge.dst]) for edge in later)
     assert error < 0.8 * sum(abs(edge.weight - median) for edge in later)
@@ -69,11 +76,11 @@ def test_the_length_model_with_unseen_nodes_and_without_data(spark, table, tight
     assert_rows(EdgeLengthModel.fit(table(UNMEASURED_ROWS, EDGES)).predict(links), [])
 
 
-def test_later_verdicts_are_predicted(spark, medium_data):
+def test_later_verdicts_are_predicted(spark, medium_data, rows_of):
     judged = load_table(spark, medium_data, "pair_reviews").collect()
     later = {row.review_id: row for row in judged if row.queued_at.date() >= models.CUT_OFF}
     scores = defaultdict(list)
-    for key, probability in models.pair_match_model(spark, medium_data).collect():
+    for key, probability in rows_of(models.pair_match_model):
         assert 0 <= probability <= 1
         scores[later.pop(key).same_subject].append(probability)
     assert not later
@@ -90,12 +97,12 @@ def test_the_pair_model_is_symmetric_and_needs_both_verdicts(table):
     assert PairMatchModel.fit(features.where("same_subject")).weights == {}
 
 
-def test_suggested_tokens_beat_the_popular_ones(spark, medium_data):
+def test_suggested_tokens_beat_the_popular_ones(spark, medium_data, rows_of):
     owned = brute_force.sets_of(load_table(spark, medium_data, "tag_sets").collect())
     uploads = load_table(spark, medium_data, "set_arrivals").select("rid", "tokens")
     later = brute_force.sets_of(uploads.collect())
     popularity = Counter(token for tokens in owned.values() for token in tokens)
-    rows = models.token_suggestions(spark, medium_data).collect()
+    rows = rows_of(models.token_suggestions)
     assert_full_lists(rows, owned, set(popularity))
     assert all(row.hit == (row.token in later.get(row.rid, ())) for row in rows)
     assert sum(row.hit for row in rows) > 2 * hits_of_popular_items(owned, popularity, later)
