@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkset.operators.skew import HotKeys, skew_join, tiled_join, with_group_totals
-from linkset.scratch import counted, measure, release
+from linkset.scratch import counted, materialize, measure, release
 from linkset.session import CHUNK_TOKENS
 
 #: The similarity of a row of :func:`overlaps`.
@@ -64,61 +64,16 @@ class Collection:
         """One row per record and ``token``, with the given columns."""
         return self.chunks.selectExpr(*columns, "explode(tokens) AS token")
 
-
-@dataclass(frozen=True)
-class Copies:
-    """A collection reduced to its ``distinct`` sets, each under the smallest rid that has it.
-
-    ``members`` is ``(rid, kept_rid, n_copies)`` for every record. Joins run on the distinct sets,
-    so a large group of copies costs no more than one record until its pairs are listed.
-    """
-
-    distinct: Collection
-    members: DataFrame
-    most_copies: int
-
-    @classmethod
-    def of(cls, sets: DataFrame, min_size: int = 1) -> Self:
-        """Group the sets of a table by a SHA-256 digest of their tokens."""
-        collection = Collection.of(sets, min_size)
-        chunks = collection.chunks.withColumn("digest", F.expr("sha2(to_json(tokens), 256)"))
-        if collection.is_split:
-            whole = F.expr("sha2(to_json(sort_array(collect_list(digest))), 256) AS digest")
-            chunks = chunks.drop("digest").join(chunks.groupBy("rid").agg(whole), "rid")
-        totals = {"kept_rid": F.min("rid"), "n_copies": F.count("*")}
-        named = with_group_totals(chunks, ["digest", "part"], at_most=collection.n_chunks, **totals)
-        named, facts = measure(
-            named.drop("digest"), n="count_if(rid = kept_rid)", most="coalesce(max(n_copies), 0)"
-        )
-        release(collection.chunks)
-        return cls(
-            distinct=Collection(named.where("rid = kept_rid"), facts["n"], collection.largest),
-            members=replace(collection, chunks=named).records("rid", "kept_rid", "n_copies"),
-            most_copies=facts["most"],
-        )
-
-    def equal_pairs(self) -> DataFrame:
-        """Rows like those of :func:`overlaps` that pair each repeated set with itself."""
-        repeated = replace(self.distinct, chunks=self.distinct.chunks.where("n_copies > 1"))
-        return repeated.records("rid AS rid1", "rid AS rid2", "n AS n1", "n AS n2", "n AS n_shared")
-
-    def expand(self, rows: DataFrame, column: str, at_most: float) -> DataFrame:
-        """Repeat each row for all copies of the set in ``column``, which has ``at_most`` rows."""
-        if self.most_copies <= 1:
-            return rows
-        copies = self.members.selectExpr(f"kept_rid AS {column}", "rid AS _copy")
-        joined = tiled_join(rows, copies, [column], at_most=(at_most, self.most_copies))
-        return joined.withColumn(column, F.col("_copy")).select(*rows.columns)
-
-    def record_pairs(self, pairs: DataFrame) -> DataFrame:
-        """From scored pairs of distinct sets to all pairs of records, ``rid1 < rid2``."""
-        rows = pairs.unionByName(self.equal_pairs()).withColumn("equal", F.expr("rid1 = rid2"))
-        rows, n_rows = counted(rows)
-        partners = min(n_rows, self.distinct.n_chunks)
-        rows = self.expand(self.expand(rows, "rid1", partners), "rid2", partners)
-        return rows.where("rid1 < rid2 OR NOT equal").selectExpr(
-            "least(rid1, rid2) AS rid1", "greatest(rid1, rid2) AS rid2", "n_shared", SIMILARITY
+    def showing_only(self, vocabulary: DataFrame) -> Self:
+        """The same records with just these tokens in their arrays; ``n`` still counts all."""
+        chunk = ["rid", "n", "part"]
+        kept = skew_join(self.tokens(*chunk), vocabulary, ["token"], "left_semi")
+        chunks = (
+            kept.unionByName(self.chunks.select(*chunk), allowMissingColumns=True)
+            .groupBy(*chunk)
+            .agg(F.expr("sort_array(collect_list(token)) AS tokens"))
         )
+        return replace(self, chunks=materialize(chunks))
 
 
 def overlaps(pairs: DataFrame, left: Collection, right: Collection) -> DataFrame:

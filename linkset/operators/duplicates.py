@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkset.functions.jaccard import Threshold, ThresholdLike
-from linkset.operators.collection import SIMILARITY, Copies
+from linkset.operators.collection import SIMILARITY
 from linkset.operators.components import connected_labels
-from linkset.operators.index import SimilarityIndex
+from linkset.operators.copies import Copies
+from linkset.operators.index import SimilarityIndex, index_for_self_join
 from linkset.operators.ranking import top_rows
-from linkset.operators.similarity import SetMatcher
 from linkset.operators.skew import skew_join, with_group_totals
-from linkset.scratch import counted
+from linkset.scratch import counted, materialize
 
 _BOTH_SIDES = "stack(2, rid1, rid2, rid2, rid1) AS (rid1, rid2)"
 
@@ -26,13 +26,16 @@ def identical_sets(sets: DataFrame) -> DataFrame:
 
 
 def similar_set_groups(sets: DataFrame, threshold: ThresholdLike) -> DataFrame:
-    """``(rid, group_rid, group_size)`` for the groups that chains of similar pairs connect."""
+    """``(rid, group_rid, group_size)`` for the groups that chains of similar pairs connect.
+
+    A group is named after its smallest rid. The ids must be integers here.
+    """
     threshold = Threshold.of(threshold)
-    copies = Copies.of(sets)
-    links = SimilarityIndex(copies.distinct, threshold).connecting_pairs()
+    copies, index = index_for_self_join(sets, threshold)
+    links = index.connecting_pairs().unionByName(copies.inner_pairs(threshold))
     pieces = connected_labels(links.selectExpr("rid1 AS src", "rid2 AS dst"))
     labelled = _per_record(copies, pieces.toDF("kept_rid", "piece"), "left")
-    labelled, n_records = counted(labelled.selectExpr("rid", "coalesce(piece, kept_rid) AS piece"))
+    labelled, n_records = counted(labelled.selectExpr("rid", "coalesce(piece, rid) AS piece"))
     totals = {"group_rid": F.min("rid"), "group_size": F.count("*")}
     return with_group_totals(labelled, ["piece"], at_most=n_records, **totals).drop("piece")
 
@@ -44,10 +47,10 @@ def top_similar_sets(sets: DataFrame, threshold: ThresholdLike, k: int = 5) -> D
     each takes out itself.
     """
     threshold = Threshold.of(threshold)
-    copies = Copies.of(sets)
-    pairs = SimilarityIndex(copies.distinct, threshold).pairs()
-    equal = copies.equal_pairs().selectExpr("rid1", "rid2", SIMILARITY)
-    neighbours, n_neighbours = counted(pairs.selectExpr(_BOTH_SIDES, SIMILARITY).union(equal))
+    copies, index = index_for_self_join(sets, threshold)
+    between = index.pairs().selectExpr(_BOTH_SIDES, SIMILARITY)
+    within = copies.inner_pairs(threshold).selectExpr("rid1", "rid2", SIMILARITY)
+    neighbours, n_neighbours = counted(between.union(within))
     lists = _best_records(neighbours, n_neighbours, copies, k + 1)
     others = f"slice(filter(best, match -> match.match_rid <> rid), 1, {k})"
     return (
@@ -63,21 +66,27 @@ def best_matches(arrivals: DataFrame, stored: DataFrame, threshold: ThresholdLik
     ``arrivals`` has ``arrival_id``, ``rid`` and ``tokens``. The arrival's own ``rid`` is no
     match, and ties go to the smaller rid. An arrival without a match has a row with count 0.
     """
-    matcher = SetMatcher(stored, threshold)
+    threshold = Threshold.of(threshold)
+    records = Copies.of(stored)
     probes = Copies.of(arrivals.selectExpr("arrival_id AS rid", "tokens"))
-    found = matcher.index.matches(probes.distinct).selectExpr("rid1", "rid2", SIMILARITY)
-    pairs, n_pairs = counted(found)
-    sizes = matcher.stored.distinct.records("rid AS rid2", "n_copies")
+    index = SimilarityIndex(records.distinct, threshold, for_probes=True)
+    if index.is_crowded:
+        ours, theirs = (side.distinct.tokens().distinct() for side in (records, probes))
+        on_both_sides = materialize(ours.join(theirs, "token"))
+        records, probes = records.equal_in(on_both_sides), probes.equal_in(on_both_sides)
+        index = SimilarityIndex(records.distinct, threshold, for_probes=True)
+    pairs, n_pairs = counted(index.matches(probes.distinct).selectExpr("rid1", "rid2", SIMILARITY))
+    sizes = records.distinct.records("rid AS rid2", "n_copies")
     totals = skew_join(pairs, sizes, ["rid2"], at_most=n_pairs).groupBy("rid1")
     summary = totals.agg(F.expr("sum(n_copies) AS n_records")).join(
-        _best_records(pairs, n_pairs, matcher.stored, 2), "rid1"
+        _best_records(pairs, n_pairs, records, 2), "rid1"
     )
 
     uploads = arrivals.select("arrival_id", "rid").distinct()
     uploaded_sets = probes.members.selectExpr("rid AS arrival_id", "kept_rid AS rid1")
     uploads, n_uploads = counted(uploads.join(uploaded_sets, "arrival_id", "left"))
     for lookup, on in (
-        (matcher.stored.members.selectExpr("rid", "kept_rid AS rid2"), ["rid"]),
+        (records.members.selectExpr("rid", "kept_rid AS rid2"), ["rid"]),
         (pairs.selectExpr("rid1", "rid2", "1 AS n_own"), ["rid1", "rid2"]),
         (summary, ["rid1"]),
     ):
@@ -98,8 +107,8 @@ def threshold_sweep(sets: DataFrame, percents: Sequence[int] = range(50, 101, 5)
     One join at the lowest threshold serves all of them, and copies enter only as weights.
     """
     threshold = Threshold.of(Fraction(min(percents), 100))
-    copies = Copies.of(sets)
-    pairs = SimilarityIndex(copies.distinct, threshold).pairs().unionByName(copies.equal_pairs())
+    copies, index = index_for_self_join(sets, threshold)
+    pairs = index.pairs().unionByName(copies.inner_pairs(threshold))
     pairs, n_pairs = counted(
         pairs.selectExpr("rid1", "rid2", "100 * n_shared div (n1 + n2 - n_shared) AS percent")
     )

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 from linkset.functions.jaccard import Threshold, token_bit
 from linkset.operators.collection import Collection, overlaps
 from linkset.operators.components import connected_labels
+from linkset.operators.copies import Copies
 from linkset.operators.ranking import number_rows
 from linkset.operators.skew import HotKeys, skew_join, tiled_join, with_group_totals
 from linkset.scratch import materialize, measure
@@ -40,16 +41,21 @@ class SimilarityIndex:
         self.for_probes = for_probes
         counts = collection.tokens().groupBy(_key(collection)).agg(F.expr("count(*) AS freq"))
         self._freqs, facts = measure(counts, most="coalesce(max(freq), 0)")
-        self._most_sets: int = facts["most"]
         indexed = self._freqs if for_probes else self._freqs.where("freq > 1")
-        hot = HotKeys.find(indexed, ["token"], count="freq", at_most=self._most_sets)
+        hot = HotKeys.find(indexed, ["token"], count="freq", at_most=facts["most"])
         self._entries = self._prefixes(collection, indexed, hot)
+        self._longest_list = self._list_bound(self._entries, facts["most"])
+
+    @property
+    def is_crowded(self) -> bool:
+        """Whether so many sets are listed under one token that their pairs would dominate."""
+        return self._longest_list > TILE_ROWS.get(self._entries.sparkSession)
 
     def pairs(self) -> DataFrame:
         """Every similar pair within the collection, once."""
         # Only a set at least as large has to be found, which takes a shorter prefix.
         smaller = self._entries.where(self._in_prefix(self.threshold.needed_overlap("n", "n")))
-        meetings = self._meet(self._entries, smaller, self._most_sets)
+        meetings = self._meet(self._entries, smaller, self._longest_list)
         return self._verify(meetings.where("n1 > n2 OR n1 = n2 AND rid1 < rid2"), self.collection)
 
     def matches(self, probes: Collection) -> DataFrame:
@@ -67,8 +73,7 @@ class SimilarityIndex:
         just one leading set per token. After that, only sets that did not end up in the group of
         the leader have to look at the others under that token.
         """
-        lists = self._entries.groupBy("token").count()
-        if lists.where(f"count > {TILE_ROWS.get(lists.sparkSession)}").isEmpty():
+        if not self.is_crowded:
             return self.pairs()
         led = with_group_totals(self._entries, ["token"], leader=F.min(F.struct("n", "rid")))
         stars = led.where("rid <> leader.rid").selectExpr(
@@ -80,7 +85,7 @@ class SimilarityIndex:
         grouped = materialize(grouped.withColumn("piece", F.coalesce("piece", "rid")))
         leading = F.min_by("piece", F.struct("n", "rid"))
         outsiders = with_group_totals(grouped, ["token"], leading=leading).where("piece <> leading")
-        meetings = self._meet(materialize(outsiders.drop("leading")), grouped, self._most_sets)
+        meetings = self._meet(materialize(outsiders.drop("leading")), grouped, self._longest_list)
         swap = F.col("rid1") > F.col("rid2")
         in_order = {
             f"{name}{own}": F.when(swap, F.col(f"{name}{other}")).otherwise(F.col(f"{name}{own}"))
@@ -103,6 +108,13 @@ class SimilarityIndex:
             .where(self._in_prefix(self.threshold.least_overlap("n")))
         )
 
+    @staticmethod
+    def _list_bound(entries: DataFrame, greatest_freq: int) -> int:
+        """A bound on the entries under one token; they are counted only if it could matter."""
+        if greatest_freq <= TILE_ROWS.get(entries.sparkSession):
+            return greatest_freq
+        return entries.groupBy("token").count().agg(F.max("count")).first()[0] or 0
+
     def _in_prefix(self, overlap: str) -> str:
         return f"pos <= n - {overlap} + {self.threshold.spare_tokens('n')}"
 
@@ -111,7 +123,7 @@ class SimilarityIndex:
             rows.toDF(*(name if name == "token" else name + side for name in rows.columns))
             for rows, side in ((left, "1"), (right, "2"))
         )
-        return tiled_join(left, right, ["token"], at_most=(most_left, self._most_sets))
+        return tiled_join(left, right, ["token"], at_most=(most_left, self._longest_list))
 
     def _verify(self, meetings: DataFrame, left: Collection) -> DataFrame:
         needed = self.threshold.needed_overlap("n1", "n2")
@@ -131,6 +143,22 @@ class SimilarityIndex:
         return scored.where(f"n_shared >= {self.threshold.needed_overlap('n1', 'n2')}")
 
 
+def index_for_self_join(
+    sets: DataFrame, threshold: Threshold, min_size: int = 1
+) -> tuple[Copies, SimilarityIndex]:
+    """Group the copies of a table and index one of each.
+
+    If that leaves a crowd, sets that differ only in tokens no other record has are grouped too.
+    """
+    copies = Copies.of(sets, min_size)
+    index = SimilarityIndex(copies.distinct, threshold)
+    if index.is_crowded:
+        holders = copies.everyone.tokens().groupBy("token").count()
+        copies = copies.equal_in(holders.where("count > 1"))
+        index = SimilarityIndex(copies.distinct, threshold)
+    return copies, index
+
+
 def _key(collection: Collection) -> Column:
     """Strings are indexed by their hash. A collision could only add a pair to be verified."""
     is_text = collection.chunks.schema["tokens"].dataType.elementType == StringType()

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkset.functions.jaccard import Threshold, ThresholdLike, token_bit
-from linkset.operators.collection import Copies, overlaps
+from linkset.operators.collection import overlaps
+from linkset.operators.copies import Copies
 from linkset.operators.skew import tiled_join
 from linkset.scratch import materialize
 
@@ -47,7 +48,7 @@ def approximate_similarity_join(
     )
     needed = threshold.needed_overlap("n1", "n2")
     similar = overlaps(candidates, distinct, distinct).where(f"n_shared >= {needed}")
-    return copies.record_pairs(similar).drop("n_shared")
+    return copies.record_pairs(similar, threshold).drop("n_shared")
 
 
 def _band(number: int, size: int) -> str:

@@ -11,15 +11,9 @@ from pyspark.sql import functions as F
 
 from linkset.functions.jaccard import Threshold, ThresholdLike
 from linkset.functions.values import MICROS_PER_SECOND, epoch_micros
-from linkset.operators.collection import (
-    SIMILARITY,
-    Collection,
-    Copies,
-    overlaps,
-    shared_tokens,
-    with_sizes,
-)
-from linkset.operators.index import SIGNATURE, SimilarityIndex
+from linkset.operators.collection import SIMILARITY, Collection, overlaps, shared_tokens, with_sizes
+from linkset.operators.copies import Copies
+from linkset.operators.index import SIGNATURE, SimilarityIndex, index_for_self_join
 from linkset.operators.skew import skew_join, tiled_join
 from linkset.scratch import counted, materialize, measure
 
@@ -135,5 +129,5 @@ def contained_sets(sets: DataFrame, min_size: int = 1) -> DataFrame:
 
 def _similar_records(sets: DataFrame, threshold: ThresholdLike, min_size: int = 1) -> DataFrame:
     threshold = Threshold.of(threshold)
-    copies = Copies.of(sets, min_size)
-    return copies.record_pairs(SimilarityIndex(copies.distinct, threshold).pairs())
+    copies, index = index_for_self_join(sets, threshold, min_size)
+    return copies.record_pairs(index.pairs(), threshold)

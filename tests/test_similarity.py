@@ -104,6 +104,15 @@ def test_the_sweep_counts_what_each_join_would_list(sets):
     assert_rows(duplicates.threshold_sweep(sets, [40, 75, 100]), expected)
 
 
+def test_a_crowd_of_near_copies_is_summarised_without_its_pairs(spark):
+    # Each set has a token of its own, and there are 450 million similar pairs.
+    crowd = spark.range(30_000).selectExpr("id AS rid", "array(-1, -2, -3, -4, id) AS tokens")
+    sweep = duplicates.threshold_sweep(crowd, [60, 70])
+    assert_rows(sweep, [(60, 30_000 * 29_999 // 2, 30_000), (70, 0, 0)])
+    best = duplicates.top_similar_sets(crowd, 0.5, k=1).groupBy("match_rid", "similarity").count()
+    assert_rows(best, [(0, 2 / 3, 29_999), (1, 2 / 3, 1)])
+
+
 def test_contained_sets(sets):
     expected = [
         (a, b, len(STORED[a]), len(STORED[b]))
