@@ -53,63 +53,47 @@ class Relaxation:
         return pa.concat_tables(part.select(schema.names).cast(schema) for part in results)
 
     def _settle(self, block: pa.Table, labels: pa.Table, near: str, far: str) -> Iterator[pa.Table]:
-        key = [*self.graph_by, "node"]
-        mentions = pa.concat_tables(
-            pa.table([table[name] for name in (*self.graph_by, end)], names=key)
-            for table, end in ((block, near), (block, far), (labels, "node"))
-        )
-        codes, nodes = _number(mentions, key)
-        tails, heads, labelled = np.split(codes, [len(block), 2 * len(block)])
-        searches, search_keys = _number(labels, ["block", *self.search_by])
-
-        # Rows with a ``home`` are not edges: they mark the nodes shared with other blocks.
-        is_marker = _array(block["home"].is_valid())
-        shared, home = np.zeros(len(nodes), bool), np.ones(len(nodes), bool)
-        shared[tails[is_marker]] = True
-        home[tails[is_marker]] = _array(block["home"].drop_null())
-        edges = _Adjacency(tails[~is_marker], heads[~is_marker], len(nodes))
-        weights, ids = _array(block["weight"])[~is_marker], _array(nodes["node"])
+        """Settle all searches that move from ``near`` to ``far``, as many at once as fit.
 
-        given = {name: _array(labels[name]) for name in self.values}
+        A cell is one node in one search. Each turn of searches gets dense arrays of cells.
+        """
+        graph = _BlockGraph(block, self.graph_by, near, far)
+        places, n_nodes = graph.numbers_of(labels), len(graph.nodes)
+        searches, search_keys = _number(labels, ["block", *self.search_by])
+        given, fresh = {name: _array(labels[name]) for name in self.values}, _array(labels["fresh"])
         turn = min(max(1, _MAX_OFFERS // len(block)), len(search_keys))
-        best = _BestLabels(given, self.ties, self.scale, turn * len(nodes))
-        fresh = _array(labels["fresh"])
+        best = _BestLabels(given, self.ties, self.scale, turn * n_nodes)
         for rows in _groups(searches // turn):
             keys = search_keys.slice(searches[rows[0]] // turn * turn, turn)
-            cells, new = searches[rows] % turn * len(nodes) + labelled[rows], fresh[rows]
+            cells, new = searches[rows] % turn * n_nodes + places[rows], fresh[rows]
             best.reset(cells[~new], _take(given, rows[~new]))
             frontier = best.offer(cells[new], _take(given, rows[new]))
-            improved = self._relax(best, frontier, edges, weights, ids, keys)
+            improved = self._relax(graph, best, frontier, keys)
 
             cells = np.flatnonzero(best.known)
-            search, node = np.divmod(cells, len(nodes))
-            found = nodes.take(node)
+            search, node = np.divmod(cells, n_nodes)
+            found = graph.nodes.take(node)
             for name in self.values:
                 found = found.append_column(name, pa.array(best.columns[name][cells]))
-            yield _lists(found, keys, search, fresh=improved[cells] & shared[node], home=home[node])
+            news = improved[cells] & graph.shared[node]
+            yield _lists(found, keys, search, fresh=news, home=graph.home[node])
 
     def _relax(
-        self,
-        best: _BestLabels,
-        frontier: np.ndarray,
-        edges: _Adjacency,
-        weights: np.ndarray,
-        ids: np.ndarray,
-        searches: pa.Table,
+        self, graph: _BlockGraph, best: _BestLabels, frontier: np.ndarray, searches: pa.Table
     ) -> np.ndarray:
-        """Extend the frontier until nothing improves. A cell is one node in one search."""
-        improved = np.zeros_like(best.known)
+        """Extend the frontier until nothing improves; return which cells did."""
+        improved, ids = np.zeros_like(best.known), _array(graph.nodes["node"])
         radius = _array(searches["radius"]) if "radius" in self.search_by else None
         extend = np.maximum if self.bottleneck else np.add
         while len(frontier):
             search, node = np.divmod(frontier, len(ids))
-            sender, edge = edges.leaving(node)
+            sender, edge = graph.edges.leaving(node)
             offers = {name: best.columns[name][frontier][sender] for name in self.values}
-            offers["distance"] = extend(offers["distance"], weights[edge])
+            offers["distance"] = extend(offers["distance"], graph.weights[edge])
             if "hops" in offers:
                 offers["hops"] += 1
                 offers["via"] = ids[node][sender]
-            cells = (search * len(ids))[sender] + edges.heads[edge]
+            cells = (search * len(ids))[sender] + graph.edges.heads[edge]
             if radius is not None:
                 inside = offers["distance"] <= radius[search][sender]
                 cells, offers = cells[inside], _take(offers, inside)
@@ -130,6 +114,28 @@ class Relaxation:
         return False
 
 
+class _BlockGraph:
+    """A block with its nodes numbered from 0. Rows with a ``home`` list its shared nodes."""
+
+    def __init__(self, block: pa.Table, graph_by: Sequence[str], near: str, far: str):
+        key = [*graph_by, "node"]
+        ends = [block.select([*graph_by, end]).rename_columns(key) for end in (near, far)]
+        numbers, self.nodes = _number(pa.concat_tables(ends), key)
+        tails, heads = np.split(numbers, 2)
+        is_edge = _array(block["home"].is_null())
+        self.edges = _Adjacency(tails[is_edge], heads[is_edge], len(self.nodes))
+        self.weights = _array(block["weight"])[is_edge]
+        self.shared, self.home = np.zeros(len(self.nodes), bool), np.ones(len(self.nodes), bool)
+        self.shared[tails[~is_edge]] = True
+        self.home[tails[~is_edge]] = _array(block["home"].drop_null())
+
+    def numbers_of(self, labels: pa.Table) -> np.ndarray:
+        """The number of each label's node, which must be in the block."""
+        key = self.nodes.column_names
+        numbers, _ = _number(pa.concat_tables([self.nodes, labels.select(key)]), key)
+        return numbers[len(self.nodes) :]
+
+
 class _BestLabels:
     """The least label seen in each cell, by rounded distance and then by the tie columns."""
 
@@ -311,7 +317,7 @@ def _lists(rows: pa.Table, keys: pa.Table, key: np.ndarray, **flags: np.ndarray)
 
 
 def _number(table: pa.Table, names: Sequence[str]) -> tuple[np.ndarray, pa.Table]:
-    """Number the distinct values of the columns from 0; also return the value of each number."""
+    """Number the values of the columns by first appearance; also return those values in order."""
     codes = np.zeros(len(table), np.int64)
     for position, name in enumerate(names):
         encoded = table[name].combine_chunks().dictionary_encode(null_encoding="encode")

@@ -41,7 +41,8 @@ def number_ranges(
 ) -> DataFrame:
     """Add ``pos`` and ``_size`` to groups that the columns ``ranges`` cut into ordered pieces.
 
-    Each piece is numbered by itself, and then the rows of the earlier pieces are added.
+    Each piece is numbered by itself, and then the rows of the earlier pieces are added. The
+    window that spans a whole group sees only one row per piece.
     """
     piece, group = [*by, *ranges], Window.partitionBy(*by)
     offsets = (

@@ -98,33 +98,39 @@ def verify_jaccard(pairs: DataFrame, sets: DataFrame, threshold: ThresholdLike)
 def contained_sets(sets: DataFrame, min_size: int = 1) -> DataFrame:
     """``(inner_rid, outer_rid, n_inner, n_outer)`` where one set is a proper subset of another.
 
-    An outer set must hold the rarest token of the inner one and every bit of its signature.
+    Jaccard similarity misses these pairs when the sizes differ much. Sets of fewer than
+    ``min_size`` tokens are left out.
     """
     copies = Copies.of(sets, min_size)
-    distinct = copies.distinct
-    signed = distinct.chunks.selectExpr("rid", "n", SIGNATURE, "tokens")
+    candidates = materialize(_containment_candidates(copies.distinct))
+    found = shared_tokens(candidates, copies.distinct, copies.distinct)
+    pairs, n_pairs = counted(found.groupBy(*candidates.columns).count().where("count = n1"))
+    pairs = copies.expand(copies.expand(pairs, "rid1", n_pairs), "rid2", n_pairs)
+    return pairs.drop("count").toDF("inner_rid", "outer_rid", "n_inner", "n_outer")
+
+
+def _containment_candidates(collection: Collection) -> DataFrame:
+    """``(rid1, rid2, n1, n2)`` where the second set has the first's rarest token and its bits."""
+    signed = collection.chunks.selectExpr("rid", "n", SIGNATURE, "tokens")
     entries = signed.selectExpr("explode(tokens) AS token", "rid", "n", "bits")
     freqs, facts = measure(
-        distinct.tokens().groupBy("token").agg(F.expr("count(*) AS freq")),
+        collection.tokens().groupBy("token").agg(F.expr("count(*) AS freq")),
         most="coalesce(max(freq), 0)",
     )
-    rarest = (
+    inner, rarest = measure(
         skew_join(entries, freqs, ["token"], at_most=facts["most"])
         .groupBy("rid", "n", "bits")
         .agg(F.expr("min_by(token, freq) AS token"), F.expr("min(freq) AS freq"))
         .where("freq > 1")
-        .selectExpr("token", "rid AS rid1", "n AS n1", "bits AS bits1")
+        .selectExpr("token", "rid AS rid1", "n AS n1", "bits AS bits1", "freq"),
+        most="coalesce(max(freq), 0)",
     )
     outer = entries.toDF("token", "rid2", "n2", "bits2")
-    candidates = (
-        tiled_join(materialize(rarest), outer, ["token"], at_most=(facts["most"], facts["most"]))
+    return (
+        tiled_join(inner, outer, ["token"], at_most=(rarest["most"], rarest["most"]))
         .where("n1 < n2 AND coalesce(bits1 & ~bits2, 0) = 0")
         .select("rid1", "rid2", "n1", "n2")
     )
-    found = shared_tokens(materialize(candidates), distinct, distinct)
-    pairs, n_pairs = counted(found.groupBy(*candidates.columns).count().where("count = n1"))
-    pairs = copies.expand(copies.expand(pairs, "rid1", n_pairs), "rid2", n_pairs)
-    return pairs.drop("count").toDF("inner_rid", "outer_rid", "n_inner", "n_outer")
 
 
 def _similar_records(sets: DataFrame, threshold: ThresholdLike, min_size: int = 1) -> DataFrame:
