@@ -227,7 +227,7 @@ def connected_pieces(block: pa.Table, seed: int) -> Iterator[pa.RecordBatch]:
     ids, src, dst = _number_ends(block)
     order = np.argsort(_scramble(ids, seed))
     rank = np.argsort(order)
-    piece = order[_least_connected(rank[src], rank[dst], len(ids))[rank]]
+    piece = order[least_connected(rank[src], rank[dst], len(ids))[rank]]
     yield pa.record_batch({"node": ids, "piece": ids[piece]})
 
 
@@ -258,10 +258,10 @@ def safe_links(block: pa.Table, only_block: bool) -> Iterator[pa.RecordBatch]:
             np.minimum.at(lightest, end, np.arange(len(rows)))
         picked = np.unique(lightest[lightest < len(rows)])
         yield from links.take(rows[picked]).to_batches()
-        piece = _least_connected(src[picked], dst[picked], len(ids) + 1)
+        piece = least_connected(src[picked], dst[picked], len(ids) + 1)
 
 
-def _least_connected(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarray:
+def least_connected(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarray:
     """For each node, the least node connected to it."""
     root = np.arange(n_nodes)
     while np.any(apart := root[src] != root[dst]):

@@ -11,7 +11,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -25,6 +25,8 @@ from linkset import filesystem
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[set[str] | None] = ContextVar("scratch_scope", default=None)
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -77,21 +79,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     return saved
 
 
-def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize the rows and evaluate the named SQL aggregates in the same pass."""
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a compressed Parquet table; for large or wide results.
+
+    Readers can skip columns and know the table's size. The shuffles behind the table are not
+    needed again, so Spark is asked to free them at once unless the session says otherwise.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    with _default_setting(spark, _FREE_SHUFFLES, "true"):
+        rows.write.parquet(path, compression="zstd")
+    saved = spark.read.schema(rows.schema).parquet(path)
+    _folders[saved] = path
+    return saved
+
+
+def measure(
+    rows: DataFrame, save: Callable[[DataFrame], DataFrame] = materialize, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Save the rows and evaluate the named SQL aggregates in the same pass."""
     observation = Observation()
     columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
-    return materialize(rows.observe(observation, *columns)), observation.get
+    return save(rows.observe(observation, *columns)), observation.get
 
 
-def counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
-    """Materialize the rows and count those that meet a SQL condition."""
-    saved, found = measure(rows, n=f"count_if({where})")
+def counted(
+    rows: DataFrame, where: str = "true", *, save: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, int]:
+    """Save the rows and count those that meet a SQL condition."""
+    saved, found = measure(rows, save, n=f"count_if({where})")
     return saved, found["n"]
 
 
 def release(*saved: DataFrame) -> None:
-    """Remove materialized results that nothing will read again."""
+    """Remove materialized or staged results that nothing will read again."""
     for rows in saved:
         folder = _folders.pop(rows)
         filesystem.remove(rows.sparkSession, folder)
@@ -104,6 +125,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+@contextmanager
+def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def _track(folder: str) -> str:
     if (made := _scope.get()) is not None:
         made.add(folder)
