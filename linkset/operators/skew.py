@@ -113,11 +113,13 @@ def with_group_totals(
     return ordinary.unionByName(join_groups(crowded, F.broadcast(summary), by))
 
 
-def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
+def join_groups(
+    rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join aggregates back to their rows. As in ``groupBy``, null is a value like any other."""
     aliases = {name: f"_group_{name}" for name in by}
     same = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
-    return rows.join(per_group.withColumnsRenamed(aliases), same).drop(*aliases.values())
+    return rows.join(per_group.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
 def tiled_join(
