@@ -25,6 +25,7 @@ from linkset.operators.graph import (
     reverse_adjacency,
     triangle_counts,
 )
+from linkset.operators.landmarks import estimate_distances
 from linkset.operators.means import (
     avg_in_weight,
     avg_out_weight,
@@ -49,7 +50,6 @@ from linkset.operators.prefixes import (
 from linkset.operators.reach import reach_counts, reach_zones, reachable_count, reachable_nodes
 from linkset.operators.routes import (
     distance_table,
-    estimate_distances,
     nearest_anchor,
     request_distances,
     round_trip_distances,

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkset.operators import kernels
@@ -42,21 +43,26 @@ class Blocks:
             count = max(count, min(worthwhile, spark.sparkContext.defaultParallelism))
         return cls(min(count, shuffle_width(spark)), size, is_single=count == 1)
 
-    def number(self, edges: DataFrame, *order: Column | str) -> DataFrame:
-        """Add each row's ``block``. The blocks of one task are equal modulo ``n_tasks``."""
-        row_in_task = "monotonically_increasing_id() & (shiftleft(1L, 33) - 1)"
-        block = f"spark_partition_id() + {self.n_tasks} * int(({row_in_task}) div {self.size})"
-        return self._sorted(edges, order).selectExpr(f"{block} AS block", "*")
+    def pack(self, edges: DataFrame, by: Sequence[str]) -> DataFrame:
+        """``(block, nodes, srcs, dsts, weights)``: one row of arrays per block.
+
+        Both directions of a link are sorted together. The ends are positions in ``nodes``.
+        """
+        node = edges.select(*by, F.col("src").alias("node")).schema.simpleString()
+        schema = f"nodes array<{node}>, srcs array<int>, dsts array<int>, weights array<double>"
+        order = *by, F.least("src", "dst"), F.greatest("src", "dst")
+        packed = self.apply(edges, partial(kernels.packed_block, graph_by=by), schema, order)
+        row_in_task = "int(monotonically_increasing_id() & (shiftleft(1L, 33) - 1))"
+        block = f"spark_partition_id() + {self.n_tasks} * {row_in_task} AS block"
+        return packed.selectExpr(block, "*")
 
     def apply(
         self,
         edges: DataFrame,
         kernel: Callable[[pa.Table], Iterable[pa.RecordBatch]],
         schema: StructType | str,
+        order: Sequence[Column | str] = ("src", "dst"),
     ) -> DataFrame:
-        """Run a kernel on every block of the edges, taken in the order of ``src`` and ``dst``."""
-        per_block = partial(kernels.per_block, kernel, self.size)
-        return self._sorted(edges, ("src", "dst")).mapInArrow(per_block, schema)
-
-    def _sorted(self, edges: DataFrame, order: Iterable[Column | str]) -> DataFrame:
-        return edges.repartitionByRange(self.n_tasks, *order).sortWithinPartitions(*order)
+        """Run a kernel on every block of the edges, taken in the given order."""
+        ranges = edges.repartitionByRange(self.n_tasks, *order).sortWithinPartitions(*order)
+        return ranges.mapInArrow(partial(kernels.per_block, kernel, self.size), schema)

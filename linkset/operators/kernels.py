@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Offers that one relaxation may hold; searches take turns to stay below it.
 _MAX_OFFERS = 8_000_000
+#: Distances tie if they agree in this many leading bits.
+_SIGNIFICANT_BITS = 38
+_PACKED = ["nodes", "srcs", "dsts", "weights"]
 
 Labels = dict[str, np.ndarray]
 
@@ -31,78 +35,105 @@ class Relaxation:
     graph_by: tuple[str, ...]
     search_by: tuple[str, ...]
     values: tuple[str, ...]
-    scale: float
+    decimals: int | None
+    #: The least size of a weight other than 0. Distances below it are compared no more finely.
+    finest: float
     bottleneck: bool
     max_hops: int
 
+    @property
+    def cell(self) -> list[str]:
+        """The columns that name one node in one search."""
+        return [*self.search_by, *self.graph_by, "node"]
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that :meth:`run` returns."""
+        return ["block", *self.cell, *self.values, "score"]
+
     @property
     def ties(self) -> list[str]:
-        """The columns that decide, in this order, between labels of equal distance."""
+        """The columns that decide, in this order, between labels of equal score."""
         return [name for name in ("origin", "hops", "via") if name in self.values]
 
-    def run(self, block: pa.Table, labels: pa.Table) -> pa.Table:
-        """Apply the ``fresh`` labels, and flag as ``fresh`` what other blocks must hear of."""
-        search, _ = _number(labels, self.search_by)
-        active = np.isin(search, search[_array(labels["fresh"])])
-        outward = _array(labels["outward"]) if "outward" in self.search_by else np.False_
-        results = [labels.filter(~active)]
-        for rows, near, far in (active & ~outward, "dst", "src"), (active & outward, "src", "dst"):
-            if rows.any():
-                results += self._settle(_flat(block), _flat(labels.filter(rows)), near, far)
-        schema = pa.schema((field.name, _nullable(field.type)) for field in labels.schema)
-        return pa.concat_tables(part.select(schema.names).cast(schema) for part in results)
-
-    def _settle(self, block: pa.Table, labels: pa.Table, near: str, far: str) -> Iterator[pa.Table]:
-        """Settle all searches that move from ``near`` to ``far``, as many at once as fit.
-
-        A cell is one node in one search. Each turn of searches gets dense arrays of cells.
-        """
-        graph = _BlockGraph(block, self.graph_by, near, far)
+    def score(self, labels: Labels) -> np.ndarray:
+        """The distances, rounded so that noise in their last bits decides nothing."""
+        distance = labels.get("bound", labels["distance"])
+        if self.decimals is not None:
+            return np.rint(distance * 10.0**self.decimals)
+        shift = _SIGNIFICANT_BITS - np.frexp(np.maximum(np.abs(distance), self.finest))[1]
+        return np.ldexp(np.rint(np.ldexp(distance, shift)), -shift)
+
+    def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From rows of blocks, each followed by its labels by search, to the labels improved."""
+        for rows in _whole_runs(batches, "task_search"):
+            is_block = _array(rows["nodes"].is_valid())
+            for start, end in pairwise(sorted({0, *np.flatnonzero(is_block), len(rows)})):
+                if is_block[start]:
+                    graph = _BlockGraph(rows.slice(start, 1))
+                labels = rows[start + is_block[start] : end].select([*self.columns, "fresh"])
+                search, _ = _number(labels, self.search_by)
+                active = np.isin(search, search[_array(labels["fresh"])])
+                outward = _array(labels["outward"]) if "outward" in self.search_by else False
+                for direction in (False, True):
+                    if np.any(chosen := active & (outward == direction)):
+                        yield from self._settle(graph, labels.filter(chosen), direction)
+
+    def _settle(
+        self, graph: _BlockGraph, labels: pa.Table, outward: bool
+    ) -> Iterator[pa.RecordBatch]:
+        """Settle searches that run the same way, in turns of as many as fit in memory."""
         places, n_nodes = graph.numbers_of(labels), len(graph.nodes)
         searches, search_keys = _number(labels, ["block", *self.search_by])
         given, fresh = {name: _array(labels[name]) for name in self.values}, _array(labels["fresh"])
-        turn = min(max(1, _MAX_OFFERS // len(block)), len(search_keys))
-        best = _BestLabels(given, self.ties, self.scale, turn * n_nodes)
+        are_seeds = labels["score"].filter(fresh).null_count > 0
+        turn = min(max(1, _MAX_OFFERS // len(graph.weights)), len(search_keys))
+        best = _BestLabels(given, self, turn * n_nodes)
         for rows in _groups(searches // turn):
             keys = search_keys.slice(searches[rows[0]] // turn * turn, turn)
             cells, new = searches[rows] % turn * n_nodes + places[rows], fresh[rows]
-            best.reset(cells[~new], _take(given, rows[~new]))
+            best.offer(cells[~new], _take(given, rows[~new]))
             frontier = best.offer(cells[new], _take(given, rows[new]))
-            improved = self._relax(graph, best, frontier, keys)
-
-            cells = np.flatnonzero(best.known)
-            search, node = np.divmod(cells, n_nodes)
-            found = graph.nodes.take(node)
-            for name in self.values:
-                found = found.append_column(name, pa.array(best.columns[name][cells]))
-            news = improved[cells] & graph.shared[node]
-            yield _lists(found, keys, search, fresh=news, home=graph.home[node])
+            seeds = frontier if are_seeds else frontier[:0]
+            waves = self._relax(graph, outward, best, frontier, keys)
+            improved = _array(pc.unique(np.hstack([seeds, *waves])))
+            best.known[cells] = best.known[improved] = False
+            search, node = np.divmod(improved, n_nodes)
+            found = [*keys.take(search).columns, *graph.nodes.take(node).columns]
+            found += [best.columns[name][improved] for name in (*self.values, "score")]
+            yield from pa.table(found, self.columns).to_batches()
 
     def _relax(
-        self, graph: _BlockGraph, best: _BestLabels, frontier: np.ndarray, searches: pa.Table
-    ) -> np.ndarray:
-        """Extend the frontier until nothing improves; return which cells did."""
-        improved, ids = np.zeros_like(best.known), _array(graph.nodes["node"])
-        radius = _array(searches["radius"]) if "radius" in self.search_by else None
+        self,
+        graph: _BlockGraph,
+        outward: bool,
+        best: _BestLabels,
+        cells: np.ndarray,
+        keys: pa.Table,
+    ) -> Iterator[np.ndarray]:
+        """Extend the labels of the cells until nothing improves; yield the cells that do."""
+        ids, heads = _array(graph.nodes["node"]), graph.ends[outward]
+        radius = _array(keys["radius"]) if "radius" in self.search_by else None
         extend = np.maximum if self.bottleneck else np.add
-        while len(frontier):
-            search, node = np.divmod(frontier, len(ids))
-            sender, edge = graph.edges.leaving(node)
-            offers = {name: best.columns[name][frontier][sender] for name in self.values}
-            offers["distance"] = extend(offers["distance"], graph.weights[edge])
+        while len(cells):
+            search, node = np.divmod(cells, len(ids))
+            sender, edge = graph.leaving(node, outward)
+            offers = {name: best.columns[name][cells][sender] for name in self.values}
+            offers["distance"] = extend(offers["distance"], weight := graph.weights[edge])
+            if "bound" in offers:
+                rounded_up = np.nextafter(weight, np.inf)
+                offers["bound"] = np.nextafter(offers["bound"] + rounded_up, np.inf)
             if "hops" in offers:
                 offers["hops"] += 1
                 offers["via"] = ids[node][sender]
-            cells = (search * len(ids))[sender] + graph.edges.heads[edge]
+            cells = (search * len(ids))[sender] + heads[edge]
             if radius is not None:
                 inside = offers["distance"] <= radius[search][sender]
                 cells, offers = cells[inside], _take(offers, inside)
-            frontier = best.offer(cells, offers)
-            improved[frontier] = True
-            if "mark" in offers and self._has_lapped(best.columns, frontier, ids):
-                best.columns["distance"][frontier] = -np.inf
-                break
-        return improved
+            yield (cells := best.offer(cells, offers))
+            if "mark" in offers and self._has_lapped(best.columns, cells, ids):
+                best.columns["distance"][cells] = best.columns["score"][cells] = -np.inf
+                return
 
     def _has_lapped(self, labels: Labels, cells: np.ndarray, ids: np.ndarray) -> bool:
         """Brent's test: a route that gains by returning to its marked node has a negative cycle."""
@@ -115,19 +146,12 @@ class Relaxation:
 
 
 class _BlockGraph:
-    """A block with its nodes numbered from 0. Rows with a ``home`` list its shared nodes."""
-
-    def __init__(self, block: pa.Table, graph_by: Sequence[str], near: str, far: str):
-        key = [*graph_by, "node"]
-        ends = [block.select([*graph_by, end]).rename_columns(key) for end in (near, far)]
-        numbers, self.nodes = _number(pa.concat_tables(ends), key)
-        tails, heads = np.split(numbers, 2)
-        is_edge = _array(block["home"].is_null())
-        self.edges = _Adjacency(tails[is_edge], heads[is_edge], len(self.nodes))
-        self.weights = _array(block["weight"])[is_edge]
-        self.shared, self.home = np.zeros(len(self.nodes), bool), np.ones(len(self.nodes), bool)
-        self.shared[tails[~is_edge]] = True
-        self.home[tails[~is_edge]] = _array(block["home"].drop_null())
+    """The row that :func:`packed_block` has made of a block."""
+
+    def __init__(self, row: pa.Table):
+        nodes, *ends, weights = (row[name][0].values for name in _PACKED)
+        self.nodes, self.weights = pa.Table.from_struct_array(nodes), _array(weights)
+        self.ends, self._by_tail = [*map(_array, ends)], {}
 
     def numbers_of(self, labels: pa.Table) -> np.ndarray:
         """The number of each label's node, which must be in the block."""
@@ -135,24 +159,29 @@ class _BlockGraph:
         numbers, _ = _number(pa.concat_tables([self.nodes, labels.select(key)]), key)
         return numbers[len(self.nodes) :]
 
+    def leaving(self, nodes: np.ndarray, outward: bool) -> tuple[np.ndarray, np.ndarray]:
+        """For every edge that a search takes from the nodes: its index in ``nodes`` and its own."""
+        if outward not in self._by_tail:
+            degree = np.bincount(tails := self.ends[not outward], minlength=len(self.nodes))
+            self._by_tail[outward] = np.argsort(tails, kind="stable"), degree, np.cumsum(degree)
+        edges, degree, end = self._by_tail[outward]
+        sender = np.repeat(np.arange(len(nodes)), degree[nodes])
+        slot = (end[nodes] - np.cumsum(degree[nodes]))[sender] + np.arange(len(sender))
+        return sender, edges[slot]
+
 
 class _BestLabels:
-    """The least label seen in each cell, by rounded distance and then by the tie columns."""
+    """The least label seen in each cell, by score and then by the tie columns."""
 
-    def __init__(self, like: Labels, ties: Sequence[str], scale: float, size: int):
-        self.order, self.scale = ("score", *ties), scale
+    def __init__(self, like: Labels, rule: Relaxation, size: int):
+        self.order, self.score = ("score", *rule.ties), rule.score
         self.columns = {name: np.empty(size, values.dtype) for name, values in like.items()}
         self.columns["score"] = np.empty(size)
         self.known = np.zeros(size, bool)
 
-    def reset(self, cells: np.ndarray, labels: Labels) -> None:
-        """Hold just these labels, one per cell."""
-        self.known[:] = False
-        self._store(cells, self._scored(labels))
-
     def offer(self, cells: np.ndarray, offers: Labels) -> np.ndarray:
         """Keep the offers that beat the label of their cell; return those cells."""
-        offers = self._scored(offers)
+        offers = {**offers, "score": self.score(offers)}
         tied = self.known[cells]
         better = ~tied
         for name in self.order:
@@ -166,39 +195,11 @@ class _BestLabels:
             np.minimum.at(column, at, values)
             winners = winners[values == column[at]]
         won, first = np.unique(cells[winners], return_index=True)
-        self._store(won, _take(offers, winners[first]))
+        for name, values in offers.items():
+            self.columns[name][won] = values[winners[first]]
+        self.known[won] = True
         return won
 
-    def _scored(self, labels: Labels) -> Labels:
-        return {**labels, "score": np.rint(labels["distance"] * self.scale)}
-
-    def _store(self, cells: np.ndarray, labels: Labels) -> None:
-        for name, values in labels.items():
-            self.columns[name][cells] = values
-        self.known[cells] = True
-
-
-class _Adjacency:
-    """Edges between nodes numbered from 0, indexed by their tail."""
-
-    def __init__(self, tails: np.ndarray, heads: np.ndarray, n_nodes: int):
-        self.heads = heads
-        self._by_tail = np.argsort(tails, kind="stable")
-        self._degree = np.bincount(tails, minlength=n_nodes)
-        self._end = np.cumsum(self._degree)
-
-    def leaving(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every edge out of the nodes: its index in ``nodes`` and its own index."""
-        degree = self._degree[nodes]
-        sender = np.repeat(np.arange(len(nodes)), degree)
-        slot = (self._end[nodes] - np.cumsum(degree))[sender] + np.arange(len(sender))
-        return sender, self._by_tail[slot]
-
-    def lists(self) -> list[list[int]]:
-        """The successors of each node."""
-        heads, ends = self.heads[self._by_tail].tolist(), self._end.tolist()
-        return [heads[start:end] for start, end in zip([0, *ends], ends)]
-
 
 def per_block(
     kernel: Callable[[pa.Table], Iterable[pa.RecordBatch]],
@@ -218,6 +219,17 @@ def per_block(
         yield from kernel(pa.Table.from_batches(held))
 
 
+def packed_block(block: pa.Table, graph_by: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """``(*graph_by, src, dst, weight)`` to one row with the nodes, and the edges between them."""
+    key = [*graph_by, "node"]
+    ends = [block.select([*graph_by, end]).rename_columns(key) for end in ("src", "dst")]
+    numbers, nodes = _number(pa.concat_tables(ends, promote_options="default"), key)
+    srcs, dsts = map(pa.array, np.split(numbers.astype(np.int32), 2))
+    arrays = nodes.to_struct_array().combine_chunks(), srcs, dsts, block["weight"].combine_chunks()
+    lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in arrays]
+    yield pa.record_batch(lists, _PACKED)
+
+
 def connected_pieces(block: pa.Table, seed: int) -> Iterator[pa.RecordBatch]:
     """``(src, dst)`` to ``(node, piece)``, where a piece is named after one of its nodes.
 
@@ -232,11 +244,18 @@ def connected_pieces(block: pa.Table, seed: int) -> Iterator[pa.RecordBatch]:
 
 
 def strong_pieces(block: pa.Table) -> pa.Table:
-    """``(src, dst)`` to ``(node, piece)`` for strongly connected pieces, by Kosaraju's method."""
+    """``(src, dst)`` to ``(node, piece)``, by the method of ``strong_components``."""
     ids, src, dst = _number_ends(block)
-    finished, _ = _depth_first(_Adjacency(src, dst, len(ids)).lists(), range(len(ids)))
-    _, root = _depth_first(_Adjacency(dst, src, len(ids)).lists(), reversed(finished))
-    return pa.table({"node": ids, "piece": ids[root]})
+    piece, random = np.arange(len(ids)), np.random.default_rng(0)
+    while len(src):
+        rank = np.argsort(order := random.permutation(len(ids)))
+        up = _least_reaching(rank[src], rank[dst], len(ids))[rank]
+        down = _least_reaching(rank[dst], rank[src], len(ids))[rank]
+        is_done = (up == down)[src]
+        piece[src[is_done]] = order[up[src[is_done]]]
+        stays = ~is_done & (up[src] == up[dst]) & (down[src] == down[dst])
+        src, dst = src[stays], dst[stays]
+    return pa.table({"node": ids, "piece": ids[piece]})
 
 
 def safe_links(block: pa.Table, only_block: bool) -> Iterator[pa.RecordBatch]:
@@ -272,48 +291,27 @@ def least_connected(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarra
     return root
 
 
-def _depth_first(successors: list[list[int]], starts: Iterable[int]) -> tuple[list[int], list[int]]:
-    """The nodes in the order they are finished, and the start from which each was found."""
-    finished, root = [], [-1] * len(successors)
-    for start in starts:
-        if root[start] >= 0:
-            continue
-        root[start], stack = start, [start]
-        while stack:
-            if not successors[stack[-1]]:
-                finished.append(stack.pop())
-            elif root[node := successors[stack[-1]].pop()] < 0:
-                root[node] = start
-                stack.append(node)
-    return finished, root
-
-
-def _flat(table: pa.Table) -> pa.Table:
-    """One row for each position in the list columns, with the other columns repeated."""
-    lists = [field.name for field in table.schema if pa.types.is_list(field.type)]
-    flat = table.drop_columns(lists).take(pc.list_parent_indices(table[lists[0]]))
-    for name in lists:
-        flat = flat.append_column(name, pc.list_flatten(table[name]))
-    return flat
-
-
-def _nullable(kind: pa.DataType) -> pa.DataType:
-    return pa.list_(kind.value_type) if pa.types.is_list(kind) else kind
-
-
-def _lists(rows: pa.Table, keys: pa.Table, key: np.ndarray, **flags: np.ndarray) -> pa.Table:
-    """The reverse of :func:`_flat`: one row of lists per row of ``keys`` and value of the flags."""
-    group = key
-    for flag in flags.values():
-        group = 2 * group + flag
-    order = np.argsort(group, kind="stable")
-    starts = np.flatnonzero(np.diff(group[order], prepend=-1))
-    first, offsets = order[starts], np.append(starts, len(order)).astype(np.int32)
-    columns = {name: keys[name].take(key[first]) for name in keys.column_names}
-    columns |= {name: flag[first] for name, flag in flags.items()}
-    for name in rows.column_names:
-        columns[name] = pa.ListArray.from_arrays(offsets, rows[name].combine_chunks().take(order))
-    return pa.table(columns)
+def _least_reaching(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node, the least node that has a route to it."""
+    least = np.arange(n_nodes)
+    while np.any(gains := least[src] < least[dst]):
+        np.minimum.at(least, dst[gains], least[src[gains]])
+        least = least[least]
+    return least
+
+
+def _whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The same rows in tables of about a batch each, which do not cut a run of equal keys."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        if held and held[-1][key][-1] != batch[key][-1]:
+            keys = _array(batch[key].fill_null(0))
+            cut = np.flatnonzero(keys != keys[-1]).max(initial=-1) + 1
+            yield pa.Table.from_batches([*held, batch[:cut]])
+            held, batch = [], batch[cut:]
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _number(table: pa.Table, names: Sequence[str]) -> tuple[np.ndarray, pa.Table]:

@@ -2,15 +2,15 @@
 
 The edges are sorted by their ends and cut into blocks of bounded size, so the edges of a hub fill
 as many blocks as they need. A node belongs to every block that has one of its edges. In a step,
-each block relaxes its own edges until nothing improves, and then the best label of every shared
-node is sent to that node's other blocks (Tian et al., *From "Think Like a Vertex" to "Think Like
-a Graph"*, VLDB 2013).
+each block that has news relaxes its own edges until nothing improves, and then the best new label
+of every node is sent to that node's other blocks (Tian et al., *From "Think Like a Vertex" to
+"Think Like a Graph"*, VLDB 2013).
 
 The number of steps is thus the number of times a route changes blocks. That is a handful where
 nearby nodes have nearby ids, as in road data, and never more than the edges of the route.
 
-What stays in a block from step to step, its edges and its labels, is held in array columns. Only
-the labels that cross to another block are handled row by row.
+A step costs what its frontier costs. The edges and labels of idle blocks are skipped by the scan,
+and only labels that improved are written, as one more entry of a log.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +26,19 @@ from pyspark.sql import functions as F
 from linkset.operators.blocks import Blocks
 from linkset.operators.graph import weighted_edges
 from linkset.operators.kernels import Relaxation
-from linkset.scratch import materialize, measure, release
+from linkset.operators.skew import HotKeys
+from linkset.scratch import measure, read_together, release, stage
+from linkset.session import shuffle_width
 
-#: A task holds the labels of about this many searches that each fill its block.
-_SEARCHES_PER_TASK = 16
+#: Searches are hashed into this many lanes, and the labels of idle lanes are skipped too.
+_LANES = 1_024
+#: A block's active lanes are shared out among idle tasks, about this many to each at least.
+_LANES_PER_TASK = 16
+#: The entries at which the log is merged into one.
+_LOG_ENTRIES = 32
 
 #: What a seed gets for the label columns that it does not bring along.
-_SEED_DEFAULTS = {"distance": "0D", "hops": "0L", "via": "bigint(node)", "mark": "bigint(node)"}
+_DEFAULTS = {"distance": "0D", "hops": "0L", "via": "node", "mark": "node", "bound": "distance"}
 
 
 class NegativeCycleError(ValueError):
@@ -41,21 +47,24 @@ class NegativeCycleError(ValueError):
 
 @dataclass(frozen=True)
 class Step:
-    """The outcome of one step of a search.
+    """The outcome of one step of a search."""
 
-    ``state`` has arrays of labels per block and search. Those flagged ``fresh`` are news to other
-    blocks, and of a shared node's copies exactly one is flagged ``home``.
-    """
-
-    state: DataFrame
-    search_by: Sequence[str]
-    columns: Sequence[str]
+    log: Sequence[DataFrame]
+    rule: Relaxation
+    shown: Sequence[str]
+    #: The blocks that took part in the step, and whether none has news after it.
+    active_blocks: Sequence[int]
     done: bool
 
     @property
     def labels(self) -> DataFrame:
-        """One label per row. Until ``done``, a node may have several; all are valid seeds."""
-        return _one_per_row(self.state.where("home OR fresh"), self.search_by, self.columns)
+        """The best label so far of every search and node reached."""
+        return _best(read_together(self.log), self.rule).select(*self.rule.cell, *self.shown)
+
+    @property
+    def improved(self) -> DataFrame:
+        """The labels that this step improved. Those of all steps so far are valid seeds."""
+        return self.log[-1].where("home").select(*self.rule.cell, *self.rule.values)
 
 
 class RouteGraph:
@@ -73,27 +82,29 @@ class RouteGraph:
             .agg(F.expr("double(min(weight)) AS weight")),
             n_edges="count(*)",
             n_negative="count_if(weight < 0)",
+            finest="min(nullif(abs(weight), 0))",
             fingerprint="bit_xor(xxhash64(src, dst, weight))",
         )
         self.n_edges: int = facts["n_edges"]
         self.has_negative: bool = facts["n_negative"] > 0
         self.fingerprint: int | None = facts["fingerprint"]
+        self._finest: float = facts["finest"] or 1.0
 
-        self._layout = Blocks.for_edges(edges.sparkSession, self.n_edges)
-        ends = F.expr("least(src, dst)"), F.expr("greatest(src, dst)")
-        self._edges = materialize(self._layout.number(lightest, *by, *ends))
+        layout = Blocks.for_edges(edges.sparkSession, self.n_edges)
+        self._most_blocks = layout.n_tasks + self.n_edges // layout.size
+        self._blocks = stage(layout.pack(lightest, by), maxRecordsPerFile=1)
         release(lightest)
-        self._members = self._blocks_of_nodes().persist()
-        self._shared = self._members.where("size(blocks) > 1")
-        self._blocks = self._arrays_of_blocks().persist()
+        self._members = stage(
+            self._blocks.select("block", F.inline("nodes"))
+            .groupBy(*by, "node")
+            .agg(F.expr("sort_array(collect_list(block)) AS blocks"))
+        )
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        self._blocks.unpersist()
-        self._members.unpersist()
-        release(self._edges)
+        release(self._blocks, self._members)
 
     def node(self, node: int | None) -> DataFrame:
         """``(*by, node)`` for each graph that has this node: the seeds of a search for it."""
@@ -109,26 +120,28 @@ class RouteGraph:
         seeds: DataFrame,
         *,
         search_by: Sequence[str] = (),
-        n_searches: int = 1,
         routes: bool = False,
-        decimals: int = 9,
+        decimals: int | None = None,
         bottleneck: bool = False,
+        settled: DataFrame | None = None,
     ) -> Iterator[Step]:
         """Give every node its least ``distance`` to a seed, yielding after each step.
 
         ``seeds`` has the graph's ``by`` columns, ``node`` and perhaps a starting ``distance``.
         Seeds on no edge are ignored. A numeric ``origin`` column is handed on to the nodes
-        reached, and the least origin wins a tie.
+        reached, and the least origin wins a tie. ``settled`` may hold labels of an earlier search
+        that need not be extended again; only labels that beat them are then returned.
 
         Each value of the ``search_by`` columns is a search of its own. Two of them have a
         meaning: where ``outward`` is true, distances run from the seeds and not to them, and
-        ``radius`` ends a search at that distance (weights must then not be negative). Searches
-        are shared out among more tasks as their labels grow; ``n_searches`` announces how many
-        may cover the whole graph, so that this happens in time.
+        ``radius`` ends a search at that distance (weights must then not be negative). A task
+        takes its searches a few at a time, so its memory does not grow with their number.
 
         ``routes`` adds ``hops`` and ``via``, the next node on the way to the seed. Ties go to
-        fewer hops and then to the smaller ``via``. Distances tie when they agree to ``decimals``
-        places, so rounding noise decides nothing and makes no cycle negative. With
+        fewer hops and then to the smaller ``via``. Distances tie when they agree to about eleven
+        significant digits, or to ``decimals`` places if that is given. With negative weights, a
+        label also carries its distance rounded upwards at every edge and is judged by that, so
+        only a cycle whose own weights sum to less than zero can shorten a route. With
         ``bottleneck``, the length of a route is its greatest weight and not the sum.
 
         The labels of a step can be read until the next one is asked for.
@@ -136,99 +149,124 @@ class RouteGraph:
         shown = ["distance", "origin"] if "origin" in seeds.columns else ["distance"]
         shown += ["hops", "via"] if routes else []
         # Recognising a negative cycle takes the hop count and a marked node on each route.
-        may_cycle = self.has_negative and not bottleneck
-        values = dict.fromkeys([*shown, "hops", "via", "mark"] if may_cycle else shown)
+        guards = ["hops", "via", "mark", "bound"] if self.has_negative and not bottleneck else []
         rule = Relaxation(
             graph_by=tuple(self.by),
             search_by=tuple(search_by),
-            values=tuple(values),
-            scale=10.0**decimals,
+            values=tuple(dict.fromkeys(shown + guards)),
+            decimals=decimals,
+            finest=self._finest,
             bottleneck=bottleneck,
             max_hops=self.n_edges,
         )
-        missing = {name: F.expr(_SEED_DEFAULTS[name]) for name in values.keys() - seeds.columns}
-        labels = self._address(seeds.withColumns(missing), self._members, rule)
-        n_lanes = math.ceil(n_searches / _SEARCHES_PER_TASK)
-        lane_size = _SEARCHES_PER_TASK * max(self.n_edges, self._layout.n_tasks * self._layout.size)
-        previous: list[DataFrame] = []
+        first, news = _save(self._enter(seeds, rule))
+        known = [] if settled is None else [stage(self._enter(settled, rule))]
+        rows = first.union(_as_held(known[0])) if known else first
+        hubs = self._hubs(news["n_labels"] if search_by else 1)
+        log: list[DataFrame] = []
         while True:
-            state, facts = measure(
-                self._relax(labels, rule, n_lanes),
-                n_fresh="count_if(fresh)",
-                n_labels="sum(size(node))",
-                least="min(array_min(distance))",
-            )
-            release(*previous)
-            previous = [state]
-            if facts["least"] == -math.inf:
-                release(state)
+            active = news["blocks"]
+            senders = self._members.where(f"exists(blocks, block -> {_among('block', active)})")
+            improved = _best(self._relax(rows, news, rule), rule)
+            sent = hubs.join(improved, senders.where("size(blocks) > 1"), "left")
+            entry, news = _save(_address(sent, rule))
+            if not log:
+                release(first)
+            log = [*log, entry]
+            if news["least"] == -math.inf:
+                release(*known, *log)
                 raise NegativeCycleError("a cycle of negative length has a route to the target")
-            yield Step(state, search_by, [*self.by, "node", *shown], done=not facts["n_fresh"])
-            if not facts["n_fresh"]:
-                return
-            news = _one_per_row(state.where("fresh"), search_by, [*self.by, "node", *values])
-            held = state.withColumn("fresh", F.lit(False))
-            labels = held.union(self._address(news, self._shared, rule))
-            n_lanes = max(n_lanes, math.ceil(facts["n_labels"] / lane_size))
-
-    def _blocks_of_nodes(self) -> DataFrame:
-        """``(*by, node, blocks)``, laid out for the join in every step."""
-        node = [*self.by, "node"]
-        return (
-            self._edges.selectExpr("block", *self.by, "explode(array(src, dst)) AS node")
-            .groupBy(*node)
-            .agg(F.expr("sort_array(collect_set(block)) AS blocks"))
-            .repartition(self._layout.n_tasks, *node)
-            .sortWithinPartitions(*node)
+            yield Step(log, rule, shown, active, done=not news["blocks"])
+            if not news["blocks"]:
+                return release(*known)
+            if len(log) >= _LOG_ENTRIES:
+                log = [_merged(log[:-1], rule), entry]
+            earlier = [*known, *log[:-1]]
+            rows = entry.union(_as_held(read_together(earlier))) if earlier else entry
+
+    def _enter(self, labels: DataFrame, rule: Relaxation) -> DataFrame:
+        """Labels from outside the search, as news without a score for each block of their node."""
+        labels = labels.withColumn("node", F.col("node").cast("long"))
+        for name in (name for name in rule.values if name not in labels.columns):
+            labels = labels.withColumn(name, F.expr(_DEFAULTS[name]))
+        unsent = labels.selectExpr(*rule.cell, *rule.values, "double(NULL) score", "-1 AS block")
+        return _address(unsent.join(self._members, [*self.by, "node"]), rule)
+
+    def _hubs(self, n_searches: int) -> HotKeys:
+        """The nodes in so many blocks that their labels must be sent on from several tasks."""
+        rows, at_most = f"size(blocks) * {n_searches}L", self._most_blocks * n_searches
+        shared = self._members.where("size(blocks) > 1")
+        return HotKeys.find(shared, [*self.by, "node"], count=rows, at_most=at_most)
+
+    def _relax(self, labels: DataFrame, news: dict[str, Any], rule: Relaxation) -> DataFrame:
+        """Stream each active block, followed by its labels search by search, through the kernel."""
+        blocks, width = news["blocks"], shuffle_width(labels.sparkSession)
+        n_shares = max(1, min(len(news["lanes"]) // _LANES_PER_TASK, width // max(len(blocks), 1)))
+        shares = f"explode(sequence(0, {n_shares - 1})) AS share"
+        labels = labels.where(_among("lane", news["lanes"])).selectExpr(
+            "* EXCEPT (lane, home)",
+            f"lane % {n_shares} AS share",
+            f"xxhash64({', '.join(['block', *rule.search_by])}) AS task_search",
         )
-
-    def _arrays_of_blocks(self) -> DataFrame:
-        """Per block, a row with its edges, and rows that list its shared nodes as loops.
-
-        ``home`` is null for the edges. A shared node is at home in the first of its blocks.
-        """
-        edge = [*self.by, "src", "dst", "weight"]
-        shared = self._shared.selectExpr(*self.by, "node", "posexplode(blocks) AS (pos, block)")
         return (
-            self._edges.selectExpr("block", *edge, "boolean(NULL) AS home")
-            .union(shared.selectExpr("block", *self.by, "node", "node", "0D", "pos = 0"))
-            .repartitionById(self._layout.n_tasks, "block")
-            .groupBy("block", "home")
-            .agg(F.expr(f"collect_list(struct({', '.join(edge)})) AS edges"))
-            .selectExpr("block", "home", *(f"edges.{name} AS {name}" for name in edge))
-            .sortWithinPartitions("block")
+            labels.unionByName(self._blocks.selectExpr("*", shares), allowMissingColumns=True)
+            .where(_among("block", blocks))
+            .repartitionById(
+                min(width, self._most_blocks * n_shares), F.expr(f"block * {n_shares} + share")
+            )
+            .sortWithinPartitions("block", "share", "task_search")
+            .mapInArrow(rule.run, labels.select(rule.columns).schema.toNullable())
         )
 
-    def _address(self, labels: DataFrame, members: DataFrame, rule: Relaxation) -> DataFrame:
-        """The best label per search and node, as a ``fresh`` row for each block of that node."""
-        node = [*self.by, "node"]
-        cell = [*node, *rule.search_by]
-        address = ["explode(blocks) AS block", *rule.search_by, "true AS fresh", "false AS home"]
-        if rule.ties:
-            rest = [name for name in rule.values if name not in rule.ties]
-            fields = [f"rint(distance * {rule.scale:e}) AS score", *rule.ties, *rest]
-            best = f"min(struct({', '.join(fields)})) AS best"
-        else:
-            best = "struct(min(distance) AS distance) AS best"
-        chosen = labels.repartition(self._layout.n_tasks, *node).groupBy(*cell).agg(F.expr(best))
-        return (
-            members.hint("merge")
-            .join(chosen.select(*cell, "best.*"), node)
-            .selectExpr(*address, *(f"array({name}) AS {name}" for name in (*node, *rule.values)))
-        )
 
-    def _relax(self, labels: DataFrame, rule: Relaxation, n_lanes: int) -> DataFrame:
-        """Bring each block together with its labels, or with one lane of its searches at a time."""
-        if n_lanes > 1 and rule.search_by:
-            lanes = F.expr(f"explode(sequence(0, {n_lanes - 1}))")
-            blocks = self._blocks.withColumn("lane", lanes).groupBy("block", "lane")
-            held = labels.groupBy("block", F.pmod(F.hash(*rule.search_by), n_lanes))
-        else:
-            blocks = self._blocks.groupBy("block")
-            held = labels.repartitionById(self._layout.n_tasks, "block").groupBy("block")
-        schema = labels.schema.simpleString()
-        return blocks.cogroup(held).applyInArrow(lambda edges, rows: rule.run(edges, rows), schema)
-
-
-def _one_per_row(state: DataFrame, search_by: Sequence[str], arrays: Sequence[str]) -> DataFrame:
-    return state.selectExpr(*search_by, f"inline(arrays_zip({', '.join(arrays)}))")
+def _best(labels: DataFrame, rule: Relaxation, *by: str) -> DataFrame:
+    """The best label per search and node. Each task reduces its own before they are shuffled."""
+    if rule.ties or by:
+        others = (name for name in (*rule.values, "block") if name not in (*rule.ties, *by))
+        best = f"min(struct({', '.join(['score', *rule.ties, *others])}))"
+    else:
+        best = "struct(min(score) score, min(distance) distance, min_by(block, distance) block)"
+    chosen = labels.groupBy(*rule.cell, *by).agg(F.expr(best).alias("best"))
+    return chosen.select(*rule.cell, *by, "best.*")
+
+
+def _address(labels: DataFrame, rule: Relaxation) -> DataFrame:
+    """A row for each of a label's ``blocks``: ``fresh`` unless that block has found it itself."""
+    copies = labels.selectExpr("*", "posexplode(coalesce(blocks, array(block))) AS (nth, receiver)")
+    return copies.selectExpr(
+        "receiver AS block",
+        f"pmod(hash({', '.join(['0', *rule.search_by])}), {_LANES}) AS lane",
+        *rule.cell,
+        *rule.values,
+        "score",
+        "nth = 0 AS home",
+        "receiver <> block AS fresh",
+    )
+
+
+def _save(labels: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    """Write addressed labels, and note the blocks and lanes for which they are news."""
+    return measure(
+        labels,
+        stage,
+        blocks="collect_set(if(fresh, block, NULL))",
+        lanes="collect_set(if(fresh, lane, NULL))",
+        n_labels="count_if(home)",
+        least="min(distance)",
+    )
+
+
+def _merged(log: Sequence[DataFrame], rule: Relaxation) -> DataFrame:
+    """One entry in place of several, without the labels that later ones have beaten."""
+    best = _best(read_together(log), rule, "block", "lane", "home")
+    entry = stage(_as_held(best).select(log[0].columns).sortWithinPartitions("block"))
+    release(*log)
+    return entry
+
+
+def _as_held(labels: DataFrame) -> DataFrame:
+    return labels.withColumn("fresh", F.lit(False))
+
+
+def _among(column: str, numbers: Sequence[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false"

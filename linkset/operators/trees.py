@@ -2,18 +2,20 @@
 
 A forest is the output of a search with ``routes=True``: each ``node`` is ``hops`` edges from its
 root and has the parent ``via``. Every node holds a ``jump`` to an ancestor, and each pass chains
-four jumps into one. Both sides of these joins come straight from a shuffle, so adaptive
-execution splits the rows of an ancestor that very many nodes share.
+four jumps into one. The joins are salted for ancestors that very many nodes share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkset.scratch import measure, release
+from linkset.operators.search import NegativeCycleError
+from linkset.operators.skew import skew_join
+from linkset.scratch import counted, release
 
 _JUMPS_PER_PASS = 4
 _FIRST_JUMP = "if(hops > 0, via, NULL) AS jump"
@@ -22,11 +24,22 @@ _OWN_TRAIL = "array(node) AS trail"
 
 def route_paths(forest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, node, distance, path)``, where the path lists the nodes from node to root."""
-    start = forest.selectExpr(*by, "node", "distance", "hops", _OWN_TRAIL, _FIRST_JUMP)
-    paths = _jump_to_roots(start, lambda state: _chain_jumps(state, by))
+    start = forest.selectExpr(*by, "node", "distance", _OWN_TRAIL, _FIRST_JUMP)
+    paths = _jump_to_roots(start, partial(_chain_jumps, by=by))
     return paths.selectExpr(*by, "node", "distance", "trail AS path")
 
 
+def nodes_behind(forest: DataFrame, flag: str) -> DataFrame:
+    """``(node)`` for the nodes that are flagged or have a flagged ancestor."""
+    # A flagged node ends the jumps that pass it, and is all that their trail lists.
+    start = forest.selectExpr(
+        "node",
+        f"if({flag}, array(node), array()) AS trail",
+        f"if(hops > 0 AND NOT {flag}, via, NULL) AS jump",
+    )
+    return _jump_to_roots(start, _chain_jumps).where("size(trail) > 0").select("node")
+
+
 def subtree_totals(forest: DataFrame, **aggregates: str) -> DataFrame:
     """``(node, via, hops)`` and each named column, aggregated over the node and all below it.
 
@@ -35,8 +48,8 @@ def subtree_totals(forest: DataFrame, **aggregates: str) -> DataFrame:
     own = [f"max({name}) FILTER (WHERE pos = 0) AS {name}" for name in ("via", "hops", "jump")]
     totals = [f"{function}({name}) AS {name}" for name, function in aggregates.items()]
 
-    def pass_up(state: DataFrame) -> DataFrame:
-        chained = _chain_jumps(state.selectExpr("*", _OWN_TRAIL), by=()).drop("node")
+    def pass_up(state: DataFrame, n_open: int) -> DataFrame:
+        chained = _chain_jumps(state.selectExpr("*", _OWN_TRAIL), n_open).drop("node")
         shares = chained.selectExpr("*", "posexplode(trail) AS (pos, node)")
         return shares.groupBy("node").agg(*map(F.expr, own + totals))
 
@@ -44,14 +57,14 @@ def subtree_totals(forest: DataFrame, **aggregates: str) -> DataFrame:
     return _jump_to_roots(start, pass_up).drop("jump")
 
 
-def _chain_jumps(state: DataFrame, by: Sequence[str]) -> DataFrame:
+def _chain_jumps(state: DataFrame, n_open: int, by: Sequence[str] = ()) -> DataFrame:
     """Follow several jumps in a row, and append the trail of each node landed on."""
     ahead = state.selectExpr(*by, "node AS at", "trail AS rest", "jump AS landing")
     kept = [name for name in state.columns if name not in ("trail", "jump")]
     moving = state.where("jump IS NOT NULL").selectExpr("*", "jump AS at")
     for _ in range(_JUMPS_PER_PASS - 1):
         # A node that has passed its root looks up itself, so that no join key is null.
-        moving = moving.join(ahead, [*by, "at"]).selectExpr(
+        moving = skew_join(moving, ahead, [*by, "at"], at_most=n_open).selectExpr(
             *kept,
             "if(jump IS NULL, trail, concat(trail, rest)) AS trail",
             "if(jump IS NULL, NULL, landing) AS jump",
@@ -60,14 +73,14 @@ def _chain_jumps(state: DataFrame, by: Sequence[str]) -> DataFrame:
     return state.where("jump IS NULL").unionByName(moving.drop("at"))
 
 
-def _jump_to_roots(state: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    previous: list[DataFrame] = []
-    span = 1
-    while True:
-        state, facts = measure(advance(state), n_open="count(jump)", depth="max(hops)")
-        release(*previous)
-        if not facts["n_open"]:
-            return state
-        if span > facts["depth"]:
-            raise ValueError("the routes run in a circle")
-        previous, span = [state], span * _JUMPS_PER_PASS
+def _jump_to_roots(state: DataFrame, advance: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    state, n_open = counted(state, "jump IS NOT NULL")
+    span, longest_possible = 1, n_open
+    while n_open:
+        if span > longest_possible:
+            raise NegativeCycleError("the routes run in a circle")
+        previous = state
+        state, n_open = counted(advance(state, n_open), "jump IS NOT NULL")
+        release(previous)
+        span *= _JUMPS_PER_PASS
+    return state

@@ -11,7 +11,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -79,21 +79,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return saved
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **options: Any) -> DataFrame:
     """Like :func:`materialize`, but as a compressed Parquet table; for large or wide results.
 
     Readers can skip columns and know the table's size. The shuffles behind the table are not
     needed again, so Spark is asked to free them at once unless the session says otherwise.
+    ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     with _default_setting(spark, _FREE_SHUFFLES, "true"):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**options).parquet(path, compression="zstd")
     saved = spark.read.schema(rows.schema).parquet(path)
     _folders[saved] = path
     return saved
 
 
+def read_together(staged: Sequence[DataFrame]) -> DataFrame:
+    """The rows of several staged tables with the same columns, as one scan."""
+    reader = staged[0].sparkSession.read.schema(staged[0].schema)
+    return reader.parquet(*(_folders[table] for table in staged))
+
+
 def measure(
     rows: DataFrame, save: Callable[[DataFrame], DataFrame] = materialize, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
