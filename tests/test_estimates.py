@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkset.operators import centrality, minhash, routes, sketches
-from linkset.operators.graph import graph_links
+from linkset.operators import centrality, landmarks, minhash, routes, sketches
+from linkset.operators.graph import graph_links, graph_vertices
 from linkset.operators.means import measured_edges
 from linkset.plans import estimates, sql
-from linkset.sources.tables import load_table
+from linkset.sources.tables import SCHEMAS, load_table
 from tests import brute_force
 from tests.comparison import assert_rows, connect, run_together
 from tests.samples import EDGES, ENDLESS_ROWS, SETS, random_graph, random_sets
@@ -58,6 +60,15 @@ def test_small_counts_are_exact(table, tight_limits):
     assert_rows(sketches.estimate_hop_distribution(edges, 4), [(1, 3), (2, 4), (3, 4), (4, 4)])
 
 
+def test_sketches_settle_only_when_one_more_round_would_change_nothing(table):
+    edges = table(random_graph(3, n_nodes=300, n_edges=700), EDGES).select("src", "dst")
+    own = graph_vertices(edges).groupBy("node").agg(F.hll_sketch_agg("node", 5).alias("sketch"))
+    *_, (balls, _) = sketches._growing_balls(edges, own, 5)
+    registers = {row.node: row.sketch[-32:] for row in balls.collect() if len(row.sketch) == 72}
+    pairs = [(registers[a], registers[b]) for a, b in edges.collect() if b in registers]
+    assert pairs and all(min(map(int.__sub__, *pair)) >= 0 for pair in pairs)
+
+
 def test_distinct_predecessors(links, rows_of):
     predecessors = brute_force.successors(brute_force.reverse(links))
     found = rows_of(estimates.approx_distinct_predecessors)
@@ -135,3 +146,24 @@ def test_route_estimates_are_upper_bounds_and_mostly_close(spark, medium_data, r
     assert all(estimate >= exact - 1e-6 for estimate, exact in answers)
     n_close = sum(estimate <= 1.5 * exact for estimate, exact in answers)
     assert n_close >= 0.9 * sum(trip in true for trip in trips.values())
+
+
+LANES = [(100 * lane + n, 100 * lane + n + 1) for lane in range(40) for n in range(99)]
+GRID = [(n, n + step) for n in range(1_600) for step in (1, 40) if n % 40 < 39 and n < 1_560]
+
+
+@pytest.mark.parametrize(
+    ("streets", "two_way", "block"), [(LANES, True, 100), (GRID, True, 1_600), (GRID, False, 200)]
+)
+def test_route_estimates_are_close_without_hubs(table, streets, two_way, block):
+    rng = random.Random(21)
+    edges = [(a, b, rng.uniform(1, 3)) for a, b in streets]
+    edges += brute_force.reverse(edges) if two_way else []
+    starts = rng.choices(range(streets[-1][1]), k=400)
+    trips = [(start, start // block * block + rng.randrange(block)) for start in starts]
+    true = brute_force.trip_distances(edges, trips)
+    requests = table([(n, *trip, None) for n, trip in enumerate(trips)], SCHEMAS["route_requests"])
+    found = landmarks.estimate_distances(table(edges, EDGES), requests).collect()
+    answers = [(value, true[trips[request]]) for request, value in found if value is not None]
+    assert len(found) == 400 and all(estimate >= exact - 1e-6 for estimate, exact in answers)
+    assert sum(estimate <= 1.5 * exact for estimate, exact in answers) >= 0.8 * len(true)
