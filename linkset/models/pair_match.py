@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkset import filesystem
+from linkset.models.convergence import MAX_ITERATIONS, warn_if_unfinished
 from linkset.operators.collection import Collection, overlaps, with_sizes
 from linkset.operators.skew import skew_join
 from linkset.scratch import measure
@@ -57,8 +58,9 @@ class PairMatchModel:
         if not all(verdicts.values()):
             return cls(math.log((verdicts["yes"] + 1) / (verdicts["no"] + 1)), {})
         examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cases)
-        regression = LogisticRegression(regParam=penalty, maxIter=20, tol=1e-4, weightCol="count")
-        fitted = regression.fit(examples)
+        regression = LogisticRegression(regParam=penalty, tol=1e-4, weightCol="count")
+        fitted = regression.setMaxIter(MAX_ITERATIONS).fit(examples)
+        warn_if_unfinished("the pair model", fitted.summary.totalIterations)
         return cls(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkset.models import embeddings, suggestions, themes
+from linkset.models.convergence import MAX_ITERATIONS, ConvergenceWarning, warn_if_unfinished
 from linkset.models.edge_length import EdgeLengthModel
 from linkset.models.pair_match import PairMatchModel, pair_features
 from linkset.operators.graph import undirected_links, weighted_edges
@@ -20,6 +21,7 @@ from linkset.plans import models
 from linkset.sources.tables import load_table
 from tests import brute_force
 from tests.comparison import assert_rows, run_together
+from tests.conftest import TIGHT_LIMITS
 from tests.samples import EDGES, ENDLESS_ROWS, SETS, UNMEASURED_ROWS, random_graph, random_sets
 
 
@@ -136,6 +138,28 @@ def test_lists_are_as_full_as_the_data_allows(table, tight_limits):
     assert_full_lists(found, owned, brute_force.nodes_of(links))
 
 
+def test_suggestions_do_not_depend_on_how_the_work_is_split(table, configure):
+    sets = table(random_sets(16), SETS)
+    whole = suggestions.suggest_tokens(sets).collect()
+    configure(TIGHT_LIMITS)
+    assert_rows(suggestions.suggest_tokens(sets), whole)
+
+
+def test_themes_are_found_in_the_rarest_of_very_many_tokens(table):
+    rng = random.Random(20)
+    rows = [(rid, rng.sample(range(100 * (rid % 2), 100 * (rid % 2) + 20), 5)) for rid in range(24)]
+    commoner = [(rid, list(range(1_000, 34_000))) for rid in range(24, 34)]
+    themed = themes.set_themes(table(rows + commoner, SETS), 3)
+    found = {row.rid: row.theme for row in themed.collect()}
+    assert len({(rid % 2, found[rid]) for rid in range(24)}) == 2
+    assert len(set(found.values())) == 3
+
+
+def test_training_that_hits_the_safety_limit_says_so():
+    with pytest.warns(ConvergenceWarning, match="the themes had not converged"):
+        warn_if_unfinished("the themes", MAX_ITERATIONS)
+
+
 def test_planted_themes_are_recovered(table):
     rng = random.Random(18)
     rows = [
