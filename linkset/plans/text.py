@@ -14,7 +14,7 @@ from linkset.operators import graph
 from linkset.plans import sql
 from linkset.scratch import scratch_path
 from linkset.sources import text
-from linkset.sources.replay import archived_name, restore_text_files
+from linkset.sources.replay import restore_text_files, with_archived_names
 from linkset.sources.tables import load_table, write_table
 
 HUB = 0
@@ -173,9 +173,8 @@ def shortest_paths_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest routes to node 0 within each road file, as one text report per file."""
     folder, output = _files(spark, data_dir, "road_lines"), scratch_path(spark, "report")
     paths = reports.report_shortest_paths(spark, folder, output, HUB, per_file=True)
-    return paths.withColumns(
-        {"file_name": archived_name("file_name"), "path": joined("path", "->")}
-    )
+    named = with_archived_names(paths, load_table(spark, data_dir, "road_lines"))
+    return named.withColumn("path", joined("path", "->"))
 
 
 SHORTEST_PATHS_PER_FILE_SQL = f"""

@@ -3,45 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkset import filesystem
+from linkset.operators.skew import skew_join
 from linkset.scratch import scratch_path
 
 
 def restore_text_files(lines: DataFrame) -> str:
     """Write ``(line_id, file_name, line)`` as one text file per name; return the new folder.
 
-    A name is escaped and wrapped as ``raw-<name>.lines``, so that none is taken for a hidden,
-    nested or compressed file. :func:`archived_name` undoes that. A file too large for one task
-    becomes a folder of parts under that name, which the readers treat as one file.
+    Each lies in a subfolder named by a digest, so a name may be of any length and none is taken
+    for a hidden or compressed file; :func:`with_archived_names` gives the names back. A file too
+    large for one task has several parts in its subfolder, which the readers treat as one file.
     """
     spark = lines.sparkSession
-    parts, folder = scratch_path(spark, "parts"), scratch_path(spark, "text")
+    folder = scratch_path(spark, "text")
+    line = F.replace("line", F.lit("\n"), F.lit(" "))
+    # Readers drop U+FEFF from the very start of a file. A blank line before it keeps it in place.
+    guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
     (
-        lines.withColumn("file", F.format_string("raw-%s.lines", F.url_encode("file_name")))
+        lines.withColumn("file", F.md5("file_name"))
         .hint("rebalance", "file")
         .sortWithinPartitions("file", "line_id")
-        .select("file", F.replace("line", F.lit("\n"), F.lit(" ")))
+        .select("file", guarded)
         .write.partitionBy("file")
-        .text(parts)
+        .text(folder)
     )
-    filesystem.make_folder(spark, folder)
-    for partition in _visible(spark, parts):
-        first, *others = _visible(spark, f"{parts}/{partition}")
-        source = f"{parts}/{partition}" if others else f"{parts}/{partition}/{first}"
-        filesystem.rename(spark, source, f"{folder}/{unquote(partition.removeprefix('file='))}")
     if not _visible(spark, folder):
         filesystem.write_text(spark, f"{folder}/empty.lines", "")
     return folder
 
 
-def archived_name(restored: str) -> Column:
-    """The original ``file_name`` of a file written by :func:`restore_text_files`."""
-    return F.url_decode(F.regexp_extract(restored, r"^raw-(.*)\.lines$", 1))
+def with_archived_names(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Turn the ``file_name`` of rows from restored files into the name that it has in ``lines``."""
+    names = lines.select("file_name").distinct()
+    restored = names.selectExpr("'file=' || md5(file_name) AS file_name", "file_name AS archived")
+    named = skew_join(rows, restored, ["file_name"])
+    return named.withColumn("file_name", F.col("archived")).select(rows.columns)
 
 
 def deliver_text_files(lines: DataFrame, deliveries: int = 2) -> Iterator[str]:

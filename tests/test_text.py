@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from linkset.functions.fields import EDGE, EXACT_EDGE, LINK, PACKED_EDGES, TOKEN_SET
-from linkset.sources.replay import archived_name, restore_text_files
+from linkset.sources.replay import restore_text_files, with_archived_names
 from linkset.sources.reports import read_results, write_results
 from linkset.sources.tables import SCHEMAS
 from linkset.sources.text import (
@@ -99,9 +99,17 @@ def test_malformed_lines_say_what_is_wrong(table, line_format, faults):
 
 def test_restored_files_keep_any_name(spark, table):
     names = ["plain.txt", "_hidden", ".dot", "a/b c+d%41é:*.gz", "007", ""]
+    names.append("дороги_северо_западного_округа" * 9)
     rows = [(number, name, f"line {number}") for number, name in enumerate(names)]
-    lines = read_lines(spark, restore_text_files(table(rows, SCHEMAS["edge_lines"])))
-    assert_rows(lines.select(archived_name("file_name"), "line"), [row[1:] for row in rows])
+    archive = table(rows, SCHEMAS["edge_lines"])
+    lines = read_lines(spark, restore_text_files(archive))
+    assert_rows(with_archived_names(lines, archive), [row[1:] for row in rows])
+
+
+def test_a_restored_line_with_a_byte_order_mark_is_malformed_wherever_it_stands(spark, table):
+    lines = ["\ufeff1 1 2 1.0", "2 3 4 1.0", "\ufeff3 5 6 1.0"]
+    archive = table([(n, "a.txt", line) for n, line in enumerate(lines)], SCHEMAS["edge_lines"])
+    assert_rows(read_edges(spark, restore_text_files(archive)), [(2, 3, 4, 1.0)])
 
 
 def test_a_large_file_is_restored_in_parts_and_read_as_one(spark, configure):
@@ -111,7 +119,7 @@ def test_a_large_file_is_restored_in_parts_and_read_as_one(spark, configure):
     )
     lines = read_lines(spark, restore_text_files(rows))
     assert len(lines.inputFiles()) == 4
-    assert_rows(lines.groupBy(archived_name("file_name")).count(), [("big.txt", 4_000)])
+    assert_rows(with_archived_names(lines, rows).groupBy("file_name").count(), [("big.txt", 4_000)])
 
 
 MEANS = "node long, avg_weight double"
