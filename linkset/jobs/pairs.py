@@ -2,60 +2,136 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkset.functions.jaccard import ThresholdLike
+from linkset.functions.jaccard import Threshold, ThresholdLike
+from linkset.operators.changes import latest_versions
+from linkset.operators.collection import SIMILARITY, Collection
+from linkset.operators.index import GrowingIndex
 from linkset.operators.ranking import top_rows
-from linkset.operators.similarity import SetMatcher, similarity_join
+from linkset.operators.similarity import similarity_join
 from linkset.operators.skew import skew_join
-from linkset.scratch import counted, scratch_scope
+from linkset.scratch import counted, scratch_scope, stage
+from linkset.session import CHUNK_TOKENS
 from linkset.sources.store import Store
 
-
-def store_similar_pairs(store: Store, sets: DataFrame, threshold: ThresholdLike) -> DataFrame:
-    """Store a collection as the table ``sets`` and its similar pairs as ``pairs``; return these."""
-    records = sets.selectExpr("rid", "tokens", "bigint(NULL) AS arrival_id")
-    with scratch_scope(store.spark):
-        tables = {"sets": records, "pairs": similarity_join(sets, threshold)}
-        store.commit(replace=tables, notes={"threshold": str(threshold)})
-    return store.read("pairs")
+_PAIR = ["rid1", "rid2"]
+# Each state of a record is a set of its own, so stored sets and their index entries never change.
+_STATE = "struct(rid AS record, version) AS rid"
 
 
-def upsert_sets(store: Store, arrivals: DataFrame) -> DataFrame:
-    """Apply uploads ``(arrival_id, rid, tokens)`` to both tables, and return the new ``pairs``.
+class StoredPairs:
+    """A collection and its similar pairs below ``path``. An upsert writes only what it changes.
 
-    A record's upload with the greatest ``arrival_id`` replaces its set. The stored sets remember
-    that id, so repeated and outdated uploads change nothing. Only the changed records are
-    compared again; all other pairs are carried over.
+    The tables ``sets`` and ``index`` have every state that a record has had, and ``token_order``
+    the frequencies by which all of them are indexed. ``uploads`` names each changed record's
+    current state, and ``pairs`` has versions of each pair, of which the last counts.
     """
-    stored = store.read("sets")
-    latest = top_rows(arrivals.select(*stored.columns), ["rid"], [F.desc("arrival_id")], 1)
-    applied = stored.where("arrival_id IS NOT NULL").selectExpr("rid", "arrival_id AS applied")
-    newer = latest.join(applied, "rid", "left").where("applied IS NULL OR arrival_id > applied")
-    with scratch_scope(store.spark):
-        changed, n_changed = counted(newer.select(*stored.columns))
-        if n_changed:
-            records = _without(stored, changed, "rid").unionByName(changed)
-            kept = _without(_without(store.read("pairs"), changed, "rid1"), changed, "rid2")
-            matches = SetMatcher(records, store.notes["threshold"]).match(changed)
-            found = matches.where("rid <> match_rid").selectExpr(
-                "least(rid, match_rid) AS rid1", "greatest(rid, match_rid) AS rid2", "similarity"
+
+    def __init__(self, spark: SparkSession, path: str):
+        keys = {"uploads": ["rid"], "pairs": _PAIR}
+        merges = {name: partial(latest_versions, key=key) for name, key in keys.items()}
+        self.store = Store(spark, path, merges)
+
+    @classmethod
+    def create(cls, path: str, sets: DataFrame, threshold: ThresholdLike) -> Self:
+        """Store ``(rid, tokens)`` with its index and its pairs in a folder that is not in use."""
+        spark = sets.sparkSession
+        created = cls(spark, path)
+        if created.store.version:
+            raise FileExistsError(f"{path} is in use already")
+        first = sets.selectExpr("rid", "tokens", "bigint(NULL) AS version")
+        with scratch_scope(spark):
+            index = GrowingIndex.of(Collection.of(first.selectExpr(_STATE, "tokens")), threshold)
+            tables = {
+                "sets": index.collection.chunks,
+                "index": index.entries,
+                "token_order": index.freqs,
+                "uploads": first.drop("tokens").limit(0),
+                "pairs": similarity_join(sets, threshold).withColumn("version", F.lit(0)),
+            }
+            notes = {"threshold": str(threshold), "chunk_tokens": CHUNK_TOKENS.get(spark)}
+            created.store.commit(replace=tables, notes=notes | _sizes(index.collection))
+        return created
+
+    def pairs(self) -> DataFrame:
+        """``(rid1, rid2, similarity)``, ``rid1 < rid2``, of the collection as it is now."""
+        return self.store.read("pairs").where("similarity IS NOT NULL").drop("version")
+
+    def upsert(self, arrivals: DataFrame) -> None:
+        """Apply uploads ``(arrival_id, rid, tokens)`` to the collection and to its pairs.
+
+        A record's upload with the greatest ``arrival_id`` replaces its set, so repeated and
+        outdated uploads change nothing. Only the changed records are indexed and compared.
+        """
+        columns = arrivals.selectExpr("rid", "tokens", "bigint(arrival_id) AS version")
+        latest = top_rows(columns, ["rid"], [F.desc("version")], 1)
+        known = latest.join(self.store.read("uploads").toDF("rid", "applied"), "rid", "left")
+        newer = known.where("applied IS NULL OR version > applied").select(columns.columns)
+        with scratch_scope(self.store.spark):
+            changed, n_changed = counted(newer, save=stage)
+            if not n_changed:
+                return
+            stored = self._index()
+            added = stored.index_alike(Collection.of(changed.selectExpr(_STATE, "tokens")))
+            grown = stored.union(added)
+            uploads = changed.select("rid", "version")
+            tables = {
+                "sets": added.collection.chunks,
+                "index": added.entries,
+                "uploads": uploads,
+                "pairs": self._pair_versions(grown.matches_of(added), uploads),
+            }
+            self.store.commit(append=tables, notes=_sizes(grown.collection))
+
+    def _index(self) -> GrowingIndex:
+        notes, read = self.store.notes, self.store.read
+        if CHUNK_TOKENS.get(self.store.spark) != notes["chunk_tokens"]:
+            raise ValueError(f"this store needs {CHUNK_TOKENS.key}={notes['chunk_tokens']}")
+        collection = Collection(read("sets"), notes["n_chunks"], notes["largest"])
+        threshold = Threshold.of(notes["threshold"])
+        return GrowingIndex(collection, threshold, read("token_order"), read("index"))
+
+    def _pair_versions(self, matches: DataFrame, uploads: DataFrame) -> DataFrame:
+        """The pairs of the changed records that are new or rescored, or with null if they go."""
+        current = latest_versions(self.store.read("uploads").union(uploads), ["rid"])
+        matches, n_matches = counted(
+            matches.where("rid1.record <> rid2.record").selectExpr(
+                "rid1.record AS probe", "rid2.record AS rid", "rid2.version AS matched", SIMILARITY
             )
-            store.commit(replace={"sets": records, "pairs": found.distinct().unionByName(kept)})
-    return store.read("pairs")
+        )
+        new = (
+            skew_join(matches, current, ["rid"], "left", at_most=n_matches)
+            .where("matched <=> version")
+            .selectExpr("least(probe, rid) AS rid1", "greatest(probe, rid) AS rid2", "similarity")
+        )
+        one, other = (
+            skew_join(self.pairs(), uploads.selectExpr(f"rid AS {side}"), [side], "left_semi")
+            for side in _PAIR
+        )
+        old = one.unionByName(other).withColumnRenamed("similarity", "old")
+        return (
+            new.unionByName(old, allowMissingColumns=True)
+            .groupBy(_PAIR)
+            .agg(F.max("similarity").alias("similarity"), F.max("old").alias("old"))
+            .where("NOT similarity <=> old")
+            .select(*_PAIR, "similarity", F.lit(self.store.version).alias("version"))
+        )
 
 
 def pair_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """``(rid1, rid2, status, similarity)``: added, removed or kept, with the latest score."""
     old = before.withColumnRenamed("similarity", "old")
-    return old.join(after, ["rid1", "rid2"], "full").selectExpr(
-        "rid1",
-        "rid2",
+    return old.join(after, _PAIR, "full").selectExpr(
+        *_PAIR,
         "if(old IS NULL, 'added', if(similarity IS NULL, 'removed', 'kept')) AS status",
         "coalesce(similarity, old) AS similarity",
     )
 
 
-def _without(rows: DataFrame, changed: DataFrame, column: str) -> DataFrame:
-    return skew_join(rows, changed.selectExpr(f"rid AS {column}"), [column], "left_anti")
+def _sizes(collection: Collection) -> dict[str, int]:
+    return {"n_chunks": collection.n_chunks, "largest": collection.largest}

@@ -2,64 +2,84 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkset.operators.changes import apply_changes, latest_changes
-from linkset.operators.routes import distances_to, roads
-from linkset.scratch import materialize, scratch_scope
+from linkset.operators.changes import apply_changes, latest_changes, latest_versions
+from linkset.operators.routes import repair_routes, routes_to
+from linkset.operators.skew import skew_join
+from linkset.scratch import counted, scratch_scope, stage
 from linkset.sources.store import Store
 
 
-def store_roads(store: Store, edges: DataFrame) -> None:
-    """Start an empty store with the table ``roads``."""
-    if store.version:
-        raise FileExistsError(f"{store.path} is in use already")
-    store.commit(replace={"roads": edges})
+class StoredRoads:
+    """Roads below ``path``. A merge writes only the changes and the routes that they alter.
 
+    The table ``roads`` has the first state and ``changes`` the latest change of each road since.
+    ``routes`` has each node's distance and next node, as versions of which the last counts.
+    """
 
-def store_distances(store: Store, target: int | None) -> DataFrame:
-    """Keep ``(node, distance)`` to the target in the table ``distances``, and return it."""
-    with scratch_scope(store.spark):
-        distances = distances_to(store.read("roads"), target)
-        store.commit(replace={"distances": distances}, notes={"target": target})
-    return store.read("distances")
+    def __init__(self, spark: SparkSession, path: str):
+        merges = {"changes": latest_changes, "routes": lambda rows: latest_versions(rows, ["node"])}
+        self.store = Store(spark, path, merges)
 
+    @classmethod
+    def create(cls, path: str, edges: DataFrame) -> Self:
+        """Store ``(edge_id, src, dst, weight)`` in a folder that is not in use."""
+        created = cls(edges.sparkSession, path)
+        if created.store.version:
+            raise FileExistsError(f"{path} is in use already")
+        created.store.commit(replace={"roads": edges})
+        return created
 
-def merge_road_changes(store: Store, changes: DataFrame) -> None:
-    """Apply changes to ``roads``, and in the same commit refresh ``distances`` if they are kept.
+    def roads(self) -> DataFrame:
+        """The roads after all changes so far."""
+        first = self.store.read("roads")
+        if "changes" not in self.store:
+            return first
+        return apply_changes(first, self.store.read("changes"))
 
-    The latest change of each road is stored too. A change that comes again, or after a newer one,
-    therefore does nothing.
-    """
-    with scratch_scope(store.spark):
-        if "changes" in store:
-            changes = store.read("changes").unionByName(changes)
-        latest = materialize(latest_changes(changes))
-        before = store.read("roads")
-        tables = {"changes": latest, "roads": apply_changes(before, latest)}
-        if "distances" in store:
-            tables["roads"] = materialize(tables["roads"])
-            known = _still_valid(store.read("distances"), before, tables["roads"])
-            tables["distances"] = distances_to(tables["roads"], store.notes["target"], known)
-        store.commit(replace=tables)
-
-
-def _still_valid(distances: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The stored distances whose routes cannot have got longer, to start the new search from.
-
-    A route that uses a road is at least as long as the distance from the start of that road. So
-    nothing nearer than the nearest road that closed or grew can be affected.
-    """
-    old = roads(before).selectExpr("src", "dst", "weight AS old")
-    new = roads(after).selectExpr("src", "dst", "weight AS new")
-    worse = (
-        old.unionByName(new, allowMissingColumns=True)
-        .groupBy("src", "dst")
-        .agg(F.min("old").alias("old"), F.min("new").alias("new"))
-        .where("new IS NULL OR new > old")
-        .selectExpr("src AS node")
-        .distinct()
-    )
-    horizon = distances.join(worse, "node").agg(F.min("distance")).first()[0]
-    return distances if horizon is None else distances.where(F.col("distance") < horizon - 1e-6)
+    def distances(self) -> DataFrame:
+        """``(node, distance)`` to the target of :meth:`keep_distances`."""
+        return self._routes().select("node", "distance")
+
+    def keep_distances(self, target: int | None) -> DataFrame:
+        """Store the distances to a target, to be kept current from now on, and return them."""
+        with scratch_scope(self.store.spark):
+            routes = self._versioned(routes_to(self.roads(), target))
+            self.store.commit(replace={"routes": routes}, notes={"target": target})
+        return self.distances()
+
+    def merge(self, changes: DataFrame) -> None:
+        """Apply changes to the roads and, in the same commit, to the distances if they are kept.
+
+        A change that comes again, or after a newer one of its road, does nothing.
+        """
+        with scratch_scope(self.store.spark):
+            effective, n_effective = counted(self._newer(latest_changes(changes)), save=stage)
+            if not n_effective:
+                return
+            tables = {"changes": effective}
+            if "routes" in self.store:
+                before = self.roads()
+                replaced = skew_join(before, effective.select("edge_id"), ["edge_id"], "left_semi")
+                touched = replaced.select("src", "dst").union(effective.select("src", "dst"))
+                repaired = repair_routes(self._routes(), apply_changes(before, effective), touched)
+                tables["routes"] = self._versioned(repaired)
+            self.store.commit(append=tables)
+
+    def _newer(self, changes: DataFrame) -> DataFrame:
+        if "changes" not in self.store:
+            return changes
+        moment = F.struct("changed_at", "change_id")
+        applied = self.store.read("changes").select("edge_id", moment.alias("applied"))
+        is_newer = F.isnull("applied") | (moment > F.col("applied"))
+        return changes.join(applied, "edge_id", "left").where(is_newer).select(changes.columns)
+
+    def _routes(self) -> DataFrame:
+        return self.store.read("routes").where("distance IS NOT NULL").drop("version")
+
+    def _versioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("version", F.lit(self.store.version))

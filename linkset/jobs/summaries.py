@@ -11,9 +11,9 @@ from linkset.sources.store import Store
 def store_batch_means(store: Store, edges: DataFrame, batch: str = "loaded_on") -> DataFrame:
     """Summarise edges per ``batch`` and node in the table ``batch_means``, and return it.
 
-    Running a batch again replaces the rows of that batch and leaves the others alone.
+    Running a batch again replaces its rows, even by none, and leaves the other batches alone.
     """
-    store.replace_partitions("batch_means", partial_means(edges, by=[batch]), batch)
+    store.replace_partitions("batch_means", partial_means(edges, by=[batch]), edges.select(batch))
     return store.read("batch_means")
 
 

@@ -6,6 +6,8 @@ A change has ``change_id``, ``changed_at``, the ``edge_id`` it concerns, ``remov
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return top_rows(changes, ["edge_id"], newest_first, 1).drop("place")
 
 
+def latest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``version`` for each key."""
+    return top_rows(rows, key, [F.desc("version")], 1).drop("place")
+
+
 def apply_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
     """The edges after the changes, in whatever order and however often they were delivered.
 

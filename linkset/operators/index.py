@@ -7,17 +7,20 @@ fetched. None of the filters can lose a similar pair.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from linkset.functions.jaccard import Threshold, token_bit
+from linkset.functions.jaccard import Threshold, ThresholdLike, token_bit
 from linkset.operators.collection import Collection, overlaps
 from linkset.operators.components import connected_labels
 from linkset.operators.copies import Copies
 from linkset.operators.ranking import number_rows
 from linkset.operators.skew import HotKeys, skew_join, tiled_join, with_group_totals
-from linkset.scratch import materialize, measure
+from linkset.scratch import counted, materialize, measure, stage
 from linkset.session import TILE_ROWS
 
 #: A 64-bit signature of a set. Large sets would have every bit, so they get none.
@@ -39,12 +42,11 @@ class SimilarityIndex:
         self.collection = collection
         self.threshold = threshold
         self.for_probes = for_probes
-        counts = collection.tokens().groupBy(_key(collection)).agg(F.expr("count(*) AS freq"))
-        self._freqs, facts = measure(counts, most="coalesce(max(freq), 0)")
+        self._freqs, facts = measure(_frequencies(collection), most="coalesce(max(freq), 0)")
         indexed = self._freqs if for_probes else self._freqs.where("freq > 1")
         hot = HotKeys.find(indexed, ["token"], count="freq", at_most=facts["most"])
-        self._entries = self._prefixes(collection, indexed, hot)
-        self._longest_list = self._list_bound(self._entries, facts["most"])
+        self._entries = _prefixes(collection, indexed, hot, threshold)
+        self._longest_list = _list_bound(self._entries, facts["most"])
 
     @property
     def is_crowded(self) -> bool:
@@ -54,7 +56,8 @@ class SimilarityIndex:
     def pairs(self) -> DataFrame:
         """Every similar pair within the collection, once."""
         # Only a set at least as large has to be found, which takes a shorter prefix.
-        smaller = self._entries.where(self._in_prefix(self.threshold.needed_overlap("n", "n")))
+        overlap = self.threshold.needed_overlap("n", "n")
+        smaller = self._entries.where(_in_prefix(overlap, self.threshold))
         meetings = self._meet(self._entries, smaller, self._longest_list)
         return self._verify(meetings.where("n1 > n2 OR n1 = n2 AND rid1 < rid2"), self.collection)
 
@@ -62,8 +65,7 @@ class SimilarityIndex:
         """Every similar pair of a probing set, as ``rid1``, and an indexed set."""
         if not self.for_probes:
             raise ValueError("this index was not built for probes")
-        hot = HotKeys.find(probes.tokens().select(_key(probes)), ["token"], at_most=probes.n_chunks)
-        entries = self._prefixes(probes, self._freqs, hot)
+        entries = _prefixes(probes, self._freqs, _hot_tokens(probes), self.threshold)
         return self._verify(self._meet(entries, self._entries, probes.n_chunks), probes)
 
     def connecting_pairs(self) -> DataFrame:
@@ -79,7 +81,8 @@ class SimilarityIndex:
         stars = led.where("rid <> leader.rid").selectExpr(
             "rid AS rid1", "leader.rid AS rid2", "n AS n1", "leader.n AS n2"
         )
-        stars = materialize(self._score(stars.distinct(), self.collection))
+        sets = self.collection
+        stars = materialize(_score(stars.distinct(), sets, sets, self.threshold))
         groups = connected_labels(stars.selectExpr("rid1 AS src", "rid2 AS dst"))
         grouped = skew_join(self._entries, groups.toDF("rid", "piece"), ["rid"], "left")
         grouped = materialize(grouped.withColumn("piece", F.coalesce("piece", "rid")))
@@ -95,52 +98,58 @@ class SimilarityIndex:
         apart = meetings.where("piece1 <> piece2").withColumns(in_order)
         return stars.unionByName(self._verify(apart, self.collection))
 
-    def _prefixes(self, collection: Collection, freqs: DataFrame, hot: HotKeys) -> DataFrame:
-        signed = collection.chunks.selectExpr("rid", "n", SIGNATURE, "tokens")
-        tokens = signed.selectExpr("rid", "n", "bits", "explode(tokens) AS token")
-        # Tokens without a frequency would come first and match nothing. Leaving them out and
-        # counting positions from the end gives the same prefixes with fewer rows.
-        known = hot.join(tokens.withColumn("token", _key(collection)), freqs)
-        commonest_first = [F.desc("freq"), F.desc("token")]
-        return materialize(
-            number_rows(known, ["rid"], commonest_first, at_most=collection.largest)
-            .selectExpr("token", "rid", "n", "n - 1 - pos AS pos", "bits")
-            .where(self._in_prefix(self.threshold.least_overlap("n")))
-        )
+    def _meet(self, left: DataFrame, right: DataFrame, most_left: int) -> DataFrame:
+        return _meet(left, right, (most_left, self._longest_list))
 
-    @staticmethod
-    def _list_bound(entries: DataFrame, greatest_freq: int) -> int:
-        """A bound on the entries under one token; they are counted only if it could matter."""
-        if greatest_freq <= TILE_ROWS.get(entries.sparkSession):
-            return greatest_freq
-        return entries.groupBy("token").count().agg(F.max("count")).first()[0] or 0
+    def _verify(self, meetings: DataFrame, left: Collection) -> DataFrame:
+        return _score(_candidates(meetings, self.threshold), left, self.collection, self.threshold)
 
-    def _in_prefix(self, overlap: str) -> str:
-        return f"pos <= n - {overlap} + {self.threshold.spare_tokens('n')}"
 
-    def _meet(self, left: DataFrame, right: DataFrame, most_left: int) -> DataFrame:
-        left, right = (
-            rows.toDF(*(name if name == "token" else name + side for name in rows.columns))
-            for rows, side in ((left, "1"), (right, "2"))
-        )
-        return tiled_join(left, right, ["token"], at_most=(most_left, self._longest_list))
+@dataclass(frozen=True)
+class GrowingIndex:
+    """An index that sets can be added to, because its order of tokens is fixed at the start.
 
-    def _verify(self, meetings: DataFrame, left: Collection) -> DataFrame:
-        needed = self.threshold.needed_overlap("n1", "n2")
-        spare = self.threshold.spare_tokens("least(n1, n2)")
-        candidates = (
-            meetings.where(self.threshold.sizes_fit("n1", "n2"))
-            .where(f"least(n1 - pos1, n2 - pos2) + {spare} >= {needed}")
-            .where(self.threshold.signatures_fit("n1", "n2", "bits1", "bits2"))
-            .groupBy("rid1", "rid2", "n1", "n2")
-            .count()
-            .where(f"count > {spare}")
+    A token that ``freqs`` lacks counts as the rarest. Any fixed order gives exact results.
+    """
+
+    collection: Collection
+    threshold: Threshold
+    freqs: DataFrame
+    entries: DataFrame
+
+    @classmethod
+    def of(cls, collection: Collection, threshold: ThresholdLike) -> Self:
+        """Index a collection by its own frequencies."""
+        freqs = materialize(_frequencies(collection))
+        return cls._ordered_by(freqs, collection, Threshold.of(threshold))
+
+    def index_alike(self, collection: Collection) -> Self:
+        """An index of other sets, in the same order of tokens."""
+        return self._ordered_by(self.freqs, collection, self.threshold)
+
+    def union(self, other: Self) -> Self:
+        """The index of the sets of both."""
+        ours, theirs = self.collection, other.collection
+        both = Collection(
+            ours.chunks.unionByName(theirs.chunks),
+            ours.n_chunks + theirs.n_chunks,
+            max(ours.largest, theirs.largest),
         )
-        return self._score(candidates, left)
+        return replace(self, collection=both, entries=self.entries.unionByName(other.entries))
+
+    def matches_of(self, probes: Self) -> DataFrame:
+        """``(rid1, rid2, n1, n2, n_shared)`` for each probe and similar set of this index."""
+        tokens = stage(probes.entries.select("token").distinct())
+        hot = HotKeys.find(self.entries, ["token"], at_most=self.collection.n_chunks)
+        listed, n_listed = counted(hot.join(self.entries, tokens, "left_semi"))
+        most = probes.collection.n_chunks, _list_bound(listed, n_listed)
+        candidates = _candidates(_meet(probes.entries, listed, most), self.threshold)
+        return _score(candidates, probes.collection, self.collection, self.threshold)
 
-    def _score(self, candidates: DataFrame, left: Collection) -> DataFrame:
-        scored = overlaps(candidates, left, self.collection)
-        return scored.where(f"n_shared >= {self.threshold.needed_overlap('n1', 'n2')}")
+    @classmethod
+    def _ordered_by(cls, freqs: DataFrame, collection: Collection, threshold: Threshold) -> Self:
+        entries = _prefixes(collection, freqs, _hot_tokens(collection), threshold, "left")
+        return cls(collection, threshold, freqs, entries)
 
 
 def index_for_self_join(
@@ -159,6 +168,70 @@ def index_for_self_join(
     return copies, index
 
 
+def _frequencies(collection: Collection) -> DataFrame:
+    return collection.tokens().groupBy(_key(collection)).agg(F.expr("count(*) AS freq"))
+
+
+def _hot_tokens(collection: Collection) -> HotKeys:
+    tokens = collection.tokens().select(_key(collection))
+    return HotKeys.find(tokens, ["token"], at_most=collection.n_chunks)
+
+
+def _prefixes(
+    collection: Collection, freqs: DataFrame, hot: HotKeys, threshold: Threshold, how: str = "inner"
+) -> DataFrame:
+    signed = collection.chunks.selectExpr("rid", "n", SIGNATURE, "tokens")
+    tokens = signed.selectExpr("rid", "n", "bits", "explode(tokens) AS token")
+    # Tokens without a frequency come first. Where they can match nothing, an inner join leaves them
+    # out, and counting positions from the end gives the same prefixes with fewer rows.
+    known = hot.join(tokens.withColumn("token", _key(collection)), freqs, how)
+    commonest_first = [F.desc("freq"), F.desc("token")]
+    return materialize(
+        number_rows(known, ["rid"], commonest_first, at_most=collection.largest)
+        .selectExpr("token", "rid", "n", "n - 1 - pos AS pos", "bits")
+        .where(_in_prefix(threshold.least_overlap("n"), threshold))
+    )
+
+
+def _list_bound(entries: DataFrame, at_most: int) -> int:
+    """A bound on the entries under one token; they are counted only if it could matter."""
+    if at_most <= TILE_ROWS.get(entries.sparkSession):
+        return at_most
+    return entries.groupBy("token").count().agg(F.max("count")).first()[0] or 0
+
+
+def _in_prefix(overlap: str, threshold: Threshold) -> str:
+    return f"pos <= n - {overlap} + {threshold.spare_tokens('n')}"
+
+
+def _meet(left: DataFrame, right: DataFrame, at_most: tuple[int, int]) -> DataFrame:
+    left, right = (
+        rows.toDF(*(name if name == "token" else name + side for name in rows.columns))
+        for rows, side in ((left, "1"), (right, "2"))
+    )
+    return tiled_join(left, right, ["token"], at_most=at_most)
+
+
+def _candidates(meetings: DataFrame, threshold: Threshold) -> DataFrame:
+    needed = threshold.needed_overlap("n1", "n2")
+    spare = threshold.spare_tokens("least(n1, n2)")
+    return (
+        meetings.where(threshold.sizes_fit("n1", "n2"))
+        .where(f"least(n1 - pos1, n2 - pos2) + {spare} >= {needed}")
+        .where(threshold.signatures_fit("n1", "n2", "bits1", "bits2"))
+        .groupBy("rid1", "rid2", "n1", "n2")
+        .count()
+        .where(f"count > {spare}")
+    )
+
+
+def _score(
+    candidates: DataFrame, left: Collection, right: Collection, threshold: Threshold
+) -> DataFrame:
+    scored = overlaps(candidates, left, right)
+    return scored.where(f"n_shared >= {threshold.needed_overlap('n1', 'n2')}")
+
+
 def _key(collection: Collection) -> Column:
     """Strings are indexed by their hash. A collision could only add a pair to be verified."""
     is_text = collection.chunks.schema["tokens"].dataType.elementType == StringType()

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkset.functions.values import joined
-from linkset.jobs import roads
 from linkset.jobs.restart import resumable_shortest_paths
+from linkset.jobs.roads import StoredRoads
 from linkset.operators import paths, routes
 from linkset.operators.graph import smallest_node, weighted_edges
 from linkset.plans import sql
@@ -43,9 +43,10 @@ SHORTEST_PATHS_TO_SQL = f"""
 def shortest_paths_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same paths from two runs: one stops after a step, and the next finishes its work."""
     edges = weighted_edges(_roads(spark, data_dir))
-    hub, store = smallest_node(edges), Store(spark, scratch_path(spark, "search"))
-    resumable_shortest_paths(store, edges, hub, stop_after=1)
-    return resumable_shortest_paths(store, edges, hub).withColumn("path", joined("path", "->"))
+    hub, path = smallest_node(edges), scratch_path(spark, "search")
+    resumable_shortest_paths(Store(spark, path), edges, hub, stop_after=1)
+    found = resumable_shortest_paths(Store(spark, path), edges, hub)
+    return found.withColumn("path", joined("path", "->"))
 
 
 SHORTEST_PATHS_RESTART_SQL = SHORTEST_PATHS_TO_SQL
@@ -144,10 +145,9 @@ ROUTE_LOAD_SQL = f"""
 
 def apply_road_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the roads, merge the change feed into them and return the stored rows."""
-    store = Store(spark, scratch_path(spark, "roads"))
-    roads.store_roads(store, _roads(spark, data_dir))
-    roads.merge_road_changes(store, load_table(spark, data_dir, "road_changes"))
-    return store.read("roads")
+    network = StoredRoads.create(scratch_path(spark, "roads"), _roads(spark, data_dir))
+    network.merge(load_table(spark, data_dir, "road_changes"))
+    return network.roads()
 
 
 APPLY_ROAD_CHANGES_SQL = f"SELECT edge_id, src, dst, weight FROM {sql.CHANGED_ROADS}"
@@ -155,11 +155,11 @@ APPLY_ROAD_CHANGES_SQL = f"SELECT edge_id, src, dst, weight FROM {sql.CHANGED_RO
 
 def refresh_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored distances to the hub up to date with the changes; list the nodes affected."""
-    edges, store = _roads(spark, data_dir), Store(spark, scratch_path(spark, "roads"))
-    roads.store_roads(store, edges)
-    before = roads.store_distances(store, smallest_node(routes.roads(edges)))
-    roads.merge_road_changes(store, load_table(spark, data_dir, "road_changes"))
-    return routes.distance_changes(before, store.read("distances"))
+    edges = _roads(spark, data_dir)
+    network = StoredRoads.create(scratch_path(spark, "roads"), edges)
+    before = network.keep_distances(smallest_node(routes.roads(edges)))
+    network.merge(load_table(spark, data_dir, "road_changes"))
+    return routes.distance_changes(before, network.distances())
 
 
 REFRESH_DISTANCES_SQL = f"""

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkset.functions.values import joined
-from linkset.jobs import pairs
+from linkset.jobs.pairs import StoredPairs, pair_changes
 from linkset.operators import duplicates, prefixes, similarity
 from linkset.operators.skew import use_all_cores
 from linkset.plans import sql
 from linkset.scratch import materialize, scratch_path
-from linkset.sources.store import Store
 from linkset.sources.tables import load_table
 
 #: Sets at least this similar are near copies.
@@ -248,10 +247,10 @@ BEST_MATCH_FOR_ARRIVALS_SQL = f"""
 
 def refresh_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the near-copy pairs, apply the uploads, and say which pairs came, went and stayed."""
-    store = Store(spark, scratch_path(spark, "pairs"))
-    before = pairs.store_similar_pairs(store, _tags(spark, data_dir), NEAR_COPY)
-    after = pairs.upsert_sets(store, load_table(spark, data_dir, "set_arrivals"))
-    return pairs.pair_changes(before, after)
+    stored = StoredPairs.create(scratch_path(spark, "pairs"), _tags(spark, data_dir), NEAR_COPY)
+    before = stored.pairs()
+    stored.upsert(load_table(spark, data_dir, "set_arrivals"))
+    return pair_changes(before, stored.pairs())
 
 
 REFRESH_SIMILAR_PAIRS_SQL = f"""

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from posixpath import basename
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linkset import filesystem
 
-#: Appends after which a table with a merge function is rewritten as one folder.
+#: So many folders of a table are rewritten as one.
 COMPACT_AFTER = 16
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -62,32 +63,48 @@ class Store:
         *,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
+        drop: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Replace some tables, append to others and update the notes, all or nothing."""
+        """Replace, append to and drop tables and update the notes, all or nothing."""
         manifest = self._manifest()
         changed = {
             name: _table(rows, [self._write(name, rows)]) for name, rows in (replace or {}).items()
         }
         for name, rows in (append or {}).items():
-            stored = manifest["tables"].get(name)
-            earlier = stored["folders"] if stored else []
-            if name in self._merges and len(earlier) >= COMPACT_AFTER:
-                rows, earlier = self._merges[name](self._scan(stored).unionByName(rows)), []
-            changed[name] = _table(rows, [*earlier, self._write(name, rows)])
-        self._publish(manifest, changed, notes or {})
-
-    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Replace the stored rows of each value of ``column`` that occurs in ``rows``."""
-        manifest = self._manifest()
+            changed[name] = self._append(name, rows, manifest["tables"].get(name, _table(rows, [])))
+        self._publish(manifest, changed | dict.fromkeys(drop), notes or {})
+
+    def replace_partitions(self, name: str, rows: DataFrame, values: DataFrame) -> None:
+        """Replace the stored rows of these few values of one column, be it by no rows."""
+        manifest, (column,) = self._manifest(), values.columns
+        listed = values.select(values[column].cast("string")).distinct().collect()
+        replaced = {f"partition={value or '__HIVE_DEFAULT_PARTITION__'}" for (value,) in listed}
         by_partition = rows.withColumn("partition", rows[column]).hint("rebalance", "partition")
         folder = self._write(name, by_partition, "partition")
         names = filesystem.children(self.spark, f"{self.path}/{folder}")
         stored = manifest["tables"].get(name, {"folders": []})
-        kept = [old for old in stored["folders"] if basename(old) not in names]
+        kept = [old for old in stored["folders"] if unquote(basename(old)) not in replaced]
         new = [f"{folder}/{child}" for child in names if child.startswith("partition=")]
         self._publish(manifest, {name: _table(rows, kept + new)}, {})
 
+    def vacuum(self, *also_kept: Mapping[str, Any]) -> None:
+        """Remove what this very object wrote and the latest commit no longer uses."""
+        for name in self._written.difference(*map(_files_of, [self._manifest(), *also_kept])):
+            filesystem.remove(self.spark, f"{self.path}/{name}")
+            self._written.remove(name)
+
+    def _append(self, name: str, rows: DataFrame, stored: dict[str, Any]) -> dict[str, Any]:
+        """Folders are compacted as the digits of a counter carry, so rows are seldom rewritten."""
+        folders, n_appends, n_carries = stored["folders"], stored.get("appends", 0) + 1, 0
+        while n_appends % COMPACT_AFTER ** (n_carries + 1) == 0:
+            n_carries += 1
+        n_kept = len(folders) - n_carries * (COMPACT_AFTER - 1)
+        if n_carries:
+            rows = self._scan({**stored, "folders": folders[n_kept:]}).unionByName(rows)
+            rows = self._merges[name](rows) if name in self._merges else rows
+        return {**_table(rows, [*folders[:n_kept], self._write(name, rows)]), "appends": n_appends}
+
     def _manifest(self) -> dict[str, Any]:
         names = filesystem.children(self.spark, f"{self.path}/_manifests")
         published = [name for name in names if name.endswith(".json")]
@@ -110,19 +127,15 @@ class Store:
         version = previous["version"] + 1
         manifest = {
             "version": version,
-            "tables": {**previous["tables"], **tables},
+            "tables": {name: t for name, t in {**previous["tables"], **tables}.items() if t},
             "notes": {**previous["notes"], **notes},
         }
         draft = f"{self.path}/_manifests/{uuid.uuid4().hex}.draft"
         filesystem.write_text(self.spark, draft, json.dumps(manifest, indent=1))
         filesystem.rename(self.spark, draft, f"{self.path}/{_manifest_name(version)}")
         self._written.add(_manifest_name(version))
-
-        # Readers of the previous commit may still be running, so it stays. Older files go, but
-        # only those that this very object wrote.
-        for name in self._written - _files_of(previous) - _files_of(manifest):
-            filesystem.remove(self.spark, f"{self.path}/{name}")
-            self._written.remove(name)
+        # Readers of the previous commit may still be running, so it stays.
+        self.vacuum(previous)
 
 
 def _table(rows: DataFrame, folders: list[str]) -> dict[str, Any]:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from linkset import filesystem
 from linkset.cli import main
-from linkset.jobs import pairs, reports, roads, summaries
+from linkset.jobs import reports, summaries
+from linkset.jobs.pairs import StoredPairs, pair_changes
 from linkset.jobs.restart import resumable_shortest_paths
+from linkset.jobs.roads import StoredRoads
 from linkset.operators.means import partial_means
 from linkset.operators.search import NegativeCycleError
 from linkset.scratch import checkpoint_root
@@ -28,6 +32,14 @@ def write_edges(path: Path, edges: list[tuple], header: str = "") -> None:
     path.write_text(header + "".join(f"{n} {a} {b} {w}\n" for n, (a, b, w) in enumerate(edges)))
 
 
+def stored_rows(store: Path) -> Counter:
+    """The rows in all files of each table of a store."""
+    counts = Counter()
+    for part in store.glob("*/*/*.parquet"):
+        counts[part.parent.parent.name] += pq.read_metadata(part).num_rows
+    return counts
+
+
 @pytest.fixture
 def graph_folder(tmp_path: Path) -> str:
     write_edges(tmp_path / "in" / "a.txt", MINI_GRAPH[:6], header="edge from to length\n")
@@ -81,6 +93,17 @@ def test_a_failed_job_leaves_nothing_behind(spark, graph_folder, tmp_path):
     assert filesystem.children(spark, checkpoint_root(spark)) == before
 
 
+def test_no_report_appears_without_its_malformed_lines(spark, graph_folder, tmp_path, monkeypatch):
+    def fail(*_) -> None:
+        raise OSError("made-up power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(reports, "malformed_lines", fail)
+        reports.report_incoming_means(spark, graph_folder, str(tmp_path / "out"))
+    assert [path.name for path in tmp_path.iterdir()] == ["in"]
+    assert reports.report_incoming_means(spark, graph_folder, str(tmp_path / "out")).count() == 7
+
+
 def test_each_file_can_be_its_own_graph(spark, graph_folder, tmp_path):
     output = tmp_path / "out"
     written = reports.report_shortest_paths(spark, graph_folder, str(output), 40, per_file=True)
@@ -104,13 +127,14 @@ def test_a_stopped_search_is_finished_by_later_runs(spark, table, tight_limits,
     (tmp_path / "routes" / "torn" / "part-0.parquet").write_text("half")
     (tmp_path / "_manifests" / "torn.draft").write_text('{"version": 2, "tab')
 
+    earlier_states = set((tmp_path / "routes").iterdir())
     with pytest.raises(ValueError, match="another target"):
         resumable_shortest_paths(Store(spark, str(tmp_path)), edges, 1)
     found = resumable_shortest_paths(Store(spark, str(tmp_path)), edges, 0)
     expected = brute_force.shortest_paths(random_graph(1), 0)
     assert_rows(found, [(node, *route) for node, route in expected.items()])
     assert Store(spark, str(tmp_path)).version > 4
-    assert len(list((tmp_path / "routes").iterdir())) == 3
+    assert set((tmp_path / "routes").iterdir()) == earlier_states
 
 
 def test_running_a_batch_again_replaces_only_its_rows(spark, table, tmp_path):
@@ -120,6 +144,9 @@ def test_running_a_batch_again_replaces_only_its_rows(spark, table, tmp_path):
     again = table([(1, 7, 4.0, second)], schema)
     stored = summaries.store_batch_means(Store(spark, str(tmp_path)), again)
     assert_rows(stored, [(first, 5, 2.0, 2), (second, 7, 4.0, 1)])
+    unusable = table([(1, 7, None, second)], schema)
+    stored = summaries.store_batch_means(Store(spark, str(tmp_path)), unusable)
+    assert_rows(stored, [(first, 5, 2.0, 2)])
 
 
 def test_a_retried_merge_counts_its_batch_once(spark, table, tmp_path):
@@ -133,34 +160,57 @@ def test_a_retried_merge_counts_its_batch_once(spark, table, tmp_path):
 def test_road_changes_keep_roads_and_distances_current(spark, table, tmp_path):
     def merge(*changes: tuple) -> None:
         dated = [(*change, datetime(2025, 3, change[0])) for change in changes]
-        roads.merge_road_changes(store, table(dated, SCHEMAS["road_changes"]))
+        StoredRoads(spark, str(tmp_path)).merge(table(dated, SCHEMAS["road_changes"]))
 
-    store = Store(spark, str(tmp_path))
     lane = [(1, 1, 0, 1.0), (2, 2, 1, 1.0), (2, 2, 1, 1.0), (3, 3, 2, 1.0), (4, 3, 0, 9.0)]
-    roads.store_roads(store, table(lane, SCHEMAS["road_edges"]))
-    assert_rows(roads.store_distances(store, 0), [(0, 0.0), (1, 1.0), (2, 2.0), (3, 3.0)])
+    network = StoredRoads.create(str(tmp_path), table(lane, SCHEMAS["road_edges"]))
+    assert_rows(network.keep_distances(0), [(0, 0.0), (1, 1.0), (2, 2.0), (3, 3.0)])
 
     closure, opening = (5, True, 2, None, None, None), (6, False, 8, 4, 1, 0.5)
     merge(closure, opening, (7, True, 99, None, None, None))
     merge(opening, (4, False, 2, 2, 1, 0.1))
-    assert_rows(store.read("roads"), [lane[0], lane[3], lane[4], (8, 4, 1, 0.5)])
-    assert_rows(store.read("distances"), [(0, 0.0), (1, 1.0), (3, 9.0), (4, 1.5)])
+    assert_rows(network.roads(), [lane[0], lane[3], lane[4], (8, 4, 1, 0.5)])
+    assert_rows(network.distances(), [(0, 0.0), (1, 1.0), (3, 9.0), (4, 1.5)])
 
     merge((8, True, 1, None, None, None), (9, False, 4, 3, 0, None))
-    assert_rows(store.read("distances"), [(0, 0.0)])
+    assert_rows(network.distances(), [(0, 0.0)])
+
+
+def test_a_small_change_rewrites_only_the_routes_behind_it(table, tight_limits, tmp_path):
+    edges = [(node, node // 2, 1.0) for node in range(1, 64)] + [(21, 3, 9.0)]
+    rows = table([(n, *edge) for n, edge in enumerate(edges, 1)], SCHEMAS["road_edges"])
+    network = StoredRoads.create(str(tmp_path), rows)
+    network.keep_distances(0)
+    changes = [(1, True, 10, None, None, None), (2, False, 99, 15, 0, 0.5)]
+    network.merge(table([(*c, datetime(2025, 3, 1)) for c in changes], SCHEMAS["road_changes"]))
+
+    after = brute_force.shortest_paths([*edges[:9], *edges[10:], (15, 0, 0.5)], 0)
+    assert_rows(network.distances(), [(node, route[0]) for node, route in after.items()])
+    assert stored_rows(tmp_path) == {"roads": 64, "changes": 2, "routes": 64 + 7 + 7}
 
 
 def test_upserts_keep_the_stored_pairs_equal_to_a_full_join(spark, table, tmp_path):
-    store, rows = Store(spark, str(tmp_path)), random_sets(2)
-    before = pairs.store_similar_pairs(store, table(rows, SETS), 0.6)
+    def upsert(*uploads: tuple) -> None:
+        StoredPairs(spark, str(tmp_path)).upsert(table(uploads, f"arrival_id long, {SETS}"))
+
+    rows = random_sets(2)
+    stored = StoredPairs.create(str(tmp_path), table(rows, SETS), 0.6)
+    before, n_before = stored.pairs(), stored_rows(tmp_path)
     uploads = [(1, 0, [5, 6]), (2, 0, [5, 6, 7]), (2, 0, [5, 6, 7]), (3, 4, None), (4, 200, [5, 7])]
-    arrivals = table(uploads, f"arrival_id long, {SETS}")
-    after = pairs.upsert_sets(store, arrivals)
+    upsert(*uploads, (5, 201, [901, 902, 903]))
 
-    updated = [row for row in rows if row[0] not in (0, 4)] + [(0, [5, 6, 7]), (200, [5, 7])]
-    assert_rows(after, brute_force.similar_pairs(updated, 0.6))
-    status = {row[:2]: row.status for row in pairs.pair_changes(before, after).collect()}
+    updated = [row for row in rows if row[0] not in (0, 4)]
+    updated += [(200, [5, 7]), (201, [901, 902, 903])]
+    assert_rows(stored.pairs(), brute_force.similar_pairs([*updated, (0, [5, 6, 7])], 0.6))
+    status = {row[:2]: row.status for row in pair_changes(before, stored.pairs()).collect()}
     assert (status[0, 4], status[0, 200], status[8, 12]) == ("removed", "added", "kept")
-    version = store.version
-    pairs.upsert_sets(store, arrivals)
-    assert store.version == version
+    n_changed = sum(value != "kept" for value in status.values())
+    written = {"sets": 3, "index": 5, "uploads": 4, "pairs": n_changed}
+    assert stored_rows(tmp_path) - n_before == written
+
+    version = stored.store.version
+    upsert(*uploads)
+    assert stored.store.version == version
+    upsert((6, 0, [901, 902]), (7, 202, [5, 6, 7]))
+    updated += [(0, [901, 902]), (202, [5, 6, 7])]
+    assert_rows(stored.pairs(), brute_force.similar_pairs(updated, 0.6))

@@ -58,9 +58,21 @@ def test_appends_are_merged_and_compacted(spark, tmp_path, monkeypatch):
     for number in range(1, 7):
         store.commit(append={"total": spark.range(number, number + 1)})
         assert_rows(store.read("total"), [(number * (number + 1) // 2,)])
+    store.vacuum()
     assert len(list((tmp_path / "total").iterdir())) == 2
 
 
+def test_plain_appends_are_compacted_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
+    store, n_folders = Store(spark, str(tmp_path)), []
+    for number in range(10):
+        store.commit(append={"log": spark.range(number, number + 1)})
+        store.vacuum()
+        n_folders.append(len(list((tmp_path / "log").iterdir())))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_rows(store.read("log"), zip(range(10)))
+
+
 def test_a_store_removes_only_what_it_wrote_itself(spark, tmp_path: Path):
     Store(spark, str(tmp_path)).commit(replace={"a": spark.range(1)})
     (tmp_path / "a" / "notes.txt").write_text("someone else's file")
