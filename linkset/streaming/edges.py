@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from linkset.operators.graph import one_node
 from linkset.operators.means import measured_edges, merge_means, partial_means, with_observed_on
 from linkset.operators.reach import earliest_reached
 from linkset.operators.skew import skew_join
-from linkset.scratch import counted, materialize
+from linkset.scratch import counted
 from linkset.sources.text import malformed_lines, parse_packed_edges
 from linkset.streaming.job import StreamJob, Update
 
@@ -78,32 +79,49 @@ class RoadState(StreamJob):
         return Update(append={"result": latest_changes(batch)})
 
 
+def _earliest_days(reached: DataFrame) -> DataFrame:
+    return reached.groupBy("node").agg(F.min("reached_on").alias("reached_on"))
+
+
 class ReachableNodes(StreamJob):
     """From edges to ``(node, reached_on)`` for all other nodes that the source reaches.
 
     ``reached_on`` is the first day by which a whole route had been loaded. An edge that cannot
     bring that day forward for its destination never will, so it is not kept. The table ``pending``
-    holds the others, and each batch is searched together with these alone.
+    holds the others. A search starts only from the nodes that an edge of the batch improves, and
+    does not run if there are none. A batch appends just its own edges and the days that changed;
+    ``pending`` is rewritten once half of it has become useless.
     """
 
+    merges = {"result": _earliest_days}
+
     def __init__(self, spark: SparkSession, path: str, source: int | None):
         super().__init__(spark, path)
         self.source = source
 
     def update(self, batch: DataFrame) -> Update:
-        edges = batch.select("src", "dst", "loaded_on").where("src <> dst")
         known = one_node(self.spark, self.source).selectExpr("node", "DATE'0001-01-01' reached_on")
         if self.store.version:
-            edges = edges.unionByName(self.store.read("pending"))
             known = known.unionByName(self.result())
-        edges, n_edges = counted(_useful(edges, known))
-        found = earliest_reached(edges, known).unionByName(known).groupBy("node")
-        reached = materialize(found.agg(F.min("reached_on").alias("reached_on")))
-        others = reached.where(F.col("node") != self.source)
-        return Update(replace={"result": others, "pending": _useful(edges, reached, n_edges)})
-
-
-def _useful(edges: DataFrame, reached: DataFrame, n_edges: float = float("inf")) -> DataFrame:
-    """The edges that were loaded before their destination was reached."""
-    joined = skew_join(edges, reached.toDF("dst", "reached_on"), ["dst"], "left", at_most=n_edges)
-    return joined.where("reached_on IS NULL OR loaded_on < reached_on").select(*edges.columns)
+        arrived = batch.select("src", "dst", "loaded_on").where("src <> dst")
+        edges, n_edges = counted(_gaining(arrived, known))
+        started = skew_join(edges, known.toDF("src", "start"), ["src"], at_most=n_edges)
+        offers = started.groupBy("dst").agg(F.expr("min(greatest(start, loaded_on)) AS loaded_on"))
+        starts, n_starts = counted(_gaining(offers, known, 1))
+        if not n_starts:
+            return Update(append={"result": starts.toDF(*known.columns), "pending": edges})
+
+        stored = edges.unionByName(self.store.read("pending")) if self.store.version else edges
+        n_stored = stored.count()
+        live, n_live = counted(_gaining(stored, known, n_stored))
+        found = earliest_reached(live, starts.toDF(*known.columns))
+        improved = _gaining(found.toDF("dst", "loaded_on"), known, 1).toDF(*known.columns)
+        if 2 * n_live < n_stored:
+            return Update(append={"result": improved}, replace={"pending": live})
+        return Update(append={"result": improved, "pending": edges})
+
+
+def _gaining(rows: DataFrame, reached: DataFrame, at_most: float = math.inf) -> DataFrame:
+    """The rows whose ``loaded_on`` comes before their ``dst`` was reached."""
+    joined = skew_join(rows, reached.toDF("dst", "reached_on"), ["dst"], "left", at_most=at_most)
+    return joined.where("reached_on IS NULL OR loaded_on < reached_on").select(*rows.columns)

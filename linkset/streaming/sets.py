@@ -5,11 +5,13 @@ An upload that is delivered again counts once: Spark's state store remembers the
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkset.functions.jaccard import ThresholdLike
-from linkset.functions.values import MICROS_PER_SECOND, epoch_micros, utc_date
+from linkset.functions.values import MICROS_PER_DAY, MICROS_PER_SECOND, epoch_micros, utc_date
 from linkset.operators.ranking import top_rows
 from linkset.operators.similarity import SetMatcher, similar_in_time
 from linkset.operators.skew import skew_join
@@ -74,8 +76,9 @@ class SimilarArrivals(StreamJob):
     """``(arrival_id1, arrival_id2, similarity)`` for similar uploads of different records.
 
     The two must have been tagged at most ``seconds`` apart. All uploads stay in the table
-    ``uploads``, so one that is weeks late still finds its partners; a batch is compared only with
-    those from its own stretches of time.
+    ``uploads``, so one that is weeks late still finds its partners. They are stored in the order of
+    their days; a batch reads only the days that it touches, and is compared only with the uploads
+    from its own stretches of time.
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: ThresholdLike, seconds: int):
@@ -88,7 +91,7 @@ class SimilarArrivals(StreamJob):
         return usable.dropDuplicates(["arrival_id"]).selectExpr(_UPLOAD, "tokens", "tagged_at")
 
     def update(self, batch: DataFrame) -> Update:
-        partners = batch
+        batch = partners = batch.withColumn("tagged_on", utc_date(batch, "tagged_at"))
         if self.store.version:
             partners = batch.unionByName(self._nearby(self.store.read("uploads"), batch))
         matches = similar_in_time(batch, partners, self.threshold, "tagged_at", self.seconds)
@@ -97,11 +100,17 @@ class SimilarArrivals(StreamJob):
             "greatest(rid.arrival_id, match_rid.arrival_id) AS arrival_id2",
             "similarity",
         )
-        return Update(append={"result": pairs.distinct(), "uploads": batch})
+        by_day = batch.hint("rebalance", "tagged_on").sortWithinPartitions("tagged_on")
+        return Update(append={"result": pairs.distinct(), "uploads": by_day})
 
     def _nearby(self, uploads: DataFrame, batch: DataFrame) -> DataFrame:
         """The stored uploads in or next to a stretch of time in which the batch has one."""
         length = max(self.seconds, 1) * MICROS_PER_SECOND
+        reach = math.ceil(length / MICROS_PER_DAY)
+        day = F.unix_date("tagged_on")
+        days = batch.select(F.explode(F.sequence(day - reach, day + reach))).distinct().collect()
+        literals = [F.date_from_unix_date(F.lit(number)) for (number,) in days]
+        uploads = uploads.where(F.col("tagged_on").isin(literals))
 
         def with_stretch(rows: DataFrame) -> DataFrame:
             timed = rows.withColumn("stretch", epoch_micros(rows, "tagged_at"))

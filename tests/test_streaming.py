@@ -103,6 +103,19 @@ def test_late_edges_connect_waiting_ones_and_bring_dates_forward(play):
     assert_rows(job.result(), [(2, day(2)), (3, day(5)), (4, day(5)), (5, day(9))])
 
 
+def test_a_batch_writes_only_its_own_edges_and_the_days_that_change(spark, table, tmp_path):
+    def appended(*links: tuple) -> dict[str, list]:
+        update = job.update(table(links, "src long, dst long, loaded_on date"))
+        job.store.commit(append=update.append, replace=update.replace)
+        return {name: sorted(rows.collect()) for name, rows in update.append.items()}
+
+    job = edges.ReachableNodes(spark, str(tmp_path), source=0)
+    appended((0, 1, day(5)), *[(n, n + 1, day(1)) for n in range(10, 50, 2)])
+    assert appended((7, 8, day(2)), (0, 1, day(6))) == {"result": [], "pending": [(7, 8, day(2))]}
+    reached = [(10, day(5)), (11, day(5))]
+    assert appended((1, 10, day(3))) == {"result": reached, "pending": [(1, 10, day(3))]}
+
+
 def test_a_token_can_climb_into_the_top_list(play):
     first = [(1, 1, [5, 5, 6, 7], NOON), (2, 1, [5, 6, None], NOON), (3, 1, [9], None)]
     second = [first[0], (4, 2, [7], NOON), (5, 2, [7], NOON), (6, 2, [8], NOON + timedelta(0.5))]
@@ -126,3 +139,14 @@ def test_a_late_upload_finds_its_partners(play):
     job = partial(sets.SimilarArrivals, threshold=0.85, seconds=3600)
     found = play(job, "set_arrivals", first, second).result()
     assert_rows(found, [(5, 6, 1.0), (1, 5, 1.0), (1, 2, 1.0), (2, 6, 1.0)])
+
+
+def test_a_batch_asks_the_scan_of_stored_uploads_for_its_own_days_only(spark, table, tmp_path):
+    schema = "tagged_at timestamp_ntz, tagged_on date"
+    job = sets.SimilarArrivals(spark, str(tmp_path), threshold=0.85, seconds=3600)
+    uploads = [(NOON + timedelta(n), day(1 + n)) for n in range(20)]
+    job.store.commit(append={"uploads": table(uploads, schema)})
+    nearby = job._nearby(job.store.read("uploads"), table(uploads[9:10], schema))
+    assert_rows(nearby, uploads[9:10])
+    plan = spark._jvm.PythonSQLUtils.explainString(nearby._jdf.queryExecution(), "formatted")
+    assert "In(tagged_on, [2025-03-09,2025-03-10,2025-03-11])" in plan
