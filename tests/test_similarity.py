@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import permutations
@@ -64,6 +65,52 @@ def test_the_separate_stages_make_up_the_join(sets):
     assert_rows(found, brute_force.similar_pairs(ROWS, 0.6))
 
 
+def test_prefixes_and_their_pairs_worked_out_by_hand(table):
+    # Rarest first the tokens are 9, 5, 4, 3, 1, 2. At 0.6, sets of 5 list 3 tokens, sets of 4 and 3
+    # list 2, and sets of 2 list 1.
+    rows = [(1, [1, 2, 3, 4, 5]), (2, [1, 2, 3, 4]), (3, [1, 2, 3, 4, 5]), (4, [1, 2])]
+    rows += [(5, [9, 3, 2]), (6, [1])]
+    index = prefixes.prefix_index(table(rows, SETS), 0.6)
+    listed = {(1, 5): [5, 4, 3], (2, 4): [4, 3], (3, 5): [5, 4, 3], (4, 2): [1], (5, 3): [9, 3]}
+    entries = [(token, *key, pos) for key in listed for pos, token in enumerate(listed[key])]
+    assert_rows(index, [*entries, (1, 6, 1, 0)])
+
+    candidates = prefixes.candidate_pairs(index)
+    under_4 = [(4, 1, 2, 5, 4, 1, 0), (4, 1, 3, 5, 5, 1, 1), (4, 2, 3, 4, 5, 0, 1)]
+    under_3 = [(3, 1, 2, 5, 4, 2, 1), (3, 1, 3, 5, 5, 2, 2), (3, 2, 3, 4, 5, 1, 2)]
+    under_3 += [(3, 1, 5, 5, 3, 2, 1), (3, 2, 5, 4, 3, 1, 1), (3, 3, 5, 5, 3, 2, 1)]
+    assert_rows(candidates, [(5, 1, 3, 5, 5, 0, 0), (1, 4, 6, 2, 1, 0, 0), *under_4, *under_3])
+    pairs = [(1, 2), (1, 3), (2, 3), (1, 5), (2, 5), (3, 5), (4, 6)]
+    assert_rows(prefixes.dedupe_pairs(candidates), pairs)
+
+
+def test_the_length_filter_on_its_boundary(table):
+    fit, unfit = [(100, 55), (55, 100), (20, 11), (1, 1)], [(100, 54), (54, 100), (101, 55), (2, 1)]
+    assert_rows(prefixes.length_filter(table(fit + unfit, "n1 long, n2 long"), 0.55), fit)
+
+
+def test_the_positional_filter_on_its_boundary(table):
+    # At 0.8, sets of 28 and 35 must share exactly 28 tokens, and two sets of 10 must share 9.
+    fit = [(28, 35, 0, 7), (35, 28, 7, 0), (10, 10, 1, 1)]
+    unfit = [(28, 35, 0, 8), (28, 35, 1, 0), (35, 28, 8, 0), (10, 10, 0, 2)]
+    candidates = table(fit + unfit, "n1 long, n2 long, pos1 long, pos2 long")
+    assert_rows(prefixes.positional_filter(candidates, 0.8), fit)
+
+
+def test_the_join_runs_no_nested_loops_and_no_python(spark, sets, monkeypatch):
+    plans, frame = [], type(sets)
+    checkpoint = frame.checkpoint
+
+    def recorded(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    similarity.similarity_join(sets, 0.8).checkpoint()
+    assert sum("Join" in plan for plan in plans) > 3
+    assert not re.findall("Cartesian|NestedLoop|Python|InArrow|InPandas", "".join(plans))
+
+
 def test_unknown_tokens_are_ordered_first(table):
     freqs = prefixes.token_frequencies(table([(1, [1, 1, 1, 20, 3]), (2, [None])], SETS))
     ordered = prefixes.order_tokens(table([(7, [1, 20, 99, 3, 3]), (8, [])], SETS), freqs)
