@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkset.functions.values import unit_hash
 from linkset.operators.skew import join_groups
 from linkset.scratch import stage
 
@@ -62,6 +63,15 @@ def with_running_total(
     return joined.withColumn(name, so_far + F.zeroifnull("_carried")).drop("_range", "_carried")
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, seed: int, n_rows: int) -> DataFrame:
+    """The ``size`` rows with the least hashes of ``key``, out of about ``n_rows``.
+
+    A limit alone would gather that many rows from every task, so most rows are filtered out first.
+    """
+    draw = unit_hash(key, F.lit(seed))
+    return rows.where(draw * n_rows < 2 * size + 100).orderBy(draw, key).limit(size)
+
+
 def deal_into_blocks(rows: DataFrame, draw: Column, sample_size: Column | int) -> DataFrame:
     """Cut groups of ``n`` rows into ``n_blocks`` blocks that all share one sample of the group.
 

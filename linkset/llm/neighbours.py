@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from linkset.functions.values import is_finite
 from linkset.llm.arrays import bounds_of, occurrence
+from linkset.llm.frames import bounded_sample
 from linkset.llm.router import Router, learn_router
 from linkset.scratch import stage
 from linkset.session import shuffle_width
@@ -60,7 +61,9 @@ def nearest_neighbours(
     if index is None:
         schema = "query_id long, rank int, vec_id long, score double"
         return vectors.sparkSession.createDataFrame([], schema)
-    trial = queries.orderBy(F.xxhash64("vec_id")).limit(trial_queries)
+    # Another seed than the router's, or the trial would hold only vectors that it was trained on.
+    asked = _one_per_id(queries, index.dimensions)
+    trial = bounded_sample(asked, "vec_id", trial_queries, seed=1, n_rows=asked.count())
     probes = 1 + int(np.sum(index.recall_by_probes(trial, k)[:-1] < recall))
     return index.search(queries, k, probes)
 
@@ -80,14 +83,15 @@ class PartitionIndex:
         The sample is smaller than ``sample_rows`` if it would exceed 16 million components.
         There is no index without a usable vector.
         """
-        lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
+        sized = _usable(vectors).select("vec_id", F.size("embedding").alias("length"))
+        lengths = sized.distinct().groupBy("length").count()
         commonest = lengths.orderBy(F.desc("count"), "length").first()
         if commonest is None:
             return None
         dimensions, n_rows = commonest
         usable = _one_per_id(vectors, dimensions)
-        shuffled = usable.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id")
-        sample = shuffled.limit(max(1, min(sample_rows, _SAMPLE_VALUES // dimensions))).toArrow()
+        size = max(1, min(sample_rows, _SAMPLE_VALUES // dimensions))
+        sample = bounded_sample(usable, "vec_id", size, seed, n_rows).toArrow()
         wanted = min(math.sqrt(n_rows), len(sample) / _SAMPLE_ROWS_PER_PARTITION)
         units = _units(_matrix(sample.sort_by("vec_id")["embedding"]))
         router = learn_router(units, int(math.log2(max(wanted, 1))), seed)
@@ -117,7 +121,8 @@ class PartitionIndex:
         return found / found[-1] if found[-1] else np.ones(n_partitions)
 
     @property
-    def _dimensions(self) -> int:
+    def dimensions(self) -> int:
+        """The length of the indexed vectors."""
         return len(self.router.hidden)
 
     def _route(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
@@ -134,13 +139,13 @@ class PartitionIndex:
             offsets = bounds_of(is_needed.sum(axis=1))
             return pa.ListArray.from_arrays(offsets, order[is_needed].astype(np.int32))
 
-        usable = _one_per_id(queries, self._dimensions).toDF("query_id", "query")
+        usable = _one_per_id(queries, self.dimensions).toDF("query_id", "query")
         return stage(usable.withColumn("route", route("query")))
 
     def _nearest(self, routed: DataFrame, k: int) -> DataFrame:
         """Let each block of a partition's queries meet each of its shards, and merge the best."""
         visits = routed.select("query_id", "query", F.explode("route").alias("partition"))
-        block_rows = max(1, _CELL_VALUES // self._dimensions)
+        block_rows = max(1, _CELL_VALUES // self.dimensions)
         shard_rows = min(block_rows, max(2 * self.sizes.mean(), k))
         n_blocks = _per_partition(_sizes(visits, len(self.sizes)) / block_rows)
         n_shards = _per_partition(self.sizes / shard_rows)

@@ -15,19 +15,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkset.llm.frames import text_or_empty
+from linkset.llm.frames import bounded_sample, text_or_empty
 from linkset.llm.subwords import SubwordNetwork
-from linkset.scratch import measure, release, stage
+from linkset.scratch import counted, measure, release, stage
 
 #: The score from which a document counts as good.
 MIN_SCORE = 0.7
 
 # A shard of the sample has about this many rows and bytes of text at most.
 _SHARD_ROWS = 2_500
-_SHARD_BYTES = 16 << 20
+_SHARD_BYTES = 12 << 20
 # A small shard gets more epochs, enough for this many steps or this many epochs.
 _LEAST_STEPS = 4_000
 _MOST_EPOCHS = 100
+# The parameters are averaged in this many parts, so no task holds those of all shards.
+_PARTS = 32
+_PART_SCHEMA = "part long, values binary"
 
 
 @dataclass(frozen=True)
@@ -78,21 +81,8 @@ def train_quality_model(
     document counts once; if an id has both labels it is left out, and of several texts under one
     id the greatest is used. Without examples every text scores 0.5. Other columns are not read.
     """
-    verdicts = labels.select("doc_id", F.col("quality").cast("double")).where("quality IN (0, 1)")
-    chosen = (
-        verdicts.groupBy("doc_id")
-        .agg(F.avg("quality").alias("label"))
-        .where("label IN (0, 1)")
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-        .limit(max_examples)
-    )
-    # max_examples bounds the broadcast, which spares the corpus a shuffle.
     sample, size = measure(
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", F.col("label").cast("int").alias("label"))
-        .agg(F.max(text_or_empty("text")).alias("text")),
+        _examples(docs, labels, max_examples, seed),
         stage,
         n_rows="count(*)",
         n_bytes="coalesce(sum(octet_length(text)), 0)",
@@ -106,14 +96,47 @@ def train_quality_model(
         n_epochs = max(epochs, min(_LEAST_STEPS // len(shard), _MOST_EPOCHS))
         steps = [examples[i] for _ in range(n_epochs) for i in random.permutation(len(shard))]
         network.descend(parameters, steps, np.linspace(rate, 0, len(steps)))
-        return pa.table({"n": [len(shard)], "parameters": [parameters.tobytes()]})
-
-    dealt = sample.withColumn("shard", F.pmod(F.hash("doc_id"), n_shards))
-    shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
-    fitted = shards.applyInArrow(fit, "n long, parameters binary").collect()
+        shares = np.array_split(parameters * (len(shard) / size["n_rows"]), _PARTS)
+        return pa.table({"part": range(_PARTS), "values": [share.tobytes() for share in shares]})
+
+    parts = (
+        sample.withColumn("shard", F.pmod(F.hash("doc_id"), n_shards))
+        .repartitionById(n_shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(fit, _PART_SCHEMA)
+        .groupBy("part")
+        .applyInArrow(_summed, _PART_SCHEMA)
+        .collect()
+    )
     release(sample)
-    mean = network.initial(seed)
-    if fitted:
-        total = sum(np.frombuffer(row.parameters, mean.dtype) * row.n for row in fitted)
-        mean = total.reshape(mean.shape) / size["n_rows"]
-    return QualityModel(network, mean, size["n_rows"])
+    if not parts:
+        return QualityModel(network, network.initial(seed), 0)
+    mean = np.frombuffer(b"".join(values for _, values in sorted(parts)), np.float32)
+    return QualityModel(network, mean.reshape(-1, network.dimensions), size["n_rows"])
+
+
+def _examples(docs: DataFrame, labels: DataFrame, limit: int, seed: int) -> DataFrame:
+    """``(doc_id, label, text)`` for at most ``limit`` of the labelled documents."""
+    verdicts, n_verdicts = counted(
+        labels.select("doc_id", F.col("quality").cast("double"))
+        .where("quality IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.avg("quality").alias("label"))
+        .where("label IN (0, 1)")
+        .join(docs.select("doc_id"), "doc_id", "left_semi"),
+        save=stage,
+    )
+    # The limit bounds the broadcast, which spares the corpus a shuffle.
+    chosen = F.broadcast(bounded_sample(verdicts, "doc_id", limit, seed, n_verdicts))
+    return (
+        docs.select("doc_id", "text")
+        .join(chosen, "doc_id")
+        .groupBy("doc_id", F.col("label").cast("int").alias("label"))
+        .agg(F.max(text_or_empty("text")).alias("text"))
+    )
+
+
+def _summed(shares: pa.Table) -> pa.Table:
+    """One part of the parameters, added up in a fixed order so that reruns agree."""
+    total = sum(np.frombuffer(values, np.float32) for values in sorted(shares[1].to_pylist()))
+    return pa.table({"part": shares["part"][:1], "values": [total.tobytes()]})
