@@ -57,7 +57,7 @@ _TERM = re.compile(
     r"""
       (?i:[bfru]{0,2}) (?P<quote>\"{3}|'{3}) (?P<long>(?s:.*?)) (?P=quote)
     | (?i:[bfru]{0,2}) (?P<mark>["'`]) (?P<short>(?:\\.|(?!(?P=mark))[^\\\n])*+) (?P=mark)
-    | (?P<bare>(?:\$\{[\w.-]++\}|[^\s"'`,;&<>()\[\]{}])++) (?![(\[])    # not a call or a lookup
+    | (?P<bare>(?:\$\{[\w.-]++\}|[^\s"'`,;&<>()\[\]{}])++)
     """,
     re.VERBOSE,
 )
@@ -117,6 +117,10 @@ def _lex(text: str) -> Iterator[Assignment]:
         if target["operator"] == ":" and _is_nested(text, position):
             continue
         while term := _TERM.match(text, position):
+            # The result of a call or a lookup is not known.
+            if term["bare"] and text.startswith(("(", "["), term.end()):
+                position = term.end()
+                break
             found.quoted |= term.lastgroup != "bare"
             (found.bare if term["bare"] else found.literals).append(term.span(term.lastgroup))
             plus = _PLUS.match(text, term.end())
@@ -128,7 +132,7 @@ def _lex(text: str) -> Iterator[Assignment]:
 
 def _is_nested(text: str, position: int) -> bool:
     inner = _TARGET.match(text, position)
-    return bool(inner and _TERM.match(text, inner.end()))
+    return bool(inner and text[inner.end() : inner.end() + 1].strip("=\r\n"))
 
 
 def _resolve(text: str, assignments: list[Assignment]) -> list[list[int]]:

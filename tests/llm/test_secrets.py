@@ -75,6 +75,7 @@ def test_constants_are_propagated_to_sensitive_names(text, values):
         'pwd = read_it2("prompt")',
         'if pwd == "Zx9!kq27": pass',
         "Her credentials: impeccable.",
+        pytest.param("pwd " + "a:" * 50_000 + " " + "a=" * 50_000 + "(", id="long chains"),
     ],
 )
 def test_harmless_assignments_are_left_alone(text):
