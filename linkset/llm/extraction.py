@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from linkset.llm.frames import text_or_empty
 from linkset.llm.markup import HEADINGS, Element, Line, text_lines
 
-# Text under the page's title outweighs this many times as much text elsewhere.
-_TITLE_FACTOR = 8
+# What a character counts for under the page's title, inside <main> or <article>, and in all but
+# the fullest of some boxes that are laid out alike, as comments and teasers are.
+_TITLE_FACTOR = 4
+_MARKED_FACTOR = 4
+_REPEAT_FACTOR = 0.2
 
 
 def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 120) -> DataFrame:
@@ -31,8 +34,9 @@ def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 120) ->
     Scripts, styles, hidden elements, and whatever the markup declares to be a menu, header, footer,
     sidebar, notice, advert, form or comment is stripped; links count as length 0. A stretch runs
     from where the sum over ``window`` lines rises until it dives to 0. The heaviest stretch is the
-    article, with those in an ``<article>`` and under the title preferred, and the first of equals.
-    Other stretches join it if they are laid out alike, or lie in its box and reach ``surge``.
+    article, the first of equals; those under the title or marked as main text are preferred. Other
+    stretches join it if they are laid out alike, or if their sum reaches ``surge`` and they lie in
+    its box, or in the box around that if the title does.
 
     Character references are decoded, white space becomes one blank, and lines are joined by one.
     The text is empty, never null, if the html is null or has none. Broken markup is read as far as
@@ -53,17 +57,9 @@ def main_text(page: str, window: int = 3, surge: int = 120) -> str:
     stretches = list(_stretches(text_lines(page), window))
     if not stretches:
         return ""
-    article = max(stretches, key=_Stretch.claim)
-    box = _box(article.lines[0])
-    if not box.has_blocks and box.parent and box.parent.tag not in ("html", "body"):
-        box = box.article or box.parent
-
-    def belongs(stretch: _Stretch) -> bool:
-        line = stretch.lines[0]
-        is_inside = box.first <= line.block.first <= box.last
-        return _place(line) == _place(article.lines[0]) or is_inside and stretch.peak >= surge
-
-    kept = [*map(belongs, stretches), False]
+    n_articles = len({stretch.block.article for stretch in stretches} - {None})
+    main = max(range(len(stretches)), key=lambda index: stretches[index].claim(n_articles))
+    kept = [*_belonging(stretches, main, surge), False]
     return " ".join(
         line.text
         for stretch, is_kept, is_next_kept in zip(stretches, kept, kept[1:])
@@ -80,6 +76,10 @@ class _Stretch:
     peak: int
     follows_title: bool
 
+    @property
+    def block(self) -> Element:
+        return self.lines[0].block
+
     @property
     def is_heading(self) -> bool:
         return all(line.block.tag in HEADINGS for line in self.lines)
@@ -88,11 +88,15 @@ class _Stretch:
     def has_title(self) -> bool:
         return any(line.block.tag == "h1" for line in self.lines)
 
-    def claim(self) -> tuple[bool, bool, int]:
-        """The stretch with the greatest claim is the article."""
-        factor = _TITLE_FACTOR if self.has_title or self.follows_title else 1
-        weight = factor * sum(line.length for line in self.lines)
-        return self.lines[0].block.article is not None, not self.is_heading, weight
+    def claim(self, n_articles: int) -> tuple[bool, bool, float]:
+        """The stretch with the greatest claim is the article. A page's only one is trusted."""
+        boxes = [sum(line.length for line in alike) for _, alike in groupby(self.lines, _box)]
+        weight = sum(boxes)
+        if _box(self.lines[0]).has_blocks:
+            weight = max(boxes) + _REPEAT_FACTOR * (weight - max(boxes))
+        weight *= _TITLE_FACTOR if self.has_title or self.follows_title else 1
+        weight *= _MARKED_FACTOR if self.block.article or self.block.in_main else 1
+        return n_articles == 1 and self.block.article is not None, not self.is_heading, weight
 
 
 def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
@@ -101,14 +105,30 @@ def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
         column += [*alike, *[None] * window]
     totals = [0, *accumulate(line.length if line else 0 for line in column)]
     sums = [totals[end] - totals[max(end - window, 0)] for end in range(1, len(totals))]
-    follows_title = False
+    after_title = -1
     for is_high, run in groupby(range(len(sums)), lambda index: sums[index] > 0):
         if is_high:
             high = list(run)
             # A window looks back, so its sum dives only some lines after the text has ended.
             between = column[high[0] : high[-1] - window + 2]
-            yield (stretch := _Stretch(between, max(sums[index] for index in high), follows_title))
-            follows_title = stretch.has_title and stretch.is_heading
+            stretch = _Stretch(between, max(sums[index] for index in high), high[0] == after_title)
+            if stretch.has_title and stretch.is_heading:
+                after_title = high[-1] + 2
+            yield stretch
+
+
+def _belonging(stretches: list[_Stretch], main: int, surge: int) -> Iterator[bool]:
+    """For each stretch, whether it is part of the same text as the main one."""
+    box = _box(stretches[main].lines[0])
+    is_outermost = box.article or not box.parent or box.parent.tag in ("html", "body")
+    outer = box if is_outermost else box.parent
+    # A title in a box of its own may be the name of the site.
+    titles = [i for i, s in enumerate(stretches[:main]) if s.has_title and s.block.box is outer]
+    first = titles[-1] if titles and not stretches[main].has_title else main
+    places = {_place(stretches[index].lines[0]) for index in (first, main)}
+    scope = box if box.has_blocks and first == main else outer
+    for stretch in stretches:
+        yield _place(stretch.lines[0]) in places or stretch.block in scope and stretch.peak >= surge
 
 
 def _box(line: Line) -> Element:

@@ -53,6 +53,7 @@ class Element:
     names: tuple[str, ...] = ()
     is_furniture: bool = False
     in_link: bool = False
+    in_main: bool = False
     has_blocks: bool = False
     has_title: bool = False
     n_chars: int = 0
@@ -64,6 +65,9 @@ class Element:
     first: int = 0
     last: int = 0
 
+    def __contains__(self, other: Element) -> bool:
+        return self.first <= other.first <= self.last
+
 
 @dataclass(slots=True)
 class Line:
@@ -170,6 +174,7 @@ def _classify(elements: list[Element]) -> None:
     for element in inner:
         parent, tag = element.parent, element.tag
         element.article = parent.article or (element if tag == "article" else None)
+        element.in_main = parent.in_main or tag == "main"
         is_box = tag in _LAYOUT or tag == "td" and (element.has_blocks or bool(element.names))
         element.box = element if is_box else parent.box
         element.is_furniture |= parent.is_furniture or _is_furniture(element, root.n_chars)
@@ -180,7 +185,7 @@ def _is_furniture(element: Element, page_chars: int) -> bool:
     # An article within an article is a comment on it.
     if tag in _FURNITURE or tag == "article" and in_article:
         return True
-    if tag in ("html", "body", "main", "h1"):
+    if tag in ("html", "body", "main", "h1") or tag in HEADINGS and "header" in element.names:
         return False
     is_suspect = tag in ("form", "header") or not _FURNITURE_WORDS.isdisjoint(element.names)
     # Some pages lie wholly in a form, or in a box with a class such as "with-sidebar".

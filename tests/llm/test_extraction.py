@@ -32,6 +32,11 @@ LAYOUTS = {
     "divisions": f"""<div>{NOISE}</div><div><h1>Title</h1>
         {"".join(f"<div class=t>{block}</div>" for block in BLOCKS[1:])}</div><div>{NOISE}</div>""",
     "form": f"<form><ul>{MENU}</ul><div>{ARTICLE}</div><button>Send</button></form>",
+    "teasers": f"<div>{ARTICLE}</div><div>{f'<article><p>{NOISE}</article>' * 3}</div>",
+    "site name": f"""<div><div><h1>Site</h1></div><div class=m>{MENU}</div><div>{NOISE}</div>
+        <div class=c>{ARTICLE.replace("h1", "h2")}</div></div>""",
+    "sections": f"""<div><h1>Title</h1><section><p>{FIRST}<h2 class="sub-header">Yes.</h2></section>
+        <section><p>one<p>two</section><div class=q><p>{SECOND}</div><p>End.</div><p>{NOISE}""",
     "link list": ARTICLE.replace("<ul>", f"<ul>{MENU}"),
 }
 
