@@ -42,6 +42,12 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - bounds_of(counts)[run]
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers of many ranges, one range after the other."""
+    bounds = bounds_of(counts)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
+
+
 def occurrence(values: np.ndarray) -> np.ndarray:
     """For each value, how often it has occurred before."""
     order = np.argsort(values, kind="stable")
@@ -96,8 +102,7 @@ class Runs:
         A shorter sequence has one gram, the whole of it, and an empty one has none.
         """
         counts = np.maximum(self.lengths - width + 1, self.lengths > 0)
-        bounds = bounds_of(counts)
-        starts = np.arange(bounds[-1]) + np.repeat((self.bounds - bounds)[:-1], counts)
+        starts, bounds = ranges(self.bounds[:-1], counts), bounds_of(counts)
         ends = np.minimum(starts + width, np.repeat(self.bounds[1:], counts))
         sums, inverse_powers = self._polynomial
         return Runs(mix((sums[ends] - sums[starts]) * inverse_powers[starts]), bounds)
@@ -142,6 +147,12 @@ class Words(Runs):
         hashes = _hash_ranges(data, self._starts, self._ends)
         super().__init__(hashes, np.searchsorted(self._starts, self._bytes.bounds))
 
+    def spelt(self, positions: np.ndarray) -> list[str]:
+        """The words at these positions, as they stand in the texts."""
+        data = self._bytes.values.tobytes()
+        extents = zip(self._starts[positions].tolist(), self._ends[positions].tolist())
+        return [data[start:end].decode() for start, end in extents]
+
     @cached_property
     def spans(self) -> tuple[Runs, Runs]:
         """Where each word starts and ends in its text, in code points."""

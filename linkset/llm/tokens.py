@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from linkset.llm.arrays import Runs, text_slices
+from linkset.llm.arrays import Runs, Words, bounds_of, ranges, text_slices
 
 #: Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# The cache of a worker starts afresh at about this size. An entry costs its word, its ids and
-# the Python objects around them.
-_CACHE_BYTES = 128 << 20
-_ENTRY_BYTES = 130
-
-_WORDS_PER_CALL = 4_096
+# The words and the ids that a worker remembers at most, which takes 128 MB.
+_CACHE_WORDS = 1 << 22
+_CACHE_IDS = 1 << 24
+# The tokenizer has a fixed cost per text, so new words are joined into texts of this many.
+_WORDS_PER_TEXT = 32
 
 # A tokenizer that gives this text the ids of its words, one after the other, ignores white space.
 _PROBE = " The  end of\tthe line,\r\nisn't it?\n\n1 22\x0b333\x0c(New York) état , ж 日本 "
@@ -30,45 +30,50 @@ class TextEncoder:
     """Encodes texts without adding special tokens, padding or truncation.
 
     If the tokenizer drops white space, a text's ids are those of its words. Then each distinct
-    word is encoded once and remembered, which is many times faster on natural text.
+    word is encoded once and remembered under a 64-bit hash, which is many times faster.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> Runs:
         """The ids of each text."""
-        if not self._drops_white_space:
-            parts = (self._encode_each(texts[part].to_pylist()) for part in text_slices(texts))
-            packed = pa.array([ids for part in parts for ids in part], pa.large_binary())
-            return Runs.from_binary(packed, ID_TYPE)
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids_of = pa.array(self._encode_words(words.dictionary.to_pylist()), pa.large_binary())
-        per_word = Runs.from_binary(ids_of.take(words.indices), ID_TYPE)
-        return Runs(per_word.values, per_word.bounds[split.offsets.to_numpy()])
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            for word, ids in zip(some, self._encode_each(some)):
-                self._known[word] = ids
-                self._known_bytes += _ENTRY_BYTES + len(word) + len(ids)
-        return [self._known[word] for word in words]
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        encode = self._encode_by_word if self._drops_white_space else self._encode_whole
+        ids, counts = zip(*(encode(texts[part]) for part in text_slices(texts)))
+        return Runs(np.concatenate(ids), bounds_of(np.concatenate(counts)))
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        return ids, np.array([*map(len, encodings)])
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(texts, lower_case=False)
+        ids = self._cache.look_up(words.values, lambda new: self._encode_words(words.spelt(new)))
+        return ids.values, np.diff(ids.bounds[words.bounds])
+
+    def _encode_words(self, words: list[str]) -> Runs:
+        ids, starts, done = [], [], 0
+        for first in range(0, len(words), _WORDS_PER_TEXT):
+            text = " ".join(words[first : first + _WORDS_PER_TEXT])
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            starts += [done + start for start, _ in encoding.offsets]
+            done += len(text) + 1
+        word_starts = bounds_of([len(word) + 1 for word in words])
+        return Runs(np.array(ids, ID_TYPE), np.searchsorted(starts, word_starts))
+
+    @cached_property
+    def _cache(self) -> _WordCache:
+        return _WordCache()
 
     @cached_property
     def _drops_white_space(self) -> bool:
-        whole, *words = self._encode_each([_PROBE, *_PROBE.split()])
-        return whole == b"".join(words)
+        whole = self._encode_whole(pa.array([_PROBE]))[0]
+        apart, counts = self._encode_whole(pa.array(_PROBE.split()))
+        joined = self._encode_words(_PROBE.split())
+        return np.array_equal(whole, apart) and np.array_equal(joined.lengths, counts)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -78,3 +83,33 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
+
+
+class _WordCache:
+    """The ids of recent words. Each word has one slot, which a later word may take over."""
+
+    def __init__(self) -> None:
+        self._clear()
+
+    def look_up(self, hashes: np.ndarray, encode: Callable[[np.ndarray], Runs]) -> Runs:
+        """The ids of each word. ``encode`` is given one position of each word that is not known."""
+        if self._n_ids > _CACHE_IDS:
+            self._clear()
+        slots = (hashes % _CACHE_WORDS).view(np.int64)
+        entries = self._entries.take(slots)
+        missing = np.flatnonzero(entries["hash"] != hashes)
+        new, first, which, _ = np.unique_all(hashes[missing])
+        encoded, start = encode(missing[first]), self._n_ids
+        self._n_ids += len(encoded.values)
+        if self._n_ids > len(self._ids):
+            self._ids = np.resize(self._ids, self._n_ids)
+        self._ids[start : self._n_ids] = encoded.values
+        columns = new, start + encoded.bounds[:-1], encoded.lengths
+        entries[missing] = np.rec.fromarrays(columns, entries.dtype)[which]
+        self._entries[slots[missing]] = entries[missing]
+        ids = self._ids.take(ranges(entries["start"], entries["count"]))
+        return Runs(ids, bounds_of(entries["count"]))
+
+    def _clear(self) -> None:
+        self._entries = np.zeros(_CACHE_WORDS, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
+        self._ids, self._n_ids = np.empty(_CACHE_IDS, ID_TYPE), 0

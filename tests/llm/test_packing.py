@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from linkset.llm import assemble_sequences, pack_documents
+from linkset.llm import assemble_sequences, pack_documents, tokens
 from linkset.llm.packing import best_fit_decreasing
 from linkset.llm.queries import tokenizer_path
 from linkset.llm.tokens import TextEncoder
@@ -38,6 +38,15 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name, texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(["x", *texts])[1:])] == expected
 
 
+def test_a_cache_that_overflows_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHE_WORDS", 8)
+    monkeypatch.setattr(tokens, "_CACHE_IDS", 300)
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    encoder = TextEncoder(tokenizer.to_str())
+    for text in (prose(seed % 3, 30) for seed in range(9)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+
+
 @given(st.data(), st.integers(1, 33))
 @settings(deadline=None)
 def test_each_piece_goes_to_the_tightest_bin(data, capacity):
