@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from linkset.llm.arrays import Words, spread, text_slices
+from linkset.llm.arrays import Runs, Words, spread, text_slices
 from linkset.llm.frames import text_or_empty, with_text
-from linkset.llm.windows import PassageRule
+from linkset.llm.windows import Grams, PassageRule, Windows
 from linkset.operators.kernels import per_block
 from linkset.operators.skew import HotKeys, skew_join, use_all_cores
 from linkset.scratch import counted, measure, release, stage
@@ -97,7 +97,7 @@ def _repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
     release(candidates)
 
     still_open = verified.where("signature IS NOT NULL").select(_WINDOWS.names)
-    verbatim, _ = _pair_with_firsts(still_open.mapInArrow(_mark_repeats, _marked_schema()))
+    verbatim, _ = _pair_with_firsts(still_open.mapInArrow(_mark_shared, _marked_schema()))
     found = verified.where("similarity IS NOT NULL").select(_PASSAGES.names)
     verbatim = verbatim.where("source_id < doc_id").withColumn("similarity", F.lit(1.0))
     return _outermost(found.union(verbatim.select(_PASSAGES.names)))
@@ -106,20 +106,16 @@ def _repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
 def _pair_with_firsts(windows: DataFrame) -> tuple[DataFrame, int]:
     """Intervals of windows, each with the interval where their signatures first occur; their count.
 
-    Most signatures occur once. One shuffle drops them, in which a signature has only one row per
-    sorted batch, so even a very common one does not load a single task.
+    Most signatures occur in one document. One shuffle drops them, in which a signature has only one
+    document per sorted batch, so even a very common one does not load a single task.
     """
     alike = Window.partitionBy("signature", "lane")
-    counted_windows = windows.withColumn("n", F.count("*").over(alike))
-    shared = stage(counted_windows.where("n > 1 OR is_repeated").select(_WINDOWS.names))
+    is_shared = F.col("is_shared") | (F.min("doc_id").over(alike) < F.max("doc_id").over(alike))
+    flagged = windows.select(*_WINDOWS.names, is_shared.alias("is_shared"))
+    shared = stage(flagged.where("is_shared").drop("is_shared"))
     firsts, facts = measure(
         shared.groupBy("signature")
-        .agg(
-            F.min(F.struct(*_SPAN)).alias("source"),
-            F.max("doc_id").alias("last_id"),
-            F.count("*").alias("n"),
-        )
-        .where("last_id > source.doc_id"),
+        .agg(F.min(F.struct(*_SPAN)).alias("source"), F.count("*").alias("n")),
         stage,
         most="coalesce(max(n), 0)",
     )
@@ -167,7 +163,7 @@ def _text_key() -> list[Column]:
 
 
 def _marked_schema() -> StructType:
-    return from_arrow_schema(_WINDOWS).add("lane", "integer").add("is_repeated", "boolean")
+    return from_arrow_schema(_WINDOWS).add("lane", "integer").add("is_shared", "boolean")
 
 
 def _marked_windows(
@@ -178,7 +174,7 @@ def _marked_windows(
         return (_window_rows(docs, words, *band) for band in rule.windows(words))
 
     slices = (batch[part] for batch in batches for part in text_slices(batch["text"]))
-    return _mark_repeats(found for docs in slices for found in windows(docs))
+    return _mark_shared(found for docs in slices for found in windows(docs))
 
 
 def _window_rows(
@@ -190,16 +186,18 @@ def _window_rows(
     return pa.record_batch([*keys, *spans, signature.view(np.int64)], _WINDOWS)
 
 
-def _mark_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Flag the signatures that a batch repeats, and move all but one row of each off lane 0."""
+def _mark_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Flag the signatures that a batch has in several documents; only one of these keeps lane 0."""
 
     def mark(windows: pa.Table) -> list[pa.RecordBatch]:
-        signatures = windows["signature"].to_numpy()
-        _, first, group, n = np.unique_all(signatures)
-        lane = (windows["doc_id"].to_numpy() % 2**30 + 1).astype(np.int32)
-        lane[first] = 0
-        marked = windows.append_column("lane", pa.array(lane))
-        return marked.append_column("is_repeated", pa.array(n[group] > 1)).to_batches()
+        ids = windows["doc_id"].to_numpy()
+        _, group = np.unique_inverse(windows["signature"].to_numpy())
+        some_id, is_shared = np.empty_like(ids), np.zeros(len(ids), bool)
+        some_id[group] = ids
+        is_other = ids != some_id[group]
+        is_shared[group[is_other]] = True
+        marked = windows.append_column("lane", pa.array((ids % 2**30 + 1) * is_other, pa.int32()))
+        return marked.append_column("is_shared", pa.array(is_shared[group])).to_batches()
 
     return per_block(mark, _WINDOWS_PER_SORT, batches)
 
@@ -213,28 +211,55 @@ def _verify(rule: PassageRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 def _verify_slice(rule: PassageRule, docs: pa.RecordBatch) -> pa.Table:
     """The passages that the candidates of some documents hold, and the windows that stay open."""
     candidates = docs["candidates"].flatten()
-    words, source_words = Words(docs["text"]), Words(candidates.field("text"))
-    (starts, ends), (source_starts, source_ends) = words.spans, source_words.spans
+    texts, sources = _Texts(docs["text"], rule), _Texts(candidates.field("text"), rule)
     keys = list(zip(*docs.select(_TEXT_KEY).to_pydict().values()))
-    is_open, is_settled = np.zeros((2, len(words.values)), bool)
+    flags = np.zeros((2, len(texts.passages.values)), bool)
+    is_open, is_settled = (Runs(flag, texts.passages.bounds) for flag in flags)
     owners = spread(docs["candidates"].value_lengths().to_numpy())[0].tolist()
     fields = (candidates.field(name).to_pylist() for name in _CANDIDATE)
     passages = []
     for index, (doc, start, end, source_id, offset) in enumerate(zip(owners, *fields)):
-        first, stop = words.bounds[doc] + np.searchsorted(starts[doc], (start, end))
-        shortest = slice(first, stop - rule.min_words + 1)
-        is_open[shortest] = True
+        first, stretch = texts.stretch(doc, start, end)
+        shortest = slice(first, first + len(stretch.passages))
+        is_open[doc][shortest] = True
         if source_id == keys[doc][0]:
             continue
-        matches, is_verbatim = rule.verify(words.values[first:stop], source_words[index])
-        is_settled[shortest] |= is_verbatim
+        matches, is_verbatim = rule.verify(stretch, sources.whole(index))
+        is_settled[doc][shortest] |= is_verbatim
         for match in matches:
-            own = starts.values[first + match.first], ends.values[first + match.stop - 1]
-            source_start = offset + source_starts[index][match.source_first]
-            source = source_id, source_start, offset + source_ends[index][match.source_stop - 1]
-            passages.append((*keys[doc], *own, *source, match.similarity))
+            own = texts.span(doc, first + match.first, first + match.stop)
+            theirs = offset + sources.span(index, match.source_first, match.source_stop)
+            passages.append((*keys[doc], *own, source_id, *theirs, match.similarity))
 
     found = pa.Table.from_struct_array(pa.array(passages, pa.struct(_PASSAGES)))
-    still_open = rule.verbatim_windows(words, np.flatnonzero(is_open & ~is_settled))
-    windows = pa.table(_window_rows(docs, words, *still_open))
+    still_open = texts.verbatim_windows(np.flatnonzero(is_open.values & ~is_settled.values))
+    windows = pa.table(_window_rows(docs, texts.words, *still_open))
     return pa.concat_tables([found, windows], promote_options="default")
+
+
+class _Texts:
+    """The words of some texts, and the hashes of their shingles and shortest passages."""
+
+    def __init__(self, texts: pa.Array, rule: PassageRule):
+        self.words, self._rule = Words(texts), rule
+        self.shingles, self.passages = map(self.words.grams, (rule.width, rule.min_words))
+
+    def whole(self, text: int) -> Grams:
+        return Grams(self.shingles[text], self.passages[text])
+
+    def stretch(self, text: int, start: int, end: int) -> tuple[int, Grams]:
+        """The number of the first word between two code points, and what lies between them."""
+        first, stop = self.words.spans[0][text].searchsorted((start, end)).tolist()
+        shingles = self.shingles[text][first : stop - self._rule.width + 1]
+        return first, Grams(shingles, self.passages[text][first : stop - self._rule.min_words + 1])
+
+    def span(self, text: int, first: int, stop: int) -> np.ndarray:
+        """The code points between which a range of words lies."""
+        starts, ends = self.words.spans
+        return np.array([starts[text][first], ends[text][stop - 1]])
+
+    def verbatim_windows(self, positions: np.ndarray) -> Windows:
+        """These shortest passages, each with the hash of all its words as signature."""
+        shifts = self.words.bounds - self.passages.bounds
+        first = positions + shifts[self.passages.owners(positions)]
+        return self.passages.values[positions], first, first + self._rule.min_words - 1

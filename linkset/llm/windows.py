@@ -21,8 +21,16 @@ from linkset.llm.arrays import GOLDEN, Runs, mix, occurrence
 #: The signatures of some windows, and the first and last word that the passages of each cover.
 Windows = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-_LOW_HALF = np.uint64(2**32 - 1)
-_UNSCRAMBLE = np.uint64(pow(int(GOLDEN), -1, 2**32))
+_HIGH_HALF = np.uint64(2**64 - 2**32)
+_SCRAMBLE = np.uint32(GOLDEN >> 32)
+_UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 2**32))
+
+
+class Grams(NamedTuple):
+    """A stretch of text as the hashes of its shingles, and those of its shortest passages."""
+
+    shingles: np.ndarray
+    passages: np.ndarray
 
 
 class Match(NamedTuple):
@@ -63,14 +71,10 @@ class PassageRule:
     def windows(self, words: Runs) -> Iterator[Windows]:
         """The windows of each band. Every shortest passage lies in one window of a band."""
         shingles = words.grams(self.width)
-        is_long = words.lengths >= self.min_words
-        texts = shingles.bounds[:-1][is_long], shingles.bounds[1:][is_long]
+        forest = CartesianForest(shingles, words.lengths >= self.min_words, self.min_shingles)
         for band in range(self.bands):
             seeds = np.arange(self.band_hashes, dtype=np.uint64) + band * self.band_hashes + 1
-            trees = [
-                compact_windows(shingles.values * factor, *texts, self.min_shingles)
-                for factor in mix(seeds) | 1
-            ]
+            trees = [forest.windows(shingles.values * factor) for factor in mix(seeds) | 1]
             first, last = (_merged([tree[end] for tree in trees]) for end in (0, 2))
             signature = np.full(len(first), band, np.uint64)
             for starts, centres, _ in trees:
@@ -79,23 +83,22 @@ class PassageRule:
             shift = (words.bounds - shingles.bounds)[shingles.owners(first)]
             yield signature, first + shift, last + shift + self.min_words - 1
 
-    def verbatim_windows(self, words: Runs, first: np.ndarray) -> Windows:
-        """The shortest passages from these words on, each with a hash of all of it as signature."""
-        whole = words.grams(self.min_words)
-        signature = whole.values[first - (words.bounds - whole.bounds)[words.owners(first)]]
-        return signature, first, first + self.min_words - 1
-
-    def verify(self, words: np.ndarray, source: np.ndarray) -> tuple[list[Match], np.ndarray]:
-        """The repeated passages among some words, and which shortest passages are verbatim."""
-        both = Runs(np.concatenate([words, source]), np.cumsum([0, len(words), len(source)]))
-        twins = _positions(*both.grams(self.min_words))
+    def verify(self, own: Grams, source: Grams) -> tuple[list[Match], np.ndarray | bool]:
+        """The repeated passages of a stretch of text, and which shortest passages are verbatim."""
+        if np.array_equal(own.shingles, source.shingles):
+            n_words = len(own.shingles) + self.width - 1
+            return [Match(0, n_words, 0, n_words, 1.0)], True
+        n_shared = np.count_nonzero(_positions(own.shingles, source.shingles) >= 0)
+        if n_shared < self.threshold * self.min_shingles:
+            return [], False
+        twins = _positions(own.passages, source.passages)
         is_verbatim, matches = twins >= 0, []
         edges = np.flatnonzero(np.diff(is_verbatim, prepend=False, append=False))
         for start, stop in edges.reshape(-1, 2).tolist():
             theirs = twins[start:stop].min(), twins[start:stop].max() + self.min_words
             matches.append(Match(start, stop - 1 + self.min_words, *theirs, 1.0))
         if not is_verbatim.all():
-            matches += self._similar_passages(*both.grams(self.width))
+            matches += self._similar_passages(own.shingles, source.shingles)
         return matches, is_verbatim
 
     def _similar_passages(self, shingles: np.ndarray, source: np.ndarray) -> Iterator[Match]:
@@ -119,28 +122,44 @@ class PassageRule:
                 pending += np.split(own, [widest + 1])
 
 
-def compact_windows(
-    hashes: np.ndarray, left: np.ndarray, right: np.ndarray, length: int
-) -> np.ndarray:
-    """Rows ``first, centre, last`` for the ranges ``[left, right)`` of ``hashes``, in order.
+class CartesianForest:
+    """The Cartesian trees of the ``chosen`` texts, down to subtrees of ``length`` shingles.
 
-    Every passage of ``length`` hashes that starts from ``first`` to ``last`` has its least hash at
-    ``centre``. The Cartesian trees of all ranges grow together, a level at a time, down to the
-    subtrees that are too short for a passage. The high half of a hash counts. Ties are broken by
-    the scrambled position, so that the trees of repetitive texts stay shallow.
+    All trees grow together, a level at a time. The high half of a hash counts. Ties are broken by
+    the scrambled position in the text, so that the trees of repetitive texts stay shallow.
     """
-    scrambled = np.arange(len(hashes) + 1, dtype=np.uint64) * GOLDEN & _LOW_HALF
-    keys = np.append(hashes, hashes.dtype.type(0)) & ~_LOW_HALF | scrambled
-    found = [np.empty((3, 0), np.int64)]
-    ranges = np.column_stack([left, right])
-    while len(ranges := ranges[ranges[:, 1] - ranges[:, 0] >= length]):
-        left, right = ranges.T
-        least = np.minimum.reduceat(keys[: right[-1] + 1], ranges.ravel())[::2]
-        centre = (least * _UNSCRAMBLE & _LOW_HALF).view(np.int64)
-        first, last = np.maximum(left, centre - length + 1), np.minimum(centre, right - length)
-        found.append(np.stack([first, centre, last]))
-        ranges = np.column_stack([left, centre, centre + 1, right]).reshape(-1, 2)
-    return np.sort(np.hstack(found))
+
+    def __init__(self, texts: Runs, chosen: np.ndarray, length: int):
+        self._length = length
+        self._roots = np.column_stack([texts.bounds[:-1], texts.bounds[1:]])[chosen]
+        self._text_start = np.repeat(texts.bounds[:-1], texts.lengths)
+        self._ties = _permuted(np.arange(len(self._text_start)) - self._text_start, _SCRAMBLE)
+
+    def windows(self, hashes: np.ndarray) -> np.ndarray:
+        """Rows ``first, centre, last`` of the compact windows under one hash function, in order.
+
+        Every shortest passage that starts from ``first`` to ``last`` is least at ``centre``.
+        """
+        keys = np.zeros(len(hashes) + 1, np.uint64)
+        np.bitwise_or(hashes & _HIGH_HALF, self._ties, out=keys[:-1])
+        levels, ranges = [np.empty((0, 4), np.int64)], self._roots
+        while len(ranges := ranges.compress(ranges[:, 1] - ranges[:, 0] >= self._length, axis=0)):
+            least = np.minimum.reduceat(keys[: ranges[-1, 1] + 1], ranges.ravel())[::2]
+            # A node is the two ranges on either side of its centre.
+            nodes = ranges.repeat(2, axis=1)
+            nodes[:, 1] = self._text_start[ranges[:, 0]] + _permuted(least, _UNSCRAMBLE)
+            nodes[:, 2] = nodes[:, 1] + 1
+            levels.append(nodes)
+            ranges = nodes.reshape(-1, 2)
+        left, centre, _, right = np.vstack(levels).T
+        first = np.maximum(left, centre - self._length + 1)
+        return np.sort([first, centre, np.minimum(centre, right - self._length)])
+
+
+def _permuted(values: np.ndarray, factor: np.uint32) -> np.ndarray:
+    """The low 32 bits of the values, scrambled. The inverse factor undoes it."""
+    values = values.astype(np.uint32) * factor
+    return (values ^ (values >> 16)) * factor
 
 
 def _merged(positions: list[np.ndarray]) -> np.ndarray:

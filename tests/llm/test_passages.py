@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkset.llm import PassageRule, remove_repeated_passages, repeated_passages
-from linkset.llm.windows import compact_windows
+from linkset.llm.arrays import Runs
+from linkset.llm.windows import CartesianForest
 from tests.comparison import assert_rows
 from tests.llm.corpus import jaccard, prose, reworded, shingles_of, words_of
 
@@ -40,7 +41,8 @@ def assert_covered(repeats: list[tuple], passages: list) -> None:
 def test_compact_windows_give_every_passage_its_least_hash(values, cut, length):
     cut = min(cut, len(values))
     ranges = (0, cut), (cut, len(values))
-    windows = compact_windows(np.array(values, np.uint64) << 32, *np.array(ranges).T, length)
+    texts = Runs(np.array(values, np.uint64) << 32, np.array([0, cut, len(values)]))
+    windows = CartesianForest(texts, np.ones(2, bool), length).windows(texts.values)
     found = [(s, values[at]) for first, at, last in windows.T for s in range(first, last + 1)]
     starts = [s for left, right in ranges for s in range(left, right - length + 1)]
     assert found == [(s, min(values[s : s + length])) for s in starts]
