@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 
 from linkset.operators.blocks import Blocks
 from linkset.scratch import counted, estimated_bytes, release
-from linkset.session import HOT_KEY_ROWS, TILE_ROWS, shuffle_width
+from linkset.session import HOT_KEY_ROWS, TILE_ROWS, shuffle_width, split_bytes
 
 #: Keys that are salted at most. No key beyond them can hold more than 1/2048 of the rows.
 MAX_HOT_KEYS = 2_048
 
-_SCAN_SPLIT_BYTES = 128 << 20
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -203,8 +201,12 @@ class RepeatedJoin:
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of few splits over the cores, ahead of costly work on each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if estimated_bytes(scan) < cores * _SCAN_SPLIT_BYTES else scan
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if estimated_bytes(scan) >= cores * split_bytes(spark):
+        return scan
+    # Sorted, so that a task that is run again sees its rows in the same order, as a scan would.
+    return scan.repartition(cores).sortWithinPartitions(F.xxhash64(*scan.columns))
 
 
 def _salt_count(rows: DataFrame) -> int:

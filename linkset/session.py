@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -44,6 +45,13 @@ TILE_ROWS = Setting("spark.linkset.tileRows", 1_024)
 CHUNK_TOKENS = Setting("spark.linkset.chunkTokens", 16_384)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The bytes of a file that one task of a scan reads at most."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle can spread its rows."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
