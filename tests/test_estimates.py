@@ -60,7 +60,7 @@ def test_small_counts_are_exact(table, tight_limits):
     assert_rows(sketches.estimate_hop_distribution(edges, 4), [(1, 3), (2, 4), (3, 4), (4, 4)])
 
 
-def test_sketches_settle_only_when_one_more_round_would_change_nothing(table):
+def test_sketches_settle_only_when_one_more_step_would_change_nothing(table):
     edges = table(random_graph(3, n_nodes=300, n_edges=700), EDGES).select("src", "dst")
     own = graph_vertices(edges).groupBy("node").agg(F.hll_sketch_agg("node", 5).alias("sketch"))
     *_, (balls, _) = sketches._growing_balls(edges, own, 5)
