@@ -15,7 +15,7 @@ from linkset.llm.arrays import occurrence, softmax
 
 _GRAPH_NEIGHBOURS = 16
 _SMOOTHING_STEPS = 40
-_EXCHANGE_ROUNDS = 12
+_EXCHANGE_PASSES = 12
 _ROWS_AT_ONCE = 256
 
 _HIDDEN_UNITS = 256
@@ -79,7 +79,7 @@ def balanced_parts(
         parts[order] = 2 * parts[order] + (
             2 * occurrence(parts[order]) >= np.bincount(parts)[parts[order]]
         )
-    for _ in range(_EXCHANGE_ROUNDS):
+    for _ in range(_EXCHANGE_PASSES):
         _exchange(tails, heads, parts, 2**n_levels, random)
     return parts
 
