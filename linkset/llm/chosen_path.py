@@ -6,8 +6,10 @@ sets tend to follow a common path, while the others part. A small node is compar
 So is a dense one, a crowd of near copies that branching would only multiply; that is left to
 :mod:`.confirmation`, which need not look at all its pairs. Any other node branches again.
 
-A node is a key in a table of memberships. It is cut into blocks of bounded size, so a crowd that
-holds much of the corpus is spread over many tasks.
+A node is a key in a table of memberships. Once it fits in a task, that task grows the rest of its
+subtree. A larger node is never gathered: a sample of it decides whether it is dense, and then every
+set moves on by itself. So a crowd that holds much of the corpus is spread over all tasks, and a
+sketch is fetched once however many such nodes it is in.
 """
 
 from __future__ import annotations
@@ -15,18 +17,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkset.llm.arrays import GOLDEN, Runs, mix, portions, spread
-from linkset.llm.frames import deal_into_blocks
+from linkset.functions.values import unit_hash
+from linkset.llm.arrays import GOLDEN, Runs, bounds_of, mix, occurrence, portions, spread
 from linkset.operators.kernels import least_connected
 from linkset.operators.skew import HotKeys
-from linkset.scratch import counted, measure, release, stage
+from linkset.scratch import measure, read_together, release, stage
+from linkset.session import TILE_ROWS
 
 #: The min-hashes of a sketch, of which one byte each is kept.
 SKETCH_SIZE = 256
@@ -40,7 +43,8 @@ _SKETCH_MARGIN = 5
 _NODE_SAMPLE = 24
 _PAIRS_AT_ONCE = 1 << 14
 
-_OUTCOME = pa.schema({"set_id": pa.int64(), "node": pa.int64(), "root": pa.int64()})
+#: With a root, the set is in that set's cluster within the node. Without, it enters the node.
+_OUTCOME = "set_id long, node long, root long"
 
 
 def minhash_sketches(sets: Runs) -> np.ndarray:
@@ -50,6 +54,18 @@ def minhash_sketches(sets: Runs) -> np.ndarray:
     return mix(least.astype(np.uint64)).astype(np.uint8)
 
 
+class _Sets(NamedTuple):
+    ids: np.ndarray
+    sketches: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.StructArray) -> _Sets:
+        return cls(rows.field("set_id").to_numpy(), _matrix(rows.field("sketch")))
+
+    def take(self, rows: np.ndarray) -> _Sets:
+        return _Sets(self.ids[rows], self.sketches[rows])
+
+
 @dataclass(frozen=True)
 class Forest:
     """Enough trees that a pair on the ``threshold`` shares a path with probability ``recall``."""
@@ -85,56 +101,91 @@ class Forest:
             rows, nodes = self._descend(rows, roots, _matrix(batch["sketch"]))
             yield pa.record_batch({"set_id": batch["set_id"].take(rows), "node": nodes})
 
-    def visit(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Blocks of nodes to ``(set_id, node, root)``.
-
-        A row with a ``root`` says that the set is in that set's cluster within the node.
-        A row without one says that the set has moved on to the node.
-        """
+    def finish(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Grow the whole subtrees of gathered nodes, and return their clusters."""
+        for gathered in batches:
+            sets = _Sets.of(gathered["members"].flatten())
+            nodes = gathered["node"].take(gathered["members"].value_parent_indices()).to_numpy()
+            rows = np.arange(len(nodes))
+            while len(rows):
+                order = np.argsort(nodes, kind="stable")
+                rows, nodes = rows[order], nodes[order]
+                _, sizes = np.unique(nodes, return_counts=True)
+                in_leaf = np.repeat(sizes <= self.leaf_size, sizes)
+                yield self._compare_leaves(sets.take(rows[in_leaf]), nodes[in_leaf])
+                rows, nodes, sizes = rows[~in_leaf], nodes[~in_leaf], sizes[sizes > self.leaf_size]
+                samples = (members[:_NODE_SAMPLE] for members in Runs(rows, bounds_of(sizes)))
+                centres = np.repeat(self._centres(sets, samples), sizes)
+                dense = np.flatnonzero(centres >= 0)
+                found, rows, nodes = self._move(sets, rows, nodes, dense, sets.take(centres[dense]))
+                yield found
+
+    def find_centres(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Gathered samples of nodes to ``(node, set_id, sketch)``: the centres of dense ones."""
+        for gathered in batches:
+            members, sizes = gathered["members"].flatten(), gathered["members"].value_lengths()
+            samples = Runs(np.arange(len(members)), bounds_of(sizes))
+            centres = self._centres(_Sets.of(members), samples)
+            found = pa.RecordBatch.from_struct_array(members.take(centres[centres >= 0]))
+            nodes = gathered["node"].filter(centres >= 0)
+            yield found.select(["set_id", "sketch"]).add_column(0, "node", nodes)
+
+    def move_on(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Take each set some levels down from its ``places``: nodes, with centres if dense."""
         for batch in batches:
-            is_leaf = batch["is_leaf"].to_numpy(zero_copy_only=False)
-            yield self._compare_leaves(batch.filter(is_leaf))
-            for row in np.flatnonzero(~is_leaf).tolist():
-                yield from self._split(batch["node"][row].as_py(), batch["members"][row].values)
-
-    @property
-    def _least_agreement(self) -> float:
-        """The min-hashes on which two sets must agree to be candidates."""
-        deviation = math.sqrt(SKETCH_SIZE * self.threshold * (1 - self.threshold))
-        return SKETCH_SIZE * self.threshold - _SKETCH_MARGIN * deviation
-
-    def _compare_leaves(self, leaves: pa.RecordBatch) -> pa.RecordBatch:
+            sets, rows = _Sets.of(batch.to_struct_array()), batch["places"].value_parent_indices()
+            nodes, centres = batch["places"].flatten().flatten()
+            dense, centres = np.flatnonzero(centres.is_valid()), _Sets.of(centres.drop_null())
+            found, rows, nodes = self._move(sets, rows.to_numpy(), nodes.to_numpy(), dense, centres)
+            yield found
+            yield _outcome(sets.ids[rows], nodes, pa.nulls(len(rows), pa.int64()))
+
+    def _compare_leaves(self, sets: _Sets, leaves: np.ndarray) -> pa.RecordBatch:
         """Compare all sketches within each leaf, and cluster the candidates that chain up."""
-        members, sizes = leaves["members"].flatten(), leaves["members"].value_lengths().to_numpy()
-        ids, sketches = members.field("set_id").to_numpy(), _matrix(members.field("sketch"))
-        leaf, place = spread(sizes)
-        close = [np.empty((2, 0), np.int64)]
+        place, close = occurrence(leaves), [np.empty((2, 0), np.int64)]
         for part in portions(place, _PAIRS_AT_ONCE):
             later, distance = spread(place[part])
             pairs = part.start + np.stack([later, later - distance - 1])
-            close.append(pairs[:, _agreement(*sketches[pairs]) >= self._least_agreement])
-        root = least_connected(*np.hstack(close), len(ids))
+            close.append(pairs[:, _agreement(*sets.sketches[pairs]) >= self._least_agreement])
+        root = least_connected(*np.hstack(close), len(leaves))
         found = np.flatnonzero(np.bincount(root)[root] > 1)
-        return _outcome(ids[found], leaves["node"].to_numpy()[leaf[found]], ids[root[found]])
-
-    def _split(self, node: int, members: pa.StructArray) -> Iterator[pa.RecordBatch]:
-        """Branch one block of a large node, after taking out its crowd if the node is dense.
-
-        The crowd's cluster also gets every set that, by the triangle inequality, may be a candidate
+        return _outcome(sets.ids[found], leaves[found], sets.ids[root[found]])
+
+    def _centres(self, sets: _Sets, samples: Iterable[np.ndarray]) -> np.ndarray:
+        """For each sample of rows, one that most of them are near to, or -1 if there is none."""
+        centres = []
+        for rows in samples:
+            sketches = sets.sketches[rows]
+            n_near = (_agreement(sketches[:, None], sketches) >= self._near).sum(axis=1)
+            centres.append(rows[n_near.argmax()] if 2 * n_near.max() > len(rows) else -1)
+        return np.array(centres, np.int64)
+
+    def _move(
+        self, sets: _Sets, rows: np.ndarray, nodes: np.ndarray, dense: np.ndarray, centres: _Sets
+    ) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+        """Take the crowds around the centres out of the ``dense`` places, and branch the rest.
+
+        A crowd's cluster also gets every set that, by the triangle inequality, may be a candidate
         of one of its sets. Those branch on as well.
         """
-        ids, sketches = members.field("set_id").to_numpy(), _matrix(members.field("sketch"))
-        sample, rows = (np.flatnonzero(members.field(flag)) for flag in ("is_sample", "is_home"))
-        near = SKETCH_SIZE / self.branching
-        n_near = (_agreement(sketches[sample, None], sketches[sample]) >= near).sum(axis=1)
-        if 2 * n_near.max(initial=0) > len(sample):
-            centre = sample[n_near.argmax()]
-            agreement = _agreement(sketches[rows], sketches[centre])
-            within_reach = agreement >= near - (SKETCH_SIZE - self._least_agreement)
-            yield _outcome(ids[rows[within_reach]], node, ids[centre])
-            rows = rows[agreement < near]
-        rows, nodes = self._descend(rows, np.full(len(rows), node).view(np.uint64), sketches)
-        yield _outcome(ids[rows], nodes)
+        agreement = _agreement(sets.sketches[rows[dense]], centres.sketches)
+        in_reach = agreement >= self._near - (SKETCH_SIZE - self._least_agreement)
+        pairs = np.stack([sets.ids[rows[dense]], centres.ids])
+        member, centre = np.unique(pairs[:, in_reach], axis=1)
+        moving = np.delete(np.arange(len(rows)), dense[agreement >= self._near])
+        below = self._descend(rows[moving], nodes[moving].view(np.uint64), sets.sketches)
+        return _outcome(member, centre, centre), *below
+
+    @property
+    def _least_agreement(self) -> float:
+        """The min-hashes on which two sets must agree to be candidates."""
+        deviation = math.sqrt(SKETCH_SIZE * self.threshold * (1 - self.threshold))
+        return SKETCH_SIZE * self.threshold - _SKETCH_MARGIN * deviation
+
+    @property
+    def _near(self) -> float:
+        """The agreement from which branching gives two sets more common paths and not fewer."""
+        return SKETCH_SIZE / self.branching
 
     def _descend(
         self, rows: np.ndarray, nodes: np.ndarray, sketches: np.ndarray
@@ -151,41 +202,59 @@ def candidate_clusters(sketches: DataFrame, forest: Forest) -> DataFrame:
     """``(cluster, root, set_id)`` from ``(set_id, sketch)``: similar sets share some cluster."""
     sketches = sketches.select("set_id", "sketch")
     members = sketches.mapInArrow(forest.plant, "set_id long, node long")
-    rounds, n_moving = [], 1
-    while n_moving:
+    outcomes, task_size = [], max(forest.leaf_size, TILE_ROWS.get(sketches.sparkSession))
+    while True:
         sizes, facts = measure(
             members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"),
             stage,
             largest="coalesce(max(n), 0)",
         )
         hot = HotKeys.find(sizes, ["node"], count="n", at_most=facts["largest"])
-        blocks = _blocks(hot.join(members, sizes), sketches, forest.leaf_size)
-        visited = blocks.mapInArrow(forest.visit, "set_id long, node long, root long")
-        outcome, n_moving = counted(visited, "root IS NULL", save=stage)
+        placed = hot.join(members, sizes)
+        small = _distinct_nodes(placed.where(F.col("n") <= task_size), forest.leaf_size)
+        outcome = _gathered(small, sketches).mapInArrow(forest.finish, _OUTCOME)
+        has_large = facts["largest"] > task_size
+        if has_large:
+            large = stage(placed.where(F.col("n") > task_size))
+            outcome = outcome.union(_leave_large_nodes(large, sketches, hot, forest))
+        outcomes.append(stage(outcome))
         release(sizes)
-        rounds.append(outcome.where("root IS NOT NULL"))
-        members = outcome.where("root IS NULL").select("set_id", "node")
-    clustered = reduce(DataFrame.union, rounds)
-    return clustered.selectExpr("xxhash64(node, root) AS cluster", "root", "set_id")
-
-
-def _blocks(members: DataFrame, sketches: DataFrame, leaf_size: int) -> DataFrame:
-    """``(node, is_leaf, members)`` per block. Leaves with the same sets are visited only once."""
-    sized = members.withColumn("n_blocks", F.ceil(F.col("n") / leaf_size))
-    member = ["set_id", "is_sample", "is_home"]
+        if not has_large:
+            clustered = read_together(outcomes).where("root IS NOT NULL")
+            return clustered.selectExpr("xxhash64(node, root) AS cluster", "root", "set_id")
+        members = outcomes[-1].where("root IS NULL").select("set_id", "node")
+        release(large)
+
+
+def _distinct_nodes(members: DataFrame, leaf_size: int) -> DataFrame:
+    """``(node, set_id)``. The many leaves that have the same sets become one."""
+    listed = members.groupBy("node").agg(F.expr("sort_array(collect_list(set_id)) AS ids"))
+    name = F.when(F.size("ids") <= leaf_size, F.xxhash64("ids")).otherwise(F.col("node"))
+    return listed.withColumn("node", name).distinct().selectExpr("node", "explode(ids) AS set_id")
+
+
+def _leave_large_nodes(
+    members: DataFrame, sketches: DataFrame, hot: HotKeys, forest: Forest
+) -> DataFrame:
+    # The same sets are drawn in every node, so the nodes of one crowd mostly agree on its centre.
+    samples = _gathered(members.where(unit_hash("set_id") * F.col("n") < _NODE_SAMPLE), sketches)
+    centres = samples.mapInArrow(forest.find_centres, "node long, set_id long, sketch binary")
     return (
-        deal_into_blocks(sized, F.xxhash64("node", "set_id"), _NODE_SAMPLE)
-        .groupBy("node", "block", F.expr("n_blocks = 1 AS is_leaf"))
-        .agg(F.sort_array(F.collect_list(F.struct(*member))).alias("members"))
-        .withColumn("node", F.expr("if(is_leaf, xxhash64(members), node)"))
-        .distinct()
-        .select("node", "block", "is_leaf", F.inline("members"))
+        hot.join(members, centres.selectExpr("node", "struct(set_id, sketch) AS centre"), "left")
+        .groupBy("set_id")
+        .agg(F.expr("collect_list(struct(node, centre)) AS places"))
         .join(sketches, "set_id")
-        .groupBy("node", "block", "is_leaf")
-        .agg(F.sort_array(F.collect_list(F.struct(*member, "sketch"))).alias("members"))
+        .mapInArrow(forest.move_on, _OUTCOME)
     )
 
 
+def _gathered(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``(node, members)`` for nodes of bounded size, the members in a fixed random order."""
+    member = F.struct(unit_hash("set_id").alias("draw"), "set_id", "sketch")
+    listed = F.sort_array(F.collect_list(member)).alias("members")
+    return members.join(sketches, "set_id").groupBy("node").agg(listed)
+
+
 def _matrix(sketches: pa.Array) -> np.ndarray:
     return Runs.from_binary(sketches, np.uint8).values.reshape(-1, SKETCH_SIZE)
 
@@ -194,8 +263,5 @@ def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count((left == right).view(np.uint64)).sum(axis=-1)
 
 
-def _outcome(
-    ids: np.ndarray, nodes: np.ndarray | int, roots: np.ndarray | int | None = None
-) -> pa.RecordBatch:
-    known = pa.nulls(len(ids), pa.int64()) if roots is None else np.full(len(ids), roots)
-    return pa.record_batch([ids, np.full(len(ids), nodes), known], _OUTCOME)
+def _outcome(ids: np.ndarray, nodes: np.ndarray, roots: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({"set_id": ids, "node": nodes, "root": roots})

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkset.functions.jaccard import Threshold
+from linkset.functions.values import unit_hash
 from linkset.llm.arrays import Runs, spread
-from linkset.llm.frames import deal_into_blocks
 from linkset.operators.components import connected_labels
 from linkset.operators.kernels import least_connected
 from linkset.operators.skew import skew_join
@@ -31,6 +31,8 @@ from linkset.session import TILE_ROWS, shuffle_width
 # A block has about this many tokens at most, and this many sets in its shared sample.
 _BLOCK_TOKENS = 1 << 20
 _SAMPLE_SETS = 16
+# A set is in several clusters, so with this few blocks of strays they cannot be the cheaper scope.
+_FEW_BLOCKS = 8
 # Cells of the incidence matrix that are multiplied at once.
 _MATRIX_CELLS = 1 << 22
 
@@ -58,11 +60,8 @@ def confirmed_components(sets: DataFrame, clusters: DataFrame, threshold: Thresh
         n_blocks="coalesce(max(n_blocks), 0)",
     )
     join = partial(skew_join, at_most=facts["n_sets"])
-    # The sample must not outgrow the blocks of a neighbourhood of very large sets.
-    sample_size = F.least(F.lit(_SAMPLE_SETS), F.ceil(F.col("n") / F.col("n_blocks")))
-    sized = join(sets, sizes, ["neighbourhood"])
-    dealt = deal_into_blocks(sized, F.xxhash64("set_id"), sample_size)
-    links = links_within(dealt.withColumn("is_probe", F.lit(True)), ["neighbourhood", "block"])
+    blocks = _deal_into_blocks(join(sets, sizes, ["neighbourhood"]))
+    links = stage(links_within(blocks, ["neighbourhood", "block"]))
     components = connected_labels(links).toDF("set_id", "component")
     if facts["n_blocks"] <= 1:
         return components
@@ -79,6 +78,16 @@ def confirmed_components(sets: DataFrame, clusters: DataFrame, threshold: Thresh
     return connected_labels(links).toDF("set_id", "component")
 
 
+def _deal_into_blocks(sets: DataFrame) -> DataFrame:
+    """Give each of ``n`` sets one of ``n_blocks`` blocks, and repeat a sample in all of them."""
+    n, n_blocks = F.col("n"), F.col("n_blocks")
+    # The sample must not outgrow the blocks of a neighbourhood of very large sets.
+    is_sample = unit_hash("set_id") * n < F.least(F.lit(_SAMPLE_SETS), n / n_blocks)
+    own = F.array(F.pmod(F.hash("set_id"), n_blocks))
+    blocks = F.when(is_sample, F.sequence(F.lit(0), n_blocks - 1)).otherwise(own)
+    return sets.withColumn("block", F.explode(blocks)).withColumn("is_probe", F.lit(True))
+
+
 def _stray_tiles(members: DataFrame, clusters: DataFrame) -> DataFrame:
     """``(set_id, scope, tiles)`` such that every stray meets every set of a scope in some tile.
 
@@ -86,13 +95,16 @@ def _stray_tiles(members: DataFrame, clusters: DataFrame) -> DataFrame:
     does when a long chain of loosely related texts has merged many small clusters.
     """
     whole = members.selectExpr("*", "true AS is_whole", "xxhash64(neighbourhood) AS scope")
-    parts = clusters.selectExpr("set_id", "false AS is_whole", "cluster AS scope")
-    scoped, n_rows = counted(whole.unionByName(members.join(parts, "set_id")), save=stage)
+    scoped, n_rows = counted(whole, save=stage)
     join = partial(skew_join, at_most=n_rows)
-    scopes = stage(_scope_sizes(scoped))
-    is_whole_cheaper = F.expr("sum(if(is_whole, 1D, -1D) * weight * n_stray) <= 0 AS is_whole")
-    cheaper = scopes.groupBy("neighbourhood").agg(is_whole_cheaper)
-    chosen = join(scopes.where("n_stray > 0"), cheaper, ["neighbourhood", "is_whole"])
+    chosen, n_costly = counted(_scope_sizes(scoped), f"n_stray > {_FEW_BLOCKS}", save=stage)
+    if n_costly:
+        parts = clusters.selectExpr("set_id", "false AS is_whole", "cluster AS scope")
+        parts = stage(scoped.drop("is_whole", "scope").join(parts, "set_id"))
+        scoped, scopes = scoped.unionByName(parts), stage(chosen.union(_scope_sizes(parts)))
+        is_whole_cheaper = F.expr("sum(if(is_whole, 1D, -1D) * weight * n_stray) <= 0 AS is_whole")
+        cheaper = scopes.groupBy("neighbourhood").agg(is_whole_cheaper)
+        chosen = skew_join(scopes, cheaper, ["neighbourhood", "is_whole"])
     # The blocks of strays come first. They meet all blocks, and the others meet only them.
     own_block = "if(is_stray, pmod(draw, n_stray), n_stray + pmod(draw, n_main))"
     tiles = """transform(
@@ -104,7 +116,7 @@ def _stray_tiles(members: DataFrame, clusters: DataFrame) -> DataFrame:
         )
     )"""
     return (
-        join(scoped, chosen, _SCOPE)
+        join(scoped, chosen.where("n_stray > 0"), _SCOPE)
         .withColumns({"is_stray": F.expr("component <> main"), "draw": F.xxhash64("set_id")})
         .withColumn("own", F.expr(own_block))
         .select("set_id", "scope", F.expr(tiles).alias("tiles"))
@@ -146,7 +158,7 @@ def _links_within(sets: DataFrame, tile: list[str], threshold: Threshold) -> Dat
         .agg(F.collect_list("member").alias("members"))
     )
     forests = partial(_spanning_forests, threshold.p, threshold.q)
-    return stage(tiles.select("members").mapInArrow(forests, "src long, dst long"))
+    return tiles.select("members").mapInArrow(forests, "src long, dst long")
 
 
 def _spanning_forests(

@@ -70,16 +70,3 @@ def bounded_sample(rows: DataFrame, key: str, size: int, seed: int, n_rows: int)
     """
     draw = unit_hash(key, F.lit(seed))
     return rows.where(draw * n_rows < 2 * size + 100).orderBy(draw, key).limit(size)
-
-
-def deal_into_blocks(rows: DataFrame, draw: Column, sample_size: Column | int) -> DataFrame:
-    """Cut groups of ``n`` rows into ``n_blocks`` blocks that all share one sample of the group.
-
-    Adds ``block``, ``is_sample`` and ``is_home``. Every row is at home in one block, picked by the
-    hash ``draw``, and about ``sample_size`` rows of a group are repeated in all its other blocks.
-    """
-    home = F.pmod(draw, F.col("n_blocks"))
-    is_sample = (F.col("n_blocks") > 1) & (F.pmod(F.xxhash64(draw), F.col("n")) < sample_size)
-    blocks = F.when(is_sample, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array(home))
-    dealt = rows.withColumn("block", F.explode(blocks))
-    return dealt.withColumns({"is_sample": is_sample, "is_home": F.col("block") == home})

@@ -19,9 +19,11 @@ from linkset.llm.arrays import Runs, Words, text_slices
 from linkset.llm.chosen_path import Forest, candidate_clusters, minhash_sketches
 from linkset.llm.confirmation import confirmed_components, neighbourhoods
 from linkset.llm.frames import text_or_empty
-from linkset.operators.skew import HotKeys, use_all_cores, with_group_totals
+from linkset.operators.skew import HotKeys, skew_join, use_all_cores
 from linkset.scratch import counted, stage
 
+_TEXT_KEY = ["doc_id", "version"]
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -63,9 +65,8 @@ def drop_near_duplicates(
     Of rows with the same id and text one stays. Rows without an id all stay.
     """
     groups = _groups(docs, width, Threshold.of(threshold), recall, leaf_size)
-    key = ["doc_id", "version"]
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", _version(), F.struct("*").alias("row"))
-    kept = rows.dropDuplicates(key).join(groups.where("NOT kept").select(key), key, "left_anti")
+    kept = rows.dropDuplicates(_TEXT_KEY).join(groups.where("NOT kept"), _TEXT_KEY, "left_anti")
     return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
@@ -75,38 +76,49 @@ def _groups(
     if width < 1:
         raise ValueError(f"width must be at least 1, not {width}")
     forest = Forest(threshold.p / threshold.q, recall, leaf_size)
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", _version())
     summary = _per_set(_summarize, width, "n_shingles long, digest binary, sketch binary")
-    described = use_all_cores(texts).select("doc_id", _version(), summary.alias("summary"))
-    sketched, n_docs = counted(described.select("doc_id", "version", "summary.*"), save=stage)
+    described = use_all_cores(texts).select(*_TEXT_KEY, summary.alias("summary"))
+    sketched, n_docs = counted(described.select(*_TEXT_KEY, "summary.*"), save=stage)
     is_linkable = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
-    distinct = stage(
-        sketched.where(is_linkable)
-        .groupBy("digest", "n_shingles", "sketch")
-        .agg(F.min(F.struct("doc_id", "version")).alias("first"), F.count("*").alias("copies"))
-        .selectExpr("monotonically_increasing_id() AS set_id", "* EXCEPT (first)", "first.*")
-    )
+    distinct = _distinct_sets(sketched.where(is_linkable))
 
     clusters = candidate_clusters(distinct, forest)
     suspects = distinct.join(neighbourhoods(clusters), "set_id")
-    fetched = texts.withColumn("version", _version()).join(suspects, ["doc_id", "version"])
+    fetched = texts.join(suspects, _TEXT_KEY).dropDuplicates(_TEXT_KEY)
     tokens = _per_set(_pack, width, "binary").alias("tokens")
-    sets = stage(
-        fetched.dropDuplicates(["doc_id", "version"]).select(
-            "set_id", "neighbourhood", F.col("n_shingles").alias("size"), tokens
-        )
+    sets = stage(fetched.select("set_id", "neighbourhood", F.expr("n_shingles AS size"), tokens))
+    names = _component_ids(distinct, confirmed_components(sets, clusters, threshold))
+
+    hot = HotKeys.find(distinct, ["digest"], count="copies", at_most=n_docs)
+    return (
+        hot.join(sketched.where(is_linkable), names, "left")
+        .unionByName(sketched.where(~is_linkable), allowMissingColumns=True)
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        .withColumn("kept", F.expr("doc_id <=> component_id"))
+    )
+
+
+def _distinct_sets(sketched: DataFrame) -> DataFrame:
+    """Each set once, with a new ``set_id``, its number of ``copies`` and its first text."""
+    return stage(
+        sketched.groupBy("digest", "n_shingles", "sketch")
+        .agg(F.min(F.struct(*_TEXT_KEY)).alias("first"), F.count("*").alias("copies"))
+        .selectExpr("monotonically_increasing_id() AS set_id", "* EXCEPT (first)", "first.*")
     )
-    labelled = distinct.join(confirmed_components(sets, clusters, threshold), "set_id", "left")
-    named = with_group_totals(
-        labelled.selectExpr("digest", "doc_id", "coalesce(component, set_id) AS component"),
-        ["component"],
-        at_most=n_docs,
-        component_id=F.min("doc_id"),
+
+
+def _component_ids(distinct: DataFrame, components: DataFrame) -> DataFrame:
+    """``(digest, component_id)`` for the sets that are not just one document on its own."""
+    members, n_members = counted(
+        distinct.join(components, "set_id", "left")
+        .where("component IS NOT NULL OR copies > 1")
+        .selectExpr("digest", "doc_id", "coalesce(component, set_id) AS component"),
+        save=stage,
     )
-    hot = HotKeys.find(distinct, ["digest"], count="copies", at_most=n_docs)
-    linked = hot.join(sketched.where(is_linkable), named.select("digest", "component_id"))
-    alone = sketched.where(~is_linkable).withColumn("component_id", F.col("doc_id"))
-    return linked.unionByName(alone).withColumn("kept", F.expr("doc_id <=> component_id"))
+    firsts = stage(members.groupBy("component").agg(F.min("doc_id").alias("component_id")))
+    named = skew_join(members, firsts, ["component"], at_most=n_members)
+    return named.select("digest", "component_id")
 
 
 def _version() -> Column:

@@ -12,6 +12,7 @@ from linkset.llm import drop_near_duplicates, near_duplicate_groups
 from linkset.llm.arrays import Runs
 from linkset.llm.chosen_path import Forest, minhash_sketches
 from tests.comparison import assert_rows
+from tests.conftest import TIGHT_LIMITS
 from tests.llm.corpus import near_groups, prose, reworded
 
 DOCS = "doc_id long, text string"
@@ -40,7 +41,9 @@ def test_the_threshold_is_inclusive_and_links_chain(table):
     assert_rows(near_duplicate_groups(table(docs, DOCS), width=2), expected)
 
 
-def test_crowds_templates_and_chains_that_outgrow_a_block(table, tight_limits):
+@pytest.mark.parametrize("limits", [{}, TIGHT_LIMITS], ids=["within a task", "across tasks"])
+def test_crowds_templates_and_chains(table, configure, limits):
+    configure(limits)
     rng, chain = random.Random(3), prose(4, 900).split()
     texts = [reworded(prose(1, 120), rng.sample(range(120), i % 9), i) for i in range(70)]
     # Pairs at the rim of the crowd, which are linked with each other only.
