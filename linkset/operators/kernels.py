@@ -67,7 +67,7 @@ class Relaxation:
     def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From rows of blocks, each followed by its labels by search, to the labels improved."""
         for rows in _whole_runs(batches, "task_search"):
-            is_block = _array(rows["nodes"].is_valid())
+            is_block = _array(rows["task_search"].is_null())
             for start, end in pairwise(sorted({0, *np.flatnonzero(is_block), len(rows)})):
                 if is_block[start]:
                     graph = _BlockGraph(rows.slice(start, 1))

@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
@@ -27,13 +28,13 @@ from linkset.operators.blocks import Blocks
 from linkset.operators.graph import weighted_edges
 from linkset.operators.kernels import Relaxation
 from linkset.operators.skew import HotKeys
-from linkset.scratch import measure, read_together, release, stage
+from linkset.scratch import counted, measure, read_together, release, stage
 from linkset.session import shuffle_width
 
 #: Searches are hashed into this many lanes, and the labels of idle lanes are skipped too.
 _LANES = 1_024
 #: A block's active lanes are shared out among idle tasks, about this many to each at least.
-_LANES_PER_TASK = 16
+_LANES_PER_TASK = 4
 #: The entries at which the log is merged into one.
 _LOG_ENTRIES = 32
 
@@ -91,14 +92,15 @@ class RouteGraph:
         self._finest: float = facts["finest"] or 1.0
 
         layout = Blocks.for_edges(edges.sparkSession, self.n_edges)
-        self._most_blocks = layout.n_tasks + self.n_edges // layout.size
-        self._blocks = stage(layout.pack(lightest, by), maxRecordsPerFile=1)
+        file_per_block = partial(stage, maxRecordsPerFile=1)
+        self._blocks, self._n_blocks = counted(layout.pack(lightest, by), save=file_per_block)
         release(lightest)
         self._members = stage(
             self._blocks.select("block", F.inline("nodes"))
             .groupBy(*by, "node")
             .agg(F.expr("sort_array(collect_list(block)) AS blocks"))
         )
+        self._shared = self._members.where("size(blocks) > 1")
 
     def __enter__(self) -> Self:
         return self
@@ -166,9 +168,8 @@ class RouteGraph:
         log: list[DataFrame] = []
         while True:
             active = news["blocks"]
-            senders = self._members.where(f"exists(blocks, block -> {_among('block', active)})")
-            improved = _best(self._relax(rows, news, rule), rule)
-            sent = hubs.join(improved, senders.where("size(blocks) > 1"), "left")
+            senders = self._shared.where(f"exists(blocks, block -> {self._is_among(active)})")
+            sent = hubs.join(_best(self._relax(rows, news, rule), rule), senders, "left")
             entry, news = _save(_address(sent, rule))
             if not log:
                 release(first)
@@ -194,30 +195,33 @@ class RouteGraph:
 
     def _hubs(self, n_searches: int) -> HotKeys:
         """The nodes in so many blocks that their labels must be sent on from several tasks."""
-        rows, at_most = f"size(blocks) * {n_searches}L", self._most_blocks * n_searches
-        shared = self._members.where("size(blocks) > 1")
-        return HotKeys.find(shared, [*self.by, "node"], count=rows, at_most=at_most)
+        rows, at_most = f"size(blocks) * {n_searches}L", self._n_blocks * n_searches
+        return HotKeys.find(self._shared, [*self.by, "node"], count=rows, at_most=at_most)
 
     def _relax(self, labels: DataFrame, news: dict[str, Any], rule: Relaxation) -> DataFrame:
         """Stream each active block, followed by its labels search by search, through the kernel."""
         blocks, width = news["blocks"], shuffle_width(labels.sparkSession)
         n_shares = max(1, min(len(news["lanes"]) // _LANES_PER_TASK, width // max(len(blocks), 1)))
+        n_tasks = max(1, min(width, self._n_blocks * n_shares))
         shares = f"explode(sequence(0, {n_shares - 1})) AS share"
         labels = labels.where(_among("lane", news["lanes"])).selectExpr(
             "* EXCEPT (lane, home)",
             f"lane % {n_shares} AS share",
             f"xxhash64({', '.join(['block', *rule.search_by])}) AS task_search",
+            # Empty and not null: Spark takes quadratic time to pass a run of null arrays to Python.
+            *(f"array() AS {name}" for name in self._blocks.columns[1:]),
         )
         return (
             labels.unionByName(self._blocks.selectExpr("*", shares), allowMissingColumns=True)
-            .where(_among("block", blocks))
-            .repartitionById(
-                min(width, self._most_blocks * n_shares), F.expr(f"block * {n_shares} + share")
-            )
+            .where(self._is_among(blocks))
+            .repartitionById(n_tasks, F.expr(f"block * {n_shares} + share"))
             .sortWithinPartitions("block", "share", "task_search")
             .mapInArrow(rule.run, labels.select(rule.columns).schema.toNullable())
         )
 
+    def _is_among(self, blocks: Sequence[int]) -> str:
+        return "true" if len(blocks) == self._n_blocks else _among("block", blocks)
+
 
 def _best(labels: DataFrame, rule: Relaxation, *by: str) -> DataFrame:
     """The best label per search and node. Each task reduces its own before they are shuffled."""
