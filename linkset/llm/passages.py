@@ -17,14 +17,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from linkset.llm.arrays import Runs, Words, spread, text_slices
+from linkset.llm.arrays import Runs, Words, portions, spread, text_slices
 from linkset.llm.frames import text_or_empty, with_text
-from linkset.llm.windows import Grams, PassageRule, Windows
+from linkset.llm.windows import Grams, PassageRule
 from linkset.operators.kernels import per_block
 from linkset.operators.skew import HotKeys, skew_join, use_all_cores
 from linkset.scratch import counted, measure, release, stage
@@ -38,9 +39,9 @@ _PASSAGES = pa.schema({**_SPAN, **_SOURCE, "similarity": pa.float64()})
 #: Verification gives passages, which have a similarity, and open windows, which have a signature.
 _VERIFIED = pa.unify_schemas([_PASSAGES, _WINDOWS])
 
-_CANDIDATE = ["start", "end", "source_id", "source_start"]
 _DETAILS = ["start", "end", *_SOURCE, "similarity"]
 _WINDOWS_PER_SORT = 1 << 20
+_BYTES_PER_CHECK = 1 << 19
 
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -84,15 +85,16 @@ def _repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
 
     once = texts.dropDuplicates(_TEXT_KEY)
     sources = once.toDF("source_id", "source_version", "text")
-    excerpt = F.expr("substr(text, source_start + 1, source_end - source_start) AS text")
-    candidate = F.struct(*_CANDIDATE, excerpt).alias("candidate")
+    excerpt = F.expr("substr(text, source_start + 1, source_end - source_start) AS source")
+    candidate = F.struct("start", "end", "source_id", "source_start", excerpt).alias("candidate")
     requests = (
         skew_join(candidates, sources, ["source_id", "source_version"], at_most=n_candidates)
         .select(*_TEXT_KEY, candidate)
         .groupBy(_TEXT_KEY)
         .agg(F.collect_list("candidate").alias("candidates"))
     )
-    checked = once.join(requests, _TEXT_KEY)
+    excerpts = "transform(candidates, c -> substr(text, c.start + 1, c.`end` - c.start)) excerpts"
+    checked = once.join(requests, _TEXT_KEY).selectExpr(*_TEXT_KEY, "candidates", excerpts)
     verified = stage(checked.mapInArrow(partial(_verify, rule), from_arrow_schema(_VERIFIED)))
     release(candidates)
 
@@ -109,7 +111,7 @@ def _pair_with_firsts(windows: DataFrame) -> tuple[DataFrame, int]:
     Most signatures occur in one document. One shuffle drops them, in which a signature has only one
     document per sorted batch, so even a very common one does not load a single task.
     """
-    alike = Window.partitionBy("signature", "lane")
+    alike = Window.partitionBy("key")
     is_shared = F.col("is_shared") | (F.min("doc_id").over(alike) < F.max("doc_id").over(alike))
     flagged = windows.select(*_WINDOWS.names, is_shared.alias("is_shared"))
     shared = stage(flagged.where("is_shared").drop("is_shared"))
@@ -163,7 +165,7 @@ def _text_key() -> list[Column]:
 
 
 def _marked_schema() -> StructType:
-    return from_arrow_schema(_WINDOWS).add("lane", "integer").add("is_shared", "boolean")
+    return from_arrow_schema(_WINDOWS).add("key", "long").add("is_shared", "boolean")
 
 
 def _marked_windows(
@@ -171,32 +173,31 @@ def _marked_windows(
 ) -> Iterator[pa.RecordBatch]:
     def windows(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = Words(docs["text"])
-        return (_window_rows(docs, words, *band) for band in rule.windows(words))
+        starts, ends = words.spans
+        for signatures, first, last in rule.windows(words):
+            keys = docs.select(_TEXT_KEY).take(words.owners(first)).columns
+            spans = starts.values[first], ends.values[last]
+            yield pa.record_batch([*keys, *spans, signatures.view(np.int64)], _WINDOWS)
 
     slices = (batch[part] for batch in batches for part in text_slices(batch["text"]))
     return _mark_shared(found for docs in slices for found in windows(docs))
 
 
-def _window_rows(
-    docs: pa.RecordBatch, words: Words, signature: np.ndarray, first: np.ndarray, last: np.ndarray
-) -> pa.RecordBatch:
-    starts, ends = words.spans
-    keys = docs.select(_TEXT_KEY).take(words.owners(first)).columns
-    spans = starts.values[first], ends.values[last]
-    return pa.record_batch([*keys, *spans, signature.view(np.int64)], _WINDOWS)
-
-
 def _mark_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Flag the signatures that a batch has in several documents; only one of these keeps lane 0."""
+    """Flag the signatures that a batch has in several documents, and add a key to shuffle by.
+
+    That is the signature for one of those documents. The others are spread at random.
+    """
 
     def mark(windows: pa.Table) -> list[pa.RecordBatch]:
-        ids = windows["doc_id"].to_numpy()
-        _, group = np.unique_inverse(windows["signature"].to_numpy())
+        ids, signatures = windows["doc_id"].to_numpy(), windows["signature"].to_numpy()
+        _, group = np.unique_inverse(signatures)
         some_id, is_shared = np.empty_like(ids), np.zeros(len(ids), bool)
         some_id[group] = ids
         is_other = ids != some_id[group]
         is_shared[group[is_other]] = True
-        marked = windows.append_column("lane", pa.array((ids % 2**30 + 1) * is_other, pa.int32()))
+        keys = signatures + (ids - some_id[group])
+        marked = windows.append_column("key", pa.array(keys))
         return marked.append_column("is_shared", pa.array(is_shared[group])).to_batches()
 
     return per_block(mark, _WINDOWS_PER_SORT, batches)
@@ -204,62 +205,50 @@ def _mark_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verify(rule: PassageRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch["text"]):
+        excerpts = batch["excerpts"]
+        n_bytes = np.diff(Runs.from_binary(excerpts.values, np.uint8).bounds[excerpts.offsets])
+        for part in portions(n_bytes, _BYTES_PER_CHECK):
             yield from _verify_slice(rule, batch[part]).combine_chunks().to_batches()
 
 
 def _verify_slice(rule: PassageRule, docs: pa.RecordBatch) -> pa.Table:
     """The passages that the candidates of some documents hold, and the windows that stay open."""
-    candidates = docs["candidates"].flatten()
-    texts, sources = _Texts(docs["text"], rule), _Texts(candidates.field("text"), rule)
-    keys = list(zip(*docs.select(_TEXT_KEY).to_pydict().values()))
-    flags = np.zeros((2, len(texts.passages.values)), bool)
-    is_open, is_settled = (Runs(flag, texts.passages.bounds) for flag in flags)
-    owners = spread(docs["candidates"].value_lengths().to_numpy())[0].tolist()
-    fields = (candidates.field(name).to_pylist() for name in _CANDIDATE)
-    passages = []
-    for index, (doc, start, end, source_id, offset) in enumerate(zip(owners, *fields)):
-        first, stretch = texts.stretch(doc, start, end)
-        shortest = slice(first, first + len(stretch.passages))
-        is_open[doc][shortest] = True
-        if source_id == keys[doc][0]:
-            continue
-        matches, is_verbatim = rule.verify(stretch, sources.whole(index))
-        is_settled[doc][shortest] |= is_verbatim
-        for match in matches:
-            own = texts.span(doc, first + match.first, first + match.stop)
-            theirs = offset + sources.span(index, match.source_first, match.source_stop)
-            passages.append((*keys[doc], *own, source_id, *theirs, match.similarity))
-
+    candidates, owners = docs["candidates"].flatten(), docs["candidates"].value_parent_indices()
+    own = _Excerpts(docs["excerpts"].flatten(), candidates.field("start"), rule)
+    sources = _Excerpts(candidates.field("source"), candidates.field("source_start"), rule)
+    keys = docs.select(_TEXT_KEY).take(owners)
+    is_verbatim = Runs(np.zeros(len(own.passages.values), bool), own.passages.bounds)
+    pairs, passages = zip(*keys.to_pydict().values(), candidates.field("source_id").tolist()), []
+    for index, (doc_id, version, source_id) in enumerate(pairs):
+        if source_id != doc_id:
+            matches, is_verbatim[index][:] = rule.verify(own.grams(index), sources.grams(index))
+            for match in matches:
+                span, source_span = own.span(index, *match[:2]), sources.span(index, *match[2:4])
+                passages.append((doc_id, version, *span, source_id, *source_span, match.similarity))
+
+    # Candidates overlap. A shortest passage stays open, once, unless one of them has it verbatim.
+    excerpt, first = spread(own.passages.lengths)
+    starts, ends = own.span(excerpt, first, first + rule.min_words)
+    places = np.unique_all(owners.to_numpy()[excerpt] << 32 | starts)
+    still_open = np.delete(places.indices, places.inverse_indices[is_verbatim.values])
+    columns = [*keys.take(excerpt).columns, starts, ends, own.passages.values.view(np.int64)]
+    windows = pa.table(columns, schema=_WINDOWS).take(still_open)
     found = pa.Table.from_struct_array(pa.array(passages, pa.struct(_PASSAGES)))
-    still_open = texts.verbatim_windows(np.flatnonzero(is_open.values & ~is_settled.values))
-    windows = pa.table(_window_rows(docs, texts.words, *still_open))
     return pa.concat_tables([found, windows], promote_options="default")
 
 
-class _Texts:
-    """The words of some texts, and the hashes of their shingles and shortest passages."""
-
-    def __init__(self, texts: pa.Array, rule: PassageRule):
-        self.words, self._rule = Words(texts), rule
-        self.shingles, self.passages = map(self.words.grams, (rule.width, rule.min_words))
-
-    def whole(self, text: int) -> Grams:
-        return Grams(self.shingles[text], self.passages[text])
+class _Excerpts:
+    """Excerpts that begin at ``offsets`` in their texts, as shingles and as shortest passages."""
 
-    def stretch(self, text: int, start: int, end: int) -> tuple[int, Grams]:
-        """The number of the first word between two code points, and what lies between them."""
-        first, stop = self.words.spans[0][text].searchsorted((start, end)).tolist()
-        shingles = self.shingles[text][first : stop - self._rule.width + 1]
-        return first, Grams(shingles, self.passages[text][first : stop - self._rule.min_words + 1])
+    def __init__(self, excerpts: pa.Array, offsets: pa.Array, rule: PassageRule):
+        self._words, self._offsets = Words(excerpts), offsets.to_numpy()
+        self.shingles, self.passages = map(self._words.grams, (rule.width, rule.min_words))
 
-    def span(self, text: int, first: int, stop: int) -> np.ndarray:
-        """The code points between which a range of words lies."""
-        starts, ends = self.words.spans
-        return np.array([starts[text][first], ends[text][stop - 1]])
+    def grams(self, excerpt: int) -> Grams:
+        return Grams(self.shingles[excerpt], self.passages[excerpt])
 
-    def verbatim_windows(self, positions: np.ndarray) -> Windows:
-        """These shortest passages, each with the hash of all its words as signature."""
-        shifts = self.words.bounds - self.passages.bounds
-        first = positions + shifts[self.passages.owners(positions)]
-        return self.passages.values[positions], first, first + self._rule.min_words - 1
+    def span(self, excerpt: ArrayLike, first: ArrayLike, stop: ArrayLike) -> tuple[ArrayLike, ...]:
+        """The code points of the whole text between which a range of an excerpt's words lies."""
+        (starts, ends), before = self._words.spans, self._words.bounds[excerpt]
+        offset = self._offsets[excerpt]
+        return offset + starts.values[before + first], offset + ends.values[before + stop - 1]
