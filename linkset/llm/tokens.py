@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,19 @@ _CACHE_IDS = 1 << 24
 # The tokenizer has a fixed cost per text, so new words are joined into texts of this many.
 _WORDS_PER_TEXT = 32
 
-# A tokenizer that gives this text the ids of its words, one after the other, ignores white space.
+# After a letter, these marks begin a word of their own, so that "end" and "end." share an entry.
+_MARKS = ".,;:!?)"
+_IS_MARK, _IS_LETTER = (np.isin(range(256), [*text.encode()]) for text in (_MARKS, ascii_letters))
+
+# Texts are encoded word by word only if that gives the right ids for this one.
 _PROBE = " The  end of\tthe line,\r\nisn't it?\n\n1 22\x0b333\x0c(New York) état , ж 日本 "
 
 
 class TextEncoder:
     """Encodes texts without adding special tokens, padding or truncation.
 
-    If the tokenizer drops white space, a text's ids are those of its words. Then each distinct
-    word is encoded once and remembered under a 64-bit hash, which is many times faster.
+    If the tokenizer drops white space and splits off punctuation, a text's ids are those of its
+    words. Then each word is encoded once and remembered under a 64-bit hash, which is far faster.
     """
 
     def __init__(self, definition: str):
@@ -38,7 +43,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> Runs:
         """The ids of each text."""
-        encode = self._encode_by_word if self._drops_white_space else self._encode_whole
+        encode = self._encode_by_word if self._works_by_word else self._encode_whole
         ids, counts = zip(*(encode(texts[part]) for part in text_slices(texts)))
         return Runs(np.concatenate(ids), bounds_of(np.concatenate(counts)))
 
@@ -49,7 +54,7 @@ class TextEncoder:
         return ids, np.array([*map(len, encodings)])
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts, lower_case=False)
+        words = Words(_with_marks_apart(texts), lower_case=False)
         ids = self._cache.look_up(words.values, lambda new: self._encode_words(words.spelt(new)))
         return ids.values, np.diff(ids.bounds[words.bounds])
 
@@ -69,11 +74,10 @@ class TextEncoder:
         return _WordCache()
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        whole = self._encode_whole(pa.array([_PROBE]))[0]
-        apart, counts = self._encode_whole(pa.array(_PROBE.split()))
-        joined = self._encode_words(_PROBE.split())
-        return np.array_equal(whole, apart) and np.array_equal(joined.lengths, counts)
+    def _works_by_word(self) -> bool:
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = pa.array([_PROBE, *(f"word{mark}" for mark in _MARKS), *added])
+        return np.array_equal(self._encode_whole(probes)[0], self._encode_by_word(probes)[0])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -85,6 +89,16 @@ class TextEncoder:
         return tokenizer
 
 
+def _with_marks_apart(texts: pa.Array) -> pa.Array:
+    """The texts with a blank between a letter and a punctuation mark that follows it."""
+    data = Runs.from_binary(texts, np.uint8)
+    marks = np.flatnonzero(_IS_MARK.take(data.values[1:])) + 1
+    marks = marks[_IS_LETTER[data.values[marks - 1]]]
+    offsets = data.bounds + np.searchsorted(marks, data.bounds)
+    buffers = map(pa.py_buffer, (offsets, np.insert(data.values, marks, ord(" "))))
+    return pa.LargeStringArray.from_buffers(len(texts), *buffers)
+
+
 class _WordCache:
     """The ids of recent words. Each word has one slot, which a later word may take over."""
 

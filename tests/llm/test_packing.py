@@ -20,7 +20,7 @@ from tests.comparison import assert_rows
 from tests.llm.corpus import prose
 
 DOCS = "doc_id long, text string, length string"
-PIECES = st.sampled_from([*" \t\n\r\x0b\x0c\x1c\x85\xa0́e'sΣİ1.日", "<|endoftext|>", "word"])
+PIECES = st.sampled_from([*" \t\n\r\x0b\x0c\x1c\x85\xa0́e'sΣİ1.,)日", "<|endoftext|>", "word"])
 
 
 @cache
