@@ -26,6 +26,13 @@ _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[set[str] | None] = ContextVar("scratch_scope", default=None)
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A staged table is written once and read soon, so it is compressed lightly and needs no marker.
+_STAGE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -70,11 +77,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, keep them in the shared folder and forget their lineage."""
     spark = rows.sparkSession
     checkpoint_root(spark)
-    plan = rows.checkpoint()._jdf.queryExecution().logical()
+    saved = rows.checkpoint()
+    plan = saved._jdf.queryExecution().logical()
     # A checkpoint inherits the size estimate of its plan, and joins multiply estimates, so in a
-    # loop the number grows until planning stalls. Without it, joins go by the sizes they observe.
-    unsized = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
-    saved = DataFrame(unsized, spark)
+    # loop the number grows until planning stalls. Such an estimate says nothing and is dropped.
+    if estimated_bytes(saved) >= 2**63:
+        unsized = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+        saved = DataFrame(unsized, spark)
     _folders[saved] = _track(plan.rdd().getCheckpointFile().get())
     return saved
 
@@ -89,7 +98,7 @@ def stage(rows: DataFrame, **options: Any) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     with _default_setting(spark, _FREE_SHUFFLES, "true"):
-        rows.write.options(**options).parquet(path, compression="zstd")
+        rows.write.options(**_STAGE_OPTIONS, **options).parquet(path)
     saved = spark.read.schema(rows.schema).parquet(path)
     _folders[saved] = path
     return saved
