@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 from linkset.operators import kernels
 from linkset.session import BLOCK_EDGES, shuffle_width
 
-# Below this many edges, starting a task costs more than the work in it.
-_SMALLEST_BLOCK = 2_000
+# Below this many edges, a block takes less time than the shuffle that joins it to the others.
+_SMALLEST_BLOCK = 32_768
 
 
 @dataclass(frozen=True)
@@ -64,5 +64,8 @@ class Blocks:
         order: Sequence[Column | str] = ("src", "dst"),
     ) -> DataFrame:
         """Run a kernel on every block of the edges, taken in the given order."""
-        ranges = edges.repartitionByRange(self.n_tasks, *order).sortWithinPartitions(*order)
-        return ranges.mapInArrow(partial(kernels.per_block, kernel, self.size), schema)
+        # One range needs no pass over the edges to find its borders.
+        n_tasks = self.n_tasks
+        ranges = edges.repartition(1) if n_tasks == 1 else edges.repartitionByRange(n_tasks, *order)
+        per_block = partial(kernels.per_block, kernel, self.size)
+        return ranges.sortWithinPartitions(*order).mapInArrow(per_block, schema)
