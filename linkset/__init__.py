@@ -9,6 +9,8 @@ from linkset.operators.centrality import estimate_betweenness, page_rank
 from linkset.operators.changes import apply_changes, latest_changes
 from linkset.operators.communities import node_communities
 from linkset.operators.components import strong_components, weak_components
+from linkset.operators.cores import core_numbers
+from linkset.operators.detours import closure_detours
 from linkset.operators.duplicates import (
     best_matches,
     identical_sets,
@@ -71,6 +73,7 @@ from linkset.operators.sketches import (
     frequent_tokens,
     length_quantiles,
 )
+from linkset.operators.stretches import simplify_roads
 from linkset.scratch import scratch_scope
 from linkset.session import build_session
 from linkset.sources.reports import read_results, write_results
@@ -89,8 +92,10 @@ __all__ = [
     "bridges",
     "build_session",
     "candidate_pairs",
+    "closure_detours",
     "collapse_parallel_edges",
     "contained_sets",
+    "core_numbers",
     "dedupe_pairs",
     "degree_distribution",
     "distance_table",
@@ -137,6 +142,7 @@ __all__ = [
     "similar_nodes",
     "similar_set_groups",
     "similarity_join",
+    "simplify_roads",
     "spanning_forest",
     "strong_components",
     "threshold_sweep",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkset.functions.values import joined
 from linkset.jobs.restart import resumable_shortest_paths
 from linkset.jobs.roads import StoredRoads
-from linkset.operators import paths, routes
+from linkset.operators import detours, paths, routes, stretches
 from linkset.operators.graph import smallest_node, weighted_edges
 from linkset.plans import sql
 from linkset.scratch import materialize, scratch_path
@@ -143,6 +143,37 @@ ROUTE_LOAD_SQL = f"""
     WHERE len(path) > 1 GROUP BY ALL"""
 
 
+def closure_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every junction's distance to the hub if the first road of its best route is closed."""
+    edges = routes.roads(_roads(spark, data_dir))
+    return detours.closure_detours(edges, smallest_node(edges))
+
+
+def simplify_roads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the network with each chain of pass-through junctions as one road. Anchors stay."""
+    anchors = load_table(spark, data_dir, "anchor_nodes")
+    network = stretches.simplify_roads(_roads(spark, data_dir), anchors)
+    printed = network.withColumn("path", joined("path", "->"))
+    return write_table(printed, scratch_path(spark, "stretches"))
+
+
+SIMPLIFY_ROADS_JOB_SQL = f"""
+    WITH RECURSIVE roads AS MATERIALIZED (
+        SELECT src, dst, min(weight) AS weight
+        FROM {sql.weighted("road_edges", "src <> dst")} GROUP BY ALL),
+    passed AS MATERIALIZED (
+        SELECT src FROM (SELECT src, dst FROM roads UNION SELECT dst, src FROM roads)
+        ANTI JOIN anchor_nodes ON node = src GROUP BY src HAVING count(*) = 2),
+    walk(src, dst, weight, nodes) AS (
+        SELECT *, [src, dst] FROM roads WHERE src NOT IN (FROM passed)
+        UNION ALL
+        SELECT walk.src, roads.dst, walk.weight + roads.weight, list_append(nodes, roads.dst)
+        FROM walk JOIN roads ON roads.src = walk.dst AND roads.dst <> nodes[-2]
+        WHERE walk.dst IN (FROM passed))
+    SELECT src, dst, weight, len(nodes) - 1 AS hops, array_to_string(nodes, '->') AS path
+    FROM walk WHERE src <> dst AND dst NOT IN (FROM passed)"""
+
+
 def apply_road_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the roads, merge the change feed into them and return the stored rows."""
     network = StoredRoads.create(scratch_path(spark, "roads"), _roads(spark, data_dir))

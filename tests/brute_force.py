@@ -57,6 +57,29 @@ def trip_distances(edges: list[tuple], trips: Iterable[tuple]) -> dict[tuple, fl
     return found
 
 
+def closure_detours(edges: list[tuple], target: int) -> list[tuple]:
+    """One search for each closure, on the network without that road."""
+    rows = []
+    for node, (distance, path) in shortest_paths(edges, target).items():
+        if node != target:
+            still_open = [edge for edge in edges if list(edge[:2]) != path[:2]]
+            detour = trip_distances(still_open, [(node, target)]).get((node, target))
+            rows.append((node, path[1], distance, detour))
+    return rows
+
+
+def core_numbers(edges: list[tuple]) -> dict[int, int]:
+    """Remove a node of least degree until none is left."""
+    links = [edge for edge in edges if edge[0] != edge[1]]
+    neighbours, cores, level = successors(links + reverse(links)), {}, 0
+    while neighbours:
+        node = min(neighbours, key=lambda node: len(neighbours[node]))
+        cores[node] = level = max(level, len(neighbours[node]))
+        for other in neighbours.pop(node):
+            neighbours[other].remove(node)
+    return cores
+
+
 def hops_from(following: dict[int, set[int]], source: int) -> dict[int, int]:
     hops, queue = {source: 0}, [source]
     for node in queue:
