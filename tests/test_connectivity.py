@@ -30,6 +30,19 @@ def test_reachable_nodes_have_their_fewest_hops(edges):
     assert_rows(reach.reachable_nodes(edges, 0), brute_force.hops_from(FORWARD, 0).items())
 
 
+@pytest.mark.parametrize(("source", "expected"), [(902, [(902, 0)]), (777, []), (None, [])])
+def test_a_source_is_listed_only_if_it_is_on_an_edge(edges, source, expected):
+    assert_rows(reach.reachable_nodes(edges, source), expected)
+
+
+def test_a_deep_graph_is_finished_block_by_block(table, tight_limits, monkeypatch):
+    monkeypatch.setattr(reach, "_JOINED_HOPS", 2)
+    ring = table([(a, b, 1.0) for a, b in pairwise([*range(100), 0])], EDGES)
+    assert_rows(reach.reachable_nodes(ring, 0), [(node, node) for node in range(100)])
+    counts = reach.reach_counts(ring, table(zip([0, 1]), "node long"))
+    assert_rows(counts, [(0, 99, 99), (1, 99, 99)])
+
+
 def test_every_anchor_gets_a_count(table, edges):
     anchors = [0, 0, 900, 902, 999, 12345]
     reached = {anchor: brute_force.hops_from(FORWARD, anchor) for anchor in anchors}
