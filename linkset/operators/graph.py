@@ -108,7 +108,8 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 
     Direction is ignored. Each link is stored at its end of lower degree, which leaves no node,
     not even a hub, more than sqrt(2 * links) of them (Suri and Vassilvitskii, WWW 2011). The
-    triangles of a link are then the common entries of two such short lists.
+    triangles of a link are then the common entries of two such short lists. The lists are in
+    order of degree, so a link takes along only the entries that follow its higher end.
     """
     links = materialize(undirected_links(edges))
     degrees, largest = measure(
@@ -121,12 +122,18 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     both_ends = hubs.join(
         one_end.selectExpr("dst AS node", "node AS other", "degree AS other_degree"), degrees
     )
-    lists = materialize(
-        both_ends.groupBy(F.expr("if(degree < other_degree, node, other) AS node")).agg(
-            F.expr("collect_list(if(degree < other_degree, other, node)) AS higher")
-        )
+    oriented = both_ends.selectExpr(
+        "if(degree < other_degree, node, other) AS node",
+        "if(degree < other_degree, other, node) AS high",
+        "greatest(degree, other_degree) AS degree",
+    )
+    ascending = F.expr("sort_array(collect_list(struct(degree, high))).high AS higher")
+    lists = materialize(oriented.groupBy("node").agg(ascending))
+    upward = (
+        lists.selectExpr("node AS low", "higher", "posexplode(higher) AS (pos, node)")
+        .where("pos + 1 < size(higher)")
+        .selectExpr("low", "node", "slice(higher, pos + 2, size(higher)) AS above_low")
     )
-    upward = lists.selectExpr("node AS low", "higher AS above_low", "explode(higher) AS node")
     corners = (
         hubs.join(upward, lists)
         .selectExpr("low", "node", "explode(array_intersect(above_low, higher)) AS high")
