@@ -39,15 +39,13 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("bound"))
     bounds, facts = measure(degrees, floor="min(bound)", most="coalesce(max(bound), 0)")
     hubs = HotKeys.find(bounds, ["node"], count="bound", at_most=facts["most"])
-    is_first = True
     while (floor := facts["floor"]) is not None:
         spent = links, bounds
         links, n_links = counted(_links_among(links, bounds.where(f"bound > {floor}"), hubs))
-        blocks = Blocks.for_edges(edges.sparkSession, n_links, use_all_cores=is_first)
+        blocks = Blocks.for_edges(edges.sparkSession, n_links)
         lowered = _lowered(bounds, blocks.apply(links, _block_votes, _VOTES), floor)
         bounds, facts = measure(lowered, floor="min(if(fell, bound, NULL))")
         release(*spent)
-        is_first = False
     release(links)
     return bounds.selectExpr("node", "bound AS core_number")
 
