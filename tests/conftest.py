@@ -25,7 +25,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, to show that no result depends on the zone of the session.
