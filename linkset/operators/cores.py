@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linkset.operators.blocks import Blocks
 from linkset.operators.graph import both_directions, undirected_links
 from linkset.operators.skew import HotKeys
-from linkset.scratch import counted, measure, release
+from linkset.scratch import counted, materialize, measure, release
 
 # The code travels with the task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,34 +31,41 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     Each node starts with its degree as an upper bound, and lowers it to the greatest k for which
     k neighbours have a bound of k or more. The fixed point is exact (Montresor et al., IEEE TPDS
     2013). Blocks of links settle their own nodes, so a chain takes a pass per block and not per
-    link. No bound can fall below the least one that the last pass produced, so the nodes at or
-    below that floor are final and their links leave the graph.
+    link. A bound that falls can only pull down bounds between its new and its old value. So after
+    a pass, the nodes outside the range of all falls are final, and their links leave the graph.
     """
     ends = edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst")
-    links, n_links = counted(both_directions(undirected_links(ends)))
+    links = materialize(both_directions(undirected_links(ends)))
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("bound"))
-    bounds, facts = measure(degrees, floor="min(bound)", most="coalesce(max(bound), 0)")
-    hubs = HotKeys.find(bounds, ["node"], count="bound", at_most=facts["most"])
-    while (floor := facts["floor"]) is not None:
+    bounds, falls = measure(degrees, floor="min(bound)", ceiling="max(bound)")
+    hubs = HotKeys.find(bounds, ["node"], count="bound", at_most=falls["ceiling"] or 0)
+    while falls["floor"] is not None:
         spent = links, bounds
-        links, n_links = counted(_links_among(links, bounds.where(f"bound > {floor}"), hubs))
-        blocks = Blocks.for_edges(edges.sparkSession, n_links)
-        lowered = _lowered(bounds, blocks.apply(links, _block_votes, _VOTES), floor)
-        bounds, facts = measure(lowered, floor="min(if(fell, bound, NULL))")
+        links, n_links = counted(_open_links(links, bounds, hubs, **falls))
+        votes = Blocks.for_edges(edges.sparkSession, n_links).apply(links, _block_votes, _VOTES)
+        bounds, falls = measure(
+            _lowered(bounds, votes, **falls),
+            floor="min(if(bound < old, bound, NULL))",
+            ceiling="max(if(bound < old, old, NULL))",
+        )
         release(*spent)
     release(links)
     return bounds.selectExpr("node", "bound AS core_number")
 
 
-def _links_among(links: DataFrame, bounds: DataFrame, hubs: HotKeys) -> DataFrame:
-    """``(src, dst, level)`` for the links between these nodes; the level is the bound of dst."""
-    leaving = hubs.join(links.selectExpr("src AS node", "dst"), bounds, "left_semi")
-    among = hubs.join(leaving.selectExpr("node AS src", "dst AS node"), bounds)
-    return among.selectExpr("src", "node AS dst", "bound AS level")
+def _open_links(
+    links: DataFrame, bounds: DataFrame, hubs: HotKeys, floor: int, ceiling: int
+) -> DataFrame:
+    """``(src, dst, level)`` for the nodes that may still fall; the level is the bound of dst."""
+    above = bounds.where(f"bound > {floor}")
+    may_fall = above.where(f"bound <= {ceiling}")
+    leaving = hubs.join(links.selectExpr("src AS node", "dst"), may_fall, "left_semi")
+    supporting = hubs.join(leaving.selectExpr("node AS src", "dst AS node"), above)
+    return supporting.selectExpr("src", "node AS dst", "bound AS level")
 
 
-def _lowered(bounds: DataFrame, votes: DataFrame, floor: int) -> DataFrame:
-    """``(node, bound, fell)``. Even a hub has few rows here: one for each distinct level."""
+def _lowered(bounds: DataFrame, votes: DataFrame, floor: int, ceiling: int) -> DataFrame:
+    """``(node, old, bound)``. Even a hub has few rows here: one for each distinct level."""
     at_or_above = "sum(n) OVER (PARTITION BY node ORDER BY level DESC)"
     supported = (
         votes.groupBy("node", "level")
@@ -69,7 +76,7 @@ def _lowered(bounds: DataFrame, votes: DataFrame, floor: int) -> DataFrame:
         supported.unionByName(bounds.selectExpr("node", "bound AS old"), allowMissingColumns=True)
         .groupBy("node")
         .agg(F.max("old").alias("old"), F.expr(f"greatest(max(supported), {floor}) AS new"))
-        .selectExpr("node", "least(old, new) AS bound", "new < old AS fell")
+        .selectExpr("node", "old", f"if(old > {ceiling}, old, least(old, new)) AS bound")
     )
 
 
