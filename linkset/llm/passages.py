@@ -6,6 +6,8 @@
 3. The intervals are verified on the words of both documents.
 4. The first window of a signature may share only part of a passage. So what was not found there
    word for word is looked up once more, by the hash of all its words.
+5. What is open even then is verified against all the other earlier stretches of text that share a
+   signature with it (:mod:`.variants`).
 
 Thus every verbatim repeat is found, and a near repeat with the probability that the bands give.
 """
@@ -13,11 +15,11 @@ Thus every verbatim repeat is found, and a near repeat with the probability that
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,7 +27,8 @@ from pyspark.sql.types import StructType
 
 from linkset.llm.arrays import Runs, Words, portions, spread, text_slices
 from linkset.llm.frames import text_or_empty, with_text
-from linkset.llm.windows import Grams, PassageRule
+from linkset.llm.variants import repeated_variants
+from linkset.llm.windows import Excerpts, PassageRule
 from linkset.operators.kernels import per_block
 from linkset.operators.skew import HotKeys, skew_join, use_all_cores
 from linkset.scratch import counted, measure, release, stage
@@ -51,7 +54,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     compared by 64-bit hashes, with A-Z lower-cased. The source is a document with a smaller id,
     so the first occurrence is never listed, nor is a repeat within one document. Positions are
     code points, the end exclusive. Passages may overlap, but none lies within another; of equal
-    ones that with the smallest source is listed.
+    ones that were found, that with the smallest source is listed.
 
     Null and short texts, and rows without an id, take no part. Repeated rows count once, and texts
     under one id are not compared with each other. Other columns are ignored.
@@ -81,9 +84,11 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 def _repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
     texts = docs.select(*_text_key(), text_or_empty("text").alias("text")).dropna()
     windows = use_all_cores(texts).mapInArrow(partial(_marked_windows, rule), _marked_schema())
-    candidates, n_candidates = _pair_with_firsts(windows)
-
     once = texts.dropDuplicates(_TEXT_KEY)
+    with _paired_with_firsts(windows) as pairs:
+        candidates, n_candidates = counted(_join_intervals(pairs), save=stage)
+        stretches = stage(_crowded_stretches(pairs, once))
+
     sources = once.toDF("source_id", "source_version", "text")
     excerpt = F.expr("substr(text, source_start + 1, source_end - source_start) AS source")
     candidate = F.struct("start", "end", "source_id", "source_start", excerpt).alias("candidate")
@@ -99,14 +104,21 @@ def _repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
     release(candidates)
 
     still_open = verified.where("signature IS NOT NULL").select(_WINDOWS.names)
-    verbatim, _ = _pair_with_firsts(still_open.mapInArrow(_mark_shared, _marked_schema()))
+    with _paired_with_firsts(still_open.mapInArrow(_mark_shared, _marked_schema())) as pairs:
+        intervals = stage(_join_intervals(pairs))
     found = verified.where("similarity IS NOT NULL").select(_PASSAGES.names)
-    verbatim = verbatim.where("source_id < doc_id").withColumn("similarity", F.lit(1.0))
-    return _outermost(found.union(verbatim.select(_PASSAGES.names)))
+    verbatim = intervals.where("source_id < doc_id").withColumn("similarity", F.lit(1.0))
+    known = stage(_outermost(found.union(verbatim.select(_PASSAGES.names))))
+    release(verified, intervals)
 
+    variants = repeated_variants(stretches, known, rule)
+    release(stretches)
+    return _outermost(known.union(variants))
 
-def _pair_with_firsts(windows: DataFrame) -> tuple[DataFrame, int]:
-    """Intervals of windows, each with the interval where their signatures first occur; their count.
+
+@contextmanager
+def _paired_with_firsts(windows: DataFrame) -> Iterator[DataFrame]:
+    """Shared windows, each with the first (``source``) of the ``n`` that have its signature.
 
     Most signatures occur in one document. One shuffle drops them, in which a signature has only one
     document per sorted batch, so even a very common one does not load a single task.
@@ -122,11 +134,30 @@ def _pair_with_firsts(windows: DataFrame) -> tuple[DataFrame, int]:
         most="coalesce(max(n), 0)",
     )
     hot = HotKeys.find(firsts, ["signature"], count="n", at_most=facts["most"])
-    pairs = hot.join(shared, firsts.select("signature", "source"))
-    later = pairs.where(F.struct(*_SPAN) != F.col("source"))
-    intervals = counted(_join_intervals(later), save=stage)
+    yield hot.join(shared, firsts).withColumn("is_later", F.struct(*_SPAN) != F.col("source"))
     release(shared, firsts)
-    return intervals
+
+
+def _crowded_stretches(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Runs of overlapping shared windows, with the signatures that other later windows have."""
+    in_order = Window.partitionBy(_TEXT_KEY).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    is_crowded = F.col("is_later") & (F.col("n") > 2)
+    return (
+        pairs.withColumn("stretch", F.count_if(F.col("start") > reach).over(so_far))
+        .groupBy(*_TEXT_KEY, "stretch")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.sort_array(F.collect_set(F.when(is_crowded, F.col("signature")))).alias("signatures"),
+            F.max(F.when(is_crowded, F.struct("n", "signature")))["signature"].alias("home"),
+        )
+        .where("home IS NOT NULL")
+        .join(texts, _TEXT_KEY)
+        .withColumn("text", F.expr("substr(text, start + 1, `end` - start)"))
+        .drop("stretch")
+    )
 
 
 def _join_intervals(pairs: DataFrame) -> DataFrame:
@@ -141,7 +172,8 @@ def _join_intervals(pairs: DataFrame) -> DataFrame:
     )
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        pairs.select(*_SPAN, "source.*")
+        pairs.where("is_later")
+        .select(*_SPAN, "source.*")
         .toDF(*_SPAN, "source_id", "source_version", "source_start", "source_end")
         .withColumn("interval", F.count_if(~overlaps).over(so_far))
         .groupBy(*keys, "interval")
@@ -214,8 +246,8 @@ def _verify(rule: PassageRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 def _verify_slice(rule: PassageRule, docs: pa.RecordBatch) -> pa.Table:
     """The passages that the candidates of some documents hold, and the windows that stay open."""
     candidates, owners = docs["candidates"].flatten(), docs["candidates"].value_parent_indices()
-    own = _Excerpts(docs["excerpts"].flatten(), candidates.field("start"), rule)
-    sources = _Excerpts(candidates.field("source"), candidates.field("source_start"), rule)
+    own = Excerpts(docs["excerpts"].flatten(), candidates.field("start"), rule)
+    sources = Excerpts(candidates.field("source"), candidates.field("source_start"), rule)
     keys = docs.select(_TEXT_KEY).take(owners)
     is_verbatim = Runs(np.zeros(len(own.passages.values), bool), own.passages.bounds)
     pairs, passages = zip(*keys.to_pydict().values(), candidates.field("source_id").tolist()), []
@@ -235,20 +267,3 @@ def _verify_slice(rule: PassageRule, docs: pa.RecordBatch) -> pa.Table:
     windows = pa.table(columns, schema=_WINDOWS).take(still_open)
     found = pa.Table.from_struct_array(pa.array(passages, pa.struct(_PASSAGES)))
     return pa.concat_tables([found, windows], promote_options="default")
-
-
-class _Excerpts:
-    """Excerpts that begin at ``offsets`` in their texts, as shingles and as shortest passages."""
-
-    def __init__(self, excerpts: pa.Array, offsets: pa.Array, rule: PassageRule):
-        self._words, self._offsets = Words(excerpts), offsets.to_numpy()
-        self.shingles, self.passages = map(self._words.grams, (rule.width, rule.min_words))
-
-    def grams(self, excerpt: int) -> Grams:
-        return Grams(self.shingles[excerpt], self.passages[excerpt])
-
-    def span(self, excerpt: ArrayLike, first: ArrayLike, stop: ArrayLike) -> tuple[ArrayLike, ...]:
-        """The code points of the whole text between which a range of an excerpt's words lies."""
-        (starts, ends), before = self._words.spans, self._words.bounds[excerpt]
-        offset = self._offsets[excerpt]
-        return offset + starts.values[before + first], offset + ends.values[before + stop - 1]

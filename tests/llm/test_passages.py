@@ -14,6 +14,7 @@ from linkset.llm import PassageRule, remove_repeated_passages, repeated_passages
 from linkset.llm.arrays import Runs
 from linkset.llm.windows import CartesianForest
 from tests.comparison import assert_rows
+from tests.conftest import TIGHT_LIMITS
 from tests.llm.corpus import jaccard, prose, reworded, shingles_of, words_of
 
 DOCS = "doc_id long, text string"
@@ -66,6 +67,36 @@ def test_near_repeats_are_found_and_unlike_or_short_ones_are_not(table):
         assert p.similarity == pytest.approx(jaccard(shingles_of(own, 5), shingles_of(source, 5)))
 
 
+def near_repeats(docs: list[tuple]) -> list[tuple[int, int, int]]:
+    """``(doc_id, start, end)`` of every text that is, as a whole, close to an earlier one."""
+    sets = {doc_id: shingles_of(text, 5) for doc_id, text in docs}
+    return [
+        (doc_id, 0, len(text))
+        for doc_id, text in docs
+        if any(i < doc_id and 5 * jaccard(sets[i], sets[doc_id]) >= 4 for i in sets)
+    ]
+
+
+def test_near_repeats_are_found_among_many_variants_of_a_template(table, configure):
+    rng, template = random.Random(1), prose(0, 60)
+    docs = [(i, reworded(template, [rng.randrange(15, 45)], i)) for i in range(200)]
+    passages = repeated_passages(table(docs, DOCS)).collect()
+    assert_covered(near_repeats(docs), passages)
+    for p in passages:
+        own = shingles_of(docs[p.doc_id][1][p.start : p.end], 5)
+        source = shingles_of(docs[p.source_id][1][p.source_start : p.source_end], 5)
+        assert p.source_id < p.doc_id and 0.8 <= p.similarity == pytest.approx(jaccard(own, source))
+    configure(TIGHT_LIMITS)
+    assert sorted(repeated_passages(table(docs, DOCS)).collect()) == sorted(passages)
+
+
+def test_a_variant_that_is_close_only_as_a_whole_is_found(table):
+    template = prose(0, 100)
+    edits = [range(i, 100, 20) for i in range(20)] + [(47, 51)] * 3
+    docs = [(i, reworded(template, places, i)) for i, places in enumerate(edits)]
+    assert_covered(near_repeats(docs), repeated_passages(table(docs, DOCS)).collect())
+
+
 def test_every_verbatim_repeat_is_found_when_signatures_are_common(table, tight_limits):
     rng = random.Random(5)
     docs = [(i, " ".join(rng.choices("abcd", k=60))) for i in range(60)]
