@@ -26,6 +26,8 @@ from linkset.llm.markup import HEADINGS, Element, Line, text_lines
 _TITLE_FACTOR = 4
 _MARKED_FACTOR = 4
 _REPEAT_FACTOR = 0.2
+#: Blocks that are short by nature, so that their low sums do not end the text which they adjoin.
+_ITEMS = frozenset("li dt dd td th caption figcaption pre blockquote".split())
 
 
 def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 120) -> DataFrame:
@@ -36,7 +38,9 @@ def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 120) ->
     from where the sum over ``window`` lines rises until it dives to 0. The heaviest stretch is the
     article, the first of equals; those under the title or marked as main text are preferred. Other
     stretches join it if they are laid out alike, or if their sum reaches ``surge`` and they lie in
-    its box, or in the box around that if the title does.
+    its box, or in the box around that if the title does. Where all text lies in one unmarked box,
+    the article runs from its title, or the first window that reaches ``surge``, to the last such
+    window, with adjoining lists and tables. If no window reaches it, nothing is left out.
 
     Character references are decoded, white space becomes one blank, and lines are joined by one.
     The text is empty, never null, if the html is null or has none. Broken markup is read as far as
@@ -54,7 +58,7 @@ def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 120) ->
 
 def main_text(page: str, window: int = 3, surge: int = 120) -> str:
     """The text that :func:`extract_main_text` finds in one page."""
-    stretches = list(_stretches(text_lines(page), window))
+    stretches = list(_stretches(_from_surge_to_dive(text_lines(page), window, surge), window))
     if not stretches:
         return ""
     n_articles = len({stretch.block.article for stretch in stretches} - {None})
@@ -99,6 +103,29 @@ class _Stretch:
         return n_articles == 1 and self.block.article is not None, not self.is_heading, weight
 
 
+def _from_surge_to_dive(lines: list[Line], window: int, surge: int) -> list[Line]:
+    """On a flat page no box marks the ends of the article, so the window sums do."""
+    boxes = {_box(line) for line in lines if line.length}
+    if len(boxes) > 1 or any(box.article or box.in_main for box in boxes):
+        return lines
+    lengths = [line.length for line in lines]
+    high = [i for i in range(len(lines)) if sum(lengths[i : i + window]) >= surge]
+    if not high:
+        return lines
+    first, stop = high[0], high[-1] + window
+    while first and (_is_item(lines[first - 1]) or lines[first - 1].block.tag in HEADINGS):
+        first -= 1
+    while stop < len(lines) and any(map(_is_item, lines[stop : stop + window])):
+        stop += 1
+    surged = next(i for i in range(high[0], len(lines)) if sum(lengths[high[0] : i + 1]) >= surge)
+    titles = [i for i in range(surged + 1) if lines[i].block.tag == "h1"]
+    return lines[titles[-1] if titles else first : stop]
+
+
+def _is_item(line: Line) -> bool:
+    return any(block and block.tag in _ITEMS for block in (line.block, line.block.parent))
+
+
 def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
     column: list[Line | None] = []
     for _, alike in groupby(lines, _place):

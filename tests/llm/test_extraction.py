@@ -47,6 +47,18 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body><!-- <p>no -->{LAYOUTS[layout]}") == TEXT
 
 
+@pytest.mark.parametrize("box", ["<body>", "<body><div>"])
+def test_window_sums_bound_the_article_of_a_flat_page(box):
+    # These notices are made up for the test.
+    notices = "<p>Closed on Sundays<p>Prices may change<p>All rights reserved"
+    assert main_text(f"{box}{notices}{ARTICLE}<p>Bye.{notices}") == f"{TEXT} Bye."
+
+
+def test_short_lines_of_lists_and_marked_articles_are_kept():
+    for page in (f"<p>{FIRST}<ul>{'<li>egg' * 9}</ul>", f"<article><p>{FIRST}{'<p>egg' * 9}"):
+        assert main_text(page) == FIRST + " egg" * 9
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
