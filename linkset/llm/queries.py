@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from linkset.llm.archive import archive_pages, page_id_in, read_archive
 from linkset.llm.extraction import extract_main_text
+from linkset.llm.importance import importance_resample
+from linkset.llm.language import train_language_model
 from linkset.llm.mixing import SourceMix, cyclic_weights, mix_sources
 from linkset.llm.near_duplicates import near_duplicate_groups
 from linkset.llm.neighbours import nearest_neighbours
@@ -20,6 +22,7 @@ from linkset.llm.passages import remove_repeated_passages
 from linkset.llm.quality import MIN_SCORE, train_quality_model
 from linkset.llm.secrets import PATTERNS, scan_secrets
 from linkset.llm.warc import warc_field
+from linkset.operators.skew import use_all_cores
 from linkset.scratch import scratch_path
 
 #: The weights that the sources take in turn, in the order of their names.
@@ -28,7 +31,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+    """One of the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -161,3 +164,49 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings for each one whose id is a multiple of 50."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark's words, and its rank in a draw of a tenth."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance_resample(docs, target, share=0.1, min_words=20, seed=2024)
+
+
+RESAMPLED_DOCUMENTS_SQL = r"""
+WITH
+texts AS (SELECT doc_id, text FROM documents UNION ALL SELECT NULL, text FROM benchmark),
+words AS MATERIALIZED (
+    SELECT doc_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM texts),
+-- CRC-32 bit by bit, the lowest of each byte first. 3988292384 is its reversed polynomial.
+buckets AS (
+    SELECT word, xor(4294967295, list_reduce(
+        [4294967295] || [get_bit(bits, xor(i, 7)::INT)::BIGINT FOR i IN range(bit_length(bits))],
+        lambda crc, b: xor(crc >> 1, xor(crc & 1, b) * 3988292384))) % 10000 AS bucket
+    FROM (SELECT DISTINCT word, encode(word)::BIT AS bits FROM words)),
+features AS MATERIALIZED (FROM words JOIN buckets USING (word)),
+gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM (SELECT bucket, count(doc_id) AS s, count(*) - s AS t FROM features GROUP BY 1)),
+scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+           weight + floor(-1000 * ln(-ln(
+               (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5) / 4294967296)))::BIGINT AS score
+    FROM documents LEFT JOIN (FROM features JOIN gains USING (bucket)) USING (doc_id) GROUP BY 1),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scored WHERE n_features >= 20 QUALIFY rank <= count(*) OVER () // 10)
+FROM scored LEFT JOIN drawn USING (doc_id)
+"""
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen a fifth of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_language_model(docs.where(~held_out))
+    found = model.identify(use_all_cores(docs.select("doc_id", "text")))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -50,3 +50,18 @@ def near_groups(docs: Sequence[tuple], width: int, threshold: str = "0.8") -> li
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def periodic_runs(words: Sequence, min_words: int = 6, min_repeats: int = 4) -> list[tuple]:
+    """``(start, length, period)`` by start and period, from trying every period at every word."""
+    smallest: dict[tuple[int, int], int] = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        agrees = "".join("=" if a == b else " " for a, b in zip(words, words[period:]))
+        for match in re.finditer(f"={{{max(min_words, min_repeats * period) - period},}}", agrees):
+            smallest.setdefault((match.start(), len(match[0]) + period), period)
+    return sorted(((*run, period) for run, period in smallest.items()), key=lambda r: (r[0], r[2]))
+
+
+def collapsed(words: Sequence[str]) -> str:
+    dropped = {i for start, n, q in periodic_runs(words) for i in range(start + q, start + n)}
+    return " ".join(word for i, word in enumerate(words) if i not in dropped)
