@@ -15,9 +15,9 @@ def resumable_shortest_paths(
 ) -> DataFrame | None:
     """Find ``(node, distance, path)`` to the target, continuing from what ``store`` holds.
 
-    After each step, the distances and next nodes that improved are added to the table ``routes``.
-    A state that was only half written is never read. When the search is done, the result is
-    published as the table ``paths`` and returned, and the states that this run saved are removed.
+    After each step, all distances and next nodes replace the table ``routes``. A state that was only
+    half written is never read, and each state that this run saved is removed once it is superseded.
+    When the search is done, the result is published as the table ``paths`` and returned.
     A run that ends after ``stop_after`` steps publishes nothing and returns None.
     """
     with scratch_scope(store.spark), RouteGraph(edges) as graph:
@@ -27,11 +27,8 @@ def resumable_shortest_paths(
         if "paths" not in store:
             seeds = store.read("routes") if "routes" in store else graph.node(target)
             for number, step in enumerate(graph.steps(seeds, routes=True), start=1):
-                # The first step repeats all seeds, so it supersedes the states of earlier runs.
-                change = {"append" if number > 1 else "replace": {"routes": step.improved}}
-                store.commit(**change, notes={"search": search})
+                store.commit(replace={"routes": step.state}, notes={"search": search})
                 if number == stop_after:
                     return None
             store.commit(replace={"paths": route_paths(step.labels)}, drop=["routes"])
-            store.vacuum()
     return store.read("paths")

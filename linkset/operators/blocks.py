@@ -10,7 +10,6 @@ from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkset.operators import kernels
@@ -43,19 +42,6 @@ class Blocks:
             count = max(count, min(worthwhile, spark.sparkContext.defaultParallelism))
         return cls(min(count, shuffle_width(spark)), size, is_single=count == 1)
 
-    def pack(self, edges: DataFrame, by: Sequence[str]) -> DataFrame:
-        """``(block, nodes, srcs, dsts, weights)``: one row of arrays per block.
-
-        Both directions of a link are sorted together. The ends are positions in ``nodes``.
-        """
-        node = edges.select(*by, F.col("src").alias("node")).schema.simpleString()
-        schema = f"nodes array<{node}>, srcs array<int>, dsts array<int>, weights array<double>"
-        order = *by, F.least("src", "dst"), F.greatest("src", "dst")
-        packed = self.apply(edges, partial(kernels.packed_block, graph_by=by), schema, order)
-        row_in_task = "int(monotonically_increasing_id() & (shiftleft(1L, 33) - 1))"
-        block = f"spark_partition_id() + {self.n_tasks} * {row_in_task} AS block"
-        return packed.selectExpr(block, "*")
-
     def apply(
         self,
         edges: DataFrame,

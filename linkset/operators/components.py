@@ -89,8 +89,8 @@ def _reach_classes(links: DataFrame, attempt: int) -> DataFrame:
     seeds = pivots.withColumn("distance", order.cast("double")).selectExpr(
         "node", "distance", "node AS origin", "explode(array(false, true)) AS outward"
     )
-    with RouteGraph(links.withColumn("weight", F.lit(0.0))) as graph:
-        labels = graph.search(seeds, search_by=["outward"])
+    with RouteGraph.both_ways(links.withColumn("weight", F.lit(0.0))) as graph:
+        labels = graph.search(seeds)
     return materialize(
         labels.groupBy("node").agg(
             F.expr("min(origin) FILTER (WHERE outward) AS up"),

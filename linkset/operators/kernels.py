@@ -1,15 +1,12 @@
-"""What a task does with one bounded block of edges.
+"""Contract the components and spanning forests of one bounded block of edges within a task.
 
-A join advances a traversal by one edge per shuffle. These functions advance it as far as a block
-allows, and the operators reconcile the blocks with joins and aggregates.
+The operators reconcile the blocks with joins and aggregates.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,187 +16,6 @@ from pyspark import cloudpickle
 # The code travels with the task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Offers that one relaxation may hold; searches take turns to stay below it.
-_MAX_OFFERS = 8_000_000
-#: Distances tie if they agree in this many leading bits.
-_SIGNIFICANT_BITS = 38
-_PACKED = ["nodes", "srcs", "dsts", "weights"]
-
-Labels = dict[str, np.ndarray]
-
-
-@dataclass(frozen=True)
-class Relaxation:
-    """Bellman-Ford inside a block. The label columns are described in :mod:`.search`."""
-
-    graph_by: tuple[str, ...]
-    search_by: tuple[str, ...]
-    values: tuple[str, ...]
-    decimals: int | None
-    #: The least size of a weight other than 0. Distances below it are compared no more finely.
-    finest: float
-    bottleneck: bool
-    max_hops: int
-
-    @property
-    def cell(self) -> list[str]:
-        """The columns that name one node in one search."""
-        return [*self.search_by, *self.graph_by, "node"]
-
-    @property
-    def columns(self) -> list[str]:
-        """The columns that :meth:`run` returns."""
-        return ["block", *self.cell, *self.values, "score"]
-
-    @property
-    def ties(self) -> list[str]:
-        """The columns that decide, in this order, between labels of equal score."""
-        return [name for name in ("origin", "hops", "via") if name in self.values]
-
-    def score(self, labels: Labels) -> np.ndarray:
-        """The distances, rounded so that noise in their last bits decides nothing."""
-        distance = labels.get("bound", labels["distance"])
-        if self.decimals is not None:
-            return np.rint(distance * 10.0**self.decimals)
-        shift = _SIGNIFICANT_BITS - np.frexp(np.maximum(np.abs(distance), self.finest))[1]
-        return np.ldexp(np.rint(np.ldexp(distance, shift)), -shift)
-
-    def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From rows of blocks, each followed by its labels by search, to the labels improved."""
-        for rows in _whole_runs(batches, "task_search"):
-            is_block = _array(rows["task_search"].is_null())
-            for start, end in pairwise(sorted({0, *np.flatnonzero(is_block), len(rows)})):
-                if is_block[start]:
-                    graph = _BlockGraph(rows.slice(start, 1))
-                labels = rows[start + is_block[start] : end].select([*self.columns, "fresh"])
-                search, _ = _number(labels, self.search_by)
-                active = np.isin(search, search[_array(labels["fresh"])])
-                outward = _array(labels["outward"]) if "outward" in self.search_by else False
-                for direction in (False, True):
-                    if np.any(chosen := active & (outward == direction)):
-                        yield from self._settle(graph, labels.filter(chosen), direction)
-
-    def _settle(
-        self, graph: _BlockGraph, labels: pa.Table, outward: bool
-    ) -> Iterator[pa.RecordBatch]:
-        """Settle searches that run the same way, in turns of as many as fit in memory."""
-        places, n_nodes = graph.numbers_of(labels), len(graph.nodes)
-        searches, search_keys = _number(labels, ["block", *self.search_by])
-        given, fresh = {name: _array(labels[name]) for name in self.values}, _array(labels["fresh"])
-        are_seeds = labels["score"].filter(fresh).null_count > 0
-        turn = min(max(1, _MAX_OFFERS // len(graph.weights)), len(search_keys))
-        best = _BestLabels(given, self, turn * n_nodes)
-        for rows in _groups(searches // turn):
-            keys = search_keys.slice(searches[rows[0]] // turn * turn, turn)
-            cells, new = searches[rows] % turn * n_nodes + places[rows], fresh[rows]
-            best.offer(cells[~new], _take(given, rows[~new]))
-            frontier = best.offer(cells[new], _take(given, rows[new]))
-            seeds = frontier if are_seeds else frontier[:0]
-            waves = self._relax(graph, outward, best, frontier, keys)
-            improved = _array(pc.unique(np.hstack([seeds, *waves])))
-            best.known[cells] = best.known[improved] = False
-            search, node = np.divmod(improved, n_nodes)
-            found = [*keys.take(search).columns, *graph.nodes.take(node).columns]
-            found += [best.columns[name][improved] for name in (*self.values, "score")]
-            yield from pa.table(found, self.columns).to_batches()
-
-    def _relax(
-        self,
-        graph: _BlockGraph,
-        outward: bool,
-        best: _BestLabels,
-        cells: np.ndarray,
-        keys: pa.Table,
-    ) -> Iterator[np.ndarray]:
-        """Extend the labels of the cells until nothing improves; yield the cells that do."""
-        ids, heads = _array(graph.nodes["node"]), graph.ends[outward]
-        radius = _array(keys["radius"]) if "radius" in self.search_by else None
-        extend = np.maximum if self.bottleneck else np.add
-        while len(cells):
-            search, node = np.divmod(cells, len(ids))
-            sender, edge = graph.leaving(node, outward)
-            offers = {name: best.columns[name][cells][sender] for name in self.values}
-            offers["distance"] = extend(offers["distance"], weight := graph.weights[edge])
-            if "bound" in offers:
-                rounded_up = np.nextafter(weight, np.inf)
-                offers["bound"] = np.nextafter(offers["bound"] + rounded_up, np.inf)
-            if "hops" in offers:
-                offers["hops"] += 1
-                offers["via"] = ids[node][sender]
-            cells = (search * len(ids))[sender] + heads[edge]
-            if radius is not None:
-                inside = offers["distance"] <= radius[search][sender]
-                cells, offers = cells[inside], _take(offers, inside)
-            yield (cells := best.offer(cells, offers))
-            if "mark" in offers and self._has_lapped(best.columns, cells, ids):
-                best.columns["distance"][cells] = best.columns["score"][cells] = -np.inf
-                return
-
-    def _has_lapped(self, labels: Labels, cells: np.ndarray, ids: np.ndarray) -> bool:
-        """Brent's test: a route that gains by returning to its marked node has a negative cycle."""
-        node, hops = ids[cells % len(ids)], labels["hops"][cells]
-        if np.any((labels["mark"][cells] == node) | (hops > self.max_hops)):
-            return True
-        at_power_of_two = hops & (hops - 1) == 0
-        labels["mark"][cells[at_power_of_two]] = node[at_power_of_two]
-        return False
-
-
-class _BlockGraph:
-    """The row that :func:`packed_block` has made of a block."""
-
-    def __init__(self, row: pa.Table):
-        nodes, *ends, weights = (row[name][0].values for name in _PACKED)
-        self.nodes, self.weights = pa.Table.from_struct_array(nodes), _array(weights)
-        self.ends, self._by_tail = [*map(_array, ends)], {}
-
-    def numbers_of(self, labels: pa.Table) -> np.ndarray:
-        """The number of each label's node, which must be in the block."""
-        key = self.nodes.column_names
-        numbers, _ = _number(pa.concat_tables([self.nodes, labels.select(key)]), key)
-        return numbers[len(self.nodes) :]
-
-    def leaving(self, nodes: np.ndarray, outward: bool) -> tuple[np.ndarray, np.ndarray]:
-        """For every edge that a search takes from the nodes: its index in ``nodes`` and its own."""
-        if outward not in self._by_tail:
-            degree = np.bincount(tails := self.ends[not outward], minlength=len(self.nodes))
-            self._by_tail[outward] = np.argsort(tails, kind="stable"), degree, np.cumsum(degree)
-        edges, degree, end = self._by_tail[outward]
-        sender = np.repeat(np.arange(len(nodes)), degree[nodes])
-        slot = (end[nodes] - np.cumsum(degree[nodes]))[sender] + np.arange(len(sender))
-        return sender, edges[slot]
-
-
-class _BestLabels:
-    """The least label seen in each cell, by score and then by the tie columns."""
-
-    def __init__(self, like: Labels, rule: Relaxation, size: int):
-        self.order, self.score = ("score", *rule.ties), rule.score
-        self.columns = {name: np.empty(size, values.dtype) for name, values in like.items()}
-        self.columns["score"] = np.empty(size)
-        self.known = np.zeros(size, bool)
-
-    def offer(self, cells: np.ndarray, offers: Labels) -> np.ndarray:
-        """Keep the offers that beat the label of their cell; return those cells."""
-        offers = {**offers, "score": self.score(offers)}
-        tied = self.known[cells]
-        better = ~tied
-        for name in self.order:
-            held = self.columns[name][cells]
-            better |= tied & (offers[name] < held)
-            tied &= offers[name] == held
-        winners = np.flatnonzero(better)
-        for name in self.order:
-            column, at, values = self.columns[name], cells[winners], offers[name][winners]
-            column[at] = values
-            np.minimum.at(column, at, values)
-            winners = winners[values == column[at]]
-        won, first = np.unique(cells[winners], return_index=True)
-        for name, values in offers.items():
-            self.columns[name][won] = values[winners[first]]
-        self.known[won] = True
-        return won
-
 
 def per_block(
     kernel: Callable[[pa.Table], Iterable[pa.RecordBatch]],
@@ -219,17 +35,6 @@ def per_block(
         yield from kernel(pa.Table.from_batches(held))
 
 
-def packed_block(block: pa.Table, graph_by: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """``(*graph_by, src, dst, weight)`` to one row with the nodes, and the edges between them."""
-    key = [*graph_by, "node"]
-    ends = [block.select([*graph_by, end]).rename_columns(key) for end in ("src", "dst")]
-    numbers, nodes = _number(pa.concat_tables(ends, promote_options="default"), key)
-    srcs, dsts = map(pa.array, np.split(numbers.astype(np.int32), 2))
-    arrays = nodes.to_struct_array().combine_chunks(), srcs, dsts, block["weight"].combine_chunks()
-    lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in arrays]
-    yield pa.record_batch(lists, _PACKED)
-
-
 def connected_pieces(block: pa.Table, seed: int) -> Iterator[pa.RecordBatch]:
     """``(src, dst)`` to ``(node, piece)``, where a piece is named after one of its nodes.
 
@@ -300,37 +105,11 @@ def _least_reaching(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarra
     return least
 
 
-def _whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """The same rows in tables of about a batch each, which do not cut a run of equal keys."""
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        if held and held[-1][key][-1] != batch[key][-1]:
-            keys = _array(batch[key].fill_null(0))
-            cut = np.flatnonzero(keys != keys[-1]).max(initial=-1) + 1
-            yield pa.Table.from_batches([*held, batch[:cut]])
-            held, batch = [], batch[cut:]
-        held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _number(table: pa.Table, names: Sequence[str]) -> tuple[np.ndarray, pa.Table]:
-    """Number the values of the columns by first appearance; also return those values in order."""
-    codes = np.zeros(len(table), np.int64)
-    for position, name in enumerate(names):
-        encoded = table[name].combine_chunks().dictionary_encode(null_encoding="encode")
-        codes = codes * len(encoded.dictionary) + _array(encoded.indices)
-        if position:
-            codes = _array(pa.array(codes).dictionary_encode().indices).astype(np.int64)
-    example = np.empty(codes.max(initial=-1) + 1, np.int64)
-    example[codes] = np.arange(len(codes))
-    return codes, table.select(list(names)).take(example)
-
-
 def _number_ends(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ends = pa.table({"node": pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)})
-    codes, nodes = _number(ends, ["node"])
-    return _array(nodes["node"]), codes[: len(edges)], codes[len(edges) :]
+    """The ids in order of first appearance, and each edge's ends as positions among them."""
+    ends = pa.concat_arrays(edges["src"].chunks + edges["dst"].chunks).dictionary_encode()
+    codes = ends.indices.to_numpy().astype(np.int64)
+    return ends.dictionary.to_numpy(), codes[: len(edges)], codes[len(edges) :]
 
 
 def _scramble(ids: np.ndarray, seed: int) -> np.ndarray:
@@ -338,16 +117,3 @@ def _scramble(ids: np.ndarray, seed: int) -> np.ndarray:
     factor = np.random.default_rng(seed).integers(2**64, dtype=np.uint64) | np.uint64(1)
     mixed = ids.view(np.uint64) * factor
     return (mixed ^ (mixed >> np.uint64(32))) * factor
-
-
-def _groups(keys: np.ndarray) -> list[np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    return np.split(order, np.flatnonzero(np.diff(keys[order])) + 1)
-
-
-def _take(labels: Labels, rows: np.ndarray) -> Labels:
-    return {name: values[rows] for name, values in labels.items()}
-
-
-def _array(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False)

@@ -2,25 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkset.operators.components import connected_labels
 from linkset.operators.graph import graph_links, one_node
 from linkset.operators.search import RouteGraph
-from linkset.operators.skew import RepeatedJoin
-from linkset.scratch import counted
-
-#: Link networks are shallower than this. What lies deeper is left to the search over blocks.
-_JOINED_HOPS = 20
 
 
 def reachable_nodes(edges: DataFrame, source: int | None) -> DataFrame:
     """``(node, hops)`` for the source and all it reaches. A source on no edge gives no rows."""
-    is_unknown = graph_links(edges).where(F.lit(source).isin(F.col("src"), F.col("dst"))).isEmpty()
-    return _fewest_hops(edges, one_node(edges.sparkSession, None if is_unknown else source))
+    return _fewest_hops(edges, one_node(edges.sparkSession, source))
 
 
 def reachable_count(edges: DataFrame, source: int) -> DataFrame:
@@ -34,6 +26,7 @@ def reach_counts(edges: DataFrame, anchors: DataFrame) -> DataFrame:
     seeds = anchors.where("node IS NOT NULL").selectExpr("node AS anchor", "node").distinct()
     return (
         _fewest_hops(edges, seeds)
+        .unionByName(seeds.withColumn("hops", F.lit(0)))
         .groupBy("anchor")
         .agg(F.expr("count_if(hops > 0) AS n_reachable"), F.max("hops").alias("max_hops"))
     )
@@ -46,14 +39,12 @@ def reach_zones(edges: DataFrame, hub: int | None) -> DataFrame:
     ``downstream`` nodes are only reached. Of the others, ``attached`` ones are connected to the
     hub when direction is ignored, and the rest are ``apart``.
     """
-    with _outgoing(edges, weight=0) as graph:
-        seeds = graph.node(hub).selectExpr("node", "explode(array(false, true)) AS outward")
-        reached = graph.search(seeds, search_by=["outward"])
+    with RouteGraph.both_ways(graph_links(edges).withColumn("weight", F.lit(0.0))) as graph:
+        reached = graph.search(graph.node(hub))
     pieces = connected_labels(edges)
     hub_piece = pieces.where(F.col("node") == hub).agg(F.min("piece")).first()[0]
-    # The graph is reversed, so its outward search finds the nodes that reach the hub.
-    zone = """CASE WHEN count(outward) = 2 THEN 'core' WHEN any(outward) THEN 'upstream'
-                   WHEN count(outward) = 1 THEN 'downstream' WHEN any(attached) THEN 'attached'
+    zone = """CASE WHEN count(outward) = 2 THEN 'core' WHEN any(outward) THEN 'downstream'
+                   WHEN count(outward) = 1 THEN 'upstream' WHEN any(attached) THEN 'attached'
                    ELSE 'apart' END AS zone"""
     return (
         pieces.select("node", (F.col("piece") == hub_piece).alias("attached"))
@@ -71,45 +62,15 @@ def earliest_reached(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """
     dated = edges.selectExpr("dst AS src", "src AS dst", "double(unix_date(loaded_on)) AS weight")
     seeds = starts.selectExpr("node", "double(unix_date(reached_on)) AS distance")
-    with RouteGraph(dated) as graph:
-        days = graph.search(seeds, bottleneck=True)
+    with RouteGraph(dated, bottleneck=True) as graph:
+        days = graph.search(seeds)
     return days.selectExpr("node", "date_from_unix_date(int(distance)) AS reached_on")
 
 
 def _fewest_hops(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The distinct seeds and all they reach, with ``hops``. Columns beside ``node`` name a search.
-
-    A hop joins the nodes that the last one found to the links, which are laid out once, and writes
-    only the nodes that are new. That is the cheapest step there is, but a deep graph would need
-    very many. There the last frontier seeds a search that crosses a whole block in each step.
-    """
+    """The seeds on an edge and all they reach, with ``hops``. Other columns name a search."""
     by = [name for name in seeds.columns if name != "node"]
-    frontier = seeds.selectExpr(*by, "bigint(node) AS node", "0L AS hops")
-    levels = [frontier]
-    ends = graph_links(edges).selectExpr("bigint(src) AS node", "bigint(dst) AS dst")
-    with RepeatedJoin(ends, ["node"]) as links:
-        for _ in range(_JOINED_HOPS):
-            known = reduce(DataFrame.union, levels)
-            offers = links.join(frontier).selectExpr(*by, "dst AS node", "hops + 1 AS hops")
-            frontier, n_new = counted(_unknown(offers, known))
-            levels.append(frontier)
-            if not n_new:
-                return known
-        with _outgoing(links.rows.toDF("src", "dst"), weight=1) as graph:
-            starts = frontier.selectExpr(*by, "node", "double(hops) AS distance")
-            deeper = graph.search(starts, search_by=by)
-    known = reduce(DataFrame.union, levels)
-    return known.union(_unknown(deeper.selectExpr(*by, "node", "bigint(distance) AS hops"), known))
-
-
-def _unknown(offers: DataFrame, known: DataFrame) -> DataFrame:
-    """One offer for each node not yet known. Tasks merge a hub's offers before the shuffle."""
-    cell = [name for name in known.columns if name != "hops"]
-    both = offers.unionByName(known.withColumn("hops", F.lit(-1)))
-    return both.groupBy(*cell).agg(F.min("hops").alias("hops")).where("hops >= 0")
-
-
-def _outgoing(edges: DataFrame, weight: int) -> RouteGraph:
-    """The reversed graph, in which a search towards a node follows the edges out of it."""
-    reversed_links = graph_links(edges).selectExpr("dst AS src", "src AS dst")
-    return RouteGraph(reversed_links.withColumn("weight", F.lit(float(weight))))
+    reversed_links = graph_links(edges).selectExpr("dst AS src", "src AS dst", "1D AS weight")
+    with RouteGraph(reversed_links) as graph:
+        found = graph.search(seeds, search_by=by)
+    return found.selectExpr(*by, "node", "bigint(distance) AS hops")

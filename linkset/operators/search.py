@@ -1,45 +1,40 @@
-"""Shortest-route searches over a graph that is cut into blocks.
+"""Shortest-route searches by frontier joins, in plain Spark SQL.
 
-The edges are sorted by their ends and cut into blocks of bounded size, so the edges of a hub fill
-as many blocks as they need. A node belongs to every block that has one of its edges. In a step,
-each block that has news relaxes its own edges until nothing improves, and then the best new label
-of every node is sent to that node's other blocks (Tian et al., *From "Think Like a Vertex" to
-"Think Like a Graph"*, VLDB 2013).
+A *hop* joins the labels that have just improved to the edges, keeps the best offer for each node
+and drops those that do not beat the node's saved label (Bellman-Ford). A *step* is several hops in
+one query, followed by a checkpoint. Only what has improved within the step moves from hop to hop;
+the edges are laid out once.
 
-The number of steps is thus the number of times a route changes blocks. That is a handful where
-nearby nodes have nearby ids, as in road data, and never more than the edges of the route.
-
-A step costs what its frontier costs. The edges and labels of idle blocks are skipped by the scan,
-and only labels that improved are written, as one more entry of a log.
+How the nodes are numbered plays no part. Sparse graphs, which are the deep ones, are crossed two
+edges at a time. A search that is very deep even so gets bypasses (:mod:`.shortcuts`), with which a
+lane takes a number of steps logarithmic in its length.
 """
 
 from __future__ import annotations
 
-import math
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import Any, Self
+from functools import reduce
+from itertools import count
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkset.operators.blocks import Blocks
 from linkset.operators.graph import weighted_edges
-from linkset.operators.kernels import Relaxation
-from linkset.operators.skew import HotKeys
-from linkset.scratch import counted, measure, read_together, release, stage
-from linkset.session import shuffle_width
-
-#: Searches are hashed into this many lanes, and the labels of idle lanes are skipped too.
-_LANES = 1_024
-#: A block's active lanes are shared out among idle tasks, about this many to each at least.
-_LANES_PER_TASK = 4
-#: The entries at which the log is merged into one.
-_LOG_ENTRIES = 32
+from linkset.operators.labels import SIGNIFICANT_BITS, LabelRule
+from linkset.operators.shortcuts import Arcs
+from linkset.operators.skew import RepeatedJoin, join_groups, skew_join
+from linkset.scratch import counted, materialize, measure, release
+from linkset.session import BLOCK_EDGES
 
-#: What a seed gets for the label columns that it does not bring along.
-_DEFAULTS = {"distance": "0D", "hops": "0L", "via": "node", "mark": "node", "bound": "distance"}
+HOPS_PER_STEP = 8
+#: Bypasses cost about as much as this many steps, so a search gets them only if it takes longer.
+PLAIN_STEPS = 8
+_CONTRACTIONS_PER_STEP = 4
+#: The edges per node up to which a graph gets leaps.
+_SPARSE_DEGREE = 4.5
 
 
 class NegativeCycleError(ValueError):
@@ -50,72 +45,70 @@ class NegativeCycleError(ValueError):
 class Step:
     """The outcome of one step of a search."""
 
-    log: Sequence[DataFrame]
-    rule: Relaxation
-    shown: Sequence[str]
-    #: The blocks that took part in the step, and whether none has news after it.
-    active_blocks: Sequence[int]
+    #: The best label so far of every search and node reached.
+    labels: DataFrame
+    #: The same with all working columns. Given as seeds, it continues the search.
+    state: DataFrame
     done: bool
 
-    @property
-    def labels(self) -> DataFrame:
-        """The best label so far of every search and node reached."""
-        return _best(read_together(self.log), self.rule).select(*self.rule.cell, *self.shown)
-
-    @property
-    def improved(self) -> DataFrame:
-        """The labels that this step improved. Those of all steps so far are valid seeds."""
-        return self.log[-1].where("home").select(*self.rule.cell, *self.rule.values)
-
 
 class RouteGraph:
     """A weighted graph laid out for any number of searches. Use it in a ``with`` block.
 
     Rows without both ends or a finite weight are ignored, and of parallel edges the lightest
-    counts. Each value of the columns ``by`` is a graph of its own.
+    counts. Each value of the columns ``by`` is a graph of its own. With ``bottleneck``, the length
+    of a route is its greatest weight and not the sum.
     """
 
-    def __init__(self, edges: DataFrame, by: Sequence[str] = ()):
-        self.by = list(by)
-        lightest, facts = measure(
+    def __init__(self, edges: DataFrame, by: Sequence[str] = (), *, bottleneck: bool = False):
+        self.by, self._make = list(by), Arcs(tuple(by), bottleneck)
+        self.edges, facts = measure(
             weighted_edges(edges)
             .groupBy(*by, F.expr("bigint(src) AS src"), F.expr("bigint(dst) AS dst"))
             .agg(F.expr("double(min(weight)) AS weight")),
             n_edges="count(*)",
+            n_nodes=f"approx_count_distinct(xxhash64({', '.join([*by, 'src'])}), 0.1)",
             n_negative="count_if(weight < 0)",
+            n_inexact="count_if(weight <> rint(weight) OR abs(weight) > 1e6)",
             finest="min(nullif(abs(weight), 0))",
             fingerprint="bit_xor(xxhash64(src, dst, weight))",
         )
         self.n_edges: int = facts["n_edges"]
-        self.has_negative: bool = facts["n_negative"] > 0
         self.fingerprint: int | None = facts["fingerprint"]
+        self._may_cycle: bool = facts["n_negative"] > 0 and not bottleneck
+        self._rounds_sums: bool = facts["n_inexact"] > 0 and not bottleneck
         self._finest: float = facts["finest"] or 1.0
-
-        layout = Blocks.for_edges(edges.sparkSession, self.n_edges)
-        file_per_block = partial(stage, maxRecordsPerFile=1)
-        self._blocks, self._n_blocks = counted(layout.pack(lightest, by), save=file_per_block)
-        release(lightest)
-        self._members = stage(
-            self._blocks.select("block", F.inline("nodes"))
-            .groupBy(*by, "node")
-            .agg(F.expr("sort_array(collect_list(block)) AS blocks"))
-        )
-        self._shared = self._members.where("size(blocks) > 1")
+        self._added: list[DataFrame] = []
+        self._n_arcs = self.n_edges
+        self._partitioned: RepeatedJoin | None = None
+        self._contracted: list[DataFrame] = []
+        self._can_contract = True
+        is_sparse = self.n_edges <= _SPARSE_DEGREE * facts["n_nodes"]
+        self._plain_depth = (PLAIN_STEPS * HOPS_PER_STEP - 1) * (2 if is_sparse else 1)
+        self._add((self._make.stays_and_leaps if is_sparse else self._make.stays)(self.edges))
+
+    @classmethod
+    def both_ways(cls, edges: DataFrame) -> Self:
+        """Two graphs by ``outward``. Where it is true, distances run from the seeds."""
+        ways = "stack(2, false, src, dst, true, dst, src) AS (outward, src, dst)"
+        return cls(edges.selectExpr(ways, "weight"), ["outward"])
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        release(self._blocks, self._members)
+        if self._partitioned:
+            self._partitioned.close()
+        release(self.edges, *self._added, *self._contracted)
 
     def node(self, node: int | None) -> DataFrame:
         """``(*by, node)`` for each graph that has this node: the seeds of a search for it."""
-        return self._members.where(F.col("node") == node).select(*self.by, "node")
+        nodes = self._added[0].where("span = 0").selectExpr(*self.by, "src AS node")
+        return nodes.where(F.col("node") == node)
 
     def search(self, seeds: DataFrame, **options) -> DataFrame:
         """Run :meth:`steps` to the end and return one label per search and node reached."""
-        *_, last = self.steps(seeds, **options)
-        return last.labels
+        return deque(self.steps(seeds, **options), maxlen=1).pop().labels
 
     def steps(
         self,
@@ -124,153 +117,147 @@ class RouteGraph:
         search_by: Sequence[str] = (),
         routes: bool = False,
         decimals: int | None = None,
-        bottleneck: bool = False,
-        settled: DataFrame | None = None,
+        radius: str | None = None,
+        inside: tuple[str, str] | None = None,
     ) -> Iterator[Step]:
         """Give every node its least ``distance`` to a seed, yielding after each step.
 
         ``seeds`` has the graph's ``by`` columns, ``node`` and perhaps a starting ``distance``.
         Seeds on no edge are ignored. A numeric ``origin`` column is handed on to the nodes
-        reached, and the least origin wins a tie. ``settled`` may hold labels of an earlier search
-        that need not be extended again; only labels that beat them are then returned.
+        reached, and the least origin wins a tie. Seeds whose column ``fresh`` is false stand until
+        they are beaten, but are not extended.
 
-        Each value of the ``search_by`` columns is a search of its own. Two of them have a
-        meaning: where ``outward`` is true, distances run from the seeds and not to them, and
-        ``radius`` ends a search at that distance (weights must then not be negative). A task
-        takes its searches a few at a time, so its memory does not grow with their number.
+        Each value of the ``search_by`` columns is a search of its own, and some of them may
+        confine it. It ends at the distance in the column ``radius`` (weights must then not be
+        negative). ``inside`` names a range of ids, its start excluded: a search never passes
+        through a smaller node, and stops soon after it has reached a greater one.
 
         ``routes`` adds ``hops`` and ``via``, the next node on the way to the seed. Ties go to
         fewer hops and then to the smaller ``via``. Distances tie when they agree to about eleven
         significant digits, or to ``decimals`` places if that is given. With negative weights, a
         label also carries its distance rounded upwards at every edge and is judged by that, so
-        only a cycle whose own weights sum to less than zero can shorten a route. With
-        ``bottleneck``, the length of a route is its greatest weight and not the sum.
+        only a cycle whose own weights sum to less than zero raises :class:`NegativeCycleError`.
 
-        The labels of a step can be read until the next one is asked for.
+        The tables of a step can be read until the next one is asked for.
         """
         shown = ["distance", "origin"] if "origin" in seeds.columns else ["distance"]
         shown += ["hops", "via"] if routes else []
-        # Recognising a negative cycle takes the hop count and a marked node on each route.
-        guards = ["hops", "via", "mark", "bound"] if self.has_negative and not bottleneck else []
-        rule = Relaxation(
-            graph_by=tuple(self.by),
-            search_by=tuple(search_by),
-            values=tuple(dict.fromkeys(shown + guards)),
-            decimals=decimals,
-            finest=self._finest,
-            bottleneck=bottleneck,
-            max_hops=self.n_edges,
-        )
-        first, news = _save(self._enter(seeds, rule))
-        known = [] if settled is None else [stage(self._enter(settled, rule))]
-        rows = first.union(_as_held(known[0])) if known else first
-        hubs = self._hubs(news["n_labels"] if search_by else 1)
-        log: list[DataFrame] = []
-        while True:
-            active = news["blocks"]
-            senders = self._shared.where(f"exists(blocks, block -> {self._is_among(active)})")
-            sent = hubs.join(_best(self._relax(rows, news, rule), rule), senders, "left")
-            entry, news = _save(_address(sent, rule))
-            if not log:
-                release(first)
-            log = [*log, entry]
-            if news["least"] == -math.inf:
-                release(*known, *log)
+        values = dict.fromkeys(shown + (["hops", "mark", "bound"] if self._may_cycle else []))
+        keys = (*search_by, *self.by)
+        rule = LabelRule(keys, tuple(values), decimals, self._finest, self._make.bottleneck)
+        goes_on = ["label.fresh"]
+        goes_on += [f"label.distance + weight + lead <= {radius}"] if radius else []
+        goes_on += [f"low > {inside[0]} AND node <= {inside[1]}"] if inside else []
+        takes_arc = F.expr(f"span = 0L OR {' AND '.join(goes_on)}")
+
+        search = f"xxhash64({', '.join(['0', *keys])})"
+        frontier, held, spent, finished = seeds, None, [], []
+        for number in count(1):
+            state, facts = measure(
+                self._advance(frontier, held, rule, takes_arc),
+                n_fresh="count_if(fresh)",
+                n_searches=f"approx_count_distinct({search}, 0.1)" if keys else "1",
+                n_open=f"approx_count_distinct(if(fresh, {search}, NULL), 0.1)" if keys else "1",
+                n_lapped="count_if(mark IS NULL)" if self._may_cycle else "0",
+                depth="coalesce(max(hops), 0)" if routes and self._rounds_sums else "-1",
+            )
+            release(*spent)
+            done = not facts["n_fresh"]
+            if facts["n_lapped"] or not done and number * HOPS_PER_STEP > 2 * self._n_arcs:
+                release(state)
                 raise NegativeCycleError("a cycle of negative length has a route to the target")
-            yield Step(log, rule, shown, active, done=not news["blocks"])
-            if not news["blocks"]:
-                return release(*known)
-            if len(log) >= _LOG_ENTRIES:
-                log = [_merged(log[:-1], rule), entry]
-            earlier = [*known, *log[:-1]]
-            rows = entry.union(_as_held(read_together(earlier))) if earlier else entry
-
-    def _enter(self, labels: DataFrame, rule: Relaxation) -> DataFrame:
-        """Labels from outside the search, as news without a score for each block of their node."""
-        labels = labels.withColumn("node", F.col("node").cast("long"))
-        for name in (name for name in rule.values if name not in labels.columns):
-            labels = labels.withColumn(name, F.expr(_DEFAULTS[name]))
-        unsent = labels.selectExpr(*rule.cell, *rule.values, "double(NULL) score", "-1 AS block")
-        return _address(unsent.join(self._members, [*self.by, "node"]), rule)
-
-    def _hubs(self, n_searches: int) -> HotKeys:
-        """The nodes in so many blocks that their labels must be sent on from several tasks."""
-        rows, at_most = f"size(blocks) * {n_searches}L", self._n_blocks * n_searches
-        return HotKeys.find(self._shared, [*self.by, "node"], count=rows, at_most=at_most)
-
-    def _relax(self, labels: DataFrame, news: dict[str, Any], rule: Relaxation) -> DataFrame:
-        """Stream each active block, followed by its labels search by search, through the kernel."""
-        blocks, width = news["blocks"], shuffle_width(labels.sparkSession)
-        n_shares = max(1, min(len(news["lanes"]) // _LANES_PER_TASK, width // max(len(blocks), 1)))
-        n_tasks = max(1, min(width, self._n_blocks * n_shares))
-        shares = f"explode(sequence(0, {n_shares - 1})) AS share"
-        labels = labels.where(_among("lane", news["lanes"])).selectExpr(
-            "* EXCEPT (lane, home)",
-            f"lane % {n_shares} AS share",
-            f"xxhash64({', '.join(['block', *rule.search_by])}) AS task_search",
-            # Empty and not null: Spark takes quadratic time to pass a run of null arrays to Python.
-            *(f"array() AS {name}" for name in self._blocks.columns[1:]),
-        )
-        return (
-            labels.unionByName(self._blocks.selectExpr("*", shares), allowMissingColumns=True)
-            .where(self._is_among(blocks))
-            .repartitionById(n_tasks, F.expr(f"block * {n_shares} + share"))
-            .sortWithinPartitions("block", "share", "task_search")
-            .mapInArrow(rule.run, labels.select(rule.columns).schema.toNullable())
+            whole = reduce(DataFrame.unionByName, finished, state)
+            if done and facts["depth"] > self._plain_depth:
+                whole = self._retraced(whole, rule)
+            yield Step(whole.select(*rule.cell, *shown), whole, done)
+            if done:
+                return
+
+            frontier, held, spent = state.where("fresh"), state, [state]
+            is_small = facts["n_fresh"] <= BLOCK_EDGES.get(state.sparkSession)
+            # Once half of the searches have ended, their labels stay where they are.
+            if is_small and 2 * facts["n_open"] <= facts["n_searches"]:
+                going_on = F.broadcast(frontier.select(*keys))
+                finished.append(join_groups(state, going_on, keys, "left_anti"))
+                held, spent = join_groups(state, going_on, keys, "left_semi"), []
+            if number >= PLAIN_STEPS and self._can_contract:
+                self._contract()
+
+    def _advance(
+        self, frontier: DataFrame, held: DataFrame | None, rule: LabelRule, takes_arc: Column
+    ) -> DataFrame:
+        """The labels after the hops of one step. ``held`` has those from before it, if any."""
+
+        def joined(labels: DataFrame) -> DataFrame:
+            if self._partitioned:
+                return self._partitioned.join(labels).where(takes_arc)
+            return labels.join(self._arcs, [*self.by, "node"]).where(takes_arc)
+
+        moving = rule.packed(frontier)
+        if held is None:
+            for _ in range(HOPS_PER_STEP):
+                moving = rule.best_offers(joined(moving))
+            return rule.unpacked(moving)
+
+        held = rule.packed(held.withColumn("fresh", F.lit(False)))
+        rivals = held.toDF(*(f"held_{name}" for name in held.columns))
+        same_cell = (f"{name} <=> held_{name}" for name in rule.keys)
+        loses = F.expr(
+            " AND ".join([*same_cell, "node = held_node", rule.is_no_better_than("held_label")])
         )
+        for _ in range(HOPS_PER_STEP - 1):
+            moving = rule.best_offers(joined(moving)).join(rivals, loses, "left_anti")
+        both = joined(moving).unionByName(self._make.staying(held), allowMissingColumns=True)
+        return rule.unpacked(rule.best_offers(both))
+
+    def _add(self, arcs: DataFrame) -> int:
+        """Let all further hops use these arcs too, and return their number.
 
-    def _is_among(self, blocks: Sequence[int]) -> str:
-        return "true" if len(blocks) == self._n_blocks else _among("block", blocks)
-
-
-def _best(labels: DataFrame, rule: Relaxation, *by: str) -> DataFrame:
-    """The best label per search and node. Each task reduces its own before they are shuffled."""
-    if rule.ties or by:
-        others = (name for name in (*rule.values, "block") if name not in (*rule.ties, *by))
-        best = f"min(struct({', '.join(['score', *rule.ties, *others])}))"
-    else:
-        best = "struct(min(score) score, min(distance) distance, min_by(block, distance) block)"
-    chosen = labels.groupBy(*rule.cell, *by).agg(F.expr(best).alias("best"))
-    return chosen.select(*rule.cell, *by, "best.*")
-
-
-def _address(labels: DataFrame, rule: Relaxation) -> DataFrame:
-    """A row for each of a label's ``blocks``: ``fresh`` unless that block has found it itself."""
-    copies = labels.selectExpr("*", "posexplode(coalesce(blocks, array(block))) AS (nth, receiver)")
-    return copies.selectExpr(
-        "receiver AS block",
-        f"pmod(hash({', '.join(['0', *rule.search_by])}), {_LANES}) AS lane",
-        *rule.cell,
-        *rule.values,
-        "score",
-        "nth = 0 AS home",
-        "receiver <> block AS fresh",
-    )
-
-
-def _save(labels: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
-    """Write addressed labels, and note the blocks and lanes for which they are news."""
-    return measure(
-        labels,
-        stage,
-        blocks="collect_set(if(fresh, block, NULL))",
-        lanes="collect_set(if(fresh, lane, NULL))",
-        n_labels="count_if(home)",
-        least="min(distance)",
-    )
-
-
-def _merged(log: Sequence[DataFrame], rule: Relaxation) -> DataFrame:
-    """One entry in place of several, without the labels that later ones have beaten."""
-    best = _best(read_together(log), rule, "block", "lane", "home")
-    entry = stage(_as_held(best).select(log[0].columns).sortWithinPartitions("block"))
-    release(*log)
-    return entry
-
-
-def _as_held(labels: DataFrame) -> DataFrame:
-    return labels.withColumn("fresh", F.lit(False))
-
-
-def _among(column: str, numbers: Sequence[int]) -> str:
-    return f"{column} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false"
+        Arcs that fit in one task are broadcast. More are salted, partitioned and cached.
+        """
+        added, n_added = counted(arcs)
+        self._added.append(added)
+        self._n_arcs += n_added
+        arcs = reduce(DataFrame.unionByName, self._added, self._make.of_edges(self.edges))
+        arcs = arcs.withColumnRenamed("dst", "node")
+        if self._partitioned:
+            self._partitioned.close()
+        if self._n_arcs <= BLOCK_EDGES.get(arcs.sparkSession):
+            self._arcs = F.broadcast(arcs)
+        else:
+            self._partitioned = RepeatedJoin(arcs, [*self.by, "node"], n_saved=self._n_arcs)
+        return n_added
+
+    def _contract(self) -> None:
+        """Bypass some more nodes."""
+        passes = self._contracted
+        for turn in range(_CONTRACTIONS_PER_STEP):
+            arcs = passes[-1] if passes else self._make.of_edges(self.edges)
+            seed = len(self._added) * _CONTRACTIONS_PER_STEP + turn
+            passes.append(materialize(self._make.contracted(arcs, seed)))
+        bypasses = reduce(DataFrame.union, passes[-_CONTRACTIONS_PER_STEP:]).where("is_new")
+        self._can_contract = self._add(bypasses.drop("is_new")) > 0
+        self._contracted = [passes.pop()]
+        release(*passes)
+
+    def _retraced(self, state: DataFrame, rule: LabelRule) -> DataFrame:
+        """Settle ``hops`` and ``via`` once more, along the edges that lie on shortest routes.
+
+        A bypass adds its weights in another order than single hops do. By that rounding, a node
+        on a cycle of length zero may have come to prefer a route that leads through itself.
+        """
+        links = self.edges
+        for end in ("dst", "src"):
+            known = state.selectExpr(*rule.keys, f"node AS {end}", f"distance AS at_{end}")
+            on = [name for name in known.columns if name in links.columns]
+            links = skew_join(links, known, on, at_most=self.n_edges)
+        slack = f"(abs(at_dst) + abs(weight)) * {2.0 ** (1 - SIGNIFICANT_BITS)!r}D"
+        slack = slack if rule.decimals is None else f"greatest({slack}, 0.5e-{rule.decimals}D)"
+        tight = links.where(f"at_dst + weight <= at_src + {slack}").withColumn("weight", F.lit(0))
+        choice = [name for name in rule.values if name in ("origin", "hops", "via")]
+        with RouteGraph(tight, rule.keys) as graph:
+            chosen = graph.search(state.select(*rule.cell, *choice), routes=True)
+        new = chosen.selectExpr(*rule.cell, *(f"{name} AS new_{name}" for name in choice))
+        settled = {name: F.coalesce(f"new_{name}", name) for name in choice}
+        retraced = state.join(new, rule.cell, "left").withColumns(settled)
+        return materialize(retraced.select(state.columns))

@@ -171,11 +171,20 @@ class RepeatedJoin:
     """A large table laid out once for a loop that joins it to a new lookup table in every step.
 
     The table is salted, partitioned, sorted and cached, so a step shuffles only its lookup
-    table. Leaving the ``with`` block frees the cache: materialize results before that.
+    table. Leaving the ``with`` block frees the cache: materialize results before that. The rows
+    are saved first, unless the caller has done that and gives their number as ``n_saved``.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], *, at_most: float = math.inf):
-        self.rows, self.n_rows = counted(rows)
+    def __init__(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        *,
+        at_most: float = math.inf,
+        n_saved: int | None = None,
+    ):
+        self.rows, self.n_rows = counted(rows) if n_saved is None else (rows, n_saved)
+        self._owned = [self.rows] if n_saved is None else []
         self._hot = HotKeys.find(self.rows, on, at_most=min(at_most, self.n_rows))
         keys = self._hot.join_keys
         n_tasks = Blocks.for_edges(rows.sparkSession, self.n_rows).n_tasks
@@ -191,12 +200,16 @@ class RepeatedJoin:
         salted = self._hot.replicate(lookup)
         return self._table.join(salted.hint("merge"), self._hot.join_keys)
 
+    def close(self) -> None:
+        """Free the cache, as leaving the ``with`` block does."""
+        self._table.unpersist()
+        release(*self._owned)
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        self._table.unpersist()
-        release(self.rows)
+        self.close()
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column makes iterative plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Loops run many short stages. These keep their generated classes, load them without asking
-    # a per-session class server, and describe each plan only briefly.
+    # Loops run many short stages. These keep and share their generated classes, load them without
+    # asking a per-session class server, and describe each plan only briefly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     # Every sort and aggregate of a task begins by clearing a page, by default of up to 64 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from fractions import Fraction
@@ -39,6 +40,16 @@ def shortest_paths(edges: list[tuple], target: int) -> dict[int, tuple[float, li
     return {node: (float(distance), path) for node, (distance, _, path) in best.items()}
 
 
+def has_negative_cycle(edges: list[tuple], target: int) -> bool:
+    best = {target: 0.0}
+    for _ in nodes_of(edges):
+        before = dict(best)
+        for src, dst, weight in edges:
+            if dst in best:
+                best[src] = min(best.get(src, math.inf), best[dst] + weight)
+    return best != before
+
+
 def trip_distances(edges: list[tuple], trips: Iterable[tuple]) -> dict[tuple, float]:
     """Dijkstra for each trip that has a route."""
     leaving, nodes, found = defaultdict(list), nodes_of(edges), {}

@@ -57,3 +57,8 @@ def random_sets(seed: int, n_records: int = 70) -> list[tuple[int, list | None]]
         rows.append((rid, tokens))
     odd = [(100, None), (101, []), (102, [None]), (103, [5, 5, None, 6]), (103, [7]), rows[1]]
     return [*rows, *odd, (104, [5, 6, 7]), (105, originals[-1]), (106, originals[-1][::-1])]
+
+
+def scattered_ids(n: int) -> list[int]:
+    """Node ids whose order says nothing about where the nodes lie."""
+    return random.Random(n).sample(range(1, 10**12), n)

@@ -35,8 +35,7 @@ def test_a_source_is_listed_only_if_it_is_on_an_edge(edges, source, expected):
     assert_rows(reach.reachable_nodes(edges, source), expected)
 
 
-def test_a_deep_graph_is_finished_block_by_block(table, tight_limits, monkeypatch):
-    monkeypatch.setattr(reach, "_JOINED_HOPS", 2)
+def test_a_deep_graph_is_followed_to_its_end(table):
     ring = table([(a, b, 1.0) for a, b in pairwise([*range(100), 0])], EDGES)
     assert_rows(reach.reachable_nodes(ring, 0), [(node, node) for node in range(100)])
     counts = reach.reach_counts(ring, table(zip([0, 1]), "node long"))

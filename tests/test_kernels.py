@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from operator import length_hint
-
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,15 +21,6 @@ def edge_table(edges: list[tuple]) -> pa.Table:
     return pa.table(dict(zip(("src", "dst", "weight"), zip(*edges))))
 
 
-def task_input(edges: list[tuple], seeds: list[dict], batch_rows: int) -> list[pa.RecordBatch]:
-    """One block, followed by a search from each seed."""
-    block = pa.Table.from_batches(kernels.packed_block(edge_table(edges), ()))
-    labels = [{"block": 0, "fresh": True, "task_search": n, **seed} for n, seed in enumerate(seeds)]
-    unscored = pa.Table.from_pylist(labels).append_column("score", pa.nulls(len(seeds), "double"))
-    rows = pa.concat_tables([block, unscored], promote_options="default")
-    return rows.combine_chunks().to_batches(batch_rows)
-
-
 def named_groups(pieces: list[dict]) -> list[tuple]:
     groups = {
         row["node"]: [other["node"] for other in pieces if other["piece"] == row["piece"]]
@@ -41,45 +29,6 @@ def named_groups(pieces: list[dict]) -> list[tuple]:
     return sorted((node, min(group), len(group)) for node, group in groups.items())
 
 
-def has_negative_cycle(edges: list[tuple], target: int) -> bool:
-    best = {target: 0.0}
-    for _ in brute_force.nodes_of(edges):
-        before = dict(best)
-        for src, dst, weight in edges:
-            if dst in best:
-                best[src] = min(best.get(src, math.inf), best[dst] + weight)
-    return best != before
-
-
-@generated
-@given(graphs(least_weight=-1))
-def test_relaxation_finds_the_routes_or_a_negative_cycle(edges):
-    target = edges[0][1]
-    seed = {"node": target, "distance": 0.0, "hops": 0, "via": target, "mark": target, "bound": 0.0}
-    rule = kernels.Relaxation((), (), tuple(seed)[1:], None, 1.0, bottleneck=False, max_hops=10**9)
-
-    found = pa.Table.from_batches(rule.run(task_input(edges, [seed], 1))).to_pydict()
-    assert (-math.inf in found["distance"]) == has_negative_cycle(edges, target)
-    if not has_negative_cycle(edges, target):
-        expected = brute_force.shortest_paths(edges, target)
-        assert sorted(zip(found["node"], found["distance"], found["via"])) == sorted(
-            (node, distance, path[:2][-1]) for node, (distance, path) in expected.items()
-        )
-
-
-def test_thousands_of_unlimited_searches_hold_few_labels_at_a_time(monkeypatch):
-    monkeypatch.setattr(kernels, "_MAX_OFFERS", 40_000)
-    star = [edge for leaf in range(1, 1_000) for edge in ((0, leaf, 1.0), (leaf, 0, 1.0))]
-    seeds = [{"start": n, "node": n % 1_000, "distance": 0.0} for n in range(3_000)]
-    rule = kernels.Relaxation((), ("start",), ("distance",), None, 1.0, False, max_hops=10**9)
-    unread = iter(task_input(star, seeds, 100))
-    pieces = rule.run(unread)
-    sizes = [len(next(pieces))]
-    assert length_hint(unread) >= 28
-    sizes += map(len, pieces)
-    assert sum(sizes) == 3_000_000 and max(sizes) <= 20_000
-
-
 @generated
 @given(graphs(least_weight=0))
 def test_pieces_are_the_components(edges):
