@@ -1,4 +1,15 @@
-"""What it costs a junction when the first road of its best route is closed."""
+"""What it costs a junction when the first road of its best route is closed.
+
+A closure changes only the distances of the nodes *behind* it, whose best routes pass it. So a
+detour is done at the first node that is not behind. The tree of best routes is numbered so that the
+nodes behind each junction are an interval, and a road is weighed by its *loss*: how much longer it
+makes the way to the target. Then a junction is one of three kinds.
+
+- No road leads out from behind it, or none could beat its own best road out. Aggregates settle it.
+- It lies on a lane: apart from dead ends, the only way back is to a single junction. Its detour is
+  that junction's, and pointer jumping hands it along the lane.
+- It needs a search among the nodes behind it. All such searches share one copy of the roads.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +19,10 @@ from pyspark.sql import functions as F
 from linkset.operators.routes import DECIMALS, roads
 from linkset.operators.search import RouteGraph
 from linkset.operators.skew import skew_join
-from linkset.operators.trees import route_paths
-from linkset.scratch import counted, materialize, measure, release
+from linkset.operators.trees import fold_to_roots, subtree_intervals, subtree_totals
+from linkset.scratch import counted, materialize, release
+
+_NEVER = "double('infinity')"
 
 
 def closure_detours(edges: DataFrame, target: int | None) -> DataFrame:
@@ -19,72 +32,103 @@ def closure_detours(edges: DataFrame, target: int | None) -> DataFrame:
     smallest ``next_node``. The detour is the shortest route once all edges from the node to that
     next node are closed, or null if there is none. Each closure stands alone. An edge is a row
     with both ends and a finite weight of 0 or more.
-
-    A closure changes only the distances of the nodes *behind* it, whose best routes pass it. So a
-    detour ends its search at the first node that is not behind. For most junctions one road leads
-    there, and an aggregate settles them. Each of the others gets a graph of the roads behind it,
-    and all these graphs are searched together. A road is in no more of them than its route has
-    edges, so the work is at most the number of roads times the depth of the routes.
     """
-    network, n_roads = counted(
-        roads(edges).groupBy("src", "dst").agg(F.expr("double(min(weight)) AS weight"))
+    with RouteGraph(roads(edges)) as graph:
+        forest = graph.search(graph.node(target), routes=True, decimals=DECIMALS)
+        tree = materialize(forest.join(subtree_intervals(forest), "node"))
+        links = materialize(_numbered_roads(graph.edges, tree, graph.n_edges))
+    junctions, n_open = counted(_junctions(tree, links), "is_open")
+    if n_open:
+        found = _searched_losses(links, junctions.where("is_open"), graph.n_edges)
+        junctions = junctions.join(found, "first", "left")
+        junctions = junctions.withColumn("loss", F.least("loss", "found"))
+    release(tree, links)
+
+    # A stretch of lane is its best loss so far, and the loss of going back along all of it.
+    lanes = junctions.selectExpr("node", "via", "distance", "struct(loss, back) AS trail", "jump")
+    joined = "struct(least(trail.loss, trail.back + rest.loss) loss, trail.back + rest.back back)"
+    return fold_to_roots(lanes, joined).selectExpr(
+        "node",
+        "via AS next_node",
+        "distance",
+        f"distance + nullif(trail.loss, {_NEVER}) AS detour_distance",
     )
-    with RouteGraph(network) as graph:
-        routes = route_paths(graph.search(graph.node(target), routes=True, decimals=DECIMALS))
+
+
+def _numbered_roads(network: DataFrame, tree: DataFrame, n_roads: int) -> DataFrame:
+    """``(src, dst, weight, kind)`` between the tree's numbers, with losses for weights.
+
+    A road of the tree leads ``up``, its reverse ``down`` and any other ``across``.
+    """
     for end in ("dst", "src"):
-        known = routes.toDF(end, f"{end}_distance", f"{end}_path")
+        known = tree.selectExpr(f"node AS {end}", f"struct(first, via, distance) AS at_{end}")
         network = skew_join(network, known, [end], at_most=n_roads)
-    network = materialize(network.where("src <> dst AND size(src_path) > 1"))
-
-    closures, facts = measure(_first_roads(network), n_open="count_if(is_open)")
-    if facts["n_open"]:
-        behind = _roads_behind(network, closures.where("is_open"), n_roads)
-        with RouteGraph(behind, by=["closed"]) as graphs:
-            found = graphs.search(graphs.node(target)).where("node = closed")
-        closures = closures.join(found.selectExpr("node", "distance AS found"), "node", "left")
-        closures = closures.withColumn("detour_distance", F.least("detour_distance", "found"))
-    release(network)
-    return closures.select("node", "next_node", "distance", "detour_distance")
-
-
-def _first_roads(network: DataFrame) -> DataFrame:
-    """Each node's best detour that leaves at once. It ``is_open`` if going back may be shorter."""
-    choices = network.selectExpr(
-        "bigint(src) AS node",
-        "src_path[1] AS next_node",
-        "src_distance AS distance",
-        "if(dst = src_path[1], NULL, weight + dst_distance) AS length",
-        "try_element_at(dst_path, -size(src_path)) <=> src AS leads_behind",
-    )
-    return (
-        choices.groupBy("node", "next_node", "distance")
-        .agg(
-            F.expr("min(length) FILTER (WHERE NOT leads_behind) AS detour_distance"),
-            F.expr("min(length) FILTER (WHERE leads_behind) AS at_least"),
-        )
-        .withColumn("is_open", F.expr("at_least < coalesce(detour_distance, double('inf'))"))
+    return network.where("src <> dst").selectExpr(
+        "at_src.first AS src",
+        "at_dst.first AS dst",
+        "if(dst = at_src.via, 0, greatest(weight + at_dst.distance - at_src.distance, 0)) AS weight",
+        "if(dst = at_src.via, 'up', if(src = at_dst.via, 'down', 'across')) AS kind",
     )
 
 
-def _roads_behind(network: DataFrame, closures: DataFrame, n_roads: int) -> DataFrame:
-    """``(closed, src, dst, weight)``: the roads out of the nodes behind each closure.
+def _junctions(tree: DataFrame, links: DataFrame) -> DataFrame:
+    """The tree without its root, and the ``loss`` of each node's best own road out.
 
-    A road to a node that is not behind goes straight on to the target, along that node's route.
-    A road that alone loses more than the detour already known is left out.
+    A node on a lane can ``jump`` to the next one behind it, which loses ``back``. Any other node
+    ``is_open`` if a search might find a better way.
     """
-    passed = "posexplode(slice(src_path, 1, size(src_path) - 1)) AS (pos, closed)"
-    copies = (
-        network.selectExpr("*", passed)
-        .where("pos > 0 OR dst <> src_path[1]")
-        .withColumn("inner", F.expr("try_element_at(dst_path, pos - size(src_path)) <=> closed"))
-        .selectExpr(
-            "closed",
-            "src",
-            "if(inner, dst, element_at(dst_path, -1)) AS dst",
-            "if(inner, weight, weight + dst_distance) AS weight",
-            "weight + dst_distance - src_distance AS loss",
-        )
+    own = materialize(_own_roads(tree, links))
+    ends = {"out_low": "min", "out_high": "max", "any_low": "min", "any_high": "max"}
+    nodes = own.drop(*ends).join(subtree_totals(own, **ends).select("node", *ends), "node")
+    nodes = nodes.where("hops > 0")
+    not_dead_ends = (
+        nodes.where("any_low < first OR any_high > last")
+        .groupBy(F.col("via").alias("node"))
+        .agg(F.expr("count(*) AS n_ways"), F.expr("min(node) AS way"), F.expr("min(descent) back"))
+    )
+    is_lane = "n_inner = 0 AND coalesce(n_ways, 0) <= 1"
+    has_exit = "(out_low < first OR out_high > last) IS TRUE"
+    return nodes.join(not_dead_ends, "node", "left").selectExpr(
+        *tree.columns,
+        "loss",
+        f"coalesce(back, {_NEVER}) AS back",
+        f"if({is_lane} AND back IS NOT NULL, way, NULL) AS jump",
+        f"NOT ({is_lane}) AND {has_exit} AND at_least < loss AS is_open",
+    )
+
+
+def _own_roads(tree: DataFrame, links: DataFrame) -> DataFrame:
+    """The tree with a summary of the roads at each node that are not part of it."""
+    ends = links.where("kind <> 'up'").selectExpr(
+        "stack(2, src, dst, true, dst, src, false) AS (first, other, leaves)", "weight", "kind"
+    )
+    ends = skew_join(ends, tree.select("first", "last"), ["first"])
+    is_behind, across = "other BETWEEN first AND last", "kind = 'across'"
+    summary = {
+        "loss": f"min(weight) FILTER (WHERE leaves AND NOT {is_behind})",
+        "at_least": f"min(weight) FILTER (WHERE leaves AND {is_behind})",
+        "descent": "min(weight) FILTER (WHERE NOT leaves AND kind = 'down')",
+        "n_inner": f"count_if({across} AND {is_behind})",
+        "out_low": f"min(other) FILTER (WHERE {across} AND leaves)",
+        "out_high": f"max(other) FILTER (WHERE {across} AND leaves)",
+        "any_low": f"min(other) FILTER (WHERE {across})",
+        "any_high": f"max(other) FILTER (WHERE {across})",
+    }
+    per_node = ends.groupBy("first").agg(*(F.expr(sql).alias(name) for name, sql in summary.items()))
+    unset = {"loss": float("inf"), "at_least": float("inf"), "n_inner": 0}
+    return tree.join(per_node, "first", "left").fillna(unset)
+
+
+def _searched_losses(links: DataFrame, closures: DataFrame, n_roads: int) -> DataFrame:
+    """``(first, found)``: the least loss of getting out through the nodes behind each closure."""
+    searches = closures.selectExpr("first AS src", "first", "last", "loss AS radius")
+    seeds = (
+        skew_join(links, searches, ["src"], at_most=n_roads)
+        .where("dst BETWEEN first AND last AND weight <= radius")
+        .selectExpr("first", "last", "radius", "dst AS node", "weight AS distance")
     )
-    known = closures.selectExpr("node AS closed", "detour_distance - distance AS known_loss")
-    useful = f"known_loss IS NULL OR loss <= known_loss + {10.0**-DECIMALS}"
-    return skew_join(copies, known, ["closed"], at_most=n_roads).where(useful)
+    with RouteGraph(links.selectExpr("dst AS src", "src AS dst", "weight")) as graph:
+        keys = ["first", "last", "radius"]
+        labels = graph.search(seeds, search_by=keys, radius="radius", inside=("first", "last"))
+    outside = labels.where("node NOT BETWEEN first AND last")
+    return outside.groupBy("first").agg(F.min("distance").alias("found"))

@@ -20,6 +20,8 @@ from linkset.scratch import counted, release
 _JUMPS_PER_PASS = 4
 _FIRST_JUMP = "if(hops > 0, via, NULL) AS jump"
 _OWN_TRAIL = "array(node) AS trail"
+#: The children of a node are numbered in so many groups, so that no task has all those of a hub.
+_SIBLING_GROUPS = 4_096
 
 
 def route_paths(forest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +59,34 @@ def subtree_totals(forest: DataFrame, **aggregates: str) -> DataFrame:
     return _jump_to_roots(start, pass_up).drop("jump")
 
 
-def _chain_jumps(state: DataFrame, n_open: int, by: Sequence[str] = ()) -> DataFrame:
+def subtree_intervals(tree: DataFrame) -> DataFrame:
+    """``(node, first, last)``: a node's number on a depth-first tour, and the last one below it."""
+    sizes = subtree_totals(tree.withColumn("size", F.expr("1L")), size="sum")
+    grouped = sizes.where("hops > 0").withColumn("lot", F.pmod(F.hash("node"), _SIBLING_GROUPS))
+    groups = (
+        grouped.groupBy("via", "lot")
+        .agg(F.sum("size").alias("n"))
+        .selectExpr("via", "lot", "sum(n) OVER (PARTITION BY via ORDER BY lot) - n AS before")
+    )
+    # A child's number is that of its parent, plus one, plus the nodes below its elder siblings.
+    offset = "1 + before + sum(size) OVER (PARTITION BY via, lot ORDER BY node) - size AS trail"
+    children = grouped.join(groups, ["via", "lot"]).selectExpr("node", "size", offset, "via AS jump")
+    root = sizes.where("hops = 0").selectExpr("node", "size", "0L", "bigint(NULL)")
+    numbered = fold_to_roots(children.union(root), "trail + rest")
+    return numbered.selectExpr("node", "trail AS first", "trail + size - 1 AS last")
+
+
+def fold_to_roots(pointers: DataFrame, joined: str) -> DataFrame:
+    """Extend each node's ``trail`` by those of all nodes that its ``jump`` leads to, in order.
+
+    ``joined`` is SQL for an associative combination of a ``trail`` and the ``rest`` after it.
+    """
+    return _jump_to_roots(pointers, partial(_chain_jumps, joined=joined))
+
+
+def _chain_jumps(
+    state: DataFrame, n_open: int, by: Sequence[str] = (), joined: str = "concat(trail, rest)"
+) -> DataFrame:
     """Follow several jumps in a row, and append the trail of each node landed on."""
     ahead = state.selectExpr(*by, "node AS at", "trail AS rest", "jump AS landing")
     kept = [name for name in state.columns if name not in ("trail", "jump")]
@@ -66,7 +95,7 @@ def _chain_jumps(state: DataFrame, n_open: int, by: Sequence[str] = ()) -> DataF
         # A node that has passed its root looks up itself, so that no join key is null.
         moving = skew_join(moving, ahead, [*by, "at"], at_most=n_open).selectExpr(
             *kept,
-            "if(jump IS NULL, trail, concat(trail, rest)) AS trail",
+            f"if(jump IS NULL, trail, {joined}) AS trail",
             "if(jump IS NULL, NULL, landing) AS jump",
             "if(jump IS NULL, node, coalesce(landing, node)) AS at",
         )

@@ -6,13 +6,14 @@ from itertools import pairwise
 
 import pytest
 
+from linkset.operators import detours
 from linkset.operators.detours import closure_detours
 from linkset.operators.routes import roads
 from linkset.plans import routes
 from linkset.sources.tables import load_table
 from tests import brute_force
 from tests.comparison import assert_rows
-from tests.samples import EDGES, ENDLESS_ROWS, UNMEASURED_ROWS, random_graph
+from tests.samples import EDGES, ENDLESS_ROWS, UNMEASURED_ROWS, random_graph, scattered_ids
 
 
 def test_a_detour_may_lead_back_through_the_nodes_behind_the_closure(table):
@@ -22,12 +23,21 @@ def test_a_detour_may_lead_back_through_the_nodes_behind_the_closure(table):
     assert_rows(found, [(1, 0, 1.0, 6.0), (2, 1, 2.0, 5.0), (3, 0, 4.0, None), (4, 3, 5.0, None)])
 
 
-def test_detours_that_span_blocks(table, tight_limits):
+def test_detours_around_a_hub_and_along_a_ring(table, tight_limits):
     ring = [(a, b, 0.5) for a, b in pairwise([1, *range(800, 830), 1])]
     edges = random_graph(6) + ring + brute_force.reverse(ring)
     assert_rows(closure_detours(table(edges, EDGES), 1), brute_force.closure_detours(edges, 1))
 
 
+def test_lanes_rings_and_their_dead_ends_need_no_search(table, monkeypatch):
+    monkeypatch.delattr(detours, "_searched_losses")
+    ids = scattered_ids(200)
+    lane, ring, spurs = ids[:40], ids[40:120], ids[120:]
+    links = [*pairwise([0, *lane]), *pairwise([0, *ring, 0]), *zip(ring, spurs)]
+    edges = [(a, b, 1.5) for a, b in links] + [(b, a, 2.0) for a, b in links]
+    assert_rows(closure_detours(table(edges, EDGES), 0), brute_force.closure_detours(edges, 0))
+
+
 @pytest.mark.parametrize("target", [None, 7])
 def test_a_target_on_no_road_gives_no_rows(table, target):
     assert_rows(closure_detours(table([(1, 2, 1.0)], EDGES), target), [])
