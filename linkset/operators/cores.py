@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkset.operators.blocks import Blocks
+from linkset.operators.components import connected_labels
 from linkset.operators.graph import both_directions, undirected_links
-from linkset.operators.skew import HotKeys
+from linkset.operators.skew import HotKeys, skew_join
 from linkset.scratch import counted, materialize, measure, release
 
 # The code travels with the task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _VOTES = "node long, level long, n long"
+#: After a contraction that lowered fewer bounds than its pass did, so many passes go without one.
+_REST_PASSES = 5
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -30,24 +33,33 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Each node starts with its degree as an upper bound, and lowers it to the greatest k for which
     k neighbours have a bound of k or more. The fixed point is exact (Montresor et al., IEEE TPDS
-    2013). Blocks of links settle their own nodes, so a chain takes a pass per block and not per
-    link. A bound that falls can only pull down bounds between its new and its old value. So after
+    2013). A bound that falls can only pull down bounds between its new and its old value. So after
     a pass, the nodes outside the range of all falls are final, and their links leave the graph.
+
+    A fall would creep along a chain by one link per pass. So nodes that have no neighbour to spare
+    are contracted into components, each of which falls as a whole. That takes the chains off a
+    tree, and with them half of its leaves, in one pass; a ladder goes likewise.
     """
     ends = edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst")
     links = materialize(both_directions(undirected_links(ends)))
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("bound"))
     bounds, falls = measure(degrees, floor="min(bound)", ceiling="max(bound)")
     hubs = HotKeys.find(bounds, ["node"], count="bound", at_most=falls["ceiling"] or 0)
+    rest = 0
     while falls["floor"] is not None:
-        spent = links, bounds
-        links, n_links = counted(_open_links(links, bounds, hubs, **falls))
+        spent, limits = [links, bounds], (falls["floor"], falls["ceiling"])
+        links, n_links = counted(_open_links(links, bounds, hubs, *limits))
         votes = Blocks.for_edges(edges.sparkSession, n_links).apply(links, _block_votes, _VOTES)
         bounds, falls = measure(
-            _lowered(bounds, votes, **falls),
+            _lowered(bounds, votes, *limits),
             floor="min(if(bound < old, bound, NULL))",
             ceiling="max(if(bound < old, old, NULL))",
+            n="count_if(bound < old)",
         )
+        if falls["n"] and (rest := rest - 1) < 0:
+            spent.append(bounds)
+            bounds, n_fallen = counted(_toppled(links, bounds, hubs, n_links), "bound < old")
+            rest = 0 if n_fallen >= 2 * falls["n"] else _REST_PASSES
         release(*spent)
     release(links)
     return bounds.selectExpr("node", "bound AS core_number")
@@ -56,12 +68,30 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 def _open_links(
     links: DataFrame, bounds: DataFrame, hubs: HotKeys, floor: int, ceiling: int
 ) -> DataFrame:
-    """``(src, dst, level)`` for the nodes that may still fall; the level is the bound of dst."""
-    above = bounds.where(f"bound > {floor}")
+    """``(src, dst, own, level)`` for the nodes that may still fall, with the bounds of both ends."""
+    above = bounds.where(f"bound > {floor}").select("node", "bound")
     may_fall = above.where(f"bound <= {ceiling}")
-    leaving = hubs.join(links.selectExpr("src AS node", "dst"), may_fall, "left_semi")
-    supporting = hubs.join(leaving.selectExpr("node AS src", "dst AS node"), above)
-    return supporting.selectExpr("src", "node AS dst", "bound AS level")
+    leaving = hubs.join(links.selectExpr("src AS node", "dst"), may_fall)
+    supporting = hubs.join(leaving.selectExpr("node AS src", "dst AS node", "bound AS own"), above)
+    return supporting.selectExpr("src", "node AS dst", "own", "bound AS level")
+
+
+def _toppled(links: DataFrame, bounds: DataFrame, hubs: HotKeys, n_links: int) -> DataFrame:
+    """The bounds after all nodes have fallen that hang, through others like them, on a fallen one.
+
+    A node with just enough neighbours for its bound falls if one of them with the same bound does.
+    """
+    fallen = bounds.where("bound < old").select("node")
+    support = links.where("level >= own").groupBy("src", "own").count()
+    frail = support.where("count <= own").selectExpr("src AS node").union(fallen)
+    peers = links.where("level = own AND src < dst").selectExpr("src AS node", "dst")
+    for _ in range(2):
+        peers = hubs.join(peers, frail, "left_semi").selectExpr("dst AS node", "node AS dst")
+    pieces = connected_labels(peers.toDF("src", "dst"))
+    hit = pieces.join(fallen, "node", "left_semi").select("piece").distinct()
+    toppled = skew_join(pieces, hit, ["piece"], "left_semi", at_most=n_links)
+    lowered = "if(piece IS NULL, bound, least(bound, old - 1)) AS bound"
+    return bounds.join(toppled, "node", "left").selectExpr("node", "old", lowered)
 
 
 def _lowered(bounds: DataFrame, votes: DataFrame, floor: int, ceiling: int) -> DataFrame:
