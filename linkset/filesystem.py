@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from posixpath import dirname
+
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +56,22 @@ def remove(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden folder to fill, which becomes ``path`` if the block ends without an error.
+
+    So the folder never appears half written, and a failed run can be repeated.
+    """
+    if exists(spark, path):
+        raise FileExistsError(f"the output folder exists already: {path}")
+    draft = f"{dirname(qualified(spark, path))}/_draft-{uuid.uuid4().hex}"
+    try:
+        yield draft
+        rename(spark, draft, path)
+    finally:
+        remove(spark, draft)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

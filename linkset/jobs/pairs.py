@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,8 @@ from linkset.session import CHUNK_TOKENS
 from linkset.sources.store import Store
 
 _PAIR = ["rid1", "rid2"]
+#: The tables in which only the latest version of each key counts.
+_KEYS = {"uploads": ["rid"], "pairs": _PAIR}
 # Each state of a record is a set of its own, so stored sets and their index entries never change.
 _STATE = "struct(rid AS record, version) AS rid"
 
@@ -33,9 +34,7 @@ class StoredPairs:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        keys = {"uploads": ["rid"], "pairs": _PAIR}
-        merges = {name: partial(latest_versions, key=key) for name, key in keys.items()}
-        self.store = Store(spark, path, merges)
+        self.store = Store(spark, path)
 
     @classmethod
     def create(cls, path: str, sets: DataFrame, threshold: ThresholdLike) -> Self:
@@ -60,7 +59,7 @@ class StoredPairs:
 
     def pairs(self) -> DataFrame:
         """``(rid1, rid2, similarity)``, ``rid1 < rid2``, of the collection as it is now."""
-        return self.store.read("pairs").where("similarity IS NOT NULL").drop("version")
+        return self._current("pairs").where("similarity IS NOT NULL").drop("version")
 
     def upsert(self, arrivals: DataFrame) -> None:
         """Apply uploads ``(arrival_id, rid, tokens)`` to the collection and to its pairs.
@@ -70,7 +69,7 @@ class StoredPairs:
         """
         columns = arrivals.selectExpr("rid", "tokens", "bigint(arrival_id) AS version")
         latest = top_rows(columns, ["rid"], [F.desc("version")], 1)
-        known = latest.join(self.store.read("uploads").toDF("rid", "applied"), "rid", "left")
+        known = latest.join(self._current("uploads").toDF("rid", "applied"), "rid", "left")
         newer = known.where("applied IS NULL OR version > applied").select(columns.columns)
         with scratch_scope(self.store.spark):
             changed, n_changed = counted(newer, save=stage)
@@ -88,6 +87,14 @@ class StoredPairs:
             }
             self.store.commit(append=tables, notes=_sizes(grown.collection))
 
+    def compact(self) -> None:
+        """Rewrite all tables, the uploads and pairs without their superseded versions."""
+        self.store.commit(replace={name: self._current(name) for name in self.store.tables})
+
+    def _current(self, name: str) -> DataFrame:
+        rows = self.store.read(name)
+        return latest_versions(rows, _KEYS[name]) if name in _KEYS else rows
+
     def _index(self) -> GrowingIndex:
         notes, read = self.store.notes, self.store.read
         if CHUNK_TOKENS.get(self.store.spark) != notes["chunk_tokens"]:
@@ -98,7 +105,7 @@ class StoredPairs:
 
     def _pair_versions(self, matches: DataFrame, uploads: DataFrame) -> DataFrame:
         """The pairs of the changed records that are new or rescored, or with null if they go."""
-        current = latest_versions(self.store.read("uploads").union(uploads), ["rid"])
+        current = latest_versions(self._current("uploads").union(uploads), ["rid"])
         matches, n_matches = counted(
             matches.where("rid1.record <> rid2.record").selectExpr(
                 "rid1.record AS probe", "rid2.record AS rid", "rid2.version AS matched", SIMILARITY

@@ -8,9 +8,7 @@ part file. Working files are removed when the job ends.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
-from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -135,16 +133,8 @@ def _run(
     single_file: bool,
     by: str | None = None,
 ) -> None:
-    if filesystem.exists(spark, output_path):
-        raise FileExistsError(f"the output folder exists already: {output_path}")
-    lines = read_lines(spark, input_path)
-    # The folder is filled under a hidden name and then renamed. So it never appears without its
-    # malformed lines, and a failed run can be repeated.
-    draft = f"{dirname(filesystem.qualified(spark, output_path))}/_report-{uuid.uuid4().hex}"
-    try:
+    with filesystem.new_folder(spark, output_path) as draft:
+        lines = read_lines(spark, input_path)
         with scratch_scope(spark):
             write_results(materialize(compute(lines)), draft, layout, single_file, by=by)
         malformed_lines(lines, line_format).write.parquet(f"{draft}/{MALFORMED_TABLE}")
-        filesystem.rename(spark, draft, output_path)
-    finally:
-        filesystem.remove(spark, draft)

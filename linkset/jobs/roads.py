@@ -17,13 +17,12 @@ from linkset.sources.store import Store
 class StoredRoads:
     """Roads below ``path``. A merge writes only the changes and the routes that they alter.
 
-    The table ``roads`` has the first state and ``changes`` the latest change of each road since.
+    The table ``roads`` has the first state and ``changes`` those that took effect since.
     ``routes`` has each node's distance and next node, as versions of which the last counts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        merges = {"changes": latest_changes, "routes": lambda rows: latest_versions(rows, ["node"])}
-        self.store = Store(spark, path, merges)
+        self.store = Store(spark, path)
 
     @classmethod
     def create(cls, path: str, edges: DataFrame) -> Self:
@@ -66,20 +65,32 @@ class StoredRoads:
                 before = self.roads()
                 replaced = skew_join(before, effective.select("edge_id"), ["edge_id"], "left_semi")
                 touched = replaced.select("src", "dst").union(effective.select("src", "dst"))
-                repaired = repair_routes(self._routes(), apply_changes(before, effective), touched)
+                after = apply_changes(before, effective)
+                repaired = repair_routes(stage(self._routes()), stage(after), stage(touched))
                 tables["routes"] = self._versioned(repaired)
             self.store.commit(append=tables)
 
+    def compact(self) -> None:
+        """Rewrite the changes and routes without the rows that later ones have superseded."""
+        tables = {"changes": self._changes()} if "changes" in self.store else {}
+        if "routes" in self.store:
+            tables["routes"] = self._versioned(self._routes())
+        self.store.commit(replace=tables)
+
     def _newer(self, changes: DataFrame) -> DataFrame:
         if "changes" not in self.store:
             return changes
         moment = F.struct("changed_at", "change_id")
-        applied = self.store.read("changes").select("edge_id", moment.alias("applied"))
+        applied = self._changes().select("edge_id", moment.alias("applied"))
         is_newer = F.isnull("applied") | (moment > F.col("applied"))
         return changes.join(applied, "edge_id", "left").where(is_newer).select(changes.columns)
 
+    def _changes(self) -> DataFrame:
+        return latest_changes(self.store.read("changes"))
+
     def _routes(self) -> DataFrame:
-        return self.store.read("routes").where("distance IS NOT NULL").drop("version")
+        latest = latest_versions(self.store.read("routes"), ["node"])
+        return latest.where("distance IS NOT NULL").drop("version")
 
     def _versioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("version", F.lit(self.store.version))

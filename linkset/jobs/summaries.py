@@ -3,28 +3,42 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from linkset.operators.means import merge_means, partial_means
+from linkset.functions.values import is_finite
+from linkset.operators.means import merge_means
 from linkset.sources.store import Store
 
 
-def store_batch_means(store: Store, edges: DataFrame, batch: str = "loaded_on") -> DataFrame:
-    """Summarise edges per ``batch`` and node in the table ``batch_means``, and return it.
+def store_batch_means(path: str, edges: DataFrame, batch: str = "loaded_on") -> DataFrame:
+    """Summarise edges per ``batch`` and node in a Parquet table, and return all its summaries.
 
-    Running a batch again replaces its rows, even by none, and leaves the other batches alone.
+    The table ``(<batch>, node, avg_weight, n_edges)`` is partitioned by batch, and Spark's dynamic
+    overwrite replaces the partitions of the batches in ``edges`` and no others. Rows without a
+    ``dst`` or a finite weight are counted in a stored row whose node is null. So even a batch that
+    has no usable edge this time replaces its earlier summary.
     """
-    store.replace_partitions("batch_means", partial_means(edges, by=[batch]), edges.select(batch))
-    return store.read("batch_means")
+    is_usable = F.isnotnull("dst") & is_finite("weight")
+    summary = edges.groupBy(batch, F.when(is_usable, F.col("dst")).alias("node")).agg(
+        F.avg(F.when(is_usable, F.col("weight"))).alias("avg_weight"),
+        F.count("*").alias("n_edges"),
+    )
+    writer = summary.hint("rebalance", batch).write.partitionBy(batch)
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    stored = edges.sparkSession.read.schema(summary.schema).parquet(path)
+    return stored.where("node IS NOT NULL").select(summary.columns)
 
 
 def merge_summary(store: Store, summary: DataFrame, label: str) -> DataFrame:
     """Merge ``(node, avg_weight, n_edges)`` into the table ``means``, and return that table.
 
-    ``label`` names the batch. It is committed with the table, so a retry changes nothing.
+    ``label`` names the batch. The same commit adds it to the table ``merged``, so a retry changes
+    nothing.
     """
-    merged_labels = store.notes.get("merged", [])
-    if label not in merged_labels:
-        if "means" in store:
-            summary = merge_means(store.read("means").unionByName(summary))
-        store.commit(replace={"means": summary}, notes={"merged": [*merged_labels, label]})
+    if "means" in store:
+        if not store.read("merged").where(F.col("label") == label).isEmpty():
+            return store.read("means")
+        summary = merge_means(store.read("means").unionByName(summary))
+    entry = store.spark.range(0, 1, numPartitions=1).select(F.lit(label).alias("label"))
+    store.commit(replace={"means": summary}, append={"merged": entry})
     return store.read("means")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkset.jobs import summaries
+from linkset.jobs import export, summaries
 from linkset.operators import graph, means
 from linkset.plans import sql
 from linkset.scratch import scratch_path
@@ -56,8 +56,7 @@ WRITE_RESULTS_SQL = AVG_IN_WEIGHT_SQL
 
 def partial_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mean and count of each node's incoming lengths per daily batch."""
-    store = Store(spark, scratch_path(spark, "summaries"))
-    return summaries.store_batch_means(store, _edges(spark, data_dir))
+    return summaries.store_batch_means(scratch_path(spark, "summaries"), _edges(spark, data_dir))
 
 
 PARTIAL_MEANS_SQL = f"""
@@ -182,3 +181,18 @@ TRIANGLE_COUNTS_SQL = """
            if(degree > 1, n_triangles / (degree * (degree - 1) / 2), 0) AS clustering
     FROM (SELECT node, count(*) AS degree FROM links, unnest([low, high]) t(node) GROUP BY node)
     LEFT JOIN (SELECT node, count(*) AS n FROM corners GROUP BY node) USING (node)"""
+
+
+def export_edge_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the network as edge lists with nodes numbered from 0, and read the lines back."""
+    return export.export_edge_lists(_edges(spark, data_dir), scratch_path(spark, "export"))
+
+
+EXPORT_EDGE_LISTS_JOB_SQL = f"""
+    WITH edges AS {sql.weighted("graph_edges")},
+    nodes AS (
+        SELECT src AS node, row_number() OVER (ORDER BY src) - 1 AS number
+        FROM (SELECT src FROM edges UNION SELECT dst FROM edges))
+    SELECT row_number() OVER (ORDER BY src, dst, weight) - 1 AS edge_no,
+           a.number AS src_no, b.number AS dst_no, weight, src, dst
+    FROM edges JOIN nodes a ON a.node = src JOIN nodes b ON b.node = dst"""

@@ -1,62 +1,53 @@
-"""Parquet tables that a job updates from run to run.
+"""Parquet tables that a job changes together.
 
-Every write goes to a new folder, and a small JSON manifest, published last, names the folders
-that make up each table. A job that stops halfway therefore leaves the previous tables readable,
-and the tables of one commit change together. A store has one writer at a time.
+Spark writes the rows of a commit as the partition ``commit=<n>`` of each table. They count once the
+marker ``_commits/<n>.json`` exists, so a job that stops halfway leaves the tables as they were.
+A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from posixpath import basename
+from collections.abc import Mapping, Sequence
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from linkset import filesystem
 
-#: So many folders of a table are rewritten as one.
-COMPACT_AFTER = 16
-
-Merge = Callable[[DataFrame], DataFrame]
-
 
 class Store:
-    """Named tables below one folder.
-
-    ``merges`` gives, for some tables, the function that combines appended rows with earlier
-    ones, such as "latest per key". An upsert is then an append, at the cost of the new rows.
-    """
+    """Named tables below one folder. To compact a table, replace it with its own rows."""
 
-    def __init__(self, spark: SparkSession, path: str, merges: Mapping[str, Merge] | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._merges = dict(merges or {})
-        self._written: set[str] = set()
+        self._written: dict[str, list[str]] = {}
 
     @property
     def version(self) -> int:
-        """The number of commits so far."""
-        return self._manifest()["version"]
+        """The number of the latest commit, or 0."""
+        return max(self._numbers(".json"), default=0)
 
     @property
     def notes(self) -> dict[str, Any]:
         """The values that were committed with the tables, such as the last batch applied."""
-        return self._manifest()["notes"]
+        return self._marker()["notes"]
+
+    @property
+    def tables(self) -> list[str]:
+        """The names of the tables."""
+        return list(self._marker()["since"])
 
     def __contains__(self, name: str) -> bool:
-        return name in self._manifest()["tables"]
+        return name in self.tables
 
     def read(self, name: str) -> DataFrame:
-        """The table as of the latest commit."""
-        table = self._manifest()["tables"][name]
-        rows = self._scan(table)
-        merge = self._merges.get(name)
-        return merge(rows) if merge and len(table["folders"]) > 1 else rows
+        """The rows that were committed to a table since it was last replaced."""
+        since = self._marker()["since"][name]
+        valid = {f"commit={number}" for number in self._numbers(".json") if number >= since}
+        present = valid.intersection(filesystem.children(self.spark, f"{self.path}/{name}"))
+        return self.spark.read.parquet(*(f"{self.path}/{name}/{part}" for part in sorted(present)))
 
     def commit(
         self,
@@ -66,87 +57,39 @@ class Store:
         drop: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Replace, append to and drop tables and update the notes, all or nothing."""
-        manifest = self._manifest()
-        changed = {
-            name: _table(rows, [self._write(name, rows)]) for name, rows in (replace or {}).items()
-        }
-        for name, rows in (append or {}).items():
-            changed[name] = self._append(name, rows, manifest["tables"].get(name, _table(rows, [])))
-        self._publish(manifest, changed | dict.fromkeys(drop), notes or {})
-
-    def replace_partitions(self, name: str, rows: DataFrame, values: DataFrame) -> None:
-        """Replace the stored rows of these few values of one column, be it by no rows."""
-        manifest, (column,) = self._manifest(), values.columns
-        listed = values.select(values[column].cast("string")).distinct().collect()
-        replaced = {f"partition={value or '__HIVE_DEFAULT_PARTITION__'}" for (value,) in listed}
-        by_partition = rows.withColumn("partition", rows[column]).hint("rebalance", "partition")
-        folder = self._write(name, by_partition, "partition")
-        names = filesystem.children(self.spark, f"{self.path}/{folder}")
-        stored = manifest["tables"].get(name, {"folders": []})
-        kept = [old for old in stored["folders"] if unquote(basename(old)) not in replaced]
-        new = [f"{folder}/{child}" for child in names if child.startswith("partition=")]
-        self._publish(manifest, {name: _table(rows, kept + new)}, {})
-
-    def vacuum(self, *also_kept: Mapping[str, Any]) -> None:
-        """Remove what this very object wrote and the latest commit no longer uses."""
-        for name in self._written.difference(*map(_files_of, [self._manifest(), *also_kept])):
-            filesystem.remove(self.spark, f"{self.path}/{name}")
-            self._written.remove(name)
-
-    def _append(self, name: str, rows: DataFrame, stored: dict[str, Any]) -> dict[str, Any]:
-        """Folders are compacted as the digits of a counter carry, so rows are seldom rewritten."""
-        folders, n_appends, n_carries = stored["folders"], stored.get("appends", 0) + 1, 0
-        while n_appends % COMPACT_AFTER ** (n_carries + 1) == 0:
-            n_carries += 1
-        n_kept = len(folders) - n_carries * (COMPACT_AFTER - 1)
-        if n_carries:
-            rows = self._scan({**stored, "folders": folders[n_kept:]}).unionByName(rows)
-            rows = self._merges[name](rows) if name in self._merges else rows
-        return {**_table(rows, [*folders[:n_kept], self._write(name, rows)]), "appends": n_appends}
-
-    def _manifest(self) -> dict[str, Any]:
-        names = filesystem.children(self.spark, f"{self.path}/_manifests")
-        published = [name for name in names if name.endswith(".json")]
-        if not published:
-            return {"version": 0, "tables": {}, "notes": {}}
-        latest = f"{self.path}/_manifests/{published[-1]}"
-        return json.loads(filesystem.read_text(self.spark, latest))
-
-    def _scan(self, table: Mapping[str, Any]) -> DataFrame:
-        folders = [f"{self.path}/{folder}" for folder in table["folders"]]
-        return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*folders)
-
-    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-        self._written.add(folder)
-        return folder
-
-    def _publish(self, previous: dict[str, Any], tables: Mapping, notes: Mapping) -> None:
-        version = previous["version"] + 1
-        manifest = {
-            "version": version,
-            "tables": {name: t for name, t in {**previous["tables"], **tables}.items() if t},
-            "notes": {**previous["notes"], **notes},
+        """Replace, append to and drop tables and update the notes, all or nothing.
+
+        Of the partitions that this supersedes, only those that this very object wrote are removed.
+        """
+        replace, append, previous = replace or {}, append or {}, self._marker()
+        number = max(self._numbers((".json", ".draft")), default=0) + 1
+        since = dict.fromkeys(append, number) | previous["since"] | dict.fromkeys(replace, number)
+        content = {
+            "since": {name: first for name, first in since.items() if name not in drop},
+            "notes": {**previous["notes"], **(notes or {})},
         }
-        draft = f"{self.path}/_manifests/{uuid.uuid4().hex}.draft"
-        filesystem.write_text(self.spark, draft, json.dumps(manifest, indent=1))
-        filesystem.rename(self.spark, draft, f"{self.path}/{_manifest_name(version)}")
-        self._written.add(_manifest_name(version))
-        # Readers of the previous commit may still be running, so it stays.
-        self.vacuum(previous)
-
-
-def _table(rows: DataFrame, folders: list[str]) -> dict[str, Any]:
-    return {"schema": rows.schema.jsonValue(), "folders": folders}
-
-
-def _manifest_name(version: int) -> str:
-    return f"_manifests/{version:010d}.json"
-
-
-def _files_of(manifest: Mapping[str, Any]) -> set[str]:
-    folders = (folder for table in manifest["tables"].values() for folder in table["folders"])
-    writes = {folder.split("/partition=")[0] for folder in folders}
-    return writes | {_manifest_name(manifest["version"])}
+        # The draft reserves the number, so that no later commit adopts what a failed one left.
+        marker = self._marker_path(number)
+        filesystem.write_text(self.spark, f"{marker}.draft", json.dumps(content))
+        new = {name: f"{self.path}/{name}/commit={number}" for name in (*append, *replace)}
+        for name, rows in {**append, **replace}.items():
+            rows.write.parquet(new[name])
+        filesystem.rename(self.spark, f"{marker}.draft", marker)
+
+        for name in (*replace, *drop):
+            for superseded in self._written.pop(name, []):
+                filesystem.remove(self.spark, superseded)
+        for name, partition in new.items():
+            self._written.setdefault(name, []).append(partition)
+
+    def _numbers(self, endings: str | tuple[str, ...]) -> list[int]:
+        names = filesystem.children(self.spark, f"{self.path}/_commits")
+        return [int(name.split(".")[0]) for name in names if name.endswith(endings)]
+
+    def _marker_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number}.json"
+
+    def _marker(self) -> dict[str, Any]:
+        if not (version := self.version):
+            return {"since": {}, "notes": {}}
+        return json.loads(filesystem.read_text(self.spark, self._marker_path(version)))

@@ -23,7 +23,7 @@ from linkset.streaming.job import StreamJob, Update
 class IncomingMeans(StreamJob):
     """From edge-list lines to ``(node, avg_weight, n_edges)``. Bad lines go to ``malformed``."""
 
-    merges = {"result": merge_means}
+    merge = staticmethod(merge_means)
 
     def update(self, batch: DataFrame) -> Update:
         means = partial_means(parse_packed_edges(batch))
@@ -36,7 +36,7 @@ class DailyLengths(StreamJob):
     A row that was loaded more than ``grace_days`` after that day goes to the table ``late``.
     """
 
-    merges = {"result": partial(merge_means, by=["observed_on"])}
+    merge = staticmethod(partial(merge_means, by=["observed_on"]))
 
     def __init__(self, spark: SparkSession, path: str, grace_days: int = 2):
         super().__init__(spark, path)
@@ -73,7 +73,7 @@ class DistinctEdges(StreamJob):
 class RoadState(StreamJob):
     """From changes in any order to the latest change of every road, removals included."""
 
-    merges = {"result": latest_changes}
+    merge = staticmethod(latest_changes)
 
     def update(self, batch: DataFrame) -> Update:
         return Update(append={"result": latest_changes(batch)})
@@ -93,7 +93,7 @@ class ReachableNodes(StreamJob):
     ``pending`` is rewritten once half of it has become useless.
     """
 
-    merges = {"result": _earliest_days}
+    merge = staticmethod(_earliest_days)
 
     def __init__(self, spark: SparkSession, path: str, source: int | None):
         super().__init__(spark, path)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linkset.scratch import scratch_path, scratch_scope
-from linkset.sources.store import Merge, Store
+from linkset.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -30,12 +30,11 @@ class StreamJob(ABC):
     No job uses a watermark, so its result does not depend on the order of arrival.
     """
 
-    merges: ClassVar[Mapping[str, Merge]] = {}
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.store = Store(spark, path, self.merges)
+        self.store = Store(spark, path)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming operators, if any, that come before the update."""
@@ -45,9 +44,19 @@ class StreamJob(ABC):
     def update(self, batch: DataFrame) -> Update:
         """The effect of one batch of prepared rows. The main table is named ``result``."""
 
+    def merge(self, appended: DataFrame) -> DataFrame:
+        """Combine the rows that the batches have appended to the main table."""
+        return appended
+
     def result(self) -> DataFrame:
         """The main table as of the last committed batch."""
-        return self.store.read("result")
+        return self.merge(self.store.read("result"))
+
+    def compact(self) -> None:
+        """Rewrite every table as one partition. Call it now and then while the job is stopped."""
+        tables = {name: self.store.read(name) for name in self.store.tables}
+        if tables:
+            self.store.commit(replace=tables | {"result": self.result()})
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger`` if any."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date, datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from pyspark.errors import PySparkException
 from linkset import filesystem
 from linkset.cli import main
 from linkset.jobs import reports, summaries
+from linkset.jobs.export import export_edge_lists
 from linkset.jobs.pairs import StoredPairs, pair_changes
 from linkset.jobs.restart import resumable_shortest_paths
 from linkset.jobs.roads import StoredRoads
@@ -23,7 +25,7 @@ from linkset.sources.store import Store
 from linkset.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.comparison import assert_rows
-from tests.samples import EDGES, MINI_GRAPH, SETS, random_graph, random_sets
+from tests.samples import EDGES, ENDLESS_ROWS, MINI_GRAPH, SETS, random_graph, random_sets
 from tests.test_text import report_text
 
 
@@ -119,34 +121,46 @@ def test_each_file_can_be_its_own_graph(spark, graph_folder, tmp_path):
 
 
 def test_a_stopped_search_is_finished_by_later_runs(spark, table, tight_limits, tmp_path):
-    edges = table(random_graph(1), EDGES)
+    graph = random_graph(1) + [(a, b, 0.5) for b, a in pairwise([0, *range(800, 850)])]
+    edges = table(graph, EDGES)
     assert resumable_shortest_paths(Store(spark, str(tmp_path)), edges, 0, stop_after=1) is None
     assert "paths" not in Store(spark, str(tmp_path))
     # Made-up remains of a run that died while it was saving its state.
-    (tmp_path / "routes" / "torn").mkdir()
-    (tmp_path / "routes" / "torn" / "part-0.parquet").write_text("half")
-    (tmp_path / "_manifests" / "torn.draft").write_text('{"version": 2, "tab')
+    (tmp_path / "routes" / "commit=2").mkdir()
+    (tmp_path / "routes" / "commit=2" / "part-0.parquet").write_text("half")
+    (tmp_path / "_commits" / "2.json.draft").write_text('{"since": {"rou')
 
     earlier_states = set((tmp_path / "routes").iterdir())
     with pytest.raises(ValueError, match="another target"):
         resumable_shortest_paths(Store(spark, str(tmp_path)), edges, 1)
     found = resumable_shortest_paths(Store(spark, str(tmp_path)), edges, 0)
-    expected = brute_force.shortest_paths(random_graph(1), 0)
+    expected = brute_force.shortest_paths(graph, 0)
     assert_rows(found, [(node, *route) for node, route in expected.items()])
     assert Store(spark, str(tmp_path)).version > 4
     assert set((tmp_path / "routes").iterdir()) == earlier_states
 
 
-def test_running_a_batch_again_replaces_only_its_rows(spark, table, tmp_path):
+def test_running_a_batch_again_replaces_only_its_rows(table, tmp_path):
     schema, first, second = f"{EDGES}, loaded_on date", date(2025, 3, 1), date(2025, 3, 2)
     both = table([(1, 5, 1.0, first), (None, 5, 3.0, first), (1, 6, 9.0, second)], schema)
-    summaries.store_batch_means(Store(spark, str(tmp_path)), both)
+    summaries.store_batch_means(str(tmp_path), both)
     again = table([(1, 7, 4.0, second)], schema)
-    stored = summaries.store_batch_means(Store(spark, str(tmp_path)), again)
+    stored = summaries.store_batch_means(str(tmp_path), again)
     assert_rows(stored, [(first, 5, 2.0, 2), (second, 7, 4.0, 1)])
     unusable = table([(1, 7, None, second)], schema)
-    stored = summaries.store_batch_means(Store(spark, str(tmp_path)), unusable)
+    stored = summaries.store_batch_means(str(tmp_path), unusable)
     assert_rows(stored, [(first, 5, 2.0, 2)])
+    assert_rows(summaries.store_batch_means(str(tmp_path), both.limit(0)), [(first, 5, 2.0, 2)])
+    folders = {path.name for path in tmp_path.iterdir() if path.is_dir()}
+    assert folders == {f"loaded_on={first}", f"loaded_on={second}"}
+
+
+def test_summaries_of_no_edges_and_of_a_batch_without_a_name(table, tmp_path):
+    path, schema = str(tmp_path / "new"), f"{EDGES}, file string"
+    assert_rows(summaries.store_batch_means(path, table([], schema), "file"), [])
+    edges = table([(1, 5, 1.0, None), (1, 5, 3.0, "a/b=c")], schema)
+    expected = [(None, 5, 1.0, 1), ("a/b=c", 5, 3.0, 1)]
+    assert_rows(summaries.store_batch_means(path, edges, "file"), expected)
 
 
 def test_a_retried_merge_counts_its_batch_once(spark, table, tmp_path):
@@ -172,6 +186,7 @@ def test_road_changes_keep_roads_and_distances_current(spark, table, tmp_path):
     assert_rows(network.roads(), [lane[0], lane[3], lane[4], (8, 4, 1, 0.5)])
     assert_rows(network.distances(), [(0, 0.0), (1, 1.0), (3, 9.0), (4, 1.5)])
 
+    network.compact()
     merge((8, True, 1, None, None, None), (9, False, 4, 3, 0, None))
     assert_rows(network.distances(), [(0, 0.0)])
 
@@ -211,6 +226,19 @@ def test_upserts_keep_the_stored_pairs_equal_to_a_full_join(spark, table, tmp_pa
     version = stored.store.version
     upsert(*uploads)
     assert stored.store.version == version
+    stored.compact()
     upsert((6, 0, [901, 902]), (7, 202, [5, 6, 7]))
     updated += [(0, [901, 902]), (202, [5, 6, 7])]
     assert_rows(stored.pairs(), brute_force.similar_pairs(updated, 0.6))
+
+
+def test_an_export_is_numbered_without_gaps_and_restores_its_edges(spark, table, tmp_path):
+    valid = [(90, -5, 7.0), (2**62, 90, 0.1 + 0.2), (90, -5, 7.0), (90, 90, -1e-9), (90, -5, 6.0)]
+    edges, output = table([*valid, *ENDLESS_ROWS, (1, 2, float("nan"))], EDGES), tmp_path / "out"
+    written = export_edge_lists(edges, str(output), single_file=True)
+    assert_rows(written.select("src", "dst", "weight"), valid)
+    lines = "0 1 0 6.0\n1 1 0 7.0\n2 1 0 7.0\n3 1 1 -1.0E-9\n4 2 1 0.30000000000000004\n"
+    assert [part.read_text() for part in (output / "edges").glob("part-*")] == [lines]
+    assert spark.read.parquet(str(output / "invalid")).count() == 4
+    with pytest.raises(FileExistsError):
+        export_edge_lists(edges, str(output))

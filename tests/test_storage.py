@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from linkset import filesystem
 from linkset.scratch import checkpoint_root, counted, materialize, release, scratch_scope
-from linkset.sources import store as store_module
 from linkset.sources.store import Store
 from tests.comparison import assert_rows
 
@@ -50,27 +49,19 @@ def test_a_failed_commit_changes_no_table(spark, tmp_path):
         store.commit(replace={"a": spark.range(5), "b": failing}, notes={"batch": 2})
     reopened = Store(spark, str(tmp_path))
     assert (reopened.read("a").count(), reopened.notes, reopened.version) == (2, {"batch": 1}, 1)
+    reopened.commit(append={"b": spark.range(1)})
+    assert (reopened.read("a").count(), reopened.read("b").count()) == (2, 2)
 
 
-def test_appends_are_merged_and_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_AFTER", 2)
-    store = Store(spark, str(tmp_path), {"total": lambda rows: rows.agg(F.sum("id").alias("id"))})
-    for number in range(1, 7):
-        store.commit(append={"total": spark.range(number, number + 1)})
-        assert_rows(store.read("total"), [(number * (number + 1) // 2,)])
-    store.vacuum()
-    assert len(list((tmp_path / "total").iterdir())) == 2
-
-
-def test_plain_appends_are_compacted_too(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
-    store, n_folders = Store(spark, str(tmp_path)), []
-    for number in range(10):
+def test_a_table_is_compacted_by_replacing_it_with_its_own_rows(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for number in range(3):
         store.commit(append={"log": spark.range(number, number + 1)})
-        store.vacuum()
-        n_folders.append(len(list((tmp_path / "log").iterdir())))
-    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert_rows(store.read("log"), zip(range(10)))
+    assert len(list((tmp_path / "log").iterdir())) == 3
+    store.commit(replace={"log": store.read("log")})
+    assert [path.name for path in (tmp_path / "log").iterdir()] == ["commit=4"]
+    store.commit(append={"log": spark.range(3, 4)})
+    assert_rows(store.read("log"), zip(range(4)))
 
 
 def test_a_store_removes_only_what_it_wrote_itself(spark, tmp_path: Path):
@@ -81,4 +72,4 @@ def test_a_store_removes_only_what_it_wrote_itself(spark, tmp_path: Path):
     for size in range(2, 6):
         store.commit(replace={"a": spark.range(size)})
     assert earlier <= set(tmp_path.rglob("*"))
-    assert len([path for path in (tmp_path / "a").iterdir() if path.is_dir()]) == 3
+    assert len([path for path in (tmp_path / "a").iterdir() if path.is_dir()]) == 2
