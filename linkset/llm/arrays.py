@@ -83,6 +83,16 @@ class Runs:
         values = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]].view(dtype)
         return Runs(values, (ends - ends[0]) // values.itemsize)
 
+    @staticmethod
+    def from_lists(column: pa.Array) -> Runs:
+        """The numbers in each value of a list column without nulls."""
+        return Runs(column.flatten().to_numpy(), bounds_of(column.value_lengths().to_numpy()))
+
+    @staticmethod
+    def from_rows(matrix: np.ndarray) -> Runs:
+        """The rows of a matrix."""
+        return Runs(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     def __len__(self) -> int:
         return len(self.lengths)
 

@@ -6,8 +6,8 @@
 3. The intervals are verified on the words of both documents.
 4. The first window of a signature may share only part of a passage. So what was not found there
    word for word is looked up once more, by the hash of all its words.
-5. What is open even then is verified against all the other earlier stretches of text that share a
-   signature with it (:mod:`.variants`).
+5. Words that are open even then get the earliest of all the other variants that share a signature
+   and agree on enough hashes of an interval around them (:mod:`.variants`).
 
 Thus every verbatim repeat is found, and a near repeat with the probability that the bands give.
 """
@@ -151,7 +151,7 @@ def _crowded_stretches(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.sort_array(F.collect_set(F.when(is_crowded, F.col("signature")))).alias("signatures"),
-            F.max(F.when(is_crowded, F.struct("n", "signature")))["signature"].alias("home"),
+            F.min(F.when(is_crowded, F.col("source.doc_id"))).alias("home"),
         )
         .where("home IS NOT NULL")
         .join(texts, _TEXT_KEY)

@@ -1,11 +1,16 @@
 """Near repeats among the variants of a passage that many documents share.
 
 The first text with a signature may be too unlike a later one that is close to another variant. So
-an open stretch is compared with every distinct earlier stretch that has one of its signatures.
-Stretches are packed into bundles of bounded size, and each pair of bundles is one piece of work.
+each stretch lists the words that it still *wants* a source for: those that no known passage covers,
+though all earlier texts together have enough of the shingles around them. A word gets the earliest
+variant whose hashes agree on an interval around it (:mod:`.alignment`), and is then settled.
+
+Variants form a class under the earliest document with which they share a signature, and equal ones
+count once. A class is searched in generations of growing size, its earliest variants first, until
+no word is wanted or no variant is left. Nothing is capped, yet the work is about linear in the
+variants of a template, as the first generation settles nearly all that can be settled.
 
-A comparison is left out only if the shingles in common prove that it cannot add a passage. That
-keeps a common passage in ever different surroundings from being expanded into all its pairs.
+Stretches are packed into bundles of bounded size, and each pair of bundles is one piece of work.
 """
 
 from __future__ import annotations
@@ -18,91 +23,135 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from linkset.llm.arrays import Runs, Words, portions, ranges, text_slices
-from linkset.llm.windows import Excerpts, Grams, Match, PassageRule
+from linkset.llm.alignment import PlaceIndex, aligned_passages, numbered
+from linkset.llm.arrays import Runs, Words, bounds_of, portions, ranges, spread, text_slices
+from linkset.llm.windows import Excerpts, PassageRule
+from linkset.operators.ranking import number_rows, top_rows
 from linkset.operators.skew import tiled_join, with_group_totals
-from linkset.scratch import counted, release, stage
+from linkset.scratch import counted, measure, read_together, release, stage
 from linkset.session import TILE_ROWS, shuffle_width
 
+_TEXT_KEY = ["doc_id", "version"]
+#: Words, each by the code point of its text at which it starts.
+_WANTED = StructField("wanted", ArrayType(IntegerType()))
+
+_FIRST_GENERATION = 128
+_GROWTH = 32
 #: A stretch counts as one row of a tile per so many characters.
-_CHARS_PER_ROW = 256
-_CELLS_PER_CHECK = 1 << 18
+_CHARS_PER_ROW = 512
 _BYTES_PER_CHECK = 1 << 19
-#: Rounding must not rule out a passage that is right on the threshold.
-_SLACK = 1e-6
 
 
 def repeated_variants(stretches: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
-    """The passages that cover more than the ``known`` ones do, with the same columns.
+    """Passages that cover words which the ``known`` ones do not, with the same columns.
 
-    A stretch is a ``text`` at ``start`` in ``(doc_id, version)``, with its ``signatures`` and the
-    commonest of them as ``home``. Both tables are read several times.
+    A stretch is a ``text`` from ``start`` to ``end`` in ``(doc_id, version)``, with its
+    ``signatures`` and its class, ``home``. Both tables are read several times.
     """
-    sources, n_sources = counted(
+    variants, n_variants = counted(
         stretches.groupBy("text", "signatures", "home")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"))
         .select("first.*", "text", "signatures", "home"),
         save=stage,
     )
-    still_open, n_open = counted(_open_stretches(stretches, sources, known, rule), save=stage)
-    if not n_open:
-        release(sources, still_open)
+    wanting, n_wanting = counted(_wanting(stretches, variants, known, rule), save=stage)
+    if not n_wanting:
+        release(variants, wanting)
         return known.limit(0)
 
-    sides = {"own": _bundled(still_open, n_open), "source": _bundled(sources, n_sources)}
-    release(sources, still_open)
-    indexes = (
-        rows.selectExpr(f"bundle AS {side}", "explode(signatures) AS signature").distinct()
-        for side, rows in sides.items()
-    )
-    tiles = tiled_join(*indexes, ["signature"], at_most=(n_open, n_sources))
-    tiles = tiles.select(*sides).distinct()
-    for side, rows in sides.items():
-        members = F.collect_list(F.struct(*rows.drop("bundle", "home").columns)).alias(f"{side}s")
-        tiles = tiles.join(rows.groupBy(F.col("bundle").alias(side)).agg(members), side)
-    tiles = tiles.repartition(shuffle_width(known.sparkSession), *sides)
-    compare = partial(_compare, rule, to_arrow_schema(known.schema))
-    found = stage(tiles.mapInArrow(compare, known.schema))
-    release(*sides.values())
-    return found
-
-
-def _open_stretches(
-    stretches: DataFrame, sources: DataFrame, known: DataFrame, rule: PassageRule
+    sources, facts = measure(_in_generations(variants, n_variants), stage, last="max(generation)")
+    release(variants)
+    found = []
+    while n_wanting and len(found) <= facts["last"]:
+        own = stage(_bundled(wanting, ["home"], n_wanting))
+        generation = sources.where(F.col("generation") == len(found)).drop("generation")
+        tiles = _tiles(own, generation, (n_wanting, n_variants))
+        found.append(stage(_earliest_passages(tiles, known.schema, rule)))
+        if len(found) <= facts["last"]:
+            release(wanting)
+            wanting, n_wanting = counted(_still_wanting(own.drop("bundle"), found[-1]), save=stage)
+        release(own)
+    release(wanting, sources)
+    return read_together(found)
+
+
+def _wanting(
+    stretches: DataFrame, variants: DataFrame, known: DataFrame, rule: PassageRule
 ) -> DataFrame:
-    """The stretches to which all earlier ones together could add, with their ``known`` spans."""
+    """The stretches that have ``wanted`` words."""
     novel = (
-        sources.select("doc_id", "text")
+        variants.select("doc_id", "text")
         .mapInArrow(partial(_first_holders, rule), "shingle long, doc_id long")
         .groupBy("shingle")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id")
         .agg(F.collect_list("shingle").alias("novel"))
     )
-    key = ["doc_id", "version"]
-    spans = known.groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    with_known = """transform(stretches, s -> struct(
-        doc_id, version, s.start, s.text, s.signatures, s.home,
-        filter(coalesce(spans, array()), k -> k.start < s.`end` AND k.`end` > s.start) AS known
-    )) AS stretches"""
+    uncovered = """filter(stretches, s ->
+        NOT exists(coalesce(spans, array()), k -> k.start <= s.start AND k.`end` >= s.`end`))"""
     per_text = (
-        stretches.groupBy(key)
-        .agg(F.collect_list(F.struct(*stretches.drop(*key).columns)).alias("stretches"))
-        .join(spans, key, "left")
+        stretches.groupBy(_TEXT_KEY)
+        .agg(F.collect_list(F.struct(*stretches.columns)).alias("stretches"))
+        .join(_spans(known), _TEXT_KEY, "left")
+        .withColumn("stretches", F.expr(uncovered))
+        .where("size(stretches) > 0")
         .join(novel, "doc_id", "left")
-        .selectExpr(with_known, "coalesce(novel, array()) AS novel")
+        .selectExpr("stretches", "coalesce(spans, array()) spans", "coalesce(novel, array()) novel")
     )
-    schema = per_text.schema["stretches"].dataType.elementType
-    return per_text.mapInArrow(partial(_keep_open, rule), schema)
+    schema = StructType([*stretches.schema, _WANTED]).toNullable()
+    return per_text.mapInArrow(partial(_find_wanted, rule), schema).drop("end")
+
+
+def _still_wanting(wanting: DataFrame, found: DataFrame) -> DataFrame:
+    left = "filter(wanted, w -> NOT exists(coalesce(spans, array()), k -> k.start <= w AND w < k.end))"
+    joined = wanting.join(_spans(found), _TEXT_KEY, "left")
+    return joined.withColumn("wanted", F.expr(left)).where("size(wanted) > 0").drop("spans")
+
+
+def _spans(passages: DataFrame) -> DataFrame:
+    return passages.groupBy(_TEXT_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def _bundled(stretches: DataFrame, n_stretches: int) -> DataFrame:
-    """Add ``bundle``. Stretches with one ``home`` stay together, as they have the same partners."""
+def _in_generations(variants: DataFrame, n_variants: int) -> DataFrame:
+    """Add ``generation``, from 0, and a ``bundle`` within it."""
+    ranked = number_rows(variants, ["home"], ["doc_id", "start"], at_most=n_variants)
+    beyond = F.floor(F.log(float(_GROWTH), F.col("pos") / _FIRST_GENERATION)) + 1
+    generation = F.when(F.col("pos") < _FIRST_GENERATION, 0).otherwise(beyond)
+    dated = ranked.withColumn("generation", generation).drop("pos")
+    return _bundled(dated, ["home", "generation"], n_variants)
+
+
+def _bundled(stretches: DataFrame, by: list[str], n_stretches: int) -> DataFrame:
+    """Add ``bundle``, which cuts each group into parts of bounded size."""
     chars = TILE_ROWS.get(stretches.sparkSession) * _CHARS_PER_ROW
-    sized = with_group_totals(stretches, ["home"], at_most=n_stretches, n=F.sum(F.length("text")))
+    sized = with_group_totals(stretches, by, at_most=n_stretches, n=F.sum(F.length("text")))
     part = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("n") / chars))
-    return stage(sized.withColumn("bundle", F.xxhash64("home", part)).drop("n"))
+    return sized.withColumn("bundle", F.xxhash64(*by, part)).drop("n")
+
+
+def _tiles(own: DataFrame, sources: DataFrame, at_most: tuple[int, int]) -> DataFrame:
+    """``(owns, sources)``: the stretches of every two bundles that have a signature in common."""
+    sides = {"own": own, "source": sources}
+    indexes = (
+        rows.selectExpr(f"bundle AS {side}", "explode(signatures) AS signature").distinct()
+        for side, rows in sides.items()
+    )
+    tiles = tiled_join(*indexes, ["signature"], at_most=at_most).select(*sides).distinct()
+    for side, rows in sides.items():
+        members = F.collect_list(F.struct(*rows.drop("bundle", "home").columns)).alias(f"{side}s")
+        tiles = tiles.join(rows.groupBy(F.col("bundle").alias(side)).agg(members), side)
+    return tiles.repartition(shuffle_width(own.sparkSession), *sides).drop(*sides)
+
+
+def _earliest_passages(tiles: DataFrame, schema: StructType, rule: PassageRule) -> DataFrame:
+    """The passages that some wanted word has from its earliest source; the longest, of several."""
+    with_words = StructType([*schema, _WANTED]).toNullable()
+    offers = tiles.mapInArrow(partial(_compare, rule, to_arrow_schema(with_words)), with_words)
+    order = "source_id", F.col("start") - F.col("end"), "start", "source_start", "source_end"
+    best = top_rows(offers.withColumn("wanted", F.explode("wanted")), [*_TEXT_KEY, "wanted"], order, 1)
+    return best.select(schema.names).distinct()
 
 
 def _first_holders(
@@ -116,27 +165,35 @@ def _first_holders(
         yield pa.record_batch([values, holders], ["shingle", "doc_id"])
 
 
-def _keep_open(rule: PassageRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def keep(docs: pa.RecordBatch) -> pa.RecordBatch:
-        rows = pa.RecordBatch.from_struct_array(docs["stretches"].flatten())
-        own = Excerpts(rows["text"], rows["start"], rule)
-        # Adding the number of its text to a shingle lets one lookup serve all the texts.
-        owners = np.repeat(docs["stretches"].value_parent_indices(), own.shingles.lengths)
-        novel = np.add(docs["novel"].flatten(), docs["novel"].value_parent_indices())
-        tagged = own.shingles.values.view(np.int64) + owners
-        is_old = Runs(np.isin(tagged, novel, invert=True), own.shingles.bounds)
-        n_old = is_old.reduce(np.add, is_old.values.astype(np.int64))
-        is_open = n_old >= rule.threshold * rule.min_shingles
-        for index in np.flatnonzero(is_open).tolist():
-            reach = _reach(rule, own, index, rows["known"][index].as_py())
-            is_open[index] = _may_add(rule, is_old[index], reach)
-        return rows.filter(is_open)
-
+def _find_wanted(rule: PassageRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = batch["stretches"]
         bounds = Runs.from_binary(lists.values.field("text"), np.uint8).bounds
         for part in portions(np.diff(bounds[lists.offsets]), _BYTES_PER_CHECK):
-            yield keep(batch[part])
+            yield _with_wanted(rule, batch[part])
+
+
+def _with_wanted(rule: PassageRule, docs: pa.RecordBatch) -> pa.RecordBatch:
+    """Align each stretch with an ideal source, which has all but its ``novel`` shingles in place."""
+    rows = pa.RecordBatch.from_struct_array(docs["stretches"].flatten())
+    texts = {name: docs[name].value_parent_indices().to_numpy() for name in docs.column_names}
+    own = Excerpts(rows["text"], rows["start"], rule)
+    stretch, place = spread(own.shingles.lengths)
+    # Adding the number of its text to a value lets one lookup serve all the texts.
+    tagged = own.shingles.values.view(np.int64) + texts["stretches"][stretch]
+    is_novel = np.isin(tagged, docs["novel"].flatten().to_numpy() + texts["novel"])
+    ideal = aligned_passages(rule, Runs(np.where(is_novel, -1, place), own.shingles.bounds))
+
+    lengths = ideal.stop - ideal.first
+    stretch, word = np.divmod(np.unique(ranges(ideal.sequence << 32 | ideal.first, lengths)), 2**32)
+    starts, _ = own.span(stretch, word, word + 1)
+    tagged, spans = texts["stretches"][stretch] << 32 | starts, docs["spans"].flatten().flatten()
+    n_begun, n_ended = (
+        np.sort(texts["spans"] << 32 | ends.to_numpy()).searchsorted(tagged, "right") for ends in spans
+    )
+    counts = np.bincount(stretch[n_begun == n_ended], minlength=len(rows))
+    wanted = pa.ListArray.from_arrays(bounds_of(counts), starts[n_begun == n_ended].astype(np.int32))
+    return rows.append_column("wanted", wanted).filter(counts > 0)
 
 
 def _compare(
@@ -145,104 +202,39 @@ def _compare(
     for batch in batches:
         for tile in zip(batch["owns"], batch["sources"]):
             sides = (pa.RecordBatch.from_struct_array(side.values) for side in tile)
-            passages = list(_tile_passages(rule, *sides))
-            yield pa.RecordBatch.from_struct_array(pa.array(passages, pa.struct(schema)))
+            if passages := list(_tile_passages(rule, *sides)):
+                yield pa.RecordBatch.from_struct_array(pa.array(passages, pa.struct(schema)))
 
 
 def _tile_passages(
     rule: PassageRule, rows: pa.RecordBatch, others: pa.RecordBatch
 ) -> Iterator[tuple]:
-    """The passages that the open stretches of one bundle have from the sources of another."""
+    """The best passage that a bundle of sources has for each wanted word, and the words it wins."""
     own, sources = (Excerpts(side["text"], side["start"], rule) for side in (rows, others))
-    source_ids, lists = others["doc_id"].to_numpy(), others["signatures"]
-    offsets = lists.offsets.to_numpy()
-    by_signature = _Holders(Runs(lists.flatten().to_numpy(), offsets - offsets[0]))
-    by_shingle = _Holders(sources.shingles)
-    for index, row in enumerate(rows.drop_columns("text").to_pylist()):
-        is_partner = by_signature.of(row["signatures"]).any(axis=1) & (source_ids < row["doc_id"])
+    signatures, wanted = Runs.from_lists(rows["signatures"]), Runs.from_lists(rows["wanted"])
+    by_signature = PlaceIndex(Runs.from_lists(others["signatures"]))
+    shingles, by_shingle = numbered(own.shingles), PlaceIndex(numbered(sources.shingles))
+    source_ids = others["doc_id"].to_numpy()
+    for index, key in enumerate(zip(*rows.select(_TEXT_KEY).to_pydict().values())):
+        is_partner = (by_signature.of(signatures[index]) >= 0).any(axis=1) & (source_ids < key[0])
         if not is_partner.any():
             continue
-        grams, reach = own.grams(index), _reach(rule, own, index, row["known"])
-        has, waiting = by_shingle.of(grams.shingles), np.flatnonzero(is_partner)
-        waiting = waiting[np.argsort(source_ids[waiting])]
-        for other, match in _new_matches(rule, grams, reach, sources, source_ids, has, waiting):
-            span, source_span = own.span(index, *match[:2]), sources.span(other, *match[2:4])
-            source = source_ids[other], *source_span
-            yield row["doc_id"], row["version"], *span, *source, match.similarity
-
-
-def _new_matches(
-    rule: PassageRule,
-    own: Grams,
-    reach: np.ndarray,
-    sources: Excerpts,
-    source_ids: np.ndarray,
-    has: np.ndarray,
-    waiting: np.ndarray,
-) -> Iterator[tuple[int, Match]]:
-    """Verify the ``waiting`` sources, a document at a time, until none can add a passage."""
-
-    def hopeful(others: np.ndarray) -> np.ndarray:
-        parts = np.array_split(others, 1 + len(others) * has.shape[1] // _CELLS_PER_CHECK)
-        return np.concatenate([part[_may_add(rule, has[part], reach)] for part in parts])
-
-    waiting = hopeful(waiting)
-    while len(waiting):
-        is_next = source_ids[waiting] == source_ids[waiting[0]]
-        found = [
-            (other, match)
-            for other in waiting[is_next]
-            for match in rule.verify(own, sources.grams(other))[0]
-            if match.stop > reach[match.first]
-        ]
-        for _, match in found:
-            reach[match.first :] = np.maximum(reach[match.first :], match.stop)
-        yield from found
-        waiting = hopeful(waiting[~is_next]) if found else waiting[~is_next]
-
-
-def _reach(rule: PassageRule, own: Excerpts, index: int, known: list[dict]) -> np.ndarray:
-    """For each word of a stretch, the word up to which a passage that starts there adds nothing."""
-    words = np.arange(own.shingles.lengths[index] + rule.width - 1)
-    starts, ends = own.span(index, words, words + 1)
-    reach, first, stop = np.zeros_like(words), 0, 0
-    for start, end in sorted((span["start"], span["end"]) for span in known):
-        if (word := starts.searchsorted(start)) >= stop:
-            first = word
-        reach[first] = stop = max(stop, ends.searchsorted(end, "right"))
-    return np.maximum.accumulate(reach)
-
-
-def _may_add(rule: PassageRule, has: np.ndarray, reach: np.ndarray) -> np.ndarray:
-    """Whether a source that ``has`` these shingles of a stretch can give a passage past ``reach``.
-
-    A passage begins and ends with a shared shingle, and its share of them is at least its
-    similarity. ``has`` may hold a row for each of several sources.
-    """
-    places = np.arange(has.shape[-1])
-    surplus = np.cumsum(has, axis=-1) - rule.threshold * (places + 1)
-    before = np.where(has, surplus - (1 - rule.threshold), np.inf)
-    latest_start = np.minimum(
-        places - rule.min_shingles + 1, reach.searchsorted(places + rule.width) - 1
-    )
-    ends = np.flatnonzero(latest_start >= 0)
-    least = np.minimum.accumulate(before, axis=-1)[..., latest_start[ends]]
-    return (has[..., ends] & (surplus[..., ends] >= least - _SLACK)).any(axis=-1)
-
-
-class _Holders:
-    """An inverted index over some sequences."""
-
-    def __init__(self, sequences: Runs):
-        distinct = sequences.distinct()
-        order = np.argsort(distinct.values)
-        self._values, self._owners = distinct.values[order], distinct.owners(order)
-        self._n_sequences = len(sequences)
-
-    def of(self, values: np.typing.ArrayLike) -> np.ndarray:
-        """Whether each sequence (row) has each of the values (column)."""
-        first, stop = (self._values.searchsorted(values, side) for side in ("left", "right"))
-        has = np.zeros((self._n_sequences, len(first)), bool)
-        columns = np.repeat(np.arange(len(first)), stop - first)
-        has[self._owners[ranges(first, stop - first)], columns] = True
-        return has
+        places = by_shingle.of(shingles[index])[is_partner]
+        found = aligned_passages(rule, Runs.from_rows(places))
+        other = np.flatnonzero(is_partner)[found.sequence]
+        start, end = own.span(index, found.first, found.stop)
+        theirs = sources.span(other, found.source_first, found.source_stop)
+        order = np.lexsort((*theirs[::-1], start, start - end, source_ids[other]))
+        winners = _first_covering(wanted[index], start[order], end[order])
+        details = start, end, source_ids[other], *theirs, found.similarity
+        for winner in np.unique(winners[winners < len(order)]):
+            won = wanted[index][winners == winner]
+            yield *key, *(column[order[winner]] for column in details), won
+
+
+def _first_covering(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each of some sorted points, the first span that holds it, or the number of spans."""
+    first, stop = points.searchsorted(starts), points.searchsorted(ends)
+    winners = np.full(len(points), len(starts))
+    np.minimum.at(winners, ranges(first, stop - first), np.repeat(np.arange(len(starts)), stop - first))
+    return winners

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from numpy.lib.stride_tricks import sliding_window_view
 
-from linkset.llm import PassageRule, remove_repeated_passages, repeated_passages
+from linkset.llm import PassageRule, remove_repeated_passages, repeated_passages, variants
+from linkset.llm.alignment import aligned_passages
 from linkset.llm.arrays import Runs
 from linkset.llm.windows import CartesianForest
 from tests.comparison import assert_rows
@@ -90,6 +92,64 @@ def test_near_repeats_are_found_among_many_variants_of_a_template(table, configu
     assert sorted(repeated_passages(table(docs, DOCS)).collect()) == sorted(passages)
 
 
+def six_edit_variants(n: int, n_new_words: int) -> list[tuple[int, str]]:
+    rng, template = random.Random(2), prose(0, 200)
+    edits = [(rng.sample(range(200), 6), rng.randrange(n_new_words)) for _ in range(n)]
+    return [(i, reworded(template, *edit)) for i, edit in enumerate(edits)]
+
+
+def nearly_repeated_words(docs: list[tuple]) -> set[tuple[int, int]]:
+    """``(doc_id, start)`` of the words of any 50 that are close to the same 50 of an earlier text."""
+    words, found = np.array([text.split() for _, text in docs]), set()
+    for doc_id, text in docs:
+        agree = sliding_window_view(words[:doc_id] == words[doc_id], 5, axis=1).all(axis=2)
+        passages = sliding_window_view(agree, 46, axis=1)
+        is_close = passages[..., 0] & passages[..., -1] & (passages.sum(axis=2) >= 41)
+        starts = [word.start() for word in re.finditer(r"\S+", text)]
+        for first in np.flatnonzero(is_close.any(axis=0)):
+            found |= {(doc_id, start) for start in starts[first : first + 50]}
+    return found
+
+
+def test_the_words_of_near_repeats_are_found_in_all_generations(table):
+    docs = six_edit_variants(400, n_new_words=3)
+    passages = repeated_passages(table(docs, DOCS)).collect()
+    covered = {(p.doc_id, start) for p in passages for start in range(p.start, p.end)}
+    expected = nearly_repeated_words(docs)
+    assert len(expected & covered) >= 0.99 * len(expected) > 0
+    for p in passages:
+        own = shingles_of(docs[p.doc_id][1][p.start : p.end], 5)
+        source = shingles_of(docs[p.source_id][1][p.source_start : p.source_end], 5)
+        assert p.source_id < p.doc_id and 5 * jaccard(own, source) >= 4
+
+
+def test_the_comparisons_grow_about_linearly_with_the_variants(table, monkeypatch):
+    make_tiles, n_pairs = variants._tiles, []
+
+    def counting(*arguments):
+        tiles = make_tiles(*arguments)
+        n_pairs[-1] += tiles.selectExpr("sum(size(owns) * size(sources))").first()[0] or 0
+        return tiles
+
+    monkeypatch.setattr(variants, "_tiles", counting)
+    for n in (500, 2_000):
+        n_pairs.append(0)
+        repeated_passages(table(six_edit_variants(n, n_new_words=10**9), DOCS))
+    assert 0 < n_pairs[1] < 6 * n_pairs[0]
+
+
+@given(st.lists(st.integers(-1, 14), max_size=14), st.integers(0, 14))
+@settings(deadline=None, max_examples=300)
+def test_aligned_passages_are_as_similar_as_they_say(steps, cut):
+    places = np.array([i if step > 4 else step for i, step in enumerate(steps)], np.int64)
+    pairs = Runs(places, np.array([0, min(cut, len(places)), len(places)]))
+    rule = PassageRule(min_words=4, width=1, threshold=0.6)
+    for pair, first, stop, source_first, source_stop, similarity in zip(*aligned_passages(rule, pairs)):
+        shared = set(pairs[pair][first:stop]) & set(range(source_first, source_stop))
+        union = stop - first + source_stop - source_first - len(shared)
+        assert stop - first >= 4 and 0.6 <= similarity == len(shared) / union
+
+
 def test_a_variant_that_is_close_only_as_a_whole_is_found(table):
     template = prose(0, 100)
     edits = [range(i, 100, 20) for i in range(20)] + [(47, 51)] * 3
