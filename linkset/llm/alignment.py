@@ -1,4 +1,4 @@
-"""Count the agreeing shingle hashes of one text and many others, interval by interval, as arrays."""
+"""Count the agreeing shingle hashes of a text and many others per interval, as arrays."""
 
 from __future__ import annotations
 
@@ -61,18 +61,33 @@ def aligned_passages(rule: PassageRule, places: Runs) -> Alignments:
 
 def numbered(sequences: Runs) -> Runs:
     """Make the values of each sequence distinct: the k-th of equal ones agrees only with a k-th."""
-    owners = spread(sequences.lengths)[0].view(np.uint64)
-    repeats = occurrence(sequences.values + owners).view(np.uint64)
-    return Runs(sequences.values + GOLDEN * repeats, sequences.bounds)
+    tagged = sequences.values + np.arange(len(sequences), dtype=np.uint64).repeat(sequences.lengths)
+    ordered, values = np.sort(tagged), sequences.values.copy()
+    suspects = perhaps_among(tagged, ordered[1:][ordered[1:] == ordered[:-1]])
+    values[suspects] += GOLDEN * occurrence(tagged[suspects]).view(np.uint64)
+    return Runs(values, sequences.bounds)
+
+
+def perhaps_among(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The positions of all hashes that are among the others, and of a few that are not."""
+    seen = np.zeros(16 << len(others).bit_length(), bool)
+    seen[others.view(np.int64) & len(seen) - 1] = True
+    return np.flatnonzero(seen[hashes.view(np.int64) & len(seen) - 1])
 
 
 class PlaceIndex:
-    """An inverted index over some sequences, none of which has a value twice."""
+    """An inverted index over sequences that have no hash twice, for the hashes to be ``asked``."""
 
-    def __init__(self, sequences: Runs):
-        order = np.argsort(sequences.values)
-        self._values, self._n_sequences = sequences.values[order], len(sequences)
-        self._owners, self._places = (column[order] for column in spread(sequences.lengths))
+    def __init__(self, sequences: Runs, asked: np.ndarray):
+        useful = perhaps_among(sequences.values, asked)
+        owners, order = sequences.owners(useful), np.argsort(sequences.values[useful])
+        self._values, self._n_sequences = sequences.values[useful[order]], len(sequences)
+        self._owners, self._places = owners[order], (useful - sequences.bounds[owners])[order]
+
+    def holders(self, values: np.ndarray) -> np.ndarray:
+        """Whether each sequence has any of the values."""
+        first, stop = (self._values.searchsorted(values, side) for side in ("left", "right"))
+        return np.bincount(self._owners[ranges(first, stop - first)], None, self._n_sequences) > 0
 
     def of(self, values: np.ndarray) -> np.ndarray:
         """Where each sequence (row) has each of the values (column), or -1."""

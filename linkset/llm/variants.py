@@ -80,7 +80,7 @@ def repeated_variants(stretches: DataFrame, known: DataFrame, rule: PassageRule)
 def _wanting(
     stretches: DataFrame, variants: DataFrame, known: DataFrame, rule: PassageRule
 ) -> DataFrame:
-    """The stretches that have ``wanted`` words."""
+    """The stretches that have ``wanted`` words, with only the ``signatures`` around those."""
     novel = (
         variants.select("doc_id", "text")
         .mapInArrow(partial(_first_holders, rule), "shingle long, doc_id long")
@@ -105,9 +105,13 @@ def _wanting(
 
 
 def _still_wanting(wanting: DataFrame, found: DataFrame) -> DataFrame:
-    left = "filter(wanted, w -> NOT exists(coalesce(spans, array()), k -> k.start <= w AND w < k.end))"
-    joined = wanting.join(_spans(found), _TEXT_KEY, "left")
-    return joined.withColumn("wanted", F.expr(left)).where("size(wanted) > 0").drop("spans")
+    left = "filter(wanted, at -> NOT exists(spans, span -> span.start <= at AND at < span.end))"
+    return (
+        wanting.join(_spans(found), _TEXT_KEY, "left")
+        .withColumn("wanted", F.expr(f"if(spans IS NULL, wanted, {left})"))
+        .where("size(wanted) > 0")
+        .drop("spans")
+    )
 
 
 def _spans(passages: DataFrame) -> DataFrame:
@@ -150,8 +154,8 @@ def _earliest_passages(tiles: DataFrame, schema: StructType, rule: PassageRule)
     with_words = StructType([*schema, _WANTED]).toNullable()
     offers = tiles.mapInArrow(partial(_compare, rule, to_arrow_schema(with_words)), with_words)
     order = "source_id", F.col("start") - F.col("end"), "start", "source_start", "source_end"
-    best = top_rows(offers.withColumn("wanted", F.explode("wanted")), [*_TEXT_KEY, "wanted"], order, 1)
-    return best.select(schema.names).distinct()
+    per_word = offers.withColumn("wanted", F.explode("wanted"))
+    return top_rows(per_word, [*_TEXT_KEY, "wanted"], order, 1).select(schema.names).distinct()
 
 
 def _first_holders(
@@ -174,7 +178,7 @@ def _find_wanted(rule: PassageRule, batches: Iterable[pa.RecordBatch]) -> Iterat
 
 
 def _with_wanted(rule: PassageRule, docs: pa.RecordBatch) -> pa.RecordBatch:
-    """Align each stretch with an ideal source, which has all but its ``novel`` shingles in place."""
+    """Align each stretch with an ideal source, which has all but its ``novel`` shingles."""
     rows = pa.RecordBatch.from_struct_array(docs["stretches"].flatten())
     texts = {name: docs[name].value_parent_indices().to_numpy() for name in docs.column_names}
     own = Excerpts(rows["text"], rows["start"], rule)
@@ -188,12 +192,26 @@ def _with_wanted(rule: PassageRule, docs: pa.RecordBatch) -> pa.RecordBatch:
     stretch, word = np.divmod(np.unique(ranges(ideal.sequence << 32 | ideal.first, lengths)), 2**32)
     starts, _ = own.span(stretch, word, word + 1)
     tagged, spans = texts["stretches"][stretch] << 32 | starts, docs["spans"].flatten().flatten()
-    n_begun, n_ended = (
-        np.sort(texts["spans"] << 32 | ends.to_numpy()).searchsorted(tagged, "right") for ends in spans
-    )
-    counts = np.bincount(stretch[n_begun == n_ended], minlength=len(rows))
-    wanted = pa.ListArray.from_arrays(bounds_of(counts), starts[n_begun == n_ended].astype(np.int32))
-    return rows.append_column("wanted", wanted).filter(counts > 0)
+    borders = (np.sort(texts["spans"] << 32 | side.to_numpy()) for side in spans)
+    n_begun, n_ended = (side.searchsorted(tagged, "right") for side in borders)
+    stretch, word, starts = (column[n_begun == n_ended] for column in (stretch, word, starts))
+    wanting, counts = np.unique_counts(stretch)
+    rows = rows.take(wanting)
+    around = _signatures_around(rule, rows["text"], Runs(word, bounds_of(counts)))
+    wanted = pa.ListArray.from_arrays(bounds_of(counts), starts.astype(np.int32))
+    rows = rows.set_column(rows.column_names.index("signatures"), "signatures", around)
+    return rows.append_column("wanted", wanted)
+
+
+def _signatures_around(rule: PassageRule, texts: pa.Array, chosen: Runs) -> pa.Array:
+    """For each text, the signatures of the windows that hold one of its chosen words."""
+    words = Words(texts)
+    positions = chosen.values + np.repeat(words.bounds[:-1], chosen.lengths)
+    signatures, first, last = map(np.concatenate, zip(*rule.windows(words)))
+    holding = np.flatnonzero(positions.searchsorted(first) < positions.searchsorted(last, "right"))
+    holding = holding[np.argsort(first[holding])]
+    bounds = first[holding].searchsorted(words.bounds)
+    return pa.ListArray.from_arrays(bounds, signatures[holding].view(np.int64))
 
 
 def _compare(
@@ -210,15 +228,19 @@ def _tile_passages(
     rule: PassageRule, rows: pa.RecordBatch, others: pa.RecordBatch
 ) -> Iterator[tuple]:
     """The best passage that a bundle of sources has for each wanted word, and the words it wins."""
+    signatures, source_ids = Runs.from_lists(rows["signatures"]), others["doc_id"].to_numpy()
+    by_signature = PlaceIndex(Runs.from_lists(others["signatures"]), signatures.values)
+    partners = np.array([*map(by_signature.holders, signatures)])
+    partners &= source_ids < rows["doc_id"].to_numpy()[:, None]
+    if not partners.any():
+        return
+    asks, is_asked = partners.any(axis=1), partners.any(axis=0)
+    rows, others, source_ids = rows.filter(asks), others.filter(is_asked), source_ids[is_asked]
     own, sources = (Excerpts(side["text"], side["start"], rule) for side in (rows, others))
-    signatures, wanted = Runs.from_lists(rows["signatures"]), Runs.from_lists(rows["wanted"])
-    by_signature = PlaceIndex(Runs.from_lists(others["signatures"]))
-    shingles, by_shingle = numbered(own.shingles), PlaceIndex(numbered(sources.shingles))
-    source_ids = others["doc_id"].to_numpy()
-    for index, key in enumerate(zip(*rows.select(_TEXT_KEY).to_pydict().values())):
-        is_partner = (by_signature.of(signatures[index]) >= 0).any(axis=1) & (source_ids < key[0])
-        if not is_partner.any():
-            continue
+    shingles, wanted = numbered(own.shingles), Runs.from_lists(rows["wanted"])
+    by_shingle = PlaceIndex(numbered(sources.shingles), shingles.values)
+    keys = zip(*rows.select(_TEXT_KEY).to_pydict().values())
+    for index, (key, is_partner) in enumerate(zip(keys, partners[asks][:, is_asked])):
         places = by_shingle.of(shingles[index])[is_partner]
         found = aligned_passages(rule, Runs.from_rows(places))
         other = np.flatnonzero(is_partner)[found.sequence]
@@ -236,5 +258,5 @@ def _first_covering(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     """For each of some sorted points, the first span that holds it, or the number of spans."""
     first, stop = points.searchsorted(starts), points.searchsorted(ends)
     winners = np.full(len(points), len(starts))
-    np.minimum.at(winners, ranges(first, stop - first), np.repeat(np.arange(len(starts)), stop - first))
+    np.minimum.at(winners, ranges(first, stop - first), np.arange(len(starts)).repeat(stop - first))
     return winners

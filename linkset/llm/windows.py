@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -128,15 +129,19 @@ class Excerpts:
     """Excerpts that begin at ``offsets`` in their texts, as shingles and as shortest passages."""
 
     def __init__(self, excerpts: pa.Array, offsets: pa.Array, rule: PassageRule):
-        self._words, self._offsets = Words(excerpts), offsets.to_numpy()
-        self.shingles, self.passages = map(self._words.grams, (rule.width, rule.min_words))
+        self.words, self._offsets, self._rule = Words(excerpts), offsets.to_numpy(), rule
+        self.shingles = self.words.grams(rule.width)
+
+    @cached_property
+    def passages(self) -> Runs:
+        return self.words.grams(self._rule.min_words)
 
     def grams(self, excerpt: int) -> Grams:
         return Grams(self.shingles[excerpt], self.passages[excerpt])
 
     def span(self, excerpt: ArrayLike, first: ArrayLike, stop: ArrayLike) -> tuple[ArrayLike, ...]:
         """The code points of the whole text between which a range of an excerpt's words lies."""
-        (starts, ends), before = self._words.spans, self._words.bounds[excerpt]
+        (starts, ends), before = self.words.spans, self.words.bounds[excerpt]
         offset = self._offsets[excerpt]
         return offset + starts.values[before + first], offset + ends.values[before + stop - 1]
 

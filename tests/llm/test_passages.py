@@ -99,7 +99,7 @@ def six_edit_variants(n: int, n_new_words: int) -> list[tuple[int, str]]:
 
 
 def nearly_repeated_words(docs: list[tuple]) -> set[tuple[int, int]]:
-    """``(doc_id, start)`` of the words of any 50 that are close to the same 50 of an earlier text."""
+    """``(doc_id, start)`` of any 50 words that are close to the same 50 of an earlier text."""
     words, found = np.array([text.split() for _, text in docs]), set()
     for doc_id, text in docs:
         agree = sliding_window_view(words[:doc_id] == words[doc_id], 5, axis=1).all(axis=2)
@@ -144,7 +144,8 @@ def test_aligned_passages_are_as_similar_as_they_say(steps, cut):
     places = np.array([i if step > 4 else step for i, step in enumerate(steps)], np.int64)
     pairs = Runs(places, np.array([0, min(cut, len(places)), len(places)]))
     rule = PassageRule(min_words=4, width=1, threshold=0.6)
-    for pair, first, stop, source_first, source_stop, similarity in zip(*aligned_passages(rule, pairs)):
+    found = aligned_passages(rule, pairs)
+    for pair, first, stop, source_first, source_stop, similarity in zip(*found):
         shared = set(pairs[pair][first:stop]) & set(range(source_first, source_stop))
         union = stop - first + source_stop - source_first - len(shared)
         assert stop - first >= 4 and 0.6 <= similarity == len(shared) / union
