@@ -8,7 +8,7 @@ import sys
 from pyspark import cloudpickle
 
 from linkset.llm.archive import archive_pages, archive_records, read_archive
-from linkset.llm.extraction import extract_main_text
+from linkset.llm.extraction import LineBlocks, extract_main_text
 from linkset.llm.fingerprints import Fingerprinter, with_fingerprints
 from linkset.llm.importance import HashedNgrams, importance_resample
 from linkset.llm.language import LanguageModel, train_language_model
@@ -30,6 +30,7 @@ __all__ = [
     "Fingerprinter",
     "HashedNgrams",
     "LanguageModel",
+    "LineBlocks",
     "PartitionIndex",
     "PassageRule",
     "QualityModel",

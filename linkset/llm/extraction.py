@@ -1,18 +1,20 @@
 """Extract the main text of web pages from the distribution of text over their lines.
 
 With the markup stripped, a page is a column of lines. The sum of their lengths over a sliding
-window surges where the article begins and dives to zero where it ends (Chen, *General Web Page
-Content Extraction Based on the Line Block Distribution Function*, 2010). Served pages are often
-minified, so lines are the blocks of the page, and blank lines mark where its layout changes.
+window surges where the article begins and dives where it ends (Chen, *General Web Page Content
+Extraction Based on the Line Block Distribution Function*, 2010).
 
+Served pages are often minified, so :func:`line_column` lays a page out anew: a line per block, and
+blank lines for the tags between its boxes. :func:`surge_to_dive` then sees nothing but numbers.
 Each page is handled on its own, without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,148 +23,144 @@ from pyspark.sql import functions as F
 from linkset.llm.frames import text_or_empty
 from linkset.llm.markup import HEADINGS, Element, Line, text_lines
 
-# What a character counts for under the page's title, inside <main> or <article>, and in all but
-# the fullest of some boxes that are laid out alike, as comments and teasers are.
+#: Blocks that are short by nature. They, and all lines of an <article>, count as a full line.
+_SHORT_BLOCKS = HEADINGS | frozenset("li dt dd td th caption figcaption pre blockquote".split())
+_FULL_LINE = 120
+
+# What a character is worth under the page's title, inside <main> or <article>, and in a box that
+# is named like furniture or is one of several alike, as comments and teasers are.
 _TITLE_FACTOR = 4
 _MARKED_FACTOR = 4
-_REPEAT_FACTOR = 0.2
-#: Blocks that are short by nature, so that their low sums do not end the text which they adjoin.
-_ITEMS = frozenset("li dt dd td th caption figcaption pre blockquote".split())
+_DOUBT_FACTOR = 0.2
+
+
+class Row(NamedTuple):
+    """A line of the column. Its ``length`` enters the sums, and ``worth`` tells hills apart."""
+
+    text: str = ""
+    length: int = 0
+    worth: float = 0.0
+
+
+#: The blank lines that the tags between two boxes leave.
+_GAP = [Row()] * 3
+
+
+@dataclass(frozen=True)
+class LineBlocks:
+    """Text begins where ``window`` lines sum to ``surge``, and ends below ``dive``."""
+
+    window: int = 3
+    surge: int = 120
+    dive: int = 60
 
+    def __post_init__(self) -> None:
+        if self.window < 1 or not 0 <= self.dive <= self.surge:
+            raise ValueError("window must be at least 1, and dive must lie between 0 and surge")
 
-def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 120) -> DataFrame:
+
+def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
     """Add ``text``, the article in each whole ``html``, replacing a column of that name.
 
-    Scripts, styles, hidden elements, and whatever the markup declares to be a menu, header, footer,
-    sidebar, notice, advert, form or comment is stripped; links count as length 0. A stretch runs
-    from where the sum over ``window`` lines rises until it dives to 0. The heaviest stretch is the
-    article, the first of equals; those under the title or marked as main text are preferred. Other
-    stretches join it if they are laid out alike, or if their sum reaches ``surge`` and they lie in
-    its box, or in the box around that if the title does. Where all text lies in one unmarked box,
-    the article runs from its title, or the first window that reaches ``surge``, to the last such
-    window, with adjoining lists and tables. If no window reaches it, nothing is left out.
+    The article is the lines between the surge and the dive of the page's heaviest hill, the first
+    of equals. Between those, only scripts, styles, hidden parts, controls and insets are left out:
+    lists of links, and boxes that are declared to be an advert, a form, a sidebar or the like.
 
     Character references are decoded, white space becomes one blank, and lines are joined by one.
     The text is empty, never null, if the html is null or has none. Broken markup is read as far as
     it goes. Every row is kept, repeated or not, with its other columns.
     """
-    if window < 1:
-        raise ValueError(f"window must be at least 1, not {window}")
 
     @F.arrow_udf("string")
     def extract(sources: pa.Array) -> pa.Array:
-        return pa.array([main_text(page.as_py(), window, surge) for page in sources], pa.string())
+        return pa.array([main_text(page.as_py(), blocks) for page in sources], pa.string())
 
     return pages.withColumn("text", extract(text_or_empty("html")))
 
 
-def main_text(page: str, window: int = 3, surge: int = 120) -> str:
+def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The text that :func:`extract_main_text` finds in one page."""
-    stretches = list(_stretches(_from_surge_to_dive(text_lines(page), window, surge), window))
-    if not stretches:
-        return ""
-    n_articles = len({stretch.block.article for stretch in stretches} - {None})
-    main = max(range(len(stretches)), key=lambda index: stretches[index].claim(n_articles))
-    kept = [*_belonging(stretches, main, surge), False]
-    return " ".join(
-        line.text
-        for stretch, is_kept, is_next_kept in zip(stretches, kept, kept[1:])
-        if is_kept or stretch.is_heading and is_next_kept
-        for line in stretch.lines
-    )
+    texts, lengths, worths = zip(*line_column(page))
+    return " ".join(filter(None, texts[surge_to_dive(lengths, worths, blocks)]))
 
 
-@dataclass(frozen=True)
-class _Stretch:
-    """The lines between a surge and a dive, and the highest sum of a window over them."""
-
-    lines: list[Line]
-    peak: int
-    follows_title: bool
-
-    @property
-    def block(self) -> Element:
-        return self.lines[0].block
-
-    @property
-    def is_heading(self) -> bool:
-        return all(line.block.tag in HEADINGS for line in self.lines)
-
-    @property
-    def has_title(self) -> bool:
-        return any(line.block.tag == "h1" for line in self.lines)
-
-    def claim(self, n_articles: int) -> tuple[bool, bool, float]:
-        """The stretch with the greatest claim is the article. A page's only one is trusted."""
-        boxes = [sum(line.length for line in alike) for _, alike in groupby(self.lines, _box)]
-        weight = sum(boxes)
-        if _box(self.lines[0]).has_blocks:
-            weight = max(boxes) + _REPEAT_FACTOR * (weight - max(boxes))
-        weight *= _TITLE_FACTOR if self.has_title or self.follows_title else 1
-        weight *= _MARKED_FACTOR if self.block.article or self.block.in_main else 1
-        return n_articles == 1 and self.block.article is not None, not self.is_heading, weight
-
-
-def _from_surge_to_dive(lines: list[Line], window: int, surge: int) -> list[Line]:
-    """On a flat page no box marks the ends of the article, so the window sums do."""
-    boxes = {_box(line) for line in lines if line.length}
-    if len(boxes) > 1 or any(box.article or box.in_main for box in boxes):
-        return lines
-    lengths = [line.length for line in lines]
-    high = [i for i in range(len(lines)) if sum(lengths[i : i + window]) >= surge]
-    if not high:
-        return lines
-    first, stop = high[0], high[-1] + window
-    while first and (_is_item(lines[first - 1]) or lines[first - 1].block.tag in HEADINGS):
-        first -= 1
-    while stop < len(lines) and any(map(_is_item, lines[stop : stop + window])):
-        stop += 1
-    surged = next(i for i in range(high[0], len(lines)) if sum(lengths[high[0] : i + 1]) >= surge)
-    titles = [i for i in range(surged + 1) if lines[i].block.tag == "h1"]
-    return lines[titles[-1] if titles else first : stop]
-
-
-def _is_item(line: Line) -> bool:
-    return any(block and block.tag in _ITEMS for block in (line.block, line.block.parent))
-
-
-def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
-    column: list[Line | None] = []
-    for _, alike in groupby(lines, _place):
-        column += [*alike, *[None] * window]
-    totals = [0, *accumulate(line.length if line else 0 for line in column)]
-    sums = [totals[end] - totals[max(end - window, 0)] for end in range(1, len(totals))]
-    after_title = -1
-    for is_high, run in groupby(range(len(sums)), lambda index: sums[index] > 0):
-        if is_high:
-            high = list(run)
-            # A window looks back, so its sum dives only some lines after the text has ended.
-            between = column[high[0] : high[-1] - window + 2]
-            stretch = _Stretch(between, max(sums[index] for index in high), high[0] == after_title)
-            if stretch.has_title and stretch.is_heading:
-                after_title = high[-1] + 2
-            yield stretch
-
-
-def _belonging(stretches: list[_Stretch], main: int, surge: int) -> Iterator[bool]:
-    """For each stretch, whether it is part of the same text as the main one."""
-    box = _box(stretches[main].lines[0])
-    is_outermost = box.article or not box.parent or box.parent.tag in ("html", "body")
-    outer = box if is_outermost else box.parent
-    # A title in a box of its own may be the name of the site.
-    titles = [i for i, s in enumerate(stretches[:main]) if s.has_title and s.block.box is outer]
-    first = titles[-1] if titles and not stretches[main].has_title else main
-    places = {_place(stretches[index].lines[0]) for index in (first, main)}
-    scope = box if box.has_blocks and first == main else outer
-    for stretch in stretches:
-        yield _place(stretch.lines[0]) in places or stretch.block in scope and stretch.peak >= surge
+def surge_to_dive(lengths: Sequence[int], worths: Sequence[float], blocks: LineBlocks) -> slice:
+    """The lines under the windows from a hill's first surge to the dive after its last one.
+
+    A hill is a run of windows whose sums are above 0, and that whose lines are worth most is taken.
+    If it is lower than ``surge``, as that of a very short article is, its peak counts as the surge.
+    """
+    behind = blocks.window - 1
+    totals = [0] * blocks.window + [*accumulate([*lengths, *[0] * behind])]
+    # A window is known by its last line.
+    sums = [total - before for before, total in zip(totals, totals[blocks.window :])]
+    runs = groupby(range(len(sums)), lambda last: sums[last] > 0)
+    hills = [list(run) for is_hill, run in runs if is_hill]
+    if not hills:
+        return slice(0)
+    hill = max(hills, key=lambda run: sum(worths[run[0] : run[-1] + 1]))
+    surge = min(blocks.surge, max(sums[last] for last in hill))
+    surges = [last for last in hill if sums[last] >= surge]
+    dives = (last for last in range(surges[-1] + 1, hill[-1] + 1) if sums[last] < blocks.dive)
+    return slice(max(surges[0] - behind, 0), next(dives, hill[-1] + 1))
+
+
+def line_column(page: str) -> list[Row]:
+    """The page as a column of lines. Links and furniture keep their text, but have no length."""
+    groups = [list(lines) for _, lines in groupby(text_lines(page), _place)]
+    places = [None, *(_place(lines[0]) for lines in groups), None]
+    # An inset is furniture that interrupts one box. It goes with its markup and leaves no gap.
+    lines = (
+        line
+        for before, group, after in zip(places, groups, places[2:])
+        if not (group[0].is_furniture and before and before == after)
+        for line in group
+    )
+    column, headings = [Row()], []
+    for place, alike in groupby(lines, _place):
+        if place is None:
+            column += _rows(headings) + [Row(line.text) for line in alike] + _GAP
+            headings = []
+            continue
+        # Headings in a box of their own belong to the text that follows.
+        headings += alike
+        if not all(line.block.tag in HEADINGS for line in headings):
+            column += _rows(headings)
+            headings = []
+    return column + _rows(headings)
+
+
+def _rows(lines: list[Line]) -> list[Row]:
+    """The lines of one place, and the gap after them."""
+    boxes = [(box, sum(line.length for line in own)) for box, own in groupby(lines, _box)]
+    fullest, _ = max(boxes, key=lambda box: box[1], default=(None, 0))
+    title = next((index for index, line in enumerate(lines) if line.block.tag == "h1"), None)
+    factor = 1 if title is None else _TITLE_FACTOR
+    if all(line.block.tag in HEADINGS and not line.block.article for line in lines):
+        factor = 0
+
+    def row(line: Line) -> Row:
+        block, box = line.block, _box(line)
+        is_full = block.article or _SHORT_BLOCKS & {block.tag, block.parent and block.parent.tag}
+        length = max(line.length, _FULL_LINE) if is_full else line.length
+        worth = factor * (length * _MARKED_FACTOR if block.article or block.in_main else length)
+        is_doubtful = block.is_suspect or box.has_blocks and box is not fullest
+        return Row(line.text, length, worth * _DOUBT_FACTOR if is_doubtful else worth)
+
+    rows = [*map(row, lines), *_GAP]
+    # Without markup to say otherwise, short lines above the title are no part of its text.
+    if title and not lines[0].block.article and max(r.length for r in rows[:title]) < _FULL_LINE:
+        rows[title:title] = _GAP
+    return rows
 
 
 def _box(line: Line) -> Element:
-    return line.block.article or line.block.box
+    return line.block.story or line.block.box
 
 
-def _place(line: Line) -> tuple:
-    """Equal for lines of one article, and for lines of sibling boxes that are marked up alike."""
+def _place(line: Line) -> tuple | None:
+    """Equal for lines of one story, and for lines of sibling boxes that are marked up alike."""
+    if line.is_furniture:
+        return None
     box = _box(line)
-    return (box,) if box.article else (box.parent, box.tag, box.names, box.has_blocks)
+    return (box,) if line.block.story else (box.parent, box.tag, box.names, box.has_blocks)

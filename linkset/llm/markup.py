@@ -6,11 +6,13 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 # HTML elements by the part they play in a page's text.
 _RAW_TEXT = frozenset("script style title textarea noscript iframe noembed noframes".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = HEADINGS | {"p"}
 _LAYOUT = frozenset("html body main article section div form header footer nav aside".split())
 _ENDED_BY = {
     "li": ("li",),
@@ -23,7 +25,8 @@ _ENDED_BY = {
 _BLOCKS = HEADINGS | _LAYOUT | frozenset(_ENDED_BY)
 _BLOCKS |= frozenset("p br hr pre center blockquote address figure figcaption details".split())
 _BLOCKS |= frozenset("ul ol dl menu table caption summary fieldset dialog hgroup".split())
-_FURNITURE = frozenset("nav aside footer menu dialog button select label svg template".split())
+_CONTROLS = frozenset("button select label svg template".split())
+_FURNITURE = frozenset("nav aside footer menu dialog".split())
 
 # Words in a class, id or role that name page furniture.
 _FURNITURE_WORDS = frozenset(
@@ -32,6 +35,11 @@ _FURNITURE_WORDS = frozenset(
     "breadcrumb breadcrumbs pagination related share sharing social nav navbar navigation menu "
     "header masthead banner footer sidebar widget copyright complementary contentinfo alert".split()
 )
+# Words that only say where a box is or what form it has, as in "ad-slot" and "related-posts".
+_LAYOUT_WORDS = frozenset(
+    "site page main top bottom left right inline bar box slot unit area block section panel wrap "
+    "wrapper container list item items links buttons icons post posts articles stories".split()
+)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*+>?
@@ -46,12 +54,15 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(eq=False, slots=True, repr=False)
 class Element:
-    """An element of a page. ``names`` are the words of its class, id and role."""
+    """An element of a page. ``names`` are its classes, id and role, each as its words."""
 
     tag: str
     parent: Element | None = None
-    names: tuple[str, ...] = ()
+    names: tuple[frozenset[str], ...] = ()
+    is_hidden: bool = False
+    #: Furniture is declared to be that. A suspect only has such a word in a name ("related-work").
     is_furniture: bool = False
+    is_suspect: bool = False
     in_link: bool = False
     in_main: bool = False
     has_blocks: bool = False
@@ -61,39 +72,40 @@ class Element:
     block: Element | None = None
     box: Element | None = None
     article: Element | None = None
-    #: The numbers of the elements that it contains, its own first.
-    first: int = 0
-    last: int = 0
-
-    def __contains__(self, other: Element) -> bool:
-        return self.first <= other.first <= self.last
+    #: The article, or else the nearest box that has a main heading of its own.
+    story: Element | None = None
 
 
 @dataclass(slots=True)
 class Line:
-    """The text of one block. ``length`` counts what lies outside links, and is 0 for a menu."""
+    """The text of one block. ``length`` counts what lies outside links: 0 if no word does."""
 
     text: str
     length: int
     block: Element
+    is_furniture: bool
 
 
 def text_lines(page: str) -> list[Line]:
-    """The non-empty lines of a page, without scripts, hidden parts and marked furniture."""
+    """The non-empty lines of a page, without scripts, controls and hidden parts."""
     reader = _Reader()
     reader.read(page)
     _classify(reader.elements)
     lines = []
     for pieces in reader.lines:
-        shown = [(text, owner) for text, owner in pieces if not owner.is_furniture]
+        shown = [(text, owner) for text, owner in pieces if not owner.is_hidden]
         if text := " ".join("".join(text for text, _ in shown).split()):
             block = shown[0][1].block
             linked = sum(len(" ".join(text.split())) for text, owner in shown if owner.in_link)
-            is_menu = linked and not any(
+            is_link = linked and not any(
                 any(map(str.isalnum, text)) for text, owner in shown if not owner.in_link
             )
-            length = len(text) if block.tag == "h1" else 0 if is_menu else len(text) - linked
-            lines.append(Line(text, length, block))
+            length = 0 if is_link else len(text) - linked
+            lines.append(Line(text, length, block, block.is_furniture))
+    # Several links in a row are a menu, unless they are headings or paragraphs of a story.
+    for pair in pairwise(lines):
+        if not any(line.length or line.block.story and line.block.tag in _PROSE for line in pair):
+            pair[0].is_furniture = pair[1].is_furniture = True
     return lines
 
 
@@ -141,16 +153,17 @@ class _Reader:
         if tag in _VOID or attributes.endswith("/") and tag != "a":
             return
         parent = self.current
-        element = Element(tag, parent, has_title=tag in ("h1", "main"), first=len(self.elements))
+        element = Element(tag, parent, has_title=tag in ("h1", "main"))
         element.block = element if tag in _BLOCKS else parent.block
         element.in_link = parent.in_link
         if attributes:
             values = {name.lower(): "".join(rest) for name, *rest in _ATTRIBUTE.findall(attributes)}
             names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-            element.names = tuple(word.lower() for word in _NAME_WORD.findall(names))
+            words = map(_NAME_WORD.findall, names.split())
+            element.names = tuple(frozenset(map(str.lower, name)) for name in words)
             element.in_link |= tag == "a" and "href" in values
             is_invisible = _INVISIBLE.search(values.get("style", "")) is not None
-            element.is_furniture = is_invisible or "hidden" in values
+            element.is_hidden = is_invisible or "hidden" in values
         self.elements.append(element)
         self.current = element
         self.n_open[tag] += 1
@@ -163,31 +176,37 @@ class _Reader:
 
 
 def _classify(elements: list[Element]) -> None:
-    """Mark the furniture, and find each element's box and article."""
+    """Mark the furniture, and find each element's box, article and story."""
     root, *inner = elements
     for element in reversed(inner):
-        parent = element.parent
-        element.last = max(element.last, element.first)
-        parent.last = max(parent.last, element.last)
-        parent.n_chars += element.n_chars
-        parent.has_title |= element.has_title
+        element.parent.n_chars += element.n_chars
+        element.parent.has_title |= element.has_title
     for element in inner:
         parent, tag = element.parent, element.tag
         element.article = parent.article or (element if tag == "article" else None)
         element.in_main = parent.in_main or tag == "main"
         is_box = tag in _LAYOUT or tag == "td" and (element.has_blocks or bool(element.names))
         element.box = element if is_box else parent.box
-        element.is_furniture |= parent.is_furniture or _is_furniture(element, root.n_chars)
+        # Some pages lie wholly in a form, or in a box with a class such as "with-sidebar".
+        holds_text = element.has_title and (element.article or 2 * element.n_chars > root.n_chars)
+        is_declared = _is_furniture(element, bool(holds_text))
+        element.is_furniture = parent.is_furniture or is_declared
+        is_named = any(not _FURNITURE_WORDS.isdisjoint(name) for name in element.names)
+        element.is_suspect = parent.is_suspect or is_named and not (holds_text or element.article)
+        is_control = tag in _CONTROLS or is_declared and tag not in _BLOCKS
+        element.is_hidden |= parent.is_hidden or is_control
+    titled = {element.box for element in inner if element.tag == "h1" and not element.is_furniture}
+    root.story = root if root in titled else None
+    for element in inner:
+        element.story = element.article or (element if element in titled else element.parent.story)
 
 
-def _is_furniture(element: Element, page_chars: int) -> bool:
-    tag, in_article = element.tag, element.parent.article is not None
+def _is_furniture(element: Element, holds_text: bool) -> bool:
+    tag = element.tag
     # An article within an article is a comment on it.
-    if tag in _FURNITURE or tag == "article" and in_article:
+    if tag in _FURNITURE or tag == "article" and element.parent.article is not None:
         return True
-    if tag in ("html", "body", "main", "h1") or tag in HEADINGS and "header" in element.names:
+    if holds_text or tag in HEADINGS or tag in ("html", "body", "main"):
         return False
-    is_suspect = tag in ("form", "header") or not _FURNITURE_WORDS.isdisjoint(element.names)
-    # Some pages lie wholly in a form, or in a box with a class such as "with-sidebar".
-    holds_text = in_article or tag == "article" or 2 * element.n_chars > page_chars
-    return is_suspect and not (element.has_title and holds_text)
+    telling = (name - _LAYOUT_WORDS for name in element.names)
+    return tag in ("form", "header") or any(name and name <= _FURNITURE_WORDS for name in telling)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkset.llm import extract_main_text
-from linkset.llm.extraction import main_text
+from linkset.llm import LineBlocks, extract_main_text
+from linkset.llm.extraction import main_text, surge_to_dive
 from tests.comparison import assert_rows
 from tests.llm.corpus import prose
 
@@ -74,6 +77,69 @@ def test_small_and_broken_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f'<article class="post category-social"><h2>Title</h2><p>{FIRST}', f"Title {FIRST}"),
+        ('<p>closed at <span class="share-price">$41</span> today', "closed at $41 today"),
+        (f'<article><p>{FIRST}<section id="related-work"><p>{SECOND}', f"{FIRST} {SECOND}"),
+        (f'<article><h2 id="social-policy">Policy</h2><p>{FIRST}', f"Policy {FIRST}"),
+        (f"<article><h2><a href=/>Title</a></h2><p>{FIRST}<p><a href=/>End", f"Title {FIRST} End"),
+        (f"<div><h2><a href=/>Title</a></h2><p>{FIRST}<p><a href=/>End", f"Title {FIRST} End"),
+        (f"<div><h1>Title</h1><p>{FIRST}</div><article><p>Teaser only.", f"Title {FIRST}"),
+        (f"<div><p>{FIRST}<div class=ad>{NOISE}</div><p>{SECOND}</div>", f"{FIRST} {SECOND}"),
+        (f"<div class=a><p>{FIRST}</div><div class=b><p>{FIRST[::-1]}</div>", FIRST),
+    ],
+    ids="category span section heading links unmarked-links teaser inset tie".split(),
+)
+def test_names_and_links_take_nothing_from_the_article(page, text):
+    assert main_text(page) == text
+
+
+def plain_line_blocks(lengths: list[int], blocks: LineBlocks) -> list[int]:
+    """The lines between surge and dive, from walking over the windows one by one."""
+    hills, lines = [[]], range(len(lengths))
+    for first in range(1 - blocks.window, len(lengths)):
+        under = [i for i in lines if first <= i < first + blocks.window]
+        if total := sum(lengths[i] for i in under):
+            hills[-1].append((total, under))
+        else:
+            hills.append([])
+    hill = max(hills, key=lambda windows: sum(total for total, _ in windows))
+    surge = min(blocks.surge, max((total for total, _ in hill), default=0))
+    kept, is_inside = [], False
+    for total, under in hill:
+        is_inside = total >= surge or is_inside and total >= blocks.dive
+        kept += under * is_inside
+    return list(range(min(kept), max(kept) + 1)) if kept else []
+
+
+@given(st.lists(st.sampled_from([0, 0, 0, 1, 4, 9])), st.integers(1, 4), st.integers(0, 9))
+@settings(deadline=None, max_examples=500)
+def test_surge_and_dive_equal_a_plain_walk(lengths, window, dive):
+    blocks = LineBlocks(window, 9, dive)
+    found = range(len(lengths))[surge_to_dive(lengths, lengths, blocks)]
+    assert list(found) == plain_line_blocks(lengths, blocks)
+
+
+def test_each_threshold_sets_a_boundary_on_a_page_of_many_boxes():
+    # These notices are made up for the test.
+    before, after = "Open daily<p>Free parking<p>Est. 1990", "Top<p>Print<p>Legal"
+    page = f"<div>{MENU}</div><div><p>{before}<p>{FIRST}<p>{after}</div><div class=x>{NOISE}</div>"
+    assert main_text(page) == f"Free parking Est. 1990 {FIRST} Top Print"
+    assert main_text(page, LineBlocks(window=1)) == FIRST
+    assert main_text(page, LineBlocks(dive=0)).endswith("Legal")
+    assert main_text(page, LineBlocks(surge=0, dive=0)).startswith("Open daily")
+    assert NOISE in main_text(page, LineBlocks(window=9))
+
+
+def test_the_sums_find_the_sample_articles_without_telling_tags_and_classes(medium_data):
+    pages = pq.read_table(f"{medium_data}/pages.parquet")["html"].drop_null().to_pylist()
+    plain = [re.sub(r"<(/?)(?:nav|article|footer|aside|div)\b[^>]*>", r"<\1div>", p) for p in pages]
+    assert sum(main_text(a) == main_text(b) for a, b in zip(pages, plain)) >= 0.95 * len(pages)
+    assert all(main_text(page) != main_text(page, LineBlocks(window=50)) for page in pages)
+
+
 @given(st.lists(st.sampled_from(SCRAPS)))
 @settings(deadline=None, max_examples=500)
 def test_any_markup_gives_trimmed_text(pieces):
