@@ -1,36 +1,46 @@
 """Approximate nearest neighbours by cosine, over learned partitions.
 
 A router (:mod:`.router`) is learnt from a bounded sample and files every vector under its likeliest
-partition. A query visits its several likeliest partitions, whose vectors are ranked exactly.
-Partitions are cut into shards and their queries into blocks, so a task's work is bounded even if
-a third of all vectors are the same.
+partition. A partition that is still large gets a router of its own, and so on, so the index is a
+tree that grows with the table. Every router is fitted by a task and kept in a table.
+
+A query descends into all partitions that are likely enough to hold a neighbour, and the vectors of
+those are ranked exactly. Partitions are cut into shards and their queries into blocks, so a task's
+work is bounded even if a third of all vectors are the same.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkset.functions.values import is_finite
-from linkset.llm.arrays import bounds_of, occurrence
+from linkset.functions.values import is_finite, unit_hash
+from linkset.llm.arrays import mix, occurrence
 from linkset.llm.frames import bounded_sample
 from linkset.llm.router import Router, learn_router
-from linkset.scratch import stage
+from linkset.operators.ranking import top_rows
+from linkset.operators.skew import skew_join
+from linkset.scratch import counted, measure, release, stage
 from linkset.session import shuffle_width
 
-_NEIGHBOURS = "query_id long, vec_id long, score double, partition int"
+_NEIGHBOURS = "query_id long, vec_id long, score double, chance double"
+_N_DISTINCT = "approx_count_distinct(xxhash64(embedding)) AS n_distinct"
 
-# The components that a shard, a block of queries and the training sample hold at most.
+# A shard or a block holds about this many vectors and components at most.
+_CELL_ROWS = 2_048
 _CELL_VALUES = 1 << 22
-_SAMPLE_VALUES = 1 << 24
+_SAMPLE_VALUES = 1 << 23
 _SAMPLE_ROWS_PER_PARTITION = 16
+_LEAST_SAMPLE_ROWS = 64
 _SCORES_AT_ONCE = 1 << 17
 # More than the rounding error of a matrix product of unit vectors.
 _ROUNDING = 1e-11
@@ -43,152 +53,221 @@ def nearest_neighbours(
     *,
     recall: float = 0.96,
     sample_rows: int = 16_384,
+    leaf_rows: int = 2_048,
     trial_queries: int = 200,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest vectors found for each query.
 
-    Both tables are ``(vec_id, embedding)``. Every vector is indexed; ``sample_rows`` of them train
-    the router. Up to ``trial_queries`` queries are first answered by brute force, and the search
-    probes as many partitions as those need to reach ``recall``.
+    Both tables are ``(vec_id, embedding)``. Every vector is indexed (:meth:`PartitionIndex.build`).
+    The neighbours of ``trial_queries`` random indexed vectors are first found by brute force, and
+    the search visits partitions down to the chance at which those reach ``recall``.
 
-    The score is the exact cosine in double precision. Ties go to the smaller id, a query never
-    finds its own id, and it gets all vectors if there are no more than ``k``. Rows take no part if
-    the id is null, or the vector is null, zero, has a null or non-finite component, or has not the
-    most common length. Of several vectors under one id the greatest counts. Other columns are
-    ignored, and an empty table gives an empty result.
+    The score is the exact cosine in double precision, so a query meets the vectors of its length.
+    Ties go to the smaller id, a query never finds its own id, and it gets all vectors if there are
+    no more than ``k``. Rows take no part if the id is null, or the vector is null, zero, or has a
+    null or non-finite component. Of several vectors under one id the greatest counts. Other columns
+    are ignored, and an empty table gives an empty result.
     """
-    index = PartitionIndex.build(vectors, sample_rows=sample_rows)
-    if index is None:
-        schema = "query_id long, rank int, vec_id long, score double"
-        return vectors.sparkSession.createDataFrame([], schema)
-    # Another seed than the router's, or the trial would hold only vectors that it was trained on.
-    asked = _one_per_id(queries, index.dimensions)
-    trial = bounded_sample(asked, "vec_id", trial_queries, seed=1, n_rows=asked.count())
-    probes = 1 + int(np.sum(index.recall_by_probes(trial, k)[:-1] < recall))
-    return index.search(queries, k, probes)
+    index = PartitionIndex.build(vectors, sample_rows=sample_rows, leaf_rows=leaf_rows)
+    # Another seed than the routers', or the trial would hold only vectors that they were fitted to.
+    trial = bounded_sample(index.rows, "vec_id", trial_queries, seed=-1, n_rows=index.n_rows)
+    return index.search(queries, k, index.chance_for(trial, k, recall))
 
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """The table ``(vec_id, embedding, partition)``, its router and the size of each partition."""
+    """A tree of partitions for each length of vector."""
 
+    #: ``(vec_id, embedding, partition)``, each under a leaf.
     rows: DataFrame
-    router: Router
-    sizes: np.ndarray
+    n_rows: int
+    #: ``(partition, n, n_blocks)`` of the leaves.
+    leaves: DataFrame
+    #: Per level ``(partition, router, sizes)``, with the vectors below each child.
+    levels: tuple[DataFrame, ...]
 
     @classmethod
-    def build(cls, vectors: DataFrame, *, sample_rows: int = 16_384, seed: int = 0) -> Self | None:
-        """Index n usable vectors in about √n partitions, as far as the sample can support them.
+    def build(
+        cls, vectors: DataFrame, *, sample_rows: int = 16_384, leaf_rows: int = 2_048, seed: int = 0
+    ) -> Self:
+        """Cut n vectors into about √n partitions, and again any with ``leaf_rows`` distinct ones.
 
-        The sample is smaller than ``sample_rows`` if it would exceed 16 million components.
-        There is no index without a usable vector.
+        A router is fitted to about ``sample_rows`` vectors of its partition, or fewer if those have
+        over 8 million components, and has no more children than that sample can support.
         """
-        sized = _usable(vectors).select("vec_id", F.size("embedding").alias("length"))
-        lengths = sized.distinct().groupBy("length").count()
-        commonest = lengths.orderBy(F.desc("count"), "length").first()
-        if commonest is None:
-            return None
-        dimensions, n_rows = commonest
-        usable = _one_per_id(vectors, dimensions)
-        size = max(1, min(sample_rows, _SAMPLE_VALUES // dimensions))
-        sample = bounded_sample(usable, "vec_id", size, seed, n_rows).toArrow()
-        wanted = min(math.sqrt(n_rows), len(sample) / _SAMPLE_ROWS_PER_PARTITION)
-        units = _units(_matrix(sample.sort_by("vec_id")["embedding"]))
-        router = learn_router(units, int(math.log2(max(wanted, 1))), seed)
-
-        @F.arrow_udf("int")
-        def likeliest(embeddings: pa.Array) -> pa.Array:
-            return pa.array(router.logits(_units(_matrix(embeddings))).argmax(axis=1), pa.int32())
-
-        rows = stage(usable.withColumn("partition", likeliest("embedding")))
-        return cls(rows, router, _sizes(rows, router.n_partitions))
-
-    def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """The ``k`` nearest vectors in each query's ``probes`` likeliest partitions.
-
-        A query probes further partitions if these hold too few vectors.
+        if leaf_rows < 1 or sample_rows < _LEAST_SAMPLE_ROWS:
+            raise ValueError(f"leaf_rows must be at least 1, and sample_rows {_LEAST_SAMPLE_ROWS}")
+        rows, n_rows = counted(_at_roots(vectors), save=stage)
+        leaves = stage(_sizes(rows))
+        large, n_large, levels = leaves.withColumn("wanted", F.sqrt("n")), n_rows, []
+        while n_large:
+            large = large.withColumn("wanted", F.greatest("wanted", 2 * F.col("n") / leaf_rows))
+            routers = stage(_fit_routers(rows, large, n_rows, sample_rows, seed + len(levels)))
+            spent = rows, leaves, routers
+            rows = _one_level_down(rows, n_rows, large, routers, _file, is_top=not levels)
+            leaves = stage(_sizes(rows, F.expr(_N_DISTINCT)))
+            children = _children(routers, leaves)
+            levels.append(stage(_with_child_sizes(routers, children)))
+            # Vectors that a router cannot tell apart stay together.
+            again = children.where(f"n_distinct > {leaf_rows} AND n < 0.9 * n_parent")
+            large, n_large = counted(again.withColumn("wanted", F.lit(2.0)), save=stage)
+            release(*spent)
+        return cls(rows, n_rows, leaves.select("partition", "n", "n_blocks"), tuple(levels))
+
+    def search(self, queries: DataFrame, k: int, chance: float) -> DataFrame:
+        """The ``k`` nearest vectors in the partitions that :meth:`visits` names for each query."""
+        found = self._nearest(self.visits(queries, k, chance), k)
+        return found.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+
+    def chance_for(self, queries: DataFrame, k: int, recall: float) -> float:
+        """The ``chance`` at which a few queries find this share of what brute force finds."""
+        truth = self._nearest(self.visits(queries, k, 0.0), k)
+        chances = sorted((row.chance for row in truth.select("chance").collect()), reverse=True)
+        if not chances or recall >= 1:
+            return 0.0
+        return chances[max(math.ceil(recall * len(chances)) - 1, 0)] * (1 - _ROUNDING)
+
+    def visits(self, queries: DataFrame, k: int, chance: float) -> DataFrame:
+        """A row for each query and each leaf that has at least this ``chance`` to hold a neighbour.
+
+        The chances of a query sum to 1, which bounds its visits however large the index is. It also
+        visits its likeliest leaves, whatever their chance, until they hold more than ``k`` vectors.
         """
-        found = self._nearest(self._route(queries, k, probes), k)
-        return found.select("query_id", "rank", "vec_id", "score")
-
-    def recall_by_probes(self, queries: DataFrame, k: int) -> np.ndarray:
-        """The share of the true ``k`` nearest that 1, 2, ... probes find. This is brute force."""
-        n_partitions = self.router.n_partitions
-        routed = self._route(queries, k, n_partitions)
-        truth = self._nearest(routed, k).join(routed.select("query_id", "route"), "query_id")
-        found_at = truth.selectExpr("array_position(route, partition) - 1 AS partition")
-        found = np.cumsum(_sizes(found_at, n_partitions))
-        return found / found[-1] if found[-1] else np.ones(n_partitions)
-
-    @property
-    def dimensions(self) -> int:
-        """The length of the indexed vectors."""
-        return len(self.router.hidden)
-
-    def _route(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """``(query_id, query, route)`` with the partitions to visit, likeliest first."""
-        if k < 1 or probes < 1:
-            raise ValueError("k and probes must be at least 1")
-        router, sizes = self.router, self.sizes
-
-        @F.arrow_udf("array<int>")
-        def route(embeddings: pa.Array) -> pa.Array:
-            order = np.argsort(-router.logits(_units(_matrix(embeddings))), kind="stable")
-            is_needed = np.cumsum(sizes[order], axis=1) - sizes[order] <= k
-            is_needed[:, :probes] = True
-            offsets = bounds_of(is_needed.sum(axis=1))
-            return pa.ListArray.from_arrays(offsets, order[is_needed].astype(np.int32))
-
-        usable = _one_per_id(queries, self.dimensions).toDF("query_id", "query")
-        return stage(usable.withColumn("route", route("query")))
-
-    def _nearest(self, routed: DataFrame, k: int) -> DataFrame:
+        if k < 1 or not 0 <= chance <= 1:
+            raise ValueError("k must be at least 1, and chance must lie between 0 and 1")
+        start = _at_roots(queries).selectExpr("*", "1D AS chance", "true AS is_needed")
+        visits, n_queries = counted(start, save=stage)
+
+        def descend(block: pa.Table, router: pa.Table) -> pa.Table:
+            return _descend(block, router, k, chance)
+
+        for depth, routers in enumerate(self.levels):
+            spent, sizes = visits, _sizes(visits)
+            visits = _one_level_down(visits, n_queries, sizes, routers, descend, is_top=not depth)
+            release(spent)
+        return visits
+
+    def _nearest(self, visits: DataFrame, k: int) -> DataFrame:
         """Let each block of a partition's queries meet each of its shards, and merge the best."""
-        visits = routed.select("query_id", "query", F.explode("route").alias("partition"))
-        block_rows = max(1, _CELL_VALUES // self.dimensions)
-        shard_rows = min(block_rows, max(2 * self.sizes.mean(), k))
-        n_blocks = _per_partition(_sizes(visits, len(self.sizes)) / block_rows)
-        n_shards = _per_partition(self.sizes / shard_rows)
-        cell = "partition", "shard", "block"
-
-        def cells(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column):
-            return (
-                rows.where(n_other > 0)
-                .withColumn(own, F.pmod(F.hash(rows.columns[0]), n_own))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
-                .repartition(shuffle_width(rows.sparkSession), *cell)
-                .groupBy(*cell)
-            )
-
-        shards = cells(self.rows, "shard", n_shards, "block", n_blocks)
-        blocks = cells(visits, "block", n_blocks, "shard", n_shards)
+        shards = self.leaves.selectExpr("partition", "n AS n_vectors", "n_blocks AS n_shards")
+        most = "coalesce(max(greatest(n, n_vectors)), 0)"
+        grid, facts = measure(_sizes(visits).join(shards, "partition"), stage, most=most)
+        grid, cell = grid.drop("n", "n_vectors"), ("partition", "shard", "block")
+        shards, blocks = (
+            skew_join(rows, grid, ["partition"], at_most=facts["most"])
+            .withColumn(own, F.expr(f"pmod(hash(vec_id), n_{own}s)"))
+            .withColumn(other, F.expr(f"explode(sequence(0, n_{other}s - 1))"))
+            .drop("n_shards", "n_blocks")
+            .repartition(shuffle_width(rows.sparkSession), *cell)
+            .groupBy(*cell)
+            for rows, own, other in ((self.rows, "shard", "block"), (visits, "block", "shard"))
+        )
         found = shards.cogroup(blocks).applyInArrow(lambda a, b: _rank(a, b, k), _NEIGHBOURS)
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-        return ranked.where(F.col("rank") <= k)
+        return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
+def _at_roots(vectors: DataFrame) -> DataFrame:
+    """One usable vector per id, in the partition of all that have its length."""
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>)")
-    all_finite = F.forall("embedding", is_finite)
-    return rows.where(F.isnotnull("vec_id") & all_finite & F.exists("embedding", lambda x: x != 0))
+    is_usable = F.forall("embedding", is_finite) & F.exists("embedding", lambda x: x != 0)
+    return (
+        rows.where(F.isnotnull("vec_id") & is_usable)
+        .groupBy("vec_id")
+        .agg(F.max("embedding").alias("embedding"))
+        .withColumn("partition", F.size("embedding").cast("long"))
+    )
+
 
+def _sizes(rows: DataFrame, *more: Column) -> DataFrame:
+    load = f"greatest(count(*) / {_CELL_ROWS}, sum(size(embedding)) / {_CELL_VALUES})"
+    n_blocks = F.expr(f"int(ceil({load})) AS n_blocks")
+    return rows.groupBy("partition").agg(F.count("*").alias("n"), n_blocks, *more)
 
-def _one_per_id(vectors: DataFrame, dimensions: int) -> DataFrame:
-    fitting = _usable(vectors).where(F.size("embedding") == dimensions)
-    return fitting.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
+def _children(routers: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The sizes of the leaves that the routers have just made, with ``parent`` and ``place``."""
+    listed = "partition AS parent", "n AS n_parent", "posexplode(children) AS (place, partition)"
+    return routers.selectExpr(*listed).join(leaves, "partition", "left").fillna(0)
 
-def _sizes(rows: DataFrame, n_partitions: int) -> np.ndarray:
-    sizes = np.zeros(n_partitions, np.int64)
-    for partition, count in rows.groupBy("partition").count().collect():
-        sizes[partition] = count
-    return sizes
 
+def _with_child_sizes(routers: DataFrame, children: DataFrame) -> DataFrame:
+    sizes = F.sort_array(F.collect_list(F.struct("place", "n")))["n"].alias("sizes")
+    listed = children.groupBy(F.col("parent").alias("partition")).agg(sizes)
+    return routers.select("partition", "router").join(listed, "partition")
 
-def _per_partition(amounts: np.ndarray) -> Column:
-    """The amount of each row's partition, rounded up."""
-    return F.expr(f"array({', '.join(str(math.ceil(amount)) for amount in amounts)})[partition]")
+
+def _fit_routers(
+    rows: DataFrame, large: DataFrame, n_rows: int, sample_rows: int, seed: int
+) -> DataFrame:
+    """``(partition, n, router, children)`` for the partitions that have ``wanted`` children."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        (facts,) = sample.select(["partition", "n", "wanted"])[:1].to_pylist()
+        units = np.unique(_units(sample["embedding"]), axis=0)
+        wanted = max(1, min(facts["wanted"], len(units) / _SAMPLE_ROWS_PER_PARTITION))
+        router = learn_router(units, int(math.log2(wanted)), seed)
+        children = _child(facts["partition"], np.arange(router.n_partitions))
+        fields = {"router": [router.to_bytes()], "children": [children]}
+        return pa.table({"partition": [facts["partition"]], "n": [facts["n"]], **fields})
+
+    size = F.least(F.lit(sample_rows), _SAMPLE_VALUES / F.size("embedding"))
+    return (
+        skew_join(rows, large.select("partition", "n", "wanted"), ["partition"], at_most=n_rows)
+        .where(unit_hash("vec_id", F.lit(seed)) * F.col("n") < size)
+        .repartition(shuffle_width(rows.sparkSession), "partition")
+        .groupBy("partition")
+        .applyInArrow(fit, "partition long, n long, router binary, children array<long>")
+    )
+
+
+def _one_level_down(
+    rows: DataFrame,
+    n_rows: int,
+    sizes: DataFrame,
+    routers: DataFrame,
+    route: Callable[[pa.Table, pa.Table], pa.Table],
+    *,
+    is_top: bool,
+) -> DataFrame:
+    """Call ``route`` on every block of rows with the router of their partition, if it has one."""
+    join = partial(skew_join, rows, on=["partition"], at_most=n_rows)
+    grid = routers.join(sizes.select("partition", "n_blocks"), "partition")
+    blocks = join(grid.select("partition", "n_blocks"))
+    blocks = blocks.selectExpr(*rows.columns, "pmod(hash(vec_id), n_blocks) AS block")
+    copies = grid.withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
+    blocks, copies = (side.groupBy("partition", "block") for side in (blocks, copies))
+    moved = blocks.cogroup(copies).applyInArrow(route, rows.schema)
+    return stage(moved if is_top else moved.unionByName(join(routers, how="left_anti")))
+
+
+def _child(parent: int, places: np.ndarray) -> np.ndarray:
+    return mix(mix(np.array([parent]).view(np.uint64)) + places.astype(np.uint64)).view(np.int64)
+
+
+def _file(block: pa.Table, routers: pa.Table) -> pa.Table:
+    """Move each vector to the likeliest child of its partition."""
+    router, places = Router.from_bytes(routers["router"][0].as_py()), [np.empty(0, np.int64)]
+    for some in filter(len, block.to_batches(max(1, _SCORES_AT_ONCE // router.n_partitions))):
+        places.append(router.chances(_units(some["embedding"])).argmax(axis=1))
+    children = _child(routers["partition"][0].as_py(), np.concatenate(places))
+    return block.select(["vec_id", "embedding"]).append_column("partition", pa.array(children))
+
+
+def _descend(block: pa.Table, routers: pa.Table, k: int, least_chance: float) -> pa.Table:
+    """Replace each visit of a partition by the visits of its children."""
+    (parent,) = routers.to_pylist()
+    router, sizes = Router.from_bytes(parent["router"]), np.array(parent["sizes"])
+    block, visits = block.select(["vec_id", "embedding", "partition", "chance", "is_needed"]), []
+    for some in filter(len, block.to_batches(max(1, _SCORES_AT_ONCE // len(sizes)))):
+        chances = router.chances(_units(some["embedding"]))
+        order = np.argsort(-chances, kind="stable")
+        chances = np.take_along_axis(chances, order, 1) * np.asarray(some["chance"])[:, None]
+        is_short = np.cumsum(sizes[order], axis=1) - sizes[order] <= k
+        is_needed = is_short & np.asarray(some["is_needed"])[:, None]
+        taken = np.nonzero((is_needed | (chances >= least_chance)) & (sizes[order] > 0))
+        found = _child(parent["partition"], order[taken]), chances[taken], is_needed[taken]
+        visits.append(pa.record_batch([*some.take(taken[0]).columns[:2], *found], block.schema))
+    return pa.Table.from_batches(visits, block.schema)
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -197,16 +276,17 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _units(matrix: np.ndarray) -> np.ndarray:
+def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    matrix = _matrix(embeddings)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _rank(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     """The ``k`` nearest vectors of a shard for each query of a block."""
-    ids, query_ids = shard["vec_id"].to_numpy(), block["query_id"].to_numpy()
+    ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(shard) and len(block):
-        vectors, queries = _matrix(shard["embedding"]), _matrix(block["query"])
+        vectors, queries = _matrix(shard["embedding"]), _matrix(block["embedding"])
         norms, query_norms = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
         step = max(1, _SCORES_AT_ONCE // len(ids))
         for first in range(0, len(queries), step):
@@ -222,5 +302,5 @@ def _rank(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
             best = order[occurrence(query[order]) < k]
             found.append((query[best], row[best], score[best]))
     query, row, score = map(np.concatenate, zip(*found))
-    columns = query_ids[query], ids[row], score, shard["partition"].take(row)
-    return pa.table(list(columns), ["query_id", "vec_id", "score", "partition"])
+    columns = query_ids[query], ids[row], score, block["chance"].take(query)
+    return pa.table(list(columns), ["query_id", "vec_id", "score", "chance"])

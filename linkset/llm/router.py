@@ -7,7 +7,9 @@ between them, and a small network learns in which parts the neighbours of a vect
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import io
+from dataclasses import astuple, dataclass
+from typing import Self
 
 import numpy as np
 
@@ -37,10 +39,21 @@ class Router:
     def n_partitions(self) -> int:
         return len(self.output_bias)
 
-    def logits(self, units: np.ndarray) -> np.ndarray:
-        """One row per vector. The higher a partition's logit, the likelier it has a neighbour."""
+    def chances(self, units: np.ndarray) -> np.ndarray:
+        """One row per vector: the share of its neighbours that each partition likely holds."""
         active = np.maximum(units @ self.hidden + self.hidden_bias, 0)
-        return active @ self.output + self.output_bias
+        return softmax(active @ self.output + self.output_bias)
+
+    def to_bytes(self) -> bytes:
+        """The weights as one value of a table."""
+        buffer = io.BytesIO()
+        np.savez(buffer, *astuple(self))
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Self:
+        """The router that :meth:`to_bytes` has saved."""
+        return cls(*np.load(io.BytesIO(data)).values())
 
 
 def learn_router(units: np.ndarray, n_levels: int, seed: int) -> Router:

@@ -41,14 +41,42 @@ def test_parts_are_balanced_and_cut_few_edges():
     assert (parts[graph] == parts[:, None]).mean() > 0.85
 
 
-def test_a_few_probes_find_the_neighbours_of_clustered_vectors(table):
+def share_scanned(index: PartitionIndex, queries, chance: float) -> float:
+    scanned = index.visits(queries, 5, chance).join(index.leaves, "partition").groupBy().sum("n")
+    return scanned.first()[0] / (queries.count() * index.n_rows)
+
+
+def test_a_few_partitions_hold_the_neighbours_of_clustered_vectors(table):
     points = clustered(3_000)
     vectors = table(enumerate(points.tolist()), VECTORS)
     index = PartitionIndex.build(vectors, sample_rows=1_000)
-    assert len(index.sizes) == 32 and index.sizes.sum() == 3_000
+    sizes = [leaf.n for leaf in index.leaves.collect()]
+    assert len(sizes) == 32 and sum(sizes) == 3_000
     queries, truth = vectors.where("vec_id % 25 = 0"), brute_force(points, range(0, 3_000, 25), 5)
-    found = recall(index.search(queries, 5, probes=3).collect(), truth)
-    assert found == pytest.approx(index.recall_by_probes(queries, 5)[2]) and found >= 0.95
+    chance = index.chance_for(queries, 5, 0.95)
+    assert recall(index.search(queries, 5, chance).collect(), truth) >= 0.95
+    assert share_scanned(index, queries, chance) <= 3 / 32
+
+
+def test_the_share_scanned_falls_as_the_table_outgrows_one_router(table):
+    shares = []
+    for n in (1_000, 8_000):
+        points = np.random.default_rng(1).normal(size=(n, 5))
+        vectors = table(enumerate(points.tolist()), VECTORS)
+        index = PartitionIndex.build(vectors, sample_rows=200, leaf_rows=250)
+        chance = index.chance_for(vectors.where("vec_id < 150"), 5, 0.96)
+        others = vectors.where("vec_id BETWEEN 500 AND 649")
+        found = index.search(others, 5, chance).collect()
+        assert recall(found, brute_force(points, range(500, 650), 5)) >= 0.9
+        shares.append(share_scanned(index, others, chance))
+    assert len(index.levels) > 1 and shares[1] < shares[0] / 2
+
+
+def test_each_length_of_vector_is_searched_on_its_own(table):
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 2.0]), (3, [3.0, 0.0]), (4, [1.0]), (5, [-2.0])]
+    queries = table([rows[0], rows[3], (6, [1.0, 1.0, 1.0])], VECTORS)
+    expected = [(1, 1, 3, 1.0), (1, 2, 2, 0.0), (4, 1, 5, -1.0)]
+    assert_rows(nearest_neighbours(table(rows, VECTORS), queries), expected)
 
 
 def test_a_crowd_of_equal_vectors_is_split_and_ties_go_to_smaller_ids(table, monkeypatch):
