@@ -7,6 +7,9 @@ as one matrix product and returns a spanning forest. Nearly all neighbourhoods a
 The blocks of a larger one share a sample, through which a crowd of near copies becomes one
 component at linear cost. Pairs within that component no longer matter. Only the sets outside it,
 the strays, are then compared with the other blocks, so no link between components is missed.
+
+Pages of one template are all near each other and yet all strays. Such a neighbourhood is split on
+its rarest shingles, of which similar sets must share one, and the template is never compared.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkset.functions.jaccard import Threshold
@@ -24,19 +27,24 @@ from linkset.functions.values import unit_hash
 from linkset.llm.arrays import Runs, spread
 from linkset.operators.components import connected_labels
 from linkset.operators.kernels import least_connected
-from linkset.operators.skew import skew_join
+from linkset.operators.skew import skew_join, with_group_totals
 from linkset.scratch import counted, measure, stage
 from linkset.session import TILE_ROWS, shuffle_width
 
 # A block has about this many tokens at most, and this many sets in its shared sample.
 _BLOCK_TOKENS = 1 << 20
 _SAMPLE_SETS = 16
-# A set is in several clusters, so with this few blocks of strays they cannot be the cheaper scope.
+# A set is in several narrower scopes, so with this few blocks of strays they cannot be cheaper.
 _FEW_BLOCKS = 8
 # Cells of the incidence matrix that are multiplied at once.
 _MATRIX_CELLS = 1 << 22
 
-_SCOPE = ["neighbourhood", "is_whole", "scope"]
+# Rounding must not rule out a pair that is right on the threshold.
+_ROUNDING = 1 - 1e-12
+
+#: The ways to cut a neighbourhood into scopes such that any two similar sets share one.
+_WAYS = "whole", "clusters", "rare tokens"
+_SCOPE = ["neighbourhood", "way", "scope"]
 
 
 def neighbourhoods(clusters: DataFrame) -> DataFrame:
@@ -72,7 +80,8 @@ def confirmed_components(sets: DataFrame, clusters: DataFrame, threshold: Thresh
         .join(components, "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
-    tiles = _stray_tiles(members, clusters).join(sets.select("set_id", "tokens"), "set_id")
+    tokens = sets.select("set_id", "tokens")
+    tiles = _stray_tiles(members, clusters, tokens, threshold).join(tokens, "set_id")
     placed = tiles.select("set_id", "tokens", "scope", F.inline("tiles"))
     links = links.union(links_within(placed, ["scope", "probe_block", "other_block"]))
     return connected_labels(links).toDF("set_id", "component")
@@ -88,23 +97,27 @@ def _deal_into_blocks(sets: DataFrame) -> DataFrame:
     return sets.withColumn("block", F.explode(blocks)).withColumn("is_probe", F.lit(True))
 
 
-def _stray_tiles(members: DataFrame, clusters: DataFrame) -> DataFrame:
+def _stray_tiles(
+    members: DataFrame, clusters: DataFrame, tokens: DataFrame, threshold: Threshold
+) -> DataFrame:
     """``(set_id, scope, tiles)`` such that every stray meets every set of a scope in some tile.
 
-    The scope is the whole neighbourhood, or each of its clusters if that moves fewer sets, as it
-    does when a long chain of loosely related texts has merged many small clusters.
+    Each neighbourhood is cut in the way that moves the fewest tokens: not at all for a crowd, into
+    its clusters for a long chain of loosely related texts, and by rare tokens for a template.
     """
-    whole = members.selectExpr("*", "true AS is_whole", "xxhash64(neighbourhood) AS scope")
+    whole = members.selectExpr("*", "'whole' AS way", "xxhash64(neighbourhood) AS scope")
     scoped, n_rows = counted(whole, save=stage)
     join = partial(skew_join, at_most=n_rows)
-    chosen, n_costly = counted(_scope_sizes(scoped), f"n_stray > {_FEW_BLOCKS}", save=stage)
+    is_costly = f"n_stray > {_FEW_BLOCKS}"
+    chosen, n_costly = counted(_scope_sizes(scoped), is_costly, save=stage)
     if n_costly:
-        parts = clusters.selectExpr("set_id", "false AS is_whole", "cluster AS scope")
-        parts = stage(scoped.drop("is_whole", "scope").join(parts, "set_id"))
-        scoped, scopes = scoped.unionByName(parts), stage(chosen.union(_scope_sizes(parts)))
-        is_whole_cheaper = F.expr("sum(if(is_whole, 1D, -1D) * weight * n_stray) <= 0 AS is_whole")
-        cheaper = scopes.groupBy("neighbourhood").agg(is_whole_cheaper)
-        chosen = skew_join(scopes, cheaper, ["neighbourhood", "is_whole"])
+        costly, cheap = chosen.where(is_costly), chosen.where(f"NOT {is_costly}")
+        sets = join(scoped.drop("way", "scope"), costly, ["neighbourhood"], "left_semi")
+        by_cluster = clusters.selectExpr("set_id", "'clusters' AS way", "cluster AS scope")
+        by_token = _rare_token_scopes(sets.join(tokens, "set_id"), threshold, n_rows)
+        parts = stage(sets.join(by_cluster.unionByName(by_token), "set_id"))
+        scoped = scoped.unionByName(parts)
+        chosen = cheap.unionByName(_cheapest_way(stage(costly.union(_scope_sizes(parts)))))
     # The blocks of strays come first. They meet all blocks, and the others meet only them.
     own_block = "if(is_stray, pmod(draw, n_stray), n_stray + pmod(draw, n_main))"
     tiles = """transform(
@@ -123,6 +136,39 @@ def _stray_tiles(members: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
+def _cheapest_way(scopes: DataFrame) -> DataFrame:
+    """The scopes of one way for each neighbourhood. A way without any costs nothing."""
+    moved = "1D * weight * n_stray"
+    costs = (F.expr(f"(sum(if(way = '{way}', {moved}, 0)) cost, '{way}' way)") for way in _WAYS)
+    cheapest = scopes.groupBy("neighbourhood").agg(F.least(*costs)["way"].alias("way"))
+    return skew_join(scopes, cheapest, ["neighbourhood", "way"])
+
+
+def _rare_token_scopes(sets: DataFrame, threshold: Threshold, n_sets: int) -> DataFrame:
+    """``(set_id, way, scope)``: a scope for each token that can be the rarest which two sets share.
+
+    The ``rest`` of both sets from that token on must hold their whole overlap, a fixed share of
+    their sizes together. So from there on the smaller one could be similar to a set of its size,
+    and the other to the smallest such set. Tokens with the same sets give one scope.
+    """
+    totals = partial(with_group_totals, by=["token"], at_most=n_sets)
+    share = _ROUNDING * threshold.p / (threshold.p + threshold.q)
+    held = sets.withColumn("at", F.expr("explode(sequence(0, size - 1))")).selectExpr(
+        "set_id", "size", "xxhash64(neighbourhood, substr(tokens, int(8 * at + 1), 8)) AS token"
+    )
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("n"), "token")
+    size, rest = F.col("size"), F.col("rest")
+    prefixes = stage(
+        totals(held, n=F.count("*"))
+        .withColumn("rest", F.row_number().over(commonest_first))
+        .where((F.col("n") > 1) & (rest >= share * (size + rest)))
+    )
+    sized = totals(prefixes, least=F.min(F.when(rest >= share * 2 * size, size)))
+    able = sized.where(rest >= share * (size + F.col("least")))
+    scoped = totals(able, scope=F.bit_xor(F.xxhash64("set_id", F.lit("scope"))))
+    return scoped.selectExpr("set_id", "'rare tokens' AS way", "scope").distinct()
+
+
 def _scope_sizes(scoped: DataFrame) -> DataFrame:
     """Per scope: its tokens, its largest component, and the blocks that it and the strays fill."""
     return (

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from linkset.llm import drop_near_duplicates, near_duplicate_groups
+from linkset.llm import confirmation, drop_near_duplicates, near_duplicate_groups
 from linkset.llm.arrays import Runs
 from linkset.llm.chosen_path import Forest, minhash_sketches
+from linkset.session import TILE_ROWS
 from tests.comparison import assert_rows
 from tests.conftest import TIGHT_LIMITS
 from tests.llm.corpus import near_groups, prose, reworded
@@ -57,6 +58,27 @@ def test_crowds_templates_and_chains(table, configure, limits):
     assert_rows(groups, near_groups(docs, 2))
 
 
+def test_templated_pages_move_linearly_many_sets_and_lose_no_link(table, configure, monkeypatch):
+    configure({TILE_ROWS.key: 16})
+    compare, n_moved = confirmation._links_within, []
+
+    def counting(sets, *arguments, **options):
+        n_moved[-1] += sets.count()
+        return compare(sets, *arguments, **options)
+
+    monkeypatch.setattr(confirmation, "_links_within", counting)
+    for n in (200, 800):
+        # Any two pages have a similarity of 0.75. One in ten shares just enough more with another.
+        ends = [prose(i, 30) for i in range(1, n + 1)]
+        ends[::10] = [reworded(end, range(7, 30), i) for i, end in enumerate(ends[1::10])]
+        docs = [(i, f"{prose(0, 181)} {end}") for i, end in enumerate(ends)]
+        n_moved.append(0)
+        expected = near_groups(docs, 2)
+        assert sum(not kept for *_, kept in expected) == n // 10
+        assert_rows(near_duplicate_groups(table(docs, DOCS), width=2, leaf_size=16), expected)
+    assert n_moved[1] < 5 * n_moved[0]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(table):
     text = prose(1, 80_000)
     kept = [(1, text), (1, "another text"), (3, None), (4, None), (None, text), (None, text)]
