@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from linkset.llm.arrays import bounds_of, portions, spread
 from linkset.llm.frames import text_or_empty
 from linkset.llm.tokens import ID_TYPE, TextEncoder
+from linkset.operators.skew import HotKeys
+from linkset.scratch import measure, release, stage
 
 # A sequence id is the number of its task followed by this many bits.
 _SEQUENCE_BITS = 32
@@ -52,16 +55,23 @@ def pack_documents(
     about how much text is packed together.
 
     A null or empty text is just the end id. Every row is packed, also if it is repeated or its id
-    is null. Pieces of equal length are placed in a fixed pseudo-random order, so the result does
-    not depend on how the input is partitioned. Other columns are ignored.
+    is null. The copies of a repeated row go to different sequences, as far as one more per pool
+    allows. Pieces of equal length are placed in a fixed pseudo-random order, so the result does not
+    depend on how the input is partitioned, except for a row that is repeated so often that it must
+    be spread over many tasks. Other columns are ignored, and an empty table gives no pieces.
     """
     if capacity < 1 or pool_bytes < 1:
         raise ValueError("capacity and pool_bytes must be at least 1")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
-    weight = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0]
-    n_tasks = math.ceil((weight or 1) / pool_bytes)
+    texts = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
+    sizes = texts.selectExpr("draw", f"octet_length(text) + {_ROW_BYTES}L AS weight")
+    sizes, facts = measure(sizes, stage, n_rows="count(*)", weight="coalesce(sum(weight), 1)")
+    if hot := HotKeys.find(sizes, ["draw"], at_most=facts["n_rows"]):
+        texts = hot.scatter(texts).selectExpr("doc_id", "text", "draw ^ _salt AS draw")
+    release(sizes)
+    n_tasks = math.ceil(facts["weight"] / pool_bytes)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast value from task to task, so the encoder's cache lives there.
@@ -69,22 +79,27 @@ def pack_documents(
         n_sequences = 0
         for pool in _pools(batches, 2 * pool_bytes):
             pieces = pa.Table.from_batches(_cut(rows, encoder, capacity, end_id) for rows in pool)
-            sequence, offset = best_fit_decreasing(pieces["length"].to_pylist(), capacity)
-            first = (pool[0]["draw"][0].as_py() % n_tasks << _SEQUENCE_BITS) + n_sequences
+            lengths, draws = (pieces[name].to_pylist() for name in ("length", "draw"))
+            sequence, offset = best_fit_decreasing(lengths, capacity, draws)
+            first = (draws[0] % n_tasks << _SEQUENCE_BITS) + n_sequences
             n_sequences += max(sequence) + 1
             placed = pieces.append_column("sequence_id", pa.array(np.add(sequence, first)))
-            yield from placed.append_column("offset", pa.array(offset)).to_batches()
+            placed = placed.append_column("offset", pa.array(offset))
+            yield from placed.drop_columns("draw").to_batches()
 
     return (
-        texts.withColumn("draw", F.xxhash64("doc_id", "text"))
-        .repartitionById(n_tasks, F.pmod("draw", n_tasks).cast("int"))
+        texts.repartitionById(n_tasks, F.pmod("draw", n_tasks).cast("int"))
         .sortWithinPartitions("draw")
         .mapInArrow(pack, f"doc_id {dict(texts.dtypes)['doc_id']}, {_PLACED}")
     )
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """``(sequence_id, ids, doc_ids, offsets)``: the pieces of each sequence joined in order."""
+    """``(sequence_id, ids, doc_ids, offsets)``: the pieces of each sequence joined in order.
+
+    ``pieces`` is a result of :func:`pack_documents`. A null or repeated ``doc_id`` is listed as it
+    is, other columns are ignored, and no pieces give no sequences.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         pieces.groupBy("sequence_id")
@@ -98,16 +113,31 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
-    """The bin of each length from 1 to ``capacity``, and what that bin held before it."""
+def best_fit_decreasing(
+    lengths: Sequence[int], capacity: int, kinds: Sequence[int] | None = None
+) -> tuple[list[int], list[int]]:
+    """The bin of each length from 1 to ``capacity``, and what that bin held before it.
+
+    Successive items of one length and kind are copies. They get different bins as far as that is
+    possible with one bin more than any packing needs.
+    """
     bins, offsets = [0] * len(lengths), [0] * len(lengths)
-    open_bins, n_bins = _OpenBins(capacity), 0
-    for item in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
-        chosen, room = open_bins.take_tightest(lengths[item]) or (n_bins, capacity)
-        n_bins += chosen == n_bins
-        bins[item], offsets[item] = chosen, capacity - room
-        if room > lengths[item]:
-            open_bins.add(chosen, room - lengths[item])
+    open_bins, n_bins, fewest = _OpenBins(capacity), 0, math.ceil(sum(lengths) / capacity)
+    kinds = kinds or range(len(lengths))
+    longest_first = sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True)
+    for (length, _), copies in groupby(longest_first, lambda item: (lengths[item], kinds[item])):
+        held_back: list[tuple[int, int]] = []
+        for item in copies:
+            tightest = open_bins.take_tightest(length)
+            if not tightest and n_bins > fewest:
+                open_bins.put_back(held_back)
+                tightest = open_bins.take_tightest(length)
+            chosen, room = tightest or (n_bins, capacity)
+            n_bins += chosen == n_bins
+            bins[item], offsets[item] = chosen, capacity - room
+            if room > length:
+                held_back.append((chosen, room - length))
+        open_bins.put_back(held_back)
     return bins, offsets
 
 
@@ -119,9 +149,12 @@ class _OpenBins:
         self._most = [0] * (2 * self._first_leaf)
         self._bins: dict[int, list[int]] = defaultdict(list)
 
-    def add(self, number: int, room: int) -> None:
-        self._bins[room].append(number)
-        self._update(room)
+    def put_back(self, taken: list[tuple[int, int]]) -> None:
+        """Empty a list of bins, each with its room, into the tree."""
+        while taken:
+            number, room = taken.pop()
+            self._bins[room].append(number)
+            self._update(room)
 
     def take_tightest(self, needed: int) -> tuple[int, int] | None:
         """Remove and return ``(bin, room)`` with the least room that suffices, if there is any."""
@@ -172,5 +205,6 @@ def _cut(docs: pa.RecordBatch, encoder: TextEncoder, capacity: int, end_id: int)
             "start": piece * capacity,
             "length": length,
             "ids": pa.Array.from_buffers(pa.binary(), len(length), buffers),
+            "draw": docs["draw"].take(doc),
         }
     )

@@ -80,6 +80,17 @@ def test_sequences_hold_every_document_without_gaps(table, pool_bytes):
         assert len(sequences) <= sum(p.length for p in placed) // 64 + 2
 
 
+def test_copies_keep_apart_at_the_cost_of_one_bin_at_most():
+    assert best_fit_decreasing([4, 4, 3, 3], 8, kinds=[1, 1, 2, 2]) == ([0, 1, 0, 1], [0, 0, 4, 4])
+    assert set(best_fit_decreasing([1] * 8, 8, kinds=[1] * 8)[0]) == {0, 1}
+
+
+def test_a_much_repeated_row_is_spread_over_tasks(table, tight_limits):
+    docs = table([(1, "same row", None)] * 400, DOCS).repartition(16)
+    pieces = pack_documents(docs, tokenizer_path(), capacity=64, pool_bytes=2_000).collect()
+    assert len(pieces) == 400 and len({piece.sequence_id >> 32 for piece in pieces}) > 4
+
+
 def test_packing_does_not_depend_on_the_partitions(table):
     docs = table([(i, prose(i, 40), None) for i in range(50)], DOCS)
     one, other = (pack_documents(docs.repartition(n), tokenizer_path()) for n in (1, 3))

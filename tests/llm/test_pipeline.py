@@ -28,13 +28,19 @@ def test_each_stage_acts_on_odd_rows_and_keeps_their_columns(spark, table, mediu
     ]
     rows = [(doc_id, text, None, source, len(text), "x", -1) for doc_id, text, source in rows]
     blank = table([(5, None, *[None] * 5), (6, "", *[None] * 5)], WIDER)
-    docs, after = table(rows, WIDER), {}
+    docs, after, blanks_after = table(rows, WIDER), {}, {}
     for name, apply in corpus_pipeline.STAGES[:-1]:
         result = apply(spark, docs.union(blank), medium_data)
         assert result.dtypes == docs.dtypes
-        after[name] = [row for row in result.collect() if row.text]
+        kept = result.collect()
+        after[name] = [row for row in kept if row.text]
+        blanks_after[name] = [row for row in kept if not row.text]
         docs = spark.createDataFrame(after[name], docs.schema)
 
+    assert blanks_after["quality_classifier"] == []
+    assert_rows(blanks_after["near_dedup"], blank.collect())
+    assert_rows([row[:2] for row in blanks_after["secret_scan"]], [(5, None), (6, "")])
+    assert {row.doc_id for row in blanks_after["source_mixing"]} == {5, 6}
     assert_rows(after["quality_classifier"], rows[:3] + rows[4:])
     assert_rows(after["near_dedup"], rows[:1] + rows[4:])
     redacted = {row.doc_id: row for row in after["secret_scan"]}
@@ -48,8 +54,10 @@ def test_each_stage_acts_on_odd_rows_and_keeps_their_columns(spark, table, mediu
 
 
 def test_the_pipeline_packs_the_sample_corpus_without_gaps(spark, small_data):
-    filled = Counter()
-    for piece in corpus_pipeline.run(spark, small_data).orderBy("offset").collect():
+    filled, pieces = Counter(), corpus_pipeline.run(spark, small_data).orderBy("offset").collect()
+    assert len({(p.doc_id, p.piece) for p in pieces}) < len(pieces)
+    assert len({(p.doc_id, p.piece, p.sequence_id) for p in pieces}) >= 0.99 * len(pieces)
+    for piece in pieces:
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
     assert max(filled.values()) == 2_048
