@@ -62,6 +62,8 @@ _TERM = re.compile(
     re.VERBOSE,
 )
 _PLUS = re.compile(r"""[ \t]*+(?:\+|\.\.?|\|\|)[ \t]++|[ \t]*+\+|[ \t]++(?=["'])""")
+_BLOCK_HEADER = re.compile(r"[|>][-+\d]{0,2}(?=[ \t]*+\r?\n)")
+_BLOCK_LINE = re.compile(r"(?:[ \t\r]*+\n)++(?P<indent>[ \t]*+)(?P<value>.*\S)")
 _INTERPOLATION = re.compile(rf"[$#]?\{{({_NAME})\}}|\$([A-Za-z_]\w*)|%\(({_NAME})\)s")
 
 
@@ -88,8 +90,7 @@ def sensitive_literals(text: str) -> Iterator[tuple[str, int, int, str, float]]:
     assignments = list(_lex(text))
     inputs = _resolve(text, assignments)
     alphabets = [{c for start, end in one.literals for c in text[start:end]} for one in assignments]
-    for alphabet, sources in zip(alphabets, inputs):
-        alphabet.update(*(alphabets[source] for source in sources))
+    _fold(alphabets, inputs)
     scores = [
         _sensitivity(one.name) * _plausibility(alphabet, one.quoted or bool(sources))
         for one, alphabet, sources in zip(assignments, alphabets, inputs)
@@ -106,6 +107,21 @@ def sensitive_literals(text: str) -> Iterator[tuple[str, int, int, str, float]]:
                     yield kind, start, end, assignments[target].name, scores[target]
 
 
+def _fold(alphabets: list[set[str]], inputs: list[list[int]]) -> None:
+    """Add to each value the characters of all that it reads, in any order and even in cycles."""
+    readers: dict[int, list[int]] = defaultdict(list)
+    for index, sources in enumerate(inputs):
+        for source in sources:
+            readers[source].append(index)
+    changed = list(readers)
+    while changed:
+        source = changed.pop()
+        for reader in readers[source]:
+            if not alphabets[source] <= alphabets[reader]:
+                alphabets[reader] |= alphabets[source]
+                changed.append(reader)
+
+
 def _lex(text: str) -> Iterator[Assignment]:
     position = 0
     while target := _TARGET.search(text, position):
@@ -116,6 +132,10 @@ def _lex(text: str) -> Iterator[Assignment]:
         # In "note: key = value" and "outer: inner: value" the value belongs to the last name.
         if target["operator"] == ":" and _is_nested(text, position):
             continue
+        # The lines of a block may be a script, so they are lexed as well.
+        if target["operator"] == ":" and (header := _BLOCK_HEADER.match(text, position)):
+            found.quoted, position = True, header.end()
+            found.literals += _block_lines(text, target.start(), position)
         while term := _TERM.match(text, position):
             # The result of a call or a lookup is not known.
             if term["bare"] and text.startswith(("(", "["), term.end()):
@@ -130,6 +150,14 @@ def _lex(text: str) -> Iterator[Assignment]:
         yield found
 
 
+def _block_lines(text: str, name_at: int, position: int) -> Iterator[tuple[int, int]]:
+    """The lines of a YAML block value: those that are indented further than its name."""
+    column = name_at - text.rfind("\n", 0, name_at) - 1
+    while (line := _BLOCK_LINE.match(text, position)) and len(line["indent"]) > column:
+        yield line.span("value")
+        position = line.end()
+
+
 def _is_nested(text: str, position: int) -> bool:
     inner = _TARGET.match(text, position)
     return bool(inner and text[inner.end() : inner.end() + 1].strip("=\r\n"))

@@ -39,6 +39,8 @@ def test_patterns_and_their_least_lengths(text, expected):
         '{"db": {"client_secret": "p@ss w0rd!"}}',
         "$config['private-key'] => 'p@ss w0rd!'",
         'authToken := "p@ss w0rd!"',
+        "db:\n  password: |-\n    p@ss w0rd!\n  user: r00t-user",
+        'script: |\r\n  echo start\r\n  pwd = "p@ss w0rd!"',
         'It\'s in the note: passphrase = """p@ss w0rd!"""',
     ],
 )
@@ -58,6 +60,7 @@ def test_literals_are_lexed_in_many_syntaxes(line):
         ("base: &pw Zx9!kq27\ndb:\n  password: *pw", ["Zx9!kq27"]),
         ('a = "Zx9!kq27"\n' + "a = a + a\n" * 500 + "pwd = a", ["Zx9!kq27"]),
         ("a = b\nb = a\npwd = a", []),
+        ("password: ${b}\nb: ${a}\na: abcD3fghZ", ["abcD3fghZ"]),
     ],
 )
 def test_constants_are_propagated_to_sensitive_names(text, values):
