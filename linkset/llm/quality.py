@@ -25,9 +25,9 @@ MIN_SCORE = 0.7
 # A shard of the sample has about this many rows and bytes of text at most.
 _SHARD_ROWS = 2_500
 _SHARD_BYTES = 12 << 20
-# A small shard gets more epochs, enough for this many steps or this many epochs.
+# Unless the epochs are given, a shard gets enough for this many steps, within these limits.
 _LEAST_STEPS = 4_000
-_MOST_EPOCHS = 100
+_LEAST_EPOCHS, _MOST_EPOCHS = 3, 100
 # The parameters are averaged in this many parts, so no task holds those of all shards.
 _PARTS = 32
 _PART_SCHEMA = "part long, values binary"
@@ -67,7 +67,7 @@ def train_quality_model(
     labels: DataFrame,
     *,
     max_examples: int = 20_000,
-    epochs: int = 3,
+    epochs: int | None = None,
     rate: float = 2.0,
     network: SubwordNetwork = SubwordNetwork(),
     seed: int = 0,
@@ -75,12 +75,16 @@ def train_quality_model(
     """Fit a model to ``docs(doc_id, text)`` and ``labels(doc_id, quality)``.
 
     At most ``max_examples`` labelled documents, picked by a hash of their id, are used. ``rate`` is
-    the first learning rate, which falls to 0. The model depends on the rows and ``seed`` alone.
+    the first learning rate, which falls to 0. Every example is seen ``epochs`` times: by
+    default 3, or up to 100 for a sample so small that it would get fewer than 4,000 steps. The
+    model depends on the rows and ``seed`` alone.
 
     Labels other than 0 and 1, and labels without a document, are ignored. A repeated label or
     document counts once; if an id has both labels it is left out, and of several texts under one
     id the greatest is used. Without examples every text scores 0.5. Other columns are not read.
     """
+    if epochs is not None and epochs < 1:
+        raise ValueError(f"epochs must be at least 1, not {epochs}")
     sample, size = measure(
         _examples(docs, labels, max_examples, seed),
         stage,
@@ -93,7 +97,7 @@ def train_quality_model(
         shard = shard.sort_by("doc_id")
         examples = [*zip(network.bags(shard["text"].combine_chunks()), shard["label"].to_pylist())]
         random, parameters = np.random.default_rng(seed), network.initial(seed)
-        n_epochs = max(epochs, min(_LEAST_STEPS // len(shard), _MOST_EPOCHS))
+        n_epochs = epochs or max(_LEAST_EPOCHS, min(_LEAST_STEPS // len(shard), _MOST_EPOCHS))
         steps = [examples[i] for _ in range(n_epochs) for i in random.permutation(len(shard))]
         network.descend(parameters, steps, np.linspace(rate, 0, len(steps)))
         shares = np.array_split(parameters * (len(shard) / size["n_rows"]), _PARTS)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -31,6 +34,46 @@ def test_scores_are_the_softmax_of_the_mean_vector():
     assert scores == pytest.approx(softmax(means @ parameters[-2:].T)[:, 1], abs=1e-6)
 
 
+def plain_shares(text: str) -> list[float]:
+    """The weight of each distinct n-gram, if words, word pairs, 3-grams and 4-grams weigh alike."""
+    words, padded = text.split(), f"{text} "
+    pairs = [pair if pair[0] != pair[1] else "twice" for pair in pairwise(words)]
+    letters = [[padded[i : i + n] for i in range(len(padded) - n + 1)] for n in (3, 4)]
+    kinds = [words, pairs, *letters]
+    return sorted(count / len(kind) / 4 for kind in kinds for count in Counter(kind).values())
+
+
+def test_bags_equal_a_plain_count_of_the_ngrams():
+    texts = ["one two two one one é", prose(1, 40)]
+    for text, (_, shares) in zip(texts, SubwordNetwork(buckets=1 << 30).bags(pa.array(texts))):
+        assert sorted(shares) == pytest.approx(plain_shares(text))
+
+
+def test_a_step_follows_the_numerical_gradient_of_the_loss():
+    network = SubwordNetwork(buckets=4, dimensions=3)
+    before = np.random.default_rng(0).normal(size=(6, 3))
+    buckets, shares = np.array([0, 2]), np.array([0.25, 0.75])
+
+    def loss(parameters: np.ndarray) -> float:
+        return -np.log(softmax(parameters[-2:] @ (shares @ parameters[buckets]))[1])
+
+    nudges = 1e-6 * np.eye(before.size).reshape(-1, *before.shape)
+    gradient = np.reshape([(loss(before + n) - loss(before - n)) / 2e-6 for n in nudges], (6, 3))
+    after = before.copy()
+    network.descend(after, [((buckets, shares), 1)], np.array([shares @ shares]))
+    assert (before - after)[:-2] == pytest.approx(gradient[:-2], abs=1e-6)
+
+
+def test_given_epochs_hold_however_small_the_sample(table):
+    docs, labels = table([(1, text_of(1))], DOCS), table([(1, 0)], LABELS)
+    network = SubwordNetwork(buckets=64)
+    expected = network.initial(0)
+    (bag,) = network.bags(pa.array([text_of(1)]))
+    network.descend(expected, [(bag, 0)] * 3, np.array([2.0, 1.0, 0.0]))
+    model = train_quality_model(docs, labels, epochs=3, network=network)
+    assert model.parameters == pytest.approx(expected)
+
+
 def test_averaged_shards_tell_unseen_junk_from_prose(table, monkeypatch):
     monkeypatch.setattr(quality, "_SHARD_ROWS", 60)
     rows = [(i, text_of(i), "x") for i in range(400)]
