@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -103,3 +104,17 @@ def test_a_file_that_is_cut_short_is_refused(spark, tmp_path):
 def test_an_empty_table_gives_an_empty_archive(spark, table, tmp_path):
     archive_pages(table([], PAGES), str(tmp_path / "archive"))
     assert read_archive(spark, str(tmp_path / "archive")).collect() == []
+
+
+def test_random_pages_against_a_dictionary_of_payloads(spark, table, tmp_path):
+    rng = random.Random(1)
+    pages = [(i, "u", rng.choice("aé") * rng.choice([0, 50, 99, 100]), "") for i in range(60)]
+    first_with, expected = {}, []
+    for page_id, _, html, _ in pages:
+        first = first_with.setdefault(html, page_id)
+        is_revisit = first < page_id and len(html.encode()) >= 100
+        expected.append((page_id, html, first if is_revisit else None))
+    archive_pages(table(rng.sample(pages, len(pages)), PAGES), str(tmp_path / "archive"))
+    own, referred = (page_id_in(warc_field(f"WARC-{name}")) for name in ("Record-ID", "Refers-To"))
+    records = read_archive(spark, str(tmp_path / "archive"))
+    assert_rows(records.select(own, records["content"].cast("string"), referred), expected)

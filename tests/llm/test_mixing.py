@@ -60,6 +60,19 @@ def test_every_stretch_of_the_mix_has_the_target_proportions(table, configure, t
     assert "Python" not in plan_of(mix.apply(docs))
 
 
+def test_the_order_equals_a_queue_simulation_with_ties_by_source(table, configure):
+    configure(MANY_RANGES)
+    size, weight = {"a": 2, "b": 1, "c": 4}, {"a": 2, "b": 1, "c": 1}
+    rows = [(i, source, "w " * size[source]) for i, source in enumerate("abbc" * 32)]
+    served, expected = Counter(), []
+    while served.total() < 256:
+        _, source = min(((served[name] + size[name]) / weight[name], name) for name in size)
+        served[source] += size[source]
+        expected.append((source, served.total()))
+    mix = mix_sources(table(rows, DOCS), table(weight.items(), WEIGHTS))
+    assert_rows(mix.schedule.select("source", "position"), expected)
+
+
 def test_odd_rows_and_a_budget_that_the_sources_cannot_fill(table):
     mixed = [(1, "a", "w " * 50_000), (None, "a", "x"), (2, "a", "y z"), (2, "a", "y z")]
     unused = [(3, "wordless", None), (4, "wordless", " "), (5, "unweighted", "w"), (6, "nan", "w")]
