@@ -51,7 +51,7 @@ class HashedNgrams:
             raise ValueError("max_words and n_buckets must be at least 1")
 
     def counts(self, docs: DataFrame) -> np.ndarray:
-        """The features in each bucket over every whole ``text``. A task sends one row per bucket."""
+        """The features in each bucket over all of ``text``. A task sends a row per bucket."""
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros(self.n_buckets, np.int64)
@@ -112,9 +112,9 @@ def importance_resample(
     both in thousandths of a nat, so the draw does not depend on partitions or retries.
 
     A null or empty text has no features and weight 0. A row without an id counts in the model of
-    the corpus, but has no score and takes no part in the draw. Repeated rows each count and are each
-    drawn, with consecutive ranks as far as those last. An empty target is uniform over the buckets,
-    an empty corpus gives no rows, and other columns are ignored.
+    the corpus, but has no score and takes no part in the draw. Repeated rows each count and are
+    each drawn, with consecutive ranks as far as those last. An empty target is uniform over the
+    buckets, an empty corpus gives no rows, and other columns are ignored.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"share must lie between 0 and 1, not {share}")
@@ -131,7 +131,8 @@ def importance_resample(
     if n_drawn := math.floor(Fraction(str(share)) * n_eligible):
         cutoff = kth_smallest(scored.where("is_eligible").select(_ORDER), n_drawn)
         is_drawn = F.col("is_eligible") & (F.struct(*_ORDER) <= as_struct(cutoff, _ORDER))
-        ranked = number_rows(scored.where(is_drawn), [], _ORDER).unionByName(ranked.where(~is_drawn))
+        winners = number_rows(scored.where(is_drawn), [], _ORDER)
+        ranked = winners.unionByName(ranked.where(~is_drawn))
     return ranked.selectExpr("doc_id", "n_features", "weight", "-lack AS score", "pos + 1 AS rank")
 
 

@@ -102,7 +102,7 @@ def with_periodic_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
 
     Words are separated by ASCII white space, numbered from 0 and compared exactly. ``runs`` lists
     every ``(start, length, period)`` by start and then period; runs may overlap or lie within each
-    other. ``collapsed`` has the words, joined by one blank, that no run holds after its first period.
+    other. ``collapsed`` joins by one blank the words that no run holds after its first period.
 
     A null or blank text has no runs and collapses to the empty text. Every row is kept, repeated or
     not, with its other columns. A task's memory grows with the longest text only.

@@ -194,7 +194,8 @@ gains AS (
 scored AS (
     SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
            weight + floor(-1000 * ln(-ln(
-               (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5) / 4294967296)))::BIGINT AS score
+               (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5) / 4294967296
+           )))::BIGINT AS score
     FROM documents LEFT JOIN (FROM features JOIN gains USING (bucket)) USING (doc_id) GROUP BY 1),
 drawn AS (
     SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank

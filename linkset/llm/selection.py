@@ -77,8 +77,10 @@ def _medians(keys: DataFrame, is_above: Column) -> tuple[Medians, Medians]:
     sided = keys.select(is_above.alias("_side"), "*")
     schema = sided.withColumn("_size", F.lit(None).cast("long")).schema.toNullable()
     rows = sided.mapInArrow(lambda batches: per_block(_halves, _KEYS_AT_ONCE, batches), schema)
-    found = sorted(rows.collect())
-    return tuple([(row[1:-1], row[-1]) for row in found if row[0] == side] for side in (False, True))
+    below, above = [], []
+    for side, *median, size in sorted(rows.collect()):
+        (above if side else below).append((tuple(median), size))
+    return below, above
 
 
 def _halves(keys: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,8 @@ def resampled(docs: list[tuple], targets: list, percent: int, max_words: int, si
     raw = Counter(bucket for _, text in docs for bucket in buckets(text))
     wanted = Counter(bucket for text in targets for bucket in buckets(text))
     scale, rows = (raw.total() + size) / (wanted.total() + size), []
-    gains = [math.floor(1000 * math.log((wanted[b] + 1) / (raw[b] + 1) * scale)) for b in range(size)]
+    ratios = [(wanted[bucket] + 1) / (raw[bucket] + 1) * scale for bucket in range(size)]
+    gains = [math.floor(1000 * math.log(ratio)) for ratio in ratios]
     for doc_id, text in docs:
         weight = sum(gains[bucket] for bucket in buckets(text))
         draw = int(hashlib.sha256(f"2024:{doc_id}".encode()).hexdigest()[:8], 16)
