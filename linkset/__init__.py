@@ -19,6 +19,7 @@ from linkset.operators.duplicates import (
     top_similar_sets,
 )
 from linkset.operators.forests import bridges, spanning_forest
+from linkset.operators.gateways import gateway_nodes
 from linkset.operators.graph import (
     collapse_parallel_edges,
     degree_distribution,
@@ -105,6 +106,7 @@ __all__ = [
     "estimate_hop_distribution",
     "estimate_reach",
     "frequent_tokens",
+    "gateway_nodes",
     "graph_links",
     "graph_vertices",
     "identical_sets",

@@ -68,7 +68,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 def _open_links(
     links: DataFrame, bounds: DataFrame, hubs: HotKeys, floor: int, ceiling: int
 ) -> DataFrame:
-    """``(src, dst, own, level)`` for the nodes that may still fall, with the bounds of both ends."""
+    """``(src, dst, own, level)`` for nodes that may still fall, with the bounds of both ends."""
     above = bounds.where(f"bound > {floor}").select("node", "bound")
     may_fall = above.where(f"bound <= {ceiling}")
     leaving = hubs.join(links.selectExpr("src AS node", "dst"), may_fall)

@@ -66,7 +66,7 @@ def _numbered_roads(network: DataFrame, tree: DataFrame, n_roads: int) -> DataFr
     return network.where("src <> dst").selectExpr(
         "at_src.first AS src",
         "at_dst.first AS dst",
-        "if(dst = at_src.via, 0, greatest(weight + at_dst.distance - at_src.distance, 0)) AS weight",
+        "if(dst = at_src.via, 0, greatest(weight + at_dst.distance - at_src.distance, 0)) weight",
         "if(dst = at_src.via, 'up', if(src = at_dst.via, 'down', 'across')) AS kind",
     )
 
@@ -114,7 +114,7 @@ def _own_roads(tree: DataFrame, links: DataFrame) -> DataFrame:
         "any_low": f"min(other) FILTER (WHERE {across})",
         "any_high": f"max(other) FILTER (WHERE {across})",
     }
-    per_node = ends.groupBy("first").agg(*(F.expr(sql).alias(name) for name, sql in summary.items()))
+    per_node = ends.groupBy("first").agg(*(F.expr(sql).alias(key) for key, sql in summary.items()))
     unset = {"loss": float("inf"), "at_least": float("inf"), "n_inner": 0}
     return tree.join(per_node, "first", "left").fillna(unset)
 

@@ -64,7 +64,8 @@ class Arcs:
         A node goes if it draws a lower lot than all its neighbours. Its bypasses have ``is_new``.
         """
         lots = f"transform(others, other -> xxhash64(other, {seed}))"
-        going = self._junctions(arcs).where(f"is_small AND xxhash64(node, {seed}) < array_min({lots})")
+        is_lowest = f"xxhash64(node, {seed}) < array_min({lots})"
+        going = self._junctions(arcs).where(f"is_small AND {is_lowest}")
         weight = "greatest(a.weight, b.weight)" if self.bottleneck else "a.weight + b.weight"
         new, gone = f"{_through(weight, self._nothing)} arcs, 'new' fate", "arcs, 'gone' fate"
         details = [name for name in _COLUMNS[2:] if name != "span"]

@@ -70,7 +70,7 @@ def subtree_intervals(tree: DataFrame) -> DataFrame:
     )
     # A child's number is that of its parent, plus one, plus the nodes below its elder siblings.
     offset = "1 + before + sum(size) OVER (PARTITION BY via, lot ORDER BY node) - size AS trail"
-    children = grouped.join(groups, ["via", "lot"]).selectExpr("node", "size", offset, "via AS jump")
+    children = grouped.join(groups, ["via", "lot"]).selectExpr("node", "size", offset, "via jump")
     root = sizes.where("hops = 0").selectExpr("node", "size", "0L", "bigint(NULL)")
     numbered = fold_to_roots(children.union(root), "trail + rest")
     return numbered.selectExpr("node", "trail AS first", "trail + size - 1 AS last")

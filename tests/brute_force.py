@@ -101,6 +101,15 @@ def hops_from(following: dict[int, set[int]], source: int) -> dict[int, int]:
     return hops
 
 
+def gateways(links: list[tuple], source: int) -> list[tuple]:
+    """``(node, gateway, n_cut_off)``, from one search without each node."""
+    following = successors(links)
+    hops = hops_from(following, source)
+    cut_off = {n: hops.keys() - hops_from(following | {n: set()}, source).keys() for n in hops}
+    last = {node: gateway for gateway in sorted(hops, key=hops.get) for node in cut_off[gateway]}
+    return [(node, last.get(node), len(cut_off[node])) for node in hops]
+
+
 def strong_components(edges: list[tuple]) -> list[tuple[int, int, int]]:
     following = successors(edges)
     reach = {node: hops_from(following, node) for node in nodes_of(edges)}
