@@ -15,8 +15,8 @@ def resumable_shortest_paths(
 ) -> DataFrame | None:
     """Find ``(node, distance, path)`` to the target, continuing from what ``store`` holds.
 
-    After each step, all distances and next nodes replace the table ``routes``. A state that was only
-    half written is never read, and each state that this run saved is removed once it is superseded.
+    After each step, all distances and next nodes replace the table ``routes``. A half-written
+    state is never read, and each state that this run saved is removed once it is superseded.
     When the search is done, the result is published as the table ``paths`` and returned.
     A run that ends after ``stop_after`` steps publishes nothing and returns None.
     """
