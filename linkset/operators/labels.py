@@ -50,7 +50,7 @@ def significant(value: str) -> str:
 class LabelRule:
     """Labels are rows ``(*keys, node, *values, fresh)``. A fresh one has not been extended yet.
 
-    While they move, all but their cell is packed into the struct ``label``. A hop then needs no
+    During a search, all but their cell is packed into the struct ``label``. A hop then needs no
     projection between its join and its aggregate, which keeps a query of many hops small.
     """
 
@@ -82,16 +82,39 @@ class LabelRule:
         """Move packed labels along the arcs that they are joined to, and keep the best per cell."""
         return joined.groupBy(*self._destination).agg(self._best)
 
-    def is_no_better_than(self, other: str) -> str:
-        """SQL that compares ``label`` with another packed label, which is not fresh."""
-        if self._is_plain:
-            return f"{_with_margin('label.distance')} >= {other}.distance"
-        return f"label >= {other}"
+    def rivals(self, held: DataFrame) -> DataFrame:
+        """Of packed labels, just what :meth:`winners` needs to know."""
+        cell = (f"{name} AS held_{name}" for name in self.cell)
+        return held.selectExpr(*cell, f"{self._rank} AS held_rank")
+
+    def winners(self, offers: DataFrame, rivals: DataFrame) -> DataFrame:
+        """The packed labels that beat the rival in their cell, or have none.
+
+        The join keys are exactly the groups of :meth:`best_offers`, so its shuffle serves both.
+        """
+        return offers.join(rivals, self._loses, "left_anti")
 
     @property
     def _is_plain(self) -> bool:
         return self.values == ("distance",)
 
+    @property
+    def _ties(self) -> list[str]:
+        return [name for name in ("origin", "hops", "via") if name in self.values]
+
+    @property
+    def _rank(self) -> str:
+        """SQL for the part of a label that decides between two routes."""
+        if self._is_plain:
+            return "label.distance"
+        return f"struct({', '.join(f'label.{name}' for name in ('score', *self._ties))})"
+
+    @cached_property
+    def _loses(self) -> Column:
+        rank = _with_margin(self._rank) if self._is_plain else self._rank
+        same_cell = (f"{name} = held_{name}" for name in self.cell)
+        return F.expr(" AND ".join([*same_cell, f"{rank} >= held_rank"]))
+
     @cached_property
     def _destination(self) -> list[Column]:
         return [*map(F.col, self.keys), F.col("src").alias("node")]
@@ -112,8 +135,7 @@ class LabelRule:
         """Better labels sort first. Of equal ones, that which has been extended already does."""
         if self._is_plain:
             return f"struct({sql['distance']} AS distance, {sql['fresh']} AS fresh)"
-        ties = [name for name in ("origin", "hops", "via") if name in self.values]
-        names = dict.fromkeys([*ties, "fresh", *self.values])
+        names = dict.fromkeys([*self._ties, "fresh", *self.values])
         score = self._score(sql["bound" if "bound" in self.values else "distance"])
         return f"struct({score} AS score, {', '.join(f'{sql[name]} AS {name}' for name in names)})"
 

@@ -27,7 +27,7 @@ from linkset.operators.labels import SIGNIFICANT_BITS, LabelRule
 from linkset.operators.shortcuts import Arcs
 from linkset.operators.skew import RepeatedJoin, join_groups, skew_join
 from linkset.scratch import counted, materialize, measure, release
-from linkset.session import BLOCK_EDGES
+from linkset.session import BLOCK_EDGES, default_settings
 
 HOPS_PER_STEP = 8
 #: Bypasses cost about as much as this many steps, so a search gets them only if it takes longer.
@@ -35,6 +35,12 @@ PLAIN_STEPS = 8
 _CONTRACTIONS_PER_STEP = 4
 #: The edges per node up to which a graph gets leaps.
 _SPARSE_DEGREE = 4.5
+_STEP_SETTINGS = {
+    # Arcs have no null keys, so there is no filter to infer; trying to is slow over many joins.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # A shuffled row fans out over all arcs of its node, so a task is worthwhile for few bytes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 
 
 class NegativeCycleError(ValueError):
@@ -79,13 +85,14 @@ class RouteGraph:
         self._rounds_sums: bool = facts["n_inexact"] > 0 and not bottleneck
         self._finest: float = facts["finest"] or 1.0
         self._added: list[DataFrame] = []
-        self._n_arcs = self.n_edges
+        self._n_arcs = 0
         self._partitioned: RepeatedJoin | None = None
         self._contracted: list[DataFrame] = []
         self._can_contract = True
         is_sparse = self.n_edges <= _SPARSE_DEGREE * facts["n_nodes"]
         self._plain_depth = (PLAIN_STEPS * HOPS_PER_STEP - 1) * (2 if is_sparse else 1)
-        self._add((self._make.stays_and_leaps if is_sparse else self._make.stays)(self.edges))
+        others = (self._make.stays_and_leaps if is_sparse else self._make.stays)(self.edges)
+        self._add(self._make.of_edges(self.edges).unionByName(others))
 
     @classmethod
     def both_ways(cls, edges: DataFrame) -> Self:
@@ -151,29 +158,31 @@ class RouteGraph:
         takes_arc = F.expr(f"span = 0L OR {' AND '.join(goes_on)}")
 
         search = f"xxhash64({', '.join(['0', *keys])})"
-        frontier, held, spent, finished = seeds, None, [], []
+        open_search = f"if(label.fresh, {search}, NULL)"
+        wanted = {
+            "n_fresh": "count_if(label.fresh)",
+            "n_searches": f"approx_count_distinct({search}, 0.1)" if keys else "1",
+            "n_open": f"approx_count_distinct({open_search}, 0.1)" if keys else "1",
+            "n_lapped": "count_if(label.mark IS NULL)" if self._may_cycle else "0",
+            "depth": "coalesce(max(label.hops), 0)" if routes and self._rounds_sums else "-1",
+        }
+        frontier, held, spent, finished = rule.packed(seeds), None, [], []
         for number in count(1):
-            state, facts = measure(
-                self._advance(frontier, held, rule, takes_arc),
-                n_fresh="count_if(fresh)",
-                n_searches=f"approx_count_distinct({search}, 0.1)" if keys else "1",
-                n_open=f"approx_count_distinct(if(fresh, {search}, NULL), 0.1)" if keys else "1",
-                n_lapped="count_if(mark IS NULL)" if self._may_cycle else "0",
-                depth="coalesce(max(hops), 0)" if routes and self._rounds_sums else "-1",
-            )
+            with default_settings(seeds.sparkSession, _STEP_SETTINGS):
+                state, facts = measure(self._advance(frontier, held, rule, takes_arc), **wanted)
             release(*spent)
             done = not facts["n_fresh"]
             if facts["n_lapped"] or not done and number * HOPS_PER_STEP > 2 * self._n_arcs:
                 release(state)
                 raise NegativeCycleError("a cycle of negative length has a route to the target")
-            whole = reduce(DataFrame.unionByName, finished, state)
+            whole = rule.unpacked(reduce(DataFrame.unionByName, finished, state))
             if done and facts["depth"] > self._plain_depth:
                 whole = self._retraced(whole, rule)
             yield Step(whole.select(*rule.cell, *shown), whole, done)
             if done:
                 return
 
-            frontier, held, spent = state.where("fresh"), state, [state]
+            frontier, held, spent = state.where("label.fresh"), state, [state]
             is_small = facts["n_fresh"] <= BLOCK_EDGES.get(state.sparkSession)
             # Once half of the searches have ended, their labels stay where they are.
             if is_small and 2 * facts["n_open"] <= facts["n_searches"]:
@@ -184,47 +193,45 @@ class RouteGraph:
                 self._contract()
 
     def _advance(
-        self, frontier: DataFrame, held: DataFrame | None, rule: LabelRule, takes_arc: Column
+        self, moving: DataFrame, held: DataFrame | None, rule: LabelRule, takes_arc: Column
     ) -> DataFrame:
-        """The labels after the hops of one step. ``held`` has those from before it, if any."""
+        """The packed labels after the hops of one step. ``held`` has those before it, if any."""
+        same_graph = (f"{name} = arc_{name}" for name in self.by)
+        meets_arc = F.expr(" AND ".join([*same_graph, "node = dst"])) & takes_arc
 
         def joined(labels: DataFrame) -> DataFrame:
             if self._partitioned:
                 return self._partitioned.join(labels).where(takes_arc)
-            return labels.join(self._arcs, [*self.by, "node"]).where(takes_arc)
+            return labels.join(self._arcs, meets_arc)
 
-        moving = rule.packed(frontier)
         if held is None:
             for _ in range(HOPS_PER_STEP):
                 moving = rule.best_offers(joined(moving))
-            return rule.unpacked(moving)
+            return moving
 
-        held = rule.packed(held.withColumn("fresh", F.lit(False)))
-        rivals = held.toDF(*(f"held_{name}" for name in held.columns))
-        same_cell = (f"{name} <=> held_{name}" for name in rule.keys)
-        loses = F.expr(
-            " AND ".join([*same_cell, "node = held_node", rule.is_no_better_than("held_label")])
-        )
+        rivals = rule.rivals(held)
         for _ in range(HOPS_PER_STEP - 1):
-            moving = rule.best_offers(joined(moving)).join(rivals, loses, "left_anti")
+            moving = rule.winners(rule.best_offers(joined(moving)), rivals)
         both = joined(moving).unionByName(self._make.staying(held), allowMissingColumns=True)
-        return rule.unpacked(rule.best_offers(both))
+        return rule.best_offers(both)
 
     def _add(self, arcs: DataFrame) -> int:
         """Let all further hops use these arcs too, and return their number.
 
         Arcs that fit in one task are broadcast. More are salted, partitioned and cached.
         """
-        added, n_added = counted(arcs)
+        with default_settings(arcs.sparkSession, _STEP_SETTINGS):
+            added, n_added = counted(arcs)
         self._added.append(added)
         self._n_arcs += n_added
-        arcs = reduce(DataFrame.unionByName, self._added, self._make.of_edges(self.edges))
-        arcs = arcs.withColumnRenamed("dst", "node")
+        arcs = reduce(DataFrame.unionByName, self._added)
         if self._partitioned:
             self._partitioned.close()
         if self._n_arcs <= BLOCK_EDGES.get(arcs.sparkSession):
-            self._arcs = F.broadcast(arcs)
+            own_names = {name: f"arc_{name}" for name in self.by}
+            self._arcs = F.broadcast(arcs.withColumnsRenamed(own_names))
         else:
+            arcs = arcs.withColumnRenamed("dst", "node")
             self._partitioned = RepeatedJoin(arcs, [*self.by, "node"], n_saved=self._n_arcs)
         return n_added
 

@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkset import filesystem
+from linkset.session import default_settings
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[set[str] | None] = ContextVar("scratch_scope", default=None)
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A staged table is written once and read soon, so it is compressed lightly and needs no marker.
 _STAGE_OPTIONS = {
     "compression": "zstd",
@@ -97,7 +98,7 @@ def stage(rows: DataFrame, **options: Any) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    with _default_setting(spark, _FREE_SHUFFLES, "true"):
+    with default_settings(spark, _FREE_SHUFFLES):
         rows.write.options(**_STAGE_OPTIONS, **options).parquet(path)
     saved = spark.read.schema(rows.schema).parquet(path)
     _folders[saved] = path
@@ -141,18 +142,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-@contextmanager
-def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
-
-
 def _track(folder: str) -> str:
     if (made := _scope.get()) is not None:
         made.add(folder)

@@ -20,6 +20,18 @@ def early_bypasses(monkeypatch):
     monkeypatch.setattr(search, "PLAIN_STEPS", 1)
 
 
+def step_plans(monkeypatch) -> list[str]:
+    """A list that is given the physical plan of every step from now on."""
+    plans, measure = [], search.measure
+
+    def noting(rows, **aggregates):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return measure(rows, **aggregates)
+
+    monkeypatch.setattr(search, "measure", noting)
+    return plans
+
+
 def two_way(links, weight: float) -> list[tuple]:
     return [edge for a, b in links for edge in ((a, b, weight), (b, a, weight))]
 
@@ -65,16 +77,30 @@ def test_a_search_that_is_cut_short_fails(table):
 
 
 def test_a_step_stays_in_the_jvm_and_does_not_shuffle_the_edges(table, tight_limits, monkeypatch):
-    plans, measure = [], search.measure
-
-    def noting(rows, **aggregates):
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return measure(rows, **aggregates)
-
     with RouteGraph(table(two_way(pairwise(range(24)), 1.0), EDGES)) as graph:
-        monkeypatch.setattr(search, "measure", noting)
+        plans = step_plans(monkeypatch)
         graph.search(graph.node(0))
     assert len(plans) == 2
     for plan in plans:
         assert plan.count("InMemoryTableScan") == search.HOPS_PER_STEP
         assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "NestedLoop"))
+
+
+def test_a_hop_of_several_searches_shuffles_its_labels_once(table, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    seeds = table([(0, 1), (23, 2), (5, None)], "node long, name long")
+    with RouteGraph(table(two_way(pairwise(range(24)), 1.0), EDGES)) as graph:
+        plans = step_plans(monkeypatch)
+        found = graph.search(seeds, search_by=["name"])
+    assert plans[-1].count("Exchange hashpartitioning(name") == search.HOPS_PER_STEP
+    assert "hashpartitioning(coalesce" not in plans[-1]
+    starts = seeds.collect()
+    assert_rows(found, [(name, n, float(abs(n - at))) for at, name in starts for n in range(24)])
+
+
+def test_a_search_leaves_the_settings_of_its_session_as_they_were(spark, table, configure):
+    configure({"spark.sql.constraintPropagation.enabled": "true"})
+    before = spark.conf.getAll
+    with RouteGraph(table([(1, 0, 1.0)], EDGES)) as graph:
+        assert_rows(graph.search(graph.node(0)), [(0, 0.0), (1, 1.0)])
+    assert spark.conf.getAll == before
