@@ -17,7 +17,7 @@ from linkset.operators.reach import earliest_reached
 from linkset.operators.skew import skew_join
 from linkset.scratch import counted
 from linkset.sources.text import malformed_lines, parse_packed_edges
-from linkset.streaming.job import StreamJob, Update
+from linkset.streaming.job import StreamJob, Update, first_deliveries
 
 
 class IncomingMeans(StreamJob):
@@ -63,7 +63,7 @@ class DistinctEdges(StreamJob):
         flagged = stream.withColumn("valid", (has_ends & is_finite("weight")).eqNullSafe(True))
         # The state store compares bytes; adding zero makes -0.0 the same weight as 0.0.
         valid = flagged.where("valid").withColumn("weight", F.col("weight") + 0.0)
-        return valid.dropDuplicates(list(self._EDGE)).unionByName(flagged.where("NOT valid"))
+        return first_deliveries(valid, self._EDGE).unionByName(flagged.where("NOT valid"))
 
     def update(self, batch: DataFrame) -> Update:
         edges = batch.where("valid").select(*self._EDGE)

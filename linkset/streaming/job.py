@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +24,24 @@ class Update:
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
+def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each value of the ``keys``, however far apart its copies arrive.
+
+    On a stream, ``dropDuplicates`` has no partial step and sends every copy to the task that holds
+    the state of its key. So copies are first dropped where they are read: a hot key then sends one
+    row per Arrow batch, which by default stands for 10,000. Null is a key like any other.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            named = {str(place): batch[key] for place, key in enumerate(keys)}
+            numbered = pa.table({**named, "row": np.arange(len(batch))})
+            firsts = numbered.group_by([*named], use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+
+
 class StreamJob(ABC):
     """Applies each micro-batch of a stream to the tables below ``path``, exactly once.
 

@@ -15,7 +15,7 @@ from linkset.functions.values import MICROS_PER_DAY, MICROS_PER_SECOND, epoch_mi
 from linkset.operators.ranking import top_rows
 from linkset.operators.similarity import SetMatcher, similar_in_time
 from linkset.operators.skew import skew_join
-from linkset.streaming.job import StreamJob, Update
+from linkset.streaming.job import StreamJob, Update, first_deliveries
 
 # Matching uploads under this id keeps the record that each belongs to at hand.
 _UPLOAD = "struct(arrival_id, rid AS record) AS rid"
@@ -36,10 +36,10 @@ class TopTokens(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = utc_date(stream, "tagged_at").alias("tagged_on")
+        dated = stream.where("tagged_at IS NOT NULL").select("arrival_id", "tokens", day)
         return (
-            stream.where("tagged_at IS NOT NULL")
-            .dropDuplicates(["arrival_id"])
-            .select(day, F.explode(F.array_distinct("tokens")).alias("token"))
+            first_deliveries(dated, ["arrival_id"])
+            .select("tagged_on", F.explode(F.array_distinct("tokens")).alias("token"))
             .where("token IS NOT NULL")
             .groupBy("tagged_on", "token")
             .agg(F.count("*").alias("n_arrivals"))
@@ -64,7 +64,7 @@ class SimilarToStored(StreamJob):
         self._matcher = SetMatcher(stored, threshold)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("arrival_id", "rid", "tokens").dropDuplicates(["arrival_id"])
+        return first_deliveries(stream.select("arrival_id", "rid", "tokens"), ["arrival_id"])
 
     def update(self, batch: DataFrame) -> Update:
         matches = self._matcher.match(batch.selectExpr(_UPLOAD, "tokens"))
@@ -88,7 +88,8 @@ class SimilarArrivals(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         usable = stream.where("tagged_at IS NOT NULL AND size(tokens) > 0")
-        return usable.dropDuplicates(["arrival_id"]).selectExpr(_UPLOAD, "tokens", "tagged_at")
+        uploads = usable.select("arrival_id", "rid", "tokens", "tagged_at")
+        return first_deliveries(uploads, ["arrival_id"]).selectExpr(_UPLOAD, "tokens", "tagged_at")
 
     def update(self, batch: DataFrame) -> Update:
         batch = partners = batch.withColumn("tagged_on", utc_date(batch, "tagged_at"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from linkset.sources.tables import SCHEMAS
 from linkset.sources.text import stream_lines
 from linkset.streaming import edges, sets
-from linkset.streaming.job import StreamJob
+from linkset.streaming.job import StreamJob, first_deliveries
 from tests.comparison import assert_rows
 from tests.samples import SETS
 
@@ -85,6 +85,26 @@ def test_distinct_edges_remember_earlier_batches(play):
     assert_rows(job.store.read("invalid"), [broken, broken])
 
 
+def test_the_copies_of_a_hot_key_are_dropped_before_the_shuffle(spark, table, tmp_path):
+    schema, inbox = SCHEMAS["graph_edges"], str(tmp_path / "inbox")
+    others = [(n, 1, n, 1.0) for n in range(100)]
+    rows = [(*edge, NOON, day(1)) for edge in others + others[:1] * 50_000]
+    table(rows, schema).write.parquet(inbox)
+    job = edges.DistinctEdges(spark, str(tmp_path / "state"))
+    query = job.start(spark.readStream.schema(schema).parquet(inbox), availableNow=True)
+    query.awaitTermination()
+    assert_rows(job.result(), others)
+    [progress] = query.recentProgress
+    assert progress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 20
+
+
+def test_first_deliveries_keep_whole_rows_and_take_null_as_a_key(table):
+    rows = [(None, [1], NOON), (1, None, None), (2, [], NOON)]
+    copies = table(rows * 3, "row long, tokens array<int>, at timestamp_ntz")
+    assert_rows(first_deliveries(copies, ["row"]), rows)
+    assert_rows(first_deliveries(copies.limit(0), ["row"]), [])
+
+
 def test_an_older_change_does_not_revive_a_road(play):
     removal, latest = (2, True, 7, None, None, None, NOON), (6, False, 8, 1, 2, None, NOON)
     older = (3, False, 7, 1, 2, 1.0, NOON - timedelta(1))
