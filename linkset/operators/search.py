@@ -27,7 +27,7 @@ from linkset.operators.labels import SIGNIFICANT_BITS, LabelRule
 from linkset.operators.shortcuts import Arcs
 from linkset.operators.skew import RepeatedJoin, join_groups, skew_join
 from linkset.scratch import counted, materialize, measure, release
-from linkset.session import BLOCK_EDGES, default_settings
+from linkset.session import BLOCK_EDGES, SMALL_TASKS, default_settings
 
 HOPS_PER_STEP = 8
 #: Bypasses cost about as much as this many steps, so a search gets them only if it takes longer.
@@ -35,12 +35,8 @@ PLAIN_STEPS = 8
 _CONTRACTIONS_PER_STEP = 4
 #: The edges per node up to which a graph gets leaps.
 _SPARSE_DEGREE = 4.5
-_STEP_SETTINGS = {
-    # Arcs have no null keys, so there is no filter to infer; trying to is slow over many joins.
-    "spark.sql.constraintPropagation.enabled": "false",
-    # A shuffled row fans out over all arcs of its node, so a task is worthwhile for few bytes.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-}
+#: Arcs have no null keys, so there is no filter to infer, and trying to is slow over many joins.
+_STEP_SETTINGS = {**SMALL_TASKS, "spark.sql.constraintPropagation.enabled": "false"}
 
 
 class NegativeCycleError(ValueError):

@@ -9,7 +9,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+#: A shuffled id fans out over many edges or tokens, so a task is worthwhile for few bytes. Adaptive
+#: execution still makes only about one such small task per core.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 SESSION_DEFAULTS = {
+    **SMALL_TASKS,
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column makes iterative plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
