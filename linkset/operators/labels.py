@@ -112,12 +112,13 @@ class LabelRule:
     @cached_property
     def _loses(self) -> Column:
         rank = _with_margin(self._rank) if self._is_plain else self._rank
-        same_cell = (f"{name} = held_{name}" for name in self.cell)
+        same_cell = (f"{name} = held_{name}" for name in ("node", *self.keys))
         return F.expr(" AND ".join([*same_cell, f"{rank} >= held_rank"]))
 
     @cached_property
     def _destination(self) -> list[Column]:
-        return [*map(F.col, self.keys), F.col("src").alias("node")]
+        """The node goes first: a sort is fast if its first key tells most rows apart."""
+        return [F.col("src").alias("node"), *map(F.col, self.keys)]
 
     @cached_property
     def _best(self) -> Column:

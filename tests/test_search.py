@@ -92,7 +92,7 @@ def test_a_hop_of_several_searches_shuffles_its_labels_once(table, configure, mo
     with RouteGraph(table(two_way(pairwise(range(24)), 1.0), EDGES)) as graph:
         plans = step_plans(monkeypatch)
         found = graph.search(seeds, search_by=["name"])
-    assert plans[-1].count("Exchange hashpartitioning(name") == search.HOPS_PER_STEP
+    assert plans[-1].count("Exchange hashpartitioning(src") == search.HOPS_PER_STEP
     assert "hashpartitioning(coalesce" not in plans[-1]
     starts = seeds.collect()
     assert_rows(found, [(name, n, float(abs(n - at))) for at, name in starts for n in range(24)])
