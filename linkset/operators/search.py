@@ -3,7 +3,8 @@
 A *hop* joins the labels that have just improved to the edges, keeps the best offer for each node
 and drops those that do not beat the node's saved label (Bellman-Ford). A *step* is several hops in
 one query, followed by a checkpoint. Only what has improved within the step moves from hop to hop;
-the edges are laid out once.
+the edges are laid out once. Separate searches over a graph that is small enough to broadcast are
+partitioned by search instead, and need one shuffle per step.
 
 How the nodes are numbered plays no part. Sparse graphs, which are the deep ones, are crossed two
 edges at a time. A search that is very deep even so gets bypasses (:mod:`.shortcuts`), with which a
@@ -27,7 +28,7 @@ from linkset.operators.labels import SIGNIFICANT_BITS, LabelRule
 from linkset.operators.shortcuts import Arcs
 from linkset.operators.skew import RepeatedJoin, join_groups, skew_join
 from linkset.scratch import counted, materialize, measure, release
-from linkset.session import BLOCK_EDGES, SMALL_TASKS, default_settings
+from linkset.session import BLOCK_EDGES, SMALL_TASKS, default_settings, shuffle_width
 
 HOPS_PER_STEP = 8
 #: Bypasses cost about as much as this many steps, so a search gets them only if it takes longer.
@@ -35,8 +36,13 @@ PLAIN_STEPS = 8
 _CONTRACTIONS_PER_STEP = 4
 #: The edges per node up to which a graph gets leaps.
 _SPARSE_DEGREE = 4.5
-#: Arcs have no null keys, so there is no filter to infer, and trying to is slow over many joins.
-_STEP_SETTINGS = {**SMALL_TASKS, "spark.sql.constraintPropagation.enabled": "false"}
+_STEP_SETTINGS = {
+    **SMALL_TASKS,
+    # Arcs have no null keys, so there is no filter to infer, and trying to is slow over many joins.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # Each aggregate of a task would reserve a page for this map before the first one has run.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
 
 
 class NegativeCycleError(ValueError):
@@ -200,10 +206,18 @@ class RouteGraph:
                 return self._partitioned.join(labels).where(takes_arc)
             return labels.join(self._arcs, meets_arc)
 
-        if held is None:
+        def all_hops(labels: DataFrame) -> DataFrame:
             for _ in range(HOPS_PER_STEP):
-                moving = rule.best_offers(joined(moving))
-            return moving
+                labels = rule.best_offers(joined(labels))
+            return labels
+
+        if len(rule.keys) > len(self.by) and not self._partitioned:
+            # A search has no more labels than there are broadcast arcs, so searches can be the
+            # unit of partitioning. That one shuffle then serves the aggregates of all hops.
+            labels = moving if held is None else held
+            return all_hops(labels.repartition(shuffle_width(labels.sparkSession), *rule.keys))
+        if held is None:
+            return all_hops(moving)
 
         rivals = rule.rivals(held)
         for _ in range(HOPS_PER_STEP - 1):

@@ -86,16 +86,35 @@ def test_a_step_stays_in_the_jvm_and_does_not_shuffle_the_edges(table, tight_lim
         assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "NestedLoop"))
 
 
-def test_a_hop_of_several_searches_shuffles_its_labels_once(table, configure, monkeypatch):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+def last_plan_of_several_searches(table, monkeypatch) -> str:
     seeds = table([(0, 1), (23, 2), (5, None)], "node long, name long")
     with RouteGraph(table(two_way(pairwise(range(24)), 1.0), EDGES)) as graph:
         plans = step_plans(monkeypatch)
         found = graph.search(seeds, search_by=["name"])
-    assert plans[-1].count("Exchange hashpartitioning(src") == search.HOPS_PER_STEP
-    assert "hashpartitioning(coalesce" not in plans[-1]
     starts = seeds.collect()
     assert_rows(found, [(name, n, float(abs(n - at))) for at, name in starts for n in range(24)])
+    return plans[-1]
+
+
+def test_searches_over_broadcast_edges_shuffle_once_per_step(table, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert last_plan_of_several_searches(table, monkeypatch).count("Exchange hashpartitioning") == 1
+
+
+def test_searches_over_a_large_graph_are_spread_by_node(table, tight_limits, monkeypatch):
+    plan = last_plan_of_several_searches(table, monkeypatch)
+    assert plan.count("Exchange hashpartitioning(src") == search.HOPS_PER_STEP
+    assert "hashpartitioning(name" not in plan
+
+
+def test_a_hop_over_several_graphs_shuffles_its_labels_once(table, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    with RouteGraph.both_ways(table(two_way(pairwise(range(24)), 1.0), EDGES)) as graph:
+        plans = step_plans(monkeypatch)
+        found = graph.search(graph.node(0))
+    assert plans[-1].count("Exchange hashpartitioning(src") == search.HOPS_PER_STEP
+    assert "hashpartitioning(coalesce" not in plans[-1]
+    assert_rows(found, [(outward, n, float(n)) for outward in (False, True) for n in range(24)])
 
 
 def test_a_search_leaves_the_settings_of_its_session_as_they_were(spark, table, configure):
