@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -9,8 +10,8 @@ import numpy as np
 from linkset.llm.arrays import GOLDEN, Runs, bounds_of, occurrence, ranges, spread
 from linkset.llm.windows import PassageRule
 
-#: Rounding must not rule out a passage that is right on the threshold.
-_SLACK = 1e-9
+#: Thresholds are taken as fractions up to this denominator, so that balances are exact.
+_FINEST_THRESHOLD = 10_000
 
 
 class Alignments(NamedTuple):
@@ -24,17 +25,13 @@ class Alignments(NamedTuple):
     similarity: np.ndarray
 
 
-def most_missing(rule: PassageRule) -> int:
-    """The shingles that a passage of twice the shortest length may lack."""
-    return int(2 * rule.min_shingles * (1 - rule.threshold) / (1 + rule.threshold) + _SLACK)
-
-
-def aligned_passages(rule: PassageRule, places: Runs) -> Alignments:
+def aligned_passages(rule: PassageRule, places: Runs, *, any_gaps: bool = True) -> Alignments:
     """The similar passages, given where a source has each shingle of a text, or -1 if it has not.
 
     Shingles that follow each other in both texts form a run. A passage is a chain of runs in the
-    same order in both, with gaps of :func:`most_missing` shingles at most. A longer similar passage
-    shows as several that overlap. Each sequence of ``places`` is one pair of texts.
+    same order in both, and those that lie in no longer one are listed. Without ``any_gaps``, all
+    are listed that lack no more shingles than a passage of twice the shortest length may. Each
+    sequence of ``places`` is one pair of texts.
     """
     at = places.values
     breaks = np.ones(len(at) + 1, bool)
@@ -44,14 +41,16 @@ def aligned_passages(rule: PassageRule, places: Runs) -> Alignments:
     stops = np.flatnonzero((at >= 0) & breaks[1:]) + 1
     owners, agreeing = places.owners(starts), bounds_of(stops - starts)
 
-    is_cut = (owners[1:] != owners[:-1]) | (at[starts[1:]] <= at[stops[:-1] - 1])
-    missing = starts - agreeing[:-1] + bounds_of(is_cut)[: len(starts)] * (most_missing(rule) + 1)
-    in_reach = missing.searchsorted(missing + most_missing(rule), "right")
-    head, further = spread(in_reach - np.arange(len(starts)))
-    first, stop = starts[head], stops[head + further]
+    missing, skipped = starts[1:] - stops[:-1], at[starts[1:]] - at[stops[:-1] - 1] - 1
+    is_cut = (owners[1:] != owners[:-1]) | (skipped < 0)
+    if any_gaps:
+        head, last = _longest_chains(rule, agreeing, missing + skipped, is_cut)
+    else:
+        head, last = _short_chains(rule, len(starts), missing, is_cut)
+    first, stop = starts[head], stops[last]
     source_first, source_stop = at[first], at[stop - 1] + 1
 
-    n_agreeing = agreeing[head + further + 1] - agreeing[head]
+    n_agreeing = agreeing[last + 1] - agreeing[head]
     similarity = n_agreeing / (stop - first + source_stop - source_first - n_agreeing)
     kept = (stop - first >= rule.min_shingles) & (similarity >= rule.threshold)
     before, tail = places.bounds[owners[head]], rule.width - 1
@@ -59,6 +58,38 @@ def aligned_passages(rule: PassageRule, places: Runs) -> Alignments:
     return Alignments(*(column[kept] for column in (owners[head], *words, similarity)))
 
 
+def _longest_chains(
+    rule: PassageRule, agreeing: np.ndarray, gaps: np.ndarray, is_cut: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last run of each similar chain that lies in no other.
+
+    At a threshold of p/q, a shingle of both texts earns q - p, one of a gap costs p, and a chain is
+    similar if it makes no loss. A cut costs more than all runs earn.
+    """
+    p, q = _exact_threshold(rule).as_integer_ratio()
+    earned = (q - p) * agreeing
+    spent = bounds_of(np.where(is_cut, earned[-1] + 1, p * gaps))[: len(earned) - 1]
+    before, after = earned[:-1] - spent, earned[1:] - spent
+    last = len(after) - 1 - np.maximum.accumulate(after[::-1]).searchsorted(before)
+    head = np.flatnonzero(np.diff(np.maximum.accumulate(last), prepend=-1))
+    return head, last[head]
+
+
+def _short_chains(
+    rule: PassageRule, n_runs: int, gaps: np.ndarray, is_cut: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last run of each chain with few shingles in its gaps."""
+    threshold = _exact_threshold(rule)
+    most = int(2 * rule.min_shingles * (1 - threshold) / (1 + threshold))
+    missing = bounds_of(np.where(is_cut, most + 1, gaps))[:n_runs]
+    head, further = spread(missing.searchsorted(missing + most, "right") - np.arange(n_runs))
+    return head, head + further
+
+
+def _exact_threshold(rule: PassageRule) -> Fraction:
+    return Fraction(rule.threshold).limit_denominator(_FINEST_THRESHOLD)
+
+
 def numbered(sequences: Runs) -> Runs:
     """Make the values of each sequence distinct: the k-th of equal ones agrees only with a k-th."""
     tagged = sequences.values + np.arange(len(sequences), dtype=np.uint64).repeat(sequences.lengths)

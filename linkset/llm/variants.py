@@ -186,7 +186,8 @@ def _with_wanted(rule: PassageRule, docs: pa.RecordBatch) -> pa.RecordBatch:
     # Adding the number of its text to a value lets one lookup serve all the texts.
     tagged = own.shingles.values.view(np.int64) + texts["stretches"][stretch]
     is_novel = np.isin(tagged, docs["novel"].flatten().to_numpy() + texts["novel"])
-    ideal = aligned_passages(rule, Runs(np.where(is_novel, -1, place), own.shingles.bounds))
+    places = Runs(np.where(is_novel, -1, place), own.shingles.bounds)
+    ideal = aligned_passages(rule, places, any_gaps=rule.exhaustive)
 
     lengths = ideal.stop - ideal.first
     stretch, word = np.divmod(np.unique(ranges(ideal.sequence << 32 | ideal.first, lengths)), 2**32)

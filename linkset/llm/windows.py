@@ -53,6 +53,10 @@ class PassageRule:
     A passage has ``min_words`` words or more, and its shingles of ``width`` words, counted with
     repeats, have a Jaccard similarity of at least ``threshold`` with those of its source. Two
     passages are compared if they agree on all ``band_hashes`` min-hashes of one of ``bands`` bands.
+
+    Among many variants of a passage, a source is looked for wherever a piece with few changes lacks
+    one, and is then followed across any number of changes. With ``exhaustive``, one is looked for
+    amid many changes too. That search mostly fails, so its work is about quadratic in the variants.
     """
 
     min_words: int = 50
@@ -60,6 +64,7 @@ class PassageRule:
     threshold: float = 0.8
     bands: int = 4
     band_hashes: int = 2
+    exhaustive: bool = False
 
     def __post_init__(self) -> None:
         if not (1 <= self.width <= self.min_words and 0 < self.threshold <= 1):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -151,6 +152,43 @@ def test_aligned_passages_are_as_similar_as_they_say(steps, cut):
         assert stop - first >= 4 and 0.6 <= similarity == len(shared) / union
 
 
+@given(st.lists(st.integers(-1, 14), max_size=40), st.sampled_from([0.3, 0.6, 0.8, 1.0]))
+@settings(deadline=None, max_examples=500)
+def test_aligned_passages_are_the_longest_of_all_similar_intervals(steps, threshold):
+    places = [i + i // 9 if step > 2 else step for i, step in enumerate(steps)]
+    similar = set()
+    for first, stop in combinations(range(len(places) + 1), 2):
+        shared = [place for place in places[first:stop] if place >= 0]
+        if stop - first >= 4 and min(places[first], places[stop - 1]) >= 0:
+            union = stop - first + shared[-1] + 1 - shared[0] - len(shared)
+            if shared == sorted(set(shared)) and len(shared) / union >= threshold:
+                similar.add((first, stop))
+    longest = [(a, b) for a, b in similar if sum(c <= a and b <= d for c, d in similar) == 1]
+    rule = PassageRule(min_words=4, width=1, threshold=threshold)
+    found = aligned_passages(rule, Runs(np.array(places * 2, np.int64), np.arange(3) * len(places)))
+    assert list(zip(found.first, found.stop)) == sorted(longest) * 2
+
+
+def test_a_source_is_followed_across_many_changes(table):
+    template = prose(0, 240)
+    edits = [range(i, 240, 20) for i in range(20)] + [(7, 14, 21, 28)] * 3
+    docs = [(i, reworded(template, places, i)) for i, places in enumerate(edits)]
+    assert [doc_id for doc_id, _, _ in near_repeats(docs)] == [21, 22]
+    # The first 50 words are far below the threshold, so it takes more bands to be sure of them.
+    passages = repeated_passages(table(docs, DOCS), PassageRule(bands=16)).collect()
+    assert_covered(near_repeats(docs), passages)
+
+
+def test_an_exhaustive_search_finds_a_source_amid_many_changes(table):
+    template = prose(0, 240)
+    docs = [(i, reworded(template, range(i, 240, 20), i)) for i in range(20)]
+    docs += [(20, template.split(maxsplit=10)[-1])]
+    docs += [(i, reworded(template, (7, 14, 21, 28), i)) for i in (21, 22)]
+    rule = PassageRule(bands=16, exhaustive=True)
+    passages = repeated_passages(table(docs, DOCS), rule).collect()
+    assert_covered([(22, 0, len(docs[22][1]))], passages)
+
+
 def test_a_variant_that_is_close_only_as_a_whole_is_found(table):
     template = prose(0, 100)
     edits = [range(i, 100, 20) for i in range(20)] + [(47, 51)] * 3
