@@ -179,14 +179,15 @@ def test_a_source_is_followed_across_many_changes(table):
     assert_covered(near_repeats(docs), passages)
 
 
-def test_an_exhaustive_search_finds_a_source_amid_many_changes(table):
-    template = prose(0, 240)
-    docs = [(i, reworded(template, range(i, 240, 20), i)) for i in range(20)]
-    docs += [(20, template.split(maxsplit=10)[-1])]
-    docs += [(i, reworded(template, (7, 14, 21, 28), i)) for i in (21, 22)]
-    rule = PassageRule(bands=16, exhaustive=True)
-    passages = repeated_passages(table(docs, DOCS), rule).collect()
-    assert_covered([(22, 0, len(docs[22][1]))], passages)
+def test_an_exhaustive_search_covers_more_amid_many_changes(table):
+    docs = table(six_edit_variants(120, n_new_words=3), DOCS)
+
+    def covered(rule: PassageRule) -> set[tuple[int, int]]:
+        passages = repeated_passages(docs, rule).collect()
+        return {(p.doc_id, at) for p in passages for at in range(p.start, p.end)}
+
+    usual, whole = covered(PassageRule()), covered(PassageRule(exhaustive=True))
+    assert 0.9 * len(whole) <= len(usual) < len(whole)
 
 
 def test_a_variant_that_is_close_only_as_a_whole_is_found(table):
