@@ -67,7 +67,7 @@ def test_secret_digests_cover_the_pattern_matches(rows_of, column):
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
         matches = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, pattern, least in kinds
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[1]) >= least

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 
 from linkset.llm import redact_secrets, scan_secrets
+from linkset.llm.queries import secret_spans
 from linkset.llm.secrets import find_secrets
 from tests.comparison import assert_rows
 from tests.llm.corpus import prose
@@ -100,3 +103,11 @@ def test_odd_rows_are_scanned_and_redacted(table):
     clean += [(4, "𝄞 <pwd>#</pwd> token=#", 22, "z")] * 2
     assert_rows(redact_secrets(docs, mark="#"), rows[:2] + clean)
     assert scan_secrets(docs.limit(0)).count() == redact_secrets(docs.limit(0)).count() == 0
+
+
+def test_the_digest_spans_an_assignment_from_its_keyword(spark, table, tmp_path):
+    docs = table([(1, f"𝄞 my_token = '{HEX}' secret=short"), (2, None)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = [(1, 1, 0, 1, "assign:5:38,hex:14:38"), (2, 0, 0, 0, "")]
+    expected = [(*row, hashlib.sha256(spans.encode()).hexdigest(), spans) for *row, spans in rows]
+    assert_rows(secret_spans(spark, str(tmp_path)), expected)
