@@ -62,3 +62,19 @@ def random_sets(seed: int, n_records: int = 70) -> list[tuple[int, list | None]]
 def scattered_ids(n: int) -> list[int]:
     """Node ids whose order says nothing about where the nodes lie."""
     return random.Random(n).sample(range(1, 10**12), n)
+
+
+def towns(n_towns: int) -> list[tuple[int, int, float]]:
+    """Grids of 8 by 8 junctions with some one-way streets, joined by a few long roads."""
+    rng, ids = random.Random(n_towns), scattered_ids(64 * n_towns)
+    streets = [(n, n + 1) for n in range(len(ids)) if n % 8 < 7]
+    streets += [(n, n + 8) for n in range(len(ids)) if n % 64 < 56]
+    trunks = [(64 * town, 64 * rng.randrange(town) + 9) for town in range(1, n_towns - 1)]
+    trunks += [(64 * town, 64 * rng.randrange(town)) for town in range(4, n_towns - 1, 4)]
+    return [
+        (ids[a], ids[b], float(rng.randrange(*lengths)))
+        for roads, lengths in ((streets, (0, 9)), (trunks, (300, 900)))
+        for road in roads
+        for a, b in (road, road[::-1])
+        if rng.random() < 0.9
+    ]
