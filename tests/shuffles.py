@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from linkset.operators.search import RouteGraph
+
 #: Under these settings, small tables are joined and shuffled as large ones are.
 PLAIN_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -18,3 +20,16 @@ def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
             total += plan.metrics().apply(metric).value()
         pending += map(plan.children().apply, range(plan.children().size()))
     return total
+
+
+def label_counts(monkeypatch) -> list[int]:
+    """A list that is given the number of labels of every route search from now on."""
+    counts, search = [], RouteGraph.search
+
+    def counting(graph, seeds, **options):
+        labels = search(graph, seeds, **options)
+        counts.append(labels.count())
+        return labels
+
+    monkeypatch.setattr(RouteGraph, "search", counting)
+    return counts
