@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from linkset.operators.means import avg_in_weight
 from linkset.operators.ranking import number_rows, top_rows
 from linkset.operators.skew import RepeatedJoin, skew_join, tiled_join, with_group_totals
+from linkset.session import BLOCK_EDGES
 from linkset.sources.tables import load_table
 from tests.comparison import assert_rows
+from tests.shuffles import PLAIN_PLANS, shuffled
 
 ROWS = [(0 if n % 3 else n, n % 97) for n in range(600)]
 SCHEMA = "key long, value long"
@@ -88,3 +90,10 @@ def test_means_read_two_columns_and_aggregate_before_the_shuffle(spark, small_da
     assert "ReadSchema: struct<dst:bigint,weight:double>" in plan
     assert "IsNotNull(dst)" in plan
     assert "partial_avg" in plan
+
+
+def test_a_laid_out_table_is_not_shuffled_again_for_an_aggregate(spark, configure):
+    configure({**PLAIN_PLANS, BLOCK_EDGES.key: 500})
+    lookup = spark.range(10).groupBy(F.expr("id * 2 AS key")).count()
+    with RepeatedJoin(spark.range(600).toDF("key"), ["key"]) as prepared:
+        assert shuffled(prepared.join(lookup)) == 10
