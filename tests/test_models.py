@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkset.models import embeddings, suggestions, themes
+from linkset.models import embeddings, packing, suggestions, themes
 from linkset.models.convergence import MAX_ITERATIONS, ConvergenceWarning, warn_if_unfinished
 from linkset.models.edge_length import EdgeLengthModel
 from linkset.models.pair_match import PairMatchModel, pair_features
@@ -198,3 +198,12 @@ def test_every_node_gets_a_vector(table):
     edges = table([(1, 2, None), (3, 3, 1.0), *ENDLESS_ROWS], EDGES)
     found = embeddings.node_embeddings(edges, dimensions=4, steps=1)
     assert_rows(found.select("node", F.size("embedding")), [(1, 4), (2, 4), (3, 4)])
+
+
+def test_packed_vectors_give_the_same_embeddings(table, monkeypatch):
+    edges = table([(n, n * n % 37, None) for n in range(60)], EDGES)
+    plain = dict(embeddings.node_embeddings(edges, dimensions=5).collect())
+    monkeypatch.setattr(packing, "PLAIN_VECTORS", 0)
+    packed = dict(embeddings.node_embeddings(edges, dimensions=5).collect())
+    assert packed.keys() == plain.keys()
+    assert all(np.allclose(packed[node], plain[node], rtol=0, atol=2e-7) for node in plain)
