@@ -118,3 +118,19 @@ def test_communities_are_dense_and_do_not_depend_on_row_order(spark, small_data)
     found = dict(connectivity.node_communities(spark, small_data).collect())
     assert brute_force.modularity(links.collect(), found) > 0.55
     assert_rows(communities.node_communities(links.repartition(3)), found.items())
+
+
+def test_the_hubs_component_is_not_searched_from_all_its_nodes(table, configure, monkeypatch):
+    configure({"spark.linkset.blockEdges": 200})
+    wheel = [(a, b, 1.0) for n in range(1, 120) for a, b in ((0, n), (n, 0))]
+    rows = [*wheel, *ISLAND, (5, 900, 1.0), (800, 7, 1.0)]
+    classify, n_links = components._reach_classes, []
+
+    def counting(links, attempt):
+        n_links.append(links.count())
+        return classify(links, attempt)
+
+    monkeypatch.setattr(components, "_reach_classes", counting)
+    found = components.strong_components(table(rows, EDGES))
+    assert_rows(found, brute_force.strong_components(rows))
+    assert n_links == [len(ISLAND)]
