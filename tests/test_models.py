@@ -207,3 +207,13 @@ def test_packed_vectors_give_the_same_embeddings(table, monkeypatch):
     packed = dict(embeddings.node_embeddings(edges, dimensions=5).collect())
     assert packed.keys() == plain.keys()
     assert all(np.allclose(packed[node], plain[node], rtol=0, atol=2e-7) for node in plain)
+
+
+def test_popular_items_are_offered_only_where_a_class_has_too_few(table):
+    rows = [(owner, (owner + n) % 50, 0) for owner in range(50) for n in range(40)] + [(99, 77, 1)]
+    owned = table(rows, "owner long, item long, class long")
+    offers = suggestions._offers(owned, owned, len(rows), 2)
+    assert offers.where("owner < 99").count() == 50 * (40 + 2)
+    lacking = {owner: sorted((owner - n) % 50 for n in range(1, 11)) for owner in range(50)}
+    expected = [(owner, n + 1, items[n]) for owner, items in lacking.items() for n in range(2)]
+    assert_rows(suggestions._best_missing(offers, owned, 2), [*expected, (99, 1, 0), (99, 2, 1)])
