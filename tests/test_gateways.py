@@ -54,3 +54,17 @@ def test_the_sample_network(spark, small_data):
     links = load_table(spark, small_data, "graph_edges").select("src", "dst").dropna().collect()
     expected = brute_force.gateways(links, min(brute_force.nodes_of(links)))
     assert_rows(connectivity.gateway_nodes(spark, small_data), expected)
+
+
+def test_edges_into_nodes_of_two_branches_are_not_climbed(table, configure, monkeypatch):
+    configure({"spark.linkset.blockEdges": 1_000})
+    rng = random.Random(2)
+    links = [(0, n) for n in range(12)] + [(900, 205), (901, 900)]
+    links += [(rng.randrange(200), rng.randrange(200)) for _ in range(1_200)]
+    links += [(rng.randrange(n - 30, n + 2), n) for n in [*range(200, 280), *range(240, 260)]]
+    climb, n_climbed = gateways._lows_by_side_edges, []
+    monkeypatch.setattr(
+        gateways, "_lows_by_side_edges", lambda *given: n_climbed.append(given[2]) or climb(*given)
+    )
+    assert_rows(gateway_nodes(table(links, LINKS), 0), brute_force.gateways(links, 0))
+    assert sum(n_climbed) < len(links) / 4
