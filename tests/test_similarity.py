@@ -207,3 +207,20 @@ def test_the_time_limit_includes_its_boundary(table):
         if abs(one - other) <= timedelta(hours=1)
     ]
     assert_rows(similarity.similar_in_time(rows, rows, 1, "at", 3600), expected)
+
+
+def test_a_set_that_recurs_over_time_is_indexed_once(table, monkeypatch):
+    times = [datetime(1969, 12, 31, 12) + timedelta(minutes=30 * n) for n in range(48)]
+    rows = [(n, list(range(9 + n % 2)), at) for n, at in enumerate(times)]
+    uploads = table(rows + rows[:3], f"{SETS}, seen timestamp_ntz")
+    build, n_indexed = similarity.SimilarityIndex, []
+
+    def counting(sets, threshold, **options):
+        n_indexed.append(sets.n_chunks)
+        return build(sets, threshold, **options)
+
+    monkeypatch.setattr(similarity, "SimilarityIndex", counting)
+    near = [(a, b) for a in range(48) for b in range(48) if abs(a - b) <= 2]
+    found = similarity.similar_in_time(uploads, uploads, 0.85, "seen", 3600)
+    assert_rows(found, [(a, b, 0.9 if (a - b) % 2 else 1.0) for a, b in near])
+    assert n_indexed == [2]
