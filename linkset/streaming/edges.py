@@ -99,6 +99,9 @@ class ReachableNodes(StreamJob):
         super().__init__(spark, path)
         self.source = source
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("src", "dst", "loaded_on")
+
     def update(self, batch: DataFrame) -> Update:
         known = one_node(self.spark, self.source).selectExpr("node", "DATE'0001-01-01' reached_on")
         if self.store.version:
