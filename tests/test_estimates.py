@@ -167,3 +167,19 @@ def test_route_estimates_are_close_without_hubs(table, streets, two_way, block):
     answers = [(value, true[trips[request]]) for request, value in found if value is not None]
     assert len(found) == 400 and all(estimate >= exact - 1e-6 for estimate, exact in answers)
     assert sum(estimate <= 1.5 * exact for estimate, exact in answers) >= 0.8 * len(true)
+
+
+def test_only_crowded_minhash_buckets_are_tiled(table, configure, monkeypatch):
+    configure({"spark.linkset.tileRows": 6})
+    rows = [(n, [*range(30), 100 + n]) for n in range(10)]
+    rows += [(n, [*range(n // 2 * 100, n // 2 * 100 + 20), -n]) for n in range(10, 90)]
+    tile, tiled = minhash.tiled_join, set()
+
+    def noting(left, right, on):
+        tiled.update(row.rid1 for row in left.collect())
+        return tile(left, right, on)
+
+    monkeypatch.setattr(minhash, "tiled_join", noting)
+    found = minhash.approximate_similarity_join(table(rows, SETS), 0.5)
+    assert_rows(found, brute_force.similar_pairs(rows, 0.5))
+    assert tiled == set(range(10))
