@@ -33,3 +33,14 @@ def test_texts_without_a_repeat_are_not_shuffled(table, configure):
     assert shuffled(cleaned) < 10
     assert [row.doc_id for row in cleaned.collect() if row.passages] == [199]
     assert cleaned.count() == 200
+
+
+def test_a_crowd_of_copies_is_joined_to_its_first_window_in_packs(spark, configure):
+    configure(PLAIN_PLANS)
+    window = "id div 5 AS doc_id", "0 AS version", "int(id % 5) AS start", "9 AS `end`"
+    windows = spark.range(0, 20_000, numPartitions=4).selectExpr(*window, "id % 5 AS signature")
+    expected = [(n // 5, n % 5, 0, n % 5, 4_000) for n in range(20_000)]
+    with paired_with_firsts(windows, 20_000) as pairs:
+        assert shuffled(pairs) < 200
+        found = pairs.selectExpr("doc_id", "start", "source.doc_id id", "source.start at", "n")
+        assert sorted(map(tuple, found.collect())) == expected
