@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from linkset.operators.search import RouteGraph
 
@@ -13,6 +13,24 @@ PLAIN_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJo
 def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
     """Run a query under :data:`PLAIN_PLANS`, and add up a metric of its shuffles."""
     rows.collect()
+    return _total(rows, metric)
+
+
+def shuffles_of(action: str, spark: SparkSession, monkeypatch) -> list[int]:
+    """A list that is given the rows shuffled by each ``checkpoint`` or ``take`` from now on."""
+    frame, counts = type(spark.range(0)), []
+    act = getattr(frame, action)
+
+    def counting(rows, *arguments):
+        result = act(rows, *arguments)
+        counts.append(shuffled(rows) if action == "take" else _total(rows, "shuffleRecordsWritten"))
+        return result
+
+    monkeypatch.setattr(frame, action, counting)
+    return counts
+
+
+def _total(rows: DataFrame, metric: str) -> int:
     pending, total = [rows._jdf.queryExecution().executedPlan()], 0
     while pending:
         plan = pending.pop()
